@@ -1,0 +1,78 @@
+"""Lookups that broadcast only what has been measured to be small, and survive hot keys otherwise."""
+
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StringType, StructType
+
+from moodtide.sources.workspace import cut_lineage
+
+BROADCAST_SETTING = "spark.moodtide.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 << 20
+ROW_ID = "_row_id"
+
+_VALUE_BYTES = 8
+_ROW_OVERHEAD_BYTES = 32
+# Salting leaves no join key with more than about this fraction of the rows.
+_LARGEST_KEY_SHARE = 1 / 4096
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure the table and tell whether it is within the session's ``spark.moodtide.maxBroadcastBytes``."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    row_bytes = sum((_bytes(table[field.name], field.dataType) for field in table.schema), F.lit(_ROW_OVERHEAD_BYTES))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def with_row_id(rows: DataFrame, name: str = ROW_ID) -> DataFrame:
+    """Number the rows so that even exact repeats differ. The checkpoint keeps the numbers stable under retries."""
+    return cut_lineage(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+class LookupJoin:
+    """Joins lookup tables to rows in which one key, such as a common word, may be a large share of all.
+
+    A small lookup is broadcast. Otherwise the rows of each hot key are dealt over several salts by ``spread_by``,
+    and only the lookup rows of those keys are repeated. The hot keys are found once, however many joins follow.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, spread_by: str):
+        self.rows = rows
+        self.key = key
+        self.spread_by = spread_by
+
+    def join(self, lookup: DataFrame, how: str = "inner", is_small: bool | None = None) -> DataFrame:
+        """An inner or left join on the key. Pass ``is_small`` to reuse an earlier ``fits_broadcast`` result."""
+        if fits_broadcast(lookup) if is_small is None else is_small:
+            return self.rows.join(F.broadcast(lookup), self.key, how)
+        n_salts = F.coalesce("_n_salts", F.lit(1))
+        rows = self._salted(self.rows, F.pmod(F.xxhash64(self.spread_by), n_salts))
+        copies = self._salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return rows.join(copies, [self.key, "_salt"], how).drop("_salt")
+
+    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(self._hot_keys), F.xxhash64(self.key) == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_n_salts")
+
+    @cached_property
+    def _hot_keys(self) -> DataFrame:
+        """Fixed-width rows for the keys above the largest share, of which there are fewer than its inverse."""
+        counts = self.rows.groupBy(F.xxhash64(self.key).alias("_hot_key")).count()
+        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        salts = counts.select("_hot_key", F.ceil(share / _LARGEST_KEY_SHARE).alias("_n_salts"))
+        return cut_lineage(salts.where(F.col("_n_salts") > 1))
+
+
+def _bytes(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StringType):
+        payload = F.octet_length(value)
+    elif isinstance(data_type, StructType):
+        payload = sum(_bytes(value[field.name], field.dataType) for field in data_type)
+    elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        payload = F.size(value) * _VALUE_BYTES
+    elif isinstance(data_type, (NumericType, BooleanType)):
+        payload = F.lit(0)
+    else:
+        raise TypeError(f"Cannot measure a column of type {data_type.simpleString()}")
+    return F.coalesce(payload, F.lit(0)).cast("long") + _VALUE_BYTES
