@@ -1,0 +1,66 @@
+"""The little English grammar that the context lemmatizer starts from; the rest is learned from the posts."""
+
+NOUN, VERB, ADJECTIVE = TAGS = (0, 1, 2)
+
+# Words that nearly always come directly before a word of the given class.
+CUES = {
+    NOUN: "a an another any every its my of our some the their these those your".split(),
+    VERB: (
+        "am can can't could didn't doesn't don't he i i'm must she should they they're we we're will won't would "
+        "you're"
+    ).split(),
+    ADJECTIVE: "feels looks much pretty quite seems so too very".split(),
+}
+# The same for the word directly after.
+CUES_AFTER = {ADJECTIVE: ["than", "enough"], VERB: ["him", "me", "them", "us"]}
+
+# Regular endings per word class, each with what may have stood in its place. "-" undoes a doubled consonant.
+ENDINGS = {
+    NOUN: {"ies": ["y"], "ves": ["f", "fe"], "es": [""], "s": [""]},
+    VERB: {"ies": ["y"], "ied": ["y"], "es": [""], "s": [""], "ed": ["e", "", "-"], "ing": ["e", "", "-"]},
+    ADJECTIVE: {"ier": ["y"], "iest": ["y"], "er": ["e", "", "-"], "est": ["e", "", "-"]},
+}
+
+# Irregular forms per word class, listed under their base form.
+IRREGULAR = {
+    NOUN: {"child": "children", "foot": "feet", "man": "men", "mouse": "mice", "tooth": "teeth", "woman": "women"},
+    VERB: {
+        "break": "broke broken",
+        "bring": "brought",
+        "buy": "bought",
+        "come": "came",
+        "drive": "drove driven",
+        "eat": "ate eaten",
+        "fall": "fell fallen",
+        "feel": "felt",
+        "find": "found",
+        "get": "got gotten",
+        "give": "gave given",
+        "go": "goes going went gone",
+        "keep": "kept",
+        "know": "knew known",
+        "leave": "left",
+        "lose": "lost",
+        "make": "made",
+        "meet": "met",
+        "pay": "paid",
+        "rise": "rose risen",
+        "run": "ran",
+        "say": "said",
+        "see": "saw seen",
+        "sell": "sold",
+        "send": "sent",
+        "steal": "stole stolen",
+        "take": "took taken",
+        "tell": "told",
+        "think": "thought",
+        "win": "won",
+        "write": "wrote written",
+    },
+    ADJECTIVE: {"bad": "worse worst", "good": "better best"},
+}
+
+# Forms that have the same base form in every context.
+AUXILIARIES = {"be": "am is are was were been being", "do": "does did done doing", "have": "has had having"}
+# Words that only look inflected.
+UNINFLECTED = "always during its news perhaps series sometimes species this thus yes".split()
