@@ -18,17 +18,19 @@ from moodtide.functions.text import tokens
 from moodtide.ml import english
 from moodtide.ml.persistence import mark_complete, require_complete
 from moodtide.operators.joins import ROW_ID, LookupJoin, with_row_id
-from moodtide.operators.text import apply_edits, join_words
+from moodtide.operators.text import Lemmatizer, apply_edits, join_words
 from moodtide.sources.tables import literal_table
-from moodtide.sources.workspace import cached, cut_lineage
+from moodtide.sources.workspace import cached, cut_lineage, spread
 
 _N_FEATURES = 1 << 18
 # A word has a settled class once this many cues have shown it and this share of them agree.
 _MIN_CUES, _MIN_AGREEMENT = 3, 0.95
+# A base form must be used at least this often, relative to the inflected word.
+_MIN_LEMMA_SHARE = 0.01
 
 
 @dataclass(frozen=True)
-class ContextLemmatizer:
+class ContextLemmatizer(Lemmatizer):
     """A part-of-speech tagger, and ``readings``: for each inflected ``word``, its ``lemmas`` by word class."""
 
     tagger: PipelineModel
@@ -37,15 +39,15 @@ class ContextLemmatizer:
     @classmethod
     def fit(cls, posts: DataFrame, column: str = "text") -> "ContextLemmatizer":
         """Learn from raw text, which still has the small words that the tagger relies on."""
-        with cached(posts.select(tokens(F.col(column)).alias("tokens"))) as sentences:
+        with cached(spread(posts.select(column)).select(tokens(F.col(column)).alias("tokens"))) as sentences:
             uses = _uses(sentences, "tokens").withColumn("cued", _cued_tag())
             by_tag = F.array(*[F.count_if(F.col("cued") == tag) for tag in english.TAGS])
             vocabulary = cut_lineage(uses.groupBy("word").agg(F.count("*").alias("n_uses"), by_tag.alias("n_cued")))
-            return cls(_fit_tagger(uses, vocabulary), cut_lineage(_readings(vocabulary)))
+            guesses = cut_lineage(_guessed_lemmas(vocabulary))
+            return cls(_fit_tagger(uses, _settled_tags(vocabulary, guesses)), cut_lineage(_readings(guesses)))
 
     def apply(self, posts: DataFrame, text: Column, output: str = "lemmatized_text") -> DataFrame:
-        """Add the text's lower-case lemmas, joined by spaces; null if it has no token."""
-        numbered = with_row_id(posts.withColumn(output, tokens(text)))
+        numbered = with_row_id(spread(posts).withColumn(output, tokens(text)))
         inflected = LookupJoin(_uses(numbered, output, ROW_ID), "word", ROW_ID).join(self.readings)
         tagged = self.tagger.transform(inflected.withColumn("clues", _clues()))
         lemma = F.get(F.array(*[f"lemmas.{tag}" for tag in english.TAGS]), F.col("prediction").cast("int"))
@@ -87,11 +89,20 @@ def _clues() -> Column:
     return F.array(*[F.concat(F.lit(f"{name}="), value) for name, value in clues.items()])
 
 
-def _fit_tagger(uses: DataFrame, vocabulary: DataFrame) -> PipelineModel:
-    most, all_cues = F.array_max("n_cued"), sum(F.col("n_cued")[tag] for tag in english.TAGS)
-    settled = vocabulary.where((most >= _MIN_CUES) & (most >= _MIN_AGREEMENT * all_cues)).select(
-        "word", (F.array_position("n_cued", most) - 1).alias("settled")
-    )
+def _settled_tags(vocabulary: DataFrame, guesses: DataFrame) -> DataFrame:
+    """The class of each word whose cues agree. An inflected word without cues of its own follows its base form."""
+    own = vocabulary.select("word", _agreed_tag("n_cued").alias("settled"))
+    follows = (F.array_max("n_cued") < _MIN_CUES) & (F.col("tag") == _agreed_tag("lemma_cued"))
+    inherited = guesses.where(follows).select("word", F.col("tag").alias("settled"))
+    return own.dropna().unionByName(inherited).groupBy("word").agg(F.min("settled").alias("settled"))
+
+
+def _agreed_tag(n_cued: str) -> Column:
+    most, all_cues = F.array_max(n_cued), sum(F.col(n_cued)[tag] for tag in english.TAGS)
+    return F.when((most >= _MIN_CUES) & (most >= _MIN_AGREEMENT * all_cues), F.array_position(n_cued, most) - 1)
+
+
+def _fit_tagger(uses: DataFrame, settled: DataFrame) -> PipelineModel:
     contexts = uses.groupBy("word", "before", "after", "cued").count().withColumn("context", F.hash("before", "after"))
     examples = (
         LookupJoin(contexts, "word", "context")
@@ -100,23 +111,29 @@ def _fit_tagger(uses: DataFrame, vocabulary: DataFrame) -> PipelineModel:
         .dropna(subset=["label"])
     )
     # One example without clues per class keeps the class numbers right even if the posts never show one of them.
-    priors = literal_table(uses.sparkSession, [(tag, [], 1) for tag in english.TAGS], "label long, clues array<string>, count long")
+    blanks = [(tag, [], 1) for tag in english.TAGS]
+    priors = literal_table(uses.sparkSession, blanks, "label long, clues array<string>, count long")
     hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=_N_FEATURES)
     bayes = NaiveBayes(weightCol="count", smoothing=0.01, rawPredictionCol="", probabilityCol="")
     return PipelineModel([hasher, bayes.fit(hasher.transform(examples.unionByName(priors)))])
 
 
-def _readings(vocabulary: DataFrame) -> DataFrame:
-    """Per word and class, the listed base form, or else the possible one most often seen in that class."""
-    stems = vocabulary.withColumnRenamed("word", "lemma")
-    guessed = (
-        vocabulary.select("word", F.inline(F.array(*_possible_lemmas(F.col("word")))))
-        .join(stems, "lemma")
-        .select("word", "tag", "lemma", F.lit(False).alias("listed"), F.get("n_cued", "tag").alias("n_cued"), "n_uses")
+def _guessed_lemmas(vocabulary: DataFrame) -> DataFrame:
+    """Each ``lemma`` that a word could have under a ``tag``, if the posts use it too often for it to be a typo."""
+    cue_words = [word for words in english.CUES.values() for word in words if word not in english.INFLECTED_CUES]
+    return (
+        vocabulary.where(~F.col("word").isin(cue_words))
+        .select("*", F.inline(F.array(*_possible_lemmas(F.col("word")))))
+        .join(vocabulary.toDF("lemma", "lemma_uses", "lemma_cued"), "lemma")
+        .where(F.col("lemma_uses") >= _MIN_LEMMA_SHARE * F.col("n_uses"))
     )
-    listed = literal_table(vocabulary.sparkSession, _listed_lemmas(), "word string, tag int, lemma string")
-    candidates = guessed.unionByName(listed.withColumn("listed", F.lit(True)), allowMissingColumns=True)
-    evidence = F.struct("listed", "n_cued", "n_uses", "lemma")
+
+
+def _readings(guesses: DataFrame) -> DataFrame:
+    """Per word and class, the listed base form, or else the guess that was most often seen in that class."""
+    listed = literal_table(guesses.sparkSession, _listed_lemmas(), "word string, tag int, lemma string")
+    candidates = guesses.unionByName(listed.withColumn("listed", F.lit(True)), allowMissingColumns=True)
+    evidence = F.struct("listed", F.get("lemma_cued", "tag"), "lemma_uses", "lemma")
     best = [F.max(F.when(F.col("tag") == tag, evidence))["lemma"].alias(str(tag)) for tag in english.TAGS]
     return candidates.groupBy("word").agg(F.struct(*best).alias("lemmas"))
 

@@ -11,7 +11,8 @@ CUES = {
     ).split(),
     ADJECTIVE: "feels looks much pretty quite seems so too very".split(),
 }
-# The same for the word directly after.
+INFLECTED_CUES = "feels looks seems".split()
+# Words that nearly always come directly after one.
 CUES_AFTER = {ADJECTIVE: ["than", "enough"], VERB: ["him", "me", "them", "us"]}
 
 # Regular endings per word class, each with what may have stood in its place. "-" undoes a doubled consonant.

@@ -4,11 +4,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
 _BLOCK_SIZE = 16_384
+_BLOCK_SCHEMA = "start long, values binary"
 
 
 def sum_over_partitions(
@@ -19,20 +18,28 @@ def sum_over_partitions(
     The arrays are cut into blocks that are summed by different tasks, so only the total is ever in one place.
     """
 
-    def emit_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = compute(batches).astype(np.float64, copy=False).ravel()
-        bounds = np.append(np.arange(0, values.size, _BLOCK_SIZE), values.size).astype(np.int32)
-        yield pa.record_batch({"start": bounds[:-1], "values": pa.ListArray.from_arrays(bounds, values)})
+        for start in range(0, values.size, _BLOCK_SIZE):
+            yield _block(start, values[start : start + _BLOCK_SIZE])
 
-    blocks = rows.mapInArrow(emit_blocks, "start int, values array<double>")
-    block_sum = vector_to_array(Summarizer.sum(array_to_vector(blocks["values"])))
-    sums = blocks.groupBy("start").agg(block_sum.alias("values")).toArrow().sort_by("start")
-    if not sums.num_rows:
-        return np.zeros(shape)
-    return sums["values"].combine_chunks().flatten().to_numpy().reshape(shape)
+    def add_blocks(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _block(key[0].as_py(), sum(values for batch in batches for values in _values(batch)))
+
+    blocks = rows.mapInArrow(cut_into_blocks, _BLOCK_SCHEMA)
+    sums = blocks.groupBy("start").applyInArrow(add_blocks, _BLOCK_SCHEMA).toArrow().sort_by("start")
+    return np.concatenate(_values(sums)).reshape(shape) if sums.num_rows else np.zeros(shape)
 
 
 def as_list_array(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow array of lists."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def _block(start: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"start": [start], "values": [values.tobytes()]})
+
+
+def _values(blocks: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(block) for block in blocks["values"].to_pylist()]

@@ -8,23 +8,29 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.aggregates import sentiment_counts
 from moodtide.functions.text import words
+from moodtide.ml.features import N_BUCKETS
 from moodtide.ml.splits import SEED
 from moodtide.operators.text import without_stop_words
-from moodtide.sources.workspace import cached, cut_lineage
+from moodtide.sources.workspace import cached, cut_lineage, spread
 
-N_BUCKETS = 1 << 15
 _UPDATES = 20
 
 
-def assign_topics(posts: DataFrame, stop_words: DataFrame, column: str = "filtered_text", n_topics: int = 12) -> DataFrame:
+def assign_topics(
+    posts: DataFrame,
+    stop_words: DataFrame,
+    column: str = "filtered_text",
+    n_topics: int = 12,
+    n_buckets: int = N_BUCKETS,
+) -> DataFrame:
     """Add each post's ``terms`` without stop words and its main ``topic``, counted from 1; 0 if it has no terms.
 
     Terms are hashed, so the model has a fixed size and no term is left out. It is fitted by online variational
     Bayes, in updates that together read about as many posts as there are.
     """
-    stripped = without_stop_words(posts, words(F.coalesce(column, F.lit(""))), stop_words, "terms")
+    stripped = without_stop_words(spread(posts), words(F.coalesce(column, F.lit(""))), stop_words, "terms")
     has_terms = F.size("terms") > 0
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=N_BUCKETS, binary=True)
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_buckets, binary=True)
     allocation = LDA(k=n_topics, maxIter=_UPDATES, subsamplingRate=1 / _UPDATES, learningOffset=1.0, seed=SEED)
     with cached(hasher.transform(stripped)) as hashed:
         mixed = allocation.fit(hashed.where(has_terms)).transform(hashed)

@@ -1,6 +1,7 @@
 """Rewriting the text of posts: dictionary lemmas, stop words and the user's own routines."""
 
 from collections.abc import Callable, Iterator
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -57,14 +58,20 @@ def join_words(word_array: Column) -> Column:
     return F.when(F.size(word_array) > 0, F.array_join(word_array, " "))
 
 
-class Lemmatizer:
+class Lemmatizer(Protocol):
+    """What the jobs need of a lemmatizer. See ``DictionaryLemmatizer`` and ``ml.context_lemmas.ContextLemmatizer``."""
+
+    def apply(self, posts: DataFrame, text: Column, output: str = "lemmatized_text") -> DataFrame:
+        """Add the text's lower-case lemmas, joined by spaces; null if it has no token."""
+
+
+class DictionaryLemmatizer(Lemmatizer):
     """Gives each token the base form that a ``(form, lemma)`` dictionary lists for it, regardless of context."""
 
     def __init__(self, dictionary: DataFrame):
         self._replacer = WordReplacer(dictionary.select("form", "lemma"))
 
     def apply(self, posts: DataFrame, text: Column, output: str = "lemmatized_text") -> DataFrame:
-        """Add the text's lower-case lemmas, joined by spaces; null if it has no token."""
         return self._replacer.apply(posts, tokens(text), output).withColumn(output, join_words(F.col(output)))
 
 

@@ -22,7 +22,7 @@ from moodtide.operators.table import preview, with_text
 from moodtide.operators.trends import with_day
 from moodtide.sources.schemas import require_columns
 from moodtide.sources.tables import literal_table
-from moodtide.sources.workspace import cut_lineage
+from moodtide.sources.workspace import cut_lineage, spread
 
 SAMPLE_ID = "sample_id"
 NETWORKS = {"perceptron": PerceptronModel, "lstm": RecurrentModel}
@@ -53,8 +53,8 @@ def train_classifier(rows: DataFrame, model_path: str, task: Task = SENTIMENT_TA
 def train_network(rows: DataFrame, model_path: str, network: str = "perceptron") -> Evaluation:
     """Fit a positive-versus-rest network on all but exactly a fifth of the rows, save it, and measure both sides."""
     texts = with_text(require_columns(_keyed(rows, SAMPLE_ID), [TEXT, "sentiment"]), TEXT)
-    labelled = cut_lineage(texts.select(SAMPLE_ID, TEXT, encode_binary_label(F.col("sentiment")).alias("label")))
-    examples = tokenize(exact_split(labelled, SAMPLE_ID))
+    labelled = texts.select(SAMPLE_ID, TEXT, encode_binary_label(F.col("sentiment")).alias("label"))
+    examples = tokenize(exact_split(cut_lineage(spread(labelled)), SAMPLE_ID))
     training = side(examples, TRAIN)
     if training.isEmpty():
         raise ValueError("There are no rows to train on")

@@ -11,7 +11,7 @@ from moodtide.ml.classifier import Task, classify, fit_classifier
 from moodtide.ml.persistence import load_model, save_model
 from moodtide.ml.splits import TEST, TRAIN, random_split, side
 from moodtide.operators.metrics import accuracy
-from moodtide.operators.text import Lemmatizer
+from moodtide.operators.text import DictionaryLemmatizer
 from moodtide.operators.trends import HALF_WIDTH
 from moodtide.plans import labelling, reporting
 from moodtide.plans.training import Evaluation, reported
@@ -80,4 +80,4 @@ def _label(
     read_input(spark, input_path, required)
     dictionary = read_input(spark, dictionary_path, ["form", "lemma"])
     stages = Stages(spark, work_dir, [input_path, dictionary_path])
-    return stages, stages.run("labelled", lambda folder: labelling.enrich(spark, input_path, folder, Lemmatizer(dictionary)))
+    return stages, stages.run("labelled", lambda folder: labelling.enrich(spark, input_path, folder, DictionaryLemmatizer(dictionary)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodtide.operators.labelling import with_sentiment
 from moodtide.operators.matching import KeywordMatcher
-from moodtide.operators.text import Lemmatizer
+from moodtide.operators.text import DictionaryLemmatizer
 from moodtide.operators.topics import topic_matcher
 from moodtide.operators.trends import with_day
 from moodtide.plans.training import train_classifier
@@ -18,9 +18,9 @@ def read_daily_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_sentiment(with_day(read_table(spark, data_dir, "posts")))
 
 
-def read_lemmatizer(spark: SparkSession, data_dir: str) -> Lemmatizer:
+def read_lemmatizer(spark: SparkSession, data_dir: str) -> DictionaryLemmatizer:
     """A lemmatizer for the folder's dictionary."""
-    return Lemmatizer(read_table(spark, data_dir, "lemma_forms"))
+    return DictionaryLemmatizer(read_table(spark, data_dir, "lemma_forms"))
 
 
 def read_topics(spark: SparkSession, data_dir: str) -> KeywordMatcher:

@@ -38,6 +38,12 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Before heavy work per row, give every core a share of an input that has fewer splits. Large inputs pass as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while the block runs. Lost blocks are recomputed."""
