@@ -110,22 +110,32 @@ def _fit_tagger(uses: DataFrame, settled: DataFrame) -> PipelineModel:
         .select(F.coalesce("cued", "settled").alias("label"), _clues().alias("clues"), "count")
         .dropna(subset=["label"])
     )
-    # One example without clues per class keeps the class numbers right even if the posts never show one of them.
-    blanks = [(tag, [], 1) for tag in english.TAGS]
-    priors = literal_table(uses.sparkSession, blanks, "label long, clues array<string>, count long")
+    # The cues themselves are one more example per class, so those that the posts never use still count.
+    cues = [
+        (tag, [f"before={word}" for word in before] + [f"after={word}" for word in english.CUES_AFTER.get(tag, [])], 1)
+        for tag, before in english.CUES.items()
+    ]
+    priors = literal_table(uses.sparkSession, cues, "label long, clues array<string>, count long")
     hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=_N_FEATURES)
     bayes = NaiveBayes(weightCol="count", smoothing=0.01, rawPredictionCol="", probabilityCol="")
     return PipelineModel([hasher, bayes.fit(hasher.transform(examples.unionByName(priors)))])
 
 
 def _guessed_lemmas(vocabulary: DataFrame) -> DataFrame:
-    """Each ``lemma`` that a word could have under a ``tag``, if the posts use it too often for it to be a typo."""
+    """Each ``word`` that a known one, its ``lemma``, would turn into by a regular ending of the class ``tag``.
+
+    A pair counts if the posts use both, the lemma too often to be a typo. A word that they don't use counts if its
+    lemma has been seen in that class, which lets the model handle inflections that it has never met.
+    """
     cue_words = [word for words in english.CUES.values() for word in words if word not in english.INFLECTED_CUES]
+    attested = F.col("lemma_uses") >= _MIN_LEMMA_SHARE * F.col("n_uses")
     return (
-        vocabulary.where(~F.col("word").isin(cue_words))
-        .select("*", F.inline(F.array(*_possible_lemmas(F.col("word")))))
-        .join(vocabulary.toDF("lemma", "lemma_uses", "lemma_cued"), "lemma")
-        .where(F.col("lemma_uses") >= _MIN_LEMMA_SHARE * F.col("n_uses"))
+        vocabulary.toDF("lemma", "lemma_uses", "lemma_cued")
+        .where(F.col("lemma").rlike(r"\A\p{L}+\z"))
+        .select("*", F.inline(F.array(*_inflections(F.col("lemma")))))
+        .where(~F.col("word").isin(cue_words) & (F.col("word") != F.col("lemma")))
+        .join(vocabulary, "word", "left")
+        .where(F.coalesce(attested, F.get("lemma_cued", "tag") > 0))
     )
 
 
@@ -138,18 +148,13 @@ def _readings(guesses: DataFrame) -> DataFrame:
     return candidates.groupBy("word").agg(F.struct(*best).alias("lemmas"))
 
 
-def _possible_lemmas(word: Column) -> list[Column]:
-    candidates = []
-    for tag, endings in english.ENDINGS.items():
-        for ending, restorations in endings.items():
-            # What remains must have two letters and a vowel, and a double "s" is no ending.
-            fits = word.endswith(ending) & word.rlike(rf"\A(?=.{{2,}}{ending}\z).*[aeiouy].*{ending}(?<!ss)\z")
-            stem = F.when(fits, F.left(word, F.length(word) - len(ending)))
-            for restored in restorations:
-                undoubled = F.when(stem.rlike(r"(.)\1\z"), F.left(stem, F.length(stem) - 1))
-                lemma = undoubled if restored == "-" else F.concat(stem, F.lit(restored))
-                candidates.append(F.struct(F.lit(tag).alias("tag"), lemma.alias("lemma")))
-    return candidates
+def _inflections(lemma: Column) -> list[Column]:
+    """The result of every spelling rule; one that doesn't apply leaves the lemma as it is."""
+    return [
+        F.struct(F.lit(tag).alias("tag"), F.regexp_replace(lemma, rf"\A{shape}\z", inflected).alias("word"))
+        for tag, rules in english.INFLECTIONS.items()
+        for shape, inflected in rules
+    ]
 
 
 def _listed_lemmas() -> list[tuple[str, int, str]]:

@@ -23,7 +23,7 @@ WIDTH = 128
 N_CONTEXTS = 1024
 
 
-def fit_word_vectors(tokenized: DataFrame, min_uses: int = 5, reach: int = 5) -> DataFrame:
+def fit_word_vectors(tokenized: DataFrame, min_uses: int = 5, reach: int = 3) -> DataFrame:
     """``word``, ``n_uses`` and a unit-length ``embedding`` for every non-empty word used at least ``min_uses`` times."""
     profiles = cut_lineage(_context_counts(tokenized, reach).where(F.col("n_uses") >= min_uses))
     context_shares = np.zeros(N_CONTEXTS)

@@ -15,11 +15,22 @@ INFLECTED_CUES = "feels looks seems".split()
 # Words that nearly always come directly after one.
 CUES_AFTER = {ADJECTIVE: ["than", "enough"], VERB: ["him", "me", "them", "us"]}
 
-# Regular endings per word class, each with what may have stood in its place. "-" undoes a doubled consonant.
-ENDINGS = {
-    NOUN: {"ies": ["y"], "ves": ["f", "fe"], "es": [""], "s": [""]},
-    VERB: {"ies": ["y"], "ied": ["y"], "es": [""], "s": [""], "ed": ["e", "", "-"], "ing": ["e", "", "-"]},
-    ADJECTIVE: {"ier": ["y"], "iest": ["y"], "er": ["e", "", "-"], "est": ["e", "", "-"]},
+# A stem has a vowel and belongs to a word of at least three letters.
+_STEM = "(?=...)([^aeiouy]*+.+)"
+
+
+def _with_ending(ending: str) -> list[tuple[str, str]]:
+    """The spellings of an ending that starts with a vowel: as it is, after a dropped "e" or a doubled consonant."""
+    return [(_STEM, f"$1{ending}"), (f"{_STEM}e", f"$1{ending}"), (f"{_STEM}([bdglmnprt])", f"$1$2$2{ending}")]
+
+
+_WITH_S = [(f"{_STEM}(?<!s)", "$1s"), (f"{_STEM}(?<=[hosxz])", "$1es"), ("(..+)y", "$1ies")]
+
+# Regular inflection per word class: the shape of the base form as a regular expression, and what it turns into.
+INFLECTIONS = {
+    NOUN: [*_WITH_S, (f"{_STEM}fe?", "$1ves")],
+    VERB: [*_WITH_S, ("(..+)y", "$1ied"), *_with_ending("ed"), *_with_ending("ing")],
+    ADJECTIVE: [("(..+)y", "$1ier"), ("(..+)y", "$1iest"), *_with_ending("er"), *_with_ending("est")],
 }
 
 # Irregular forms per word class, listed under their base form.

@@ -1,7 +1,8 @@
 """Finding the topics of posts without keyword lists, by latent Dirichlet allocation."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from moodtide.ml.splits import SEED
 from moodtide.operators.text import without_stop_words
 from moodtide.sources.workspace import cached, cut_lineage, spread
 
+NO_TOPIC = 0
+
 _UPDATES = 20
 
 
@@ -30,12 +33,19 @@ def assign_topics(
     """
     stripped = without_stop_words(spread(posts), words(F.coalesce(column, F.lit(""))), stop_words, "terms")
     has_terms = F.size("terms") > 0
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_buckets, binary=True)
-    allocation = LDA(k=n_topics, maxIter=_UPDATES, subsamplingRate=1 / _UPDATES, learningOffset=1.0, seed=SEED)
-    with cached(hasher.transform(stripped)) as hashed:
-        mixed = allocation.fit(hashed.where(has_terms)).transform(hashed)
+    buckets = F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(n_buckets)).cast("string"))
+    stages = [
+        # Only the buckets in use become features. Empty ones would soak up probability and starve the smaller topics.
+        CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=n_buckets, binary=True),
+        LDA(k=n_topics, maxIter=_UPDATES, subsamplingRate=1 / _UPDATES, learningOffset=1.0, seed=SEED),
+    ]
+    with cached(stripped.withColumn("buckets", buckets)) as hashed:
+        worded = hashed.where(has_terms)
+        if worded.isEmpty():
+            return stripped.withColumn("topic", F.lit(NO_TOPIC))
+        mixed = Pipeline(stages=stages).fit(worded).transform(hashed)
         mix = vector_to_array(F.col("topicDistribution"))
-        topic = F.when(has_terms, F.array_position(mix, F.array_max(mix))).otherwise(0).cast("int")
+        topic = F.when(has_terms, F.array_position(mix, F.array_max(mix))).otherwise(NO_TOPIC).cast("int")
         return cut_lineage(mixed.select(*stripped.columns, topic.alias("topic")))
 
 

@@ -59,15 +59,17 @@ def frequent_terms(posts: DataFrame, column: str = "filtered_text", min_share: f
     tracked = math.ceil(12 / min_share)
     most_reported = math.ceil(2 / min_share)
     group = F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
+    # The last step groups by a constant so that no terms give no sketch; Spark cannot merge none into an empty one.
     merged = (
         posts.select(F.explode(terms(F.col(column))).alias("term"))
         .withColumn("merge_group", group)
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"), F.count("*").alias("uses"))
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("uses").alias("total_uses"))
     )
     return (
-        merged.select(F.inline_outer(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")), "total_uses")
+        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")), "total_uses")
         .toDF("term", "approx_uses", "total_uses")
         .where(F.col("approx_uses") >= 0.75 * min_share * F.col("total_uses"))
     )

@@ -51,5 +51,7 @@ def read_counts_tsv(spark: SparkSession, path: str, schema: StructType | str) ->
 
 def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
     # Spark reads an unquoted empty field as null whatever the marker is. With a marker that no text can equal,
-    # the quoted empty field stays empty text.
-    return spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False, nullValue=uuid.uuid4().hex)
+    # the quoted empty field stays empty text. The quote must also be named as escaping itself: the parser's
+    # default for that is the NUL character, which it would then drop from quoted fields.
+    lossless = {"nullValue": uuid.uuid4().hex, "charToEscapeQuoteEscaping": '"'}
+    return spark.read.options(**_DIALECT, **lossless, multiLine=multi_line, enforceSchema=False)

@@ -38,8 +38,8 @@ def test_every_word_used_five_times_gets_a_unit_vector(spark, request, tables):
         assert (len(row.embedding), np.linalg.norm(row.embedding)) == (WIDTH, pytest.approx(1))
 
 
-def test_words_of_one_polarity_lie_together(spark, medium_dir):
-    vectors = features.word_embeddings(spark, medium_dir).toPandas()
+def test_with_tens_of_thousands_of_texts_words_of_one_polarity_lie_together(spark, large_dir):
+    vectors = features.word_embeddings(spark, large_dir).toPandas()
     centred = np.stack(vectors.embedding) - np.stack(vectors.embedding).mean(axis=0)
     unit = centred / np.linalg.norm(centred, axis=1, keepdims=True)
     for keywords in SENTIMENT_RULES.keywords.values():
