@@ -22,8 +22,7 @@ def contains_any(text: Column, keywords: Iterable[str | None], whole_words: bool
     usable = sorted({keyword.lower() for keyword in keywords if keyword})
     if not usable:
         return F.lit(False)
-    pattern = _any_of(usable)
-    return text.isNotNull() & F.lower(text).rlike(as_whole_word(pattern) if whole_words else pattern)
+    return text.isNotNull() & F.lower(text).rlike(_any_of(usable, whole_words))
 
 
 def matching_keywords(text: Column, keywords: Iterable[str | None], whole_words: bool = False) -> Column:
@@ -48,21 +47,18 @@ def content_type_of(text: Column, whole_words: bool = False) -> Column:
     return apply_rules(text, CONTENT_TYPE_RULES, whole_words)
 
 
-def as_whole_word(pattern: str) -> str:
-    """Restrict a regular expression to matches with no letter or digit on either side."""
-    return f"(?=(?:{pattern})(?![{ALPHANUMERIC}]))(?<![{ALPHANUMERIC_BEHIND}])"
+def _any_of(keywords: Sequence[str], whole_words: bool) -> str:
+    """A regular expression that finds any of the sorted keywords.
 
-
-def _any_of(keywords: Sequence[str]) -> str:
-    """A regular expression for sorted keywords.
-
-    Java tries every alternative at every position. Checking the first characters up front and grouping the
-    alternatives by their initial rules most positions out at once, which is about four times as fast.
+    Given a plain list of alternatives, Java tries each one at every position. This pattern first asks for characters
+    that can begin a keyword, which rules out most positions at once. Only then does it step back over them and try
+    the alternatives, grouped by their initial. That is about four times as fast.
     """
     width = min(_GUARD_WIDTH, *map(len, keywords))
     guard = "".join(f"[{''.join(sorted({re.escape(word[place]) for word in keywords}))}]" for place in range(width))
-    branches = [
+    alternatives = "|".join(
         f"{re.escape(initial)}(?:{'|'.join(re.escape(word[1:]) for word in group)})"
         for initial, group in groupby(keywords, key=lambda word: word[0])
-    ]
-    return f"(?={guard})(?:{'|'.join(branches)})"
+    )
+    before, after = (f"(?<![{ALPHANUMERIC_BEHIND}])", f"(?![{ALPHANUMERIC}])") if whole_words else ("", "")
+    return f"(?s){guard}(?<={before}(?=(?:{alternatives}){after}){'.' * width})"

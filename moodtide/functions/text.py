@@ -12,6 +12,9 @@ ALPHANUMERIC_BEHIND = ALPHANUMERIC + "\U00010400"
 _VISIBLE = r"\P{IsWhite_Space}"
 _LINK = rf"(?:https?://|www\.){_VISIBLE}*+"
 _ACCOUNT_CHARACTER = "[A-Za-z0-9_]"
+_IN_WORD, _NOT_IN_WORD = f"[{ALPHANUMERIC}']", f"[^{ALPHANUMERIC}']"
+# All that stands between two words, mentions included. Most gaps are a single space already and are passed over.
+_GAP = f"{_NOT_IN_WORD}(?<! (?={_IN_WORD}))(?:(?<=@){_ACCOUNT_CHARACTER}++|{_NOT_IN_WORD})*+"
 
 # Ending and replacement, in the order they are tried.
 _SUFFIX_RULES = (("ies", "y"), ("sses", "ss"), ("(?<!s)s", ""), ("ing", ""), ("ed", ""))
@@ -31,17 +34,17 @@ def is_blank(text: Column) -> Column:
 def clean_text(text: Column) -> Column:
     """Lower-case words separated by single spaces, without links, mentions or punctuation other than apostrophes."""
     without_links = F.regexp_replace(F.lower(text), _LINK, " ")
-    return F.trim(F.regexp_replace(without_links, f"(?:@{_ACCOUNT_CHARACTER}*+|[^{ALPHANUMERIC}'])++", " "))
+    return F.trim(F.regexp_replace(without_links, _GAP, " "))
 
 
 def tokens(text: Column) -> Column:
     """Lower-case words in order, with every other visible character as a token of its own."""
-    return _find_all(F.lower(text), f"[{ALPHANUMERIC}']++|{_VISIBLE}")
+    return _find_all(F.lower(text), f"{_IN_WORD}++|{_VISIBLE}")
 
 
 def words(text: Column) -> Column:
     """Lower-case runs of letters, digits and apostrophes in order, so a contraction is one word."""
-    return _find_all(F.lower(text), f"[{ALPHANUMERIC}']++")
+    return _find_all(F.lower(text), f"{_IN_WORD}++")
 
 
 def terms(text: Column) -> Column:

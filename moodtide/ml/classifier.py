@@ -14,10 +14,13 @@ from moodtide.functions.lexicon import CONTENT_TYPE_RULES
 from moodtide.ml.features import TEXT, count_terms, fit_tfidf
 from moodtide.operators.table import with_text
 from moodtide.sources.schemas import require_columns
-from moodtide.sources.workspace import cached
+from moodtide.sources.workspace import cached, spread
 
 MAX_ITERATIONS = 100
 
+# With fewer rows than this, a task spends more of each iteration on exchanging weights than on its rows.
+_MIN_TASK_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class Task:
@@ -56,7 +59,8 @@ def fit_classifier(examples: DataFrame, task: Task) -> PipelineModel:
 
 def fit_on_counts(counted: DataFrame, task: Task) -> PipelineModel:
     """``fit_classifier`` for rows that have their ``term_counts`` already, as when several models share them."""
-    if counted.isEmpty():
+    n_rows = counted.count()
+    if not n_rows:
         raise ValueError("There are no rows to train on")
     tokenizer, hasher, idf = fit_tfidf(counted, task.text_column).stages
     regression = LogisticRegression(
@@ -67,11 +71,12 @@ def fit_on_counts(counted: DataFrame, task: Task) -> PipelineModel:
         probabilityCol="",
     )
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(task.classes))
-    return PipelineModel([tokenizer, hasher, idf, regression.fit(idf.transform(counted)), names])
+    weighted = idf.transform(spread(counted, n_rows // _MIN_TASK_ROWS))
+    return PipelineModel([tokenizer, hasher, idf, regression.fit(weighted), names])
 
 
 def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the most probable class of each row's non-null text: its code as ``prediction``, its name as ``predicted``."""
+    """Add the most probable class of each non-null text: its code as ``prediction``, its name as ``predicted``."""
     return _apply(model.stages, rows)
 
 

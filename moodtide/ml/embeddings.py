@@ -24,7 +24,7 @@ N_CONTEXTS = 1024
 
 
 def fit_word_vectors(tokenized: DataFrame, min_uses: int = 5, reach: int = 3) -> DataFrame:
-    """``word``, ``n_uses`` and a unit-length ``embedding`` for every non-empty word used at least ``min_uses`` times."""
+    """``word``, ``n_uses`` and a unit-length ``embedding`` for every non-empty word with ``min_uses`` or more."""
     profiles = cut_lineage(_context_counts(tokenized, reach).where(F.col("n_uses") >= min_uses))
     context_shares = np.zeros(N_CONTEXTS)
     for context, n in profiles.select(F.inline("contexts")).groupBy("context").sum("count").collect():
@@ -111,8 +111,10 @@ def _embed_by_broadcast(tokenized: DataFrame, vectors: DataFrame) -> DataFrame:
 
 def _embed_by_join(tokenized: DataFrame, vectors: DataFrame) -> DataFrame:
     numbered = with_row_id(tokenized)
-    known = LookupJoin(numbered.select(ROW_ID, F.explode("words").alias("word")), "word", ROW_ID).join(vectors, is_small=False)
+    uses = numbered.select(ROW_ID, F.explode("words").alias("word"))
+    known = LookupJoin(uses, "word", ROW_ID).join(vectors, is_small=False)
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("embedding"))))
     means = known.groupBy(ROW_ID).agg(F.count("*").cast("int").alias("n_known"), mean.alias("embedding"))
-    filled = {"n_known": F.coalesce("n_known", F.lit(0)), "embedding": F.coalesce("embedding", F.array_repeat(F.lit(0.0), WIDTH))}
+    zeros = F.array_repeat(F.lit(0.0), WIDTH)
+    filled = {"n_known": F.coalesce("n_known", F.lit(0)), "embedding": F.coalesce("embedding", zeros)}
     return numbered.join(means, ROW_ID, "left").withColumns(filled).drop(ROW_ID)

@@ -85,7 +85,7 @@ def with_padded_features(featurized: DataFrame, length: int = SEQUENCE_LENGTH) -
 
 
 def with_token_sequence(tokenized: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Add ``token_ids``, the words' buckets in order and brought to ``length``, and ``n_kept``, how many aren't padding."""
+    """Add ``token_ids``, the buckets of the words padded to ``length``, and ``n_kept``, how many aren't padding."""
     return tokenized.withColumns(
         {
             "token_ids": pad_sequence(word_buckets(F.col("words"), N_BUCKETS), length),

@@ -17,7 +17,10 @@ class Network:
 
     @property
     def shapes(self) -> list[tuple[int, ...]]:
-        """Embeddings; input, recurrent and bias weights of the gates (input, forget, output, candidate); output layer."""
+        """The embeddings, the gates' input, recurrent and bias weights, and the output's weights and bias.
+
+        The gates stand in the order input, forget, output, candidate.
+        """
         gates = 4 * self.units
         return [(self.n_tokens, self.width), (self.width, gates), (self.units, gates), (gates,), (self.units,), (1,)]
 
@@ -42,10 +45,11 @@ class Network:
     def gradient(
         self, weights: np.ndarray, sequences: Sequence[np.ndarray], labels: np.ndarray
     ) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The distinct tokens, and the mean log loss's gradient per layer; for the embeddings, only those tokens' rows."""
+        """The distinct tokens and the mean log loss's gradient per layer, with embedding rows for those tokens only."""
         embeddings, w_input, w_hidden, _, w_output, _ = self.layers(weights)
         order, tokens, steps = _pack(sequences)
-        probabilities, final, gates, (old_hidden, old_cell, squashed) = self._forward(weights, len(order), tokens, steps)
+        probabilities, final, gates, trace = self._forward(weights, len(order), tokens, steps)
+        old_hidden, old_cell, squashed = trace
 
         error = ((probabilities - labels[order]) / len(order)).astype(weights.dtype)
         d_hidden, d_cell = np.outer(error, w_output), np.zeros_like(final)

@@ -93,7 +93,12 @@ class RecurrentModel:
 
 
 def _train_shard(
-    network: Network, shared: Broadcast, epoch: int, batch_size: int, learning_rate: float, chunks: Iterator[pa.RecordBatch]
+    network: Network,
+    shared: Broadcast,
+    epoch: int,
+    batch_size: int,
+    learning_rate: float,
+    chunks: Iterator[pa.RecordBatch],
 ) -> np.ndarray:
     """One epoch on one shard. The weights are multiplied by its number of rows, ready for a weighted average."""
     weights = shared.value.copy()

@@ -37,6 +37,7 @@ def score_texts(requests: DataFrame, model: PipelineModel, lemmatizer: Lemmatize
 def predicted_sentiment_trend(posts: DataFrame, model: PipelineModel, lemmatizer: Lemmatizer) -> DataFrame:
     """Per day and keyword sentiment, how many posts the model puts in each class."""
     scored = score_texts(filter_non_blank(dated(posts.select("day", "text"))), model, lemmatizer)
-    by_class = [F.count_if(F.col("predicted_sentiment") == name).alias(f"n_{name.lower()}") for name in SENTIMENT_CLASSES]
+    predicted = F.col("predicted_sentiment")
+    by_class = [F.count_if(predicted == name).alias(f"n_{name.lower()}") for name in SENTIMENT_CLASSES]
     rule_sentiment = sentiment_of(F.col("text")).alias("rule_sentiment")
     return scored.groupBy("day", rule_sentiment).agg(F.count("*").alias("n_posts"), *by_class)

@@ -69,12 +69,13 @@ def expand_lexicon(
         state = graph.vocabulary.withColumn("seed", seed).withColumn("score", F.coalesce("seed", F.lit(0.5)))
         for _ in range(n_passes):
             heard = graph.exchange(state, "score", F.avg("score"), {"sum": F.col("post")})
-            state = cut_lineage(heard.withColumn("score", F.coalesce("seed", F.col("sum") / F.col("n_posts"))).drop("sum"))
+            score = F.coalesce("seed", F.col("sum") / F.col("n_posts"))
+            state = cut_lineage(heard.withColumn("score", score).drop("sum"))
     return state.select("term", "n_posts", F.col("seed").isNotNull().alias("is_seed"), "score")
 
 
 def sentiment_term_weights(
-    labelled: DataFrame, column: str = TEXT, penalty: float = 0.005, tolerance: float = 1e-6, max_passes: int = 500
+    labelled: DataFrame, column: str = TEXT, penalty: float = 0.005, tolerance: float = 5e-6, max_passes: int = 500
 ) -> DataFrame:
     """A lexicon learned from labels: logistic regression of Positive against Negative with one weight per term.
 

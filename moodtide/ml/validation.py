@@ -47,7 +47,8 @@ def cross_validate(
         runs = list(product(strengths, range(n_folds)))
         right = dict(zip(runs, _side_by_side(examples.sparkSession, count_right, runs)))
     return [
-        Trial(strength, n_rows, sum(right[strength, fold] for fold in range(n_folds)) / n_rows) for strength in strengths
+        Trial(strength, n_rows, sum(right[strength, fold] for fold in range(n_folds)) / n_rows)
+        for strength in strengths
     ]
 
 
@@ -75,7 +76,7 @@ def backtest(examples: DataFrame, task: Task, key: str) -> DataFrame:
 
     sizes = dict(sorted(stored.groupBy(month).count().collect()))
     predictions = _side_by_side(spark, predict, list(zip(list(sizes)[1:], accumulate(sizes.values()))))
-    nothing = stored.limit(0).select(key, month, F.lit(0).cast("long").alias("n_train"), "label", F.lit(0).alias("prediction"))
+    nothing = stored.limit(0).selectExpr(key, "month_start", "0L AS n_train", "label", "0 AS prediction")
     return reduce(DataFrame.unionByName, (rows.select(nothing.columns) for rows in predictions), nothing)
 
 

@@ -24,7 +24,8 @@ def author_summaries(posts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the number of posts and ``authors``, a mergeable sketch of bounded size of its author names."""
     # Names are hashed first because the sketch would skip the empty name.
     author = F.when(F.col("user_name").isNotNull(), F.xxhash64("user_name"))
-    return posts.groupBy(*by).agg(F.count("*").alias("n_posts"), F.hll_sketch_agg(author, _REGISTER_BITS).alias("authors"))
+    authors = F.hll_sketch_agg(author, _REGISTER_BITS)
+    return posts.groupBy(*by).agg(F.count("*").alias("n_posts"), authors.alias("authors"))
 
 
 def daily_authors(labelled: DataFrame) -> DataFrame:
@@ -92,10 +93,13 @@ def length_quantiles(rows: DataFrame, length: Column, by: str, ranks: Sequence[i
     )
 
 
-def sampled_sentiment_share(posts: DataFrame, lemmatizer: Lemmatizer, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+def sampled_sentiment_share(
+    posts: DataFrame, lemmatizer: Lemmatizer, fraction: float = 0.1, seed: int = 42
+) -> DataFrame:
     """The share of each sentiment with its 95% margin, lemmatizing and labelling only a random sample."""
     sample = enrich_posts(posts.select("filtered_text").sample(fraction=fraction, seed=seed), lemmatizer)
-    counts = sample.agg(F.count("*").alias("n"), *[F.count_if(F.col("sentiment") == name).alias(name) for name in SENTIMENTS])
+    by_sentiment = [F.count_if(F.col("sentiment") == name).alias(name) for name in SENTIMENTS]
+    counts = sample.agg(F.count("*").alias("n"), *by_sentiment)
     share = F.col("share")
     return (
         counts.unpivot("n", list(SENTIMENTS), "sentiment", "n_sampled")

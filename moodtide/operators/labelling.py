@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.aggregates import share_within, total
 from moodtide.functions.arrays import each
-from moodtide.functions.keywords import apply_rules, as_whole_word, sentiment_of
+from moodtide.functions.keywords import apply_rules, contains_any, sentiment_of
 from moodtide.functions.lexicon import CONTENT_TYPE_RULES, DEFAULT_RULES, SENTIMENTS, KeywordRules
 from moodtide.functions.text import terms
 from moodtide.operators.joins import LookupJoin
@@ -105,10 +105,9 @@ def keyword_hit_audit(
     text, keyword = F.col(column), F.col("keyword")
 
     # A keyword that is a single term is looked up among the post's terms; only phrases need a pattern of their own.
-    before, after = as_whole_word(r"\Q<keyword>\E").split("<keyword>")
-    phrase_found = F.regexp_like(F.lower(text), F.concat(F.lit(before), keyword, F.lit(after)))
-    phrases = [word for _, _, word in entries if not word.isalnum()]
-    is_whole = F.when(keyword.isin(phrases), phrase_found).otherwise(F.array_contains("terms", keyword))
+    phrases = dict.fromkeys(word for _, _, word in entries if not word.isalnum())
+    by_pattern = [F.when(keyword == phrase, contains_any(text, [phrase], whole_words=True)) for phrase in phrases]
+    is_whole = F.coalesce(*by_pattern, F.array_contains("terms", keyword))
     given = F.array(*[apply_rules(text, task) for task in rules.values()])
     hits = (
         KeywordMatcher(lexicon.select("keyword", "keyword"))

@@ -61,7 +61,8 @@ class KeywordMatcher:
         longest, lengths = self._table.agg(F.max(F.length(keyword)), F.collect_set(anchor_length)).first()
         snippets = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{longest}}}))."), 1)
         anchors = F.array_distinct(F.array(*[F.substring(snippet, 1, length) for length in lengths]))
-        positions = numbered.select(ROW_ID, F.explode(snippets).alias("snippet")).withColumn("anchor", F.explode(anchors))
+        positions = numbered.select(ROW_ID, F.explode(snippets).alias("snippet"))
+        positions = positions.withColumn("anchor", F.explode(anchors))
         anchored = self._table.distinct().withColumn("anchor", F.left(keyword, anchor_length))
         return LookupJoin(positions, "anchor", ROW_ID).join(anchored, is_small=False).where(snippet.startswith(keyword))
 

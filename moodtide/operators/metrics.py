@@ -61,7 +61,7 @@ def binary_metrics(scored: DataFrame, weight: str | None = None) -> DataFrame:
 
 
 def keyword_baseline(train: DataFrame, validation: DataFrame) -> DataFrame:
-    """``binary_metrics`` of the simplest model: the share of positive targets among training posts of each sentiment."""
+    """``binary_metrics`` of the simplest model: the share of positive training targets per keyword sentiment."""
     supplied = polarity_name(F.col("target"))
 
     def examples(labelled: DataFrame, split: str) -> DataFrame:

@@ -34,7 +34,8 @@ def validate_posts(posts: DataFrame) -> DataFrame:
 def polarity_counts(posts: DataFrame) -> DataFrame:
     """Posts per valid ``target``, with a zero for a class that has none. Stray codes are counted nowhere."""
     cells = [
-        F.struct(F.lit(code).alias("target"), F.count_if(F.col("target") == code).alias("n_posts")) for code in POLARITIES
+        F.struct(F.lit(code).alias("target"), F.count_if(F.col("target") == code).alias("n_posts"))
+        for code in POLARITIES
     ]
     return posts.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
 

@@ -1,9 +1,9 @@
 """The numbers behind the trend dashboard."""
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.aggregates import total
@@ -18,15 +18,21 @@ REPORT_COLUMNS = {"category": "string", "day": "date", "n": "long", "pct": "doub
 class TrendReport:
     """One method per chart, for posts with a ``day``, a ``sentiment`` and a ``content_type``.
 
-    The posts are read once, when the report is created, and counted by those three columns. Every chart is derived
-    from these counts. "The window" is the busiest day and ``half_width`` days to either side of it.
+    The posts are read once, when the report is created, and counted by those three columns; leave out any that your
+    charts don't need. Every chart is derived from these counts. "The window" is the busiest day and ``half_width``
+    days to either side of it.
     """
 
     def __init__(self, labelled: DataFrame, half_width: int = HALF_WIDTH):
         if half_width < 0:
             raise ValueError("half_width must not be negative")
-        self._counts = cut_lineage(labelled.groupBy("day", "sentiment", "content_type").count())
-        self._window = around_peak(self._counts, self.daily_volume(), half_width)
+        dimensions = [name for name in ("day", "sentiment", "content_type") if name in labelled.columns]
+        self._counts = cut_lineage(labelled.groupBy(dimensions).count())
+        self._half_width = half_width
+
+    @cached_property
+    def _window(self) -> DataFrame:
+        return around_peak(self._counts, self.daily_volume(), self._half_width)
 
     def daily_volume(self) -> DataFrame:
         """Posts per day over the whole period, with undated posts as a group of their own."""
@@ -50,7 +56,7 @@ class TrendReport:
 
     def content_type_share(self) -> DataFrame:
         """Posts per content type over the whole period, with their percentage to one decimal, halves going up."""
-        all_posts = F.sum("n_posts").over(Window.partitionBy())
+        all_posts = self._counts.agg(F.sum("count")).scalar()
         tenths = F.call_function("div", 2000 * F.col("n_posts") + all_posts, 2 * all_posts)
         return _total_by(self._counts, "content_type").withColumn("pct", tenths / 10)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from moodtide.functions.arrays import map_words
+from moodtide.functions.arrays import evaluated_once, map_words
 from moodtide.functions.text import clean_text, strip_suffix, tokens, words
 from moodtide.operators.joins import ROW_ID, LookupJoin, fits_broadcast, with_row_id
 
@@ -37,7 +37,8 @@ class WordReplacer:
         """Add the array with its words replaced as ``output``."""
         shipped = self._shipped
         if shipped is not None:
-            return rows.withColumn(output, map_words(word_array, lambda word: shipped.value.get(word, word), StringType()))
+            replaced = map_words(word_array, lambda word: shipped.value.get(word, word), StringType())
+            return rows.withColumn(output, replaced)
         numbered = with_row_id(rows.withColumn(output, word_array))
         occurrences = numbered.select(ROW_ID, F.posexplode(output).alias("position", "word"))
         edits = LookupJoin(occurrences, "word", ROW_ID).join(self._table, is_small=False)
@@ -72,7 +73,8 @@ class DictionaryLemmatizer(Lemmatizer):
         self._replacer = WordReplacer(dictionary.select("form", "lemma"))
 
     def apply(self, posts: DataFrame, text: Column, output: str = "lemmatized_text") -> DataFrame:
-        return self._replacer.apply(posts, tokens(text), output).withColumn(output, join_words(F.col(output)))
+        lemmas = self._replacer.apply(posts, tokens(text), output)
+        return lemmas.withColumn(output, evaluated_once(join_words(F.col(output))))
 
 
 def lemma_vocabulary(posts: DataFrame, dictionary: DataFrame, column: str = "filtered_text") -> DataFrame:

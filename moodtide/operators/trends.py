@@ -51,7 +51,7 @@ def days_by_volume(posts: DataFrame) -> DataFrame:
 def around_peak(rows: DataFrame, days: DataFrame, half_width: int = HALF_WIDTH) -> DataFrame:
     """The rows within ``half_width`` days of the peak of ``days``, which is added as ``peak_day``."""
     with_peak = rows.withColumn("peak_day", peak_day(days).select("day").scalar())
-    return with_peak.where(F.col("day").between(*date_bounds(F.col("peak_day"), half_width)))
+    return with_peak.where(F.abs(F.datediff("day", "peak_day")) <= half_width)
 
 
 def peak_window(posts: DataFrame, half_width: int = HALF_WIDTH) -> DataFrame:
@@ -86,9 +86,8 @@ def daily_net_sentiment(labelled: DataFrame) -> DataFrame:
     balance = F.col("n_positive") - F.col("n_negative")
     total = F.col("n_positive") + F.col("n_negative") + F.col("n_neutral")
     week = _days_between(1 - WEEK, 0)
-    return series.withColumns(
-        {"net": F.try_divide(balance, total), "net_7d": F.try_divide(F.sum(balance).over(week), F.sum(total).over(week))}
-    )
+    weekly = F.try_divide(F.sum(balance).over(week), F.sum(total).over(week))
+    return series.withColumns({"net": F.try_divide(balance, total), "net_7d": weekly})
 
 
 def hourly_sentiment_profile(labelled: DataFrame) -> DataFrame:

@@ -11,14 +11,14 @@ from moodtide.sources import files
 from moodtide.sources.csv import read_csv, write_csv
 from moodtide.sources.schemas import SUPPLIER_NAMES
 from moodtide.sources.tables import read_input
-from moodtide.sources.workspace import cut_lineage
+from moodtide.sources.workspace import cut_lineage, spread
 
 
 def enrich(
     spark: SparkSession, input_path: str, output_path: str, lemmatizer: Lemmatizer, single_file: bool = False
 ) -> DataFrame:
     """Write the posts with their lemmas, sentiment and content type, and return the written table."""
-    posts = read_input(spark, input_path, ["filtered_text"])
+    posts = spread(read_input(spark, input_path, ["filtered_text"]))
     return _deliver(enrich_posts(posts, lemmatizer), input_path, output_path, single_file)
 
 

@@ -43,9 +43,10 @@ def read_with_origin(table: VersionedTable) -> DataFrame:
     merged = table.upserted(version)
     if merged is None or version == 0:
         return table.read().withColumn("origin", F.lit("kept" if merged is None else "inserted"))
-    kept = table.read(version - 1).join(merged, "post_id", "left_anti").withColumn("origin", F.lit("kept"))
-    updated = table.displaced(version).select("post_id", F.lit("updated").alias("origin")).distinct()
-    return kept.unionByName(merged.join(updated, "post_id", "left").fillna({"origin": "inserted"}))
+    before = table.read(version - 1)
+    kept = before.join(merged, "post_id", "left_anti").withColumn("origin", F.lit("kept"))
+    known = before.select("post_id").distinct().withColumn("origin", F.lit("updated"))
+    return kept.unionByName(merged.join(known, "post_id", "left").fillna({"origin": "inserted"}))
 
 
 def count_daily_sentiment(posts: DataFrame) -> DataFrame:

@@ -80,4 +80,8 @@ def _label(
     read_input(spark, input_path, required)
     dictionary = read_input(spark, dictionary_path, ["form", "lemma"])
     stages = Stages(spark, work_dir, [input_path, dictionary_path])
-    return stages, stages.run("labelled", lambda folder: labelling.enrich(spark, input_path, folder, DictionaryLemmatizer(dictionary)))
+
+    def label(folder: str) -> None:
+        labelling.enrich(spark, input_path, folder, DictionaryLemmatizer(dictionary))
+
+    return stages, stages.run("labelled", label)

@@ -4,6 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodtide.functions.dates import post_day
 from moodtide.functions.lexicon import NEGATIVE, PERSONAL, POSITIVE
 from moodtide.operators.report import TrendReport
 from moodtide.operators.table import exclude_content_type, filter_date_range, filter_sentiment, select_columns
@@ -15,8 +16,9 @@ from moodtide.sources.tables import read_table, table_path
 from moodtide.sources.workspace import scratch_folder
 
 
-def _report(spark: SparkSession, data_dir: str) -> TrendReport:
-    return TrendReport(with_day(read_table(spark, data_dir, "labelled_posts")))
+def _report(spark: SparkSession, data_dir: str, *columns: str) -> TrendReport:
+    labelled = read_table(spark, data_dir, "labelled_posts")
+    return TrendReport(labelled.withColumn("day", post_day(labelled["date_text"])).select(*columns))
 
 
 def _over(table: str) -> str:
@@ -28,7 +30,7 @@ _OVER_COLLECTION = _over("labelled_posts")
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume line: posts per day, with undated posts as a group of their own."""
-    return _report(spark, data_dir).daily_volume()
+    return _report(spark, data_dir, "day").daily_volume()
 
 
 DAILY_COUNTS_SQL = f"{_OVER_COLLECTION} SELECT day, count(*) AS n_posts FROM timed GROUP BY day"
@@ -36,7 +38,7 @@ DAILY_COUNTS_SQL = f"{_OVER_COLLECTION} SELECT day, count(*) AS n_posts FROM tim
 
 def peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest day, even if undated posts outnumber it."""
-    return _report(spark, data_dir).peak()
+    return _report(spark, data_dir, "day").peak()
 
 
 PEAK_DAY_SQL = f"""{_OVER_COLLECTION}
@@ -45,7 +47,7 @@ SELECT day, count(*) AS n_posts FROM timed WHERE day = {sql.peak("timed")} GROUP
 
 def totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures: the points of the volume line and the posts behind them."""
-    return _report(spark, data_dir).totals()
+    return _report(spark, data_dir, "day").totals()
 
 
 TOTALS_SQL = f"{_OVER_COLLECTION} SELECT count(DISTINCT [day]) AS n_days, count(*) AS n_posts FROM timed"
@@ -53,7 +55,7 @@ TOTALS_SQL = f"{_OVER_COLLECTION} SELECT count(DISTINCT [day]) AS n_days, count(
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar chart: posts per stored sentiment in the week around the busiest day."""
-    return _report(spark, data_dir).sentiment_distribution()
+    return _report(spark, data_dir, "day", "sentiment").sentiment_distribution()
 
 
 SENTIMENT_DISTRIBUTION_SQL = f"{_OVER_COLLECTION} SELECT sentiment, count(*) AS n_posts FROM week GROUP BY sentiment"
@@ -61,7 +63,7 @@ SENTIMENT_DISTRIBUTION_SQL = f"{_OVER_COLLECTION} SELECT sentiment, count(*) AS
 
 def sentiment_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positive and the negative line through the week around the busiest day."""
-    return _report(spark, data_dir).sentiment_trend()
+    return _report(spark, data_dir, "day", "sentiment").sentiment_trend()
 
 
 SENTIMENT_DAILY_TREND_SQL = f"""{_OVER_COLLECTION}
@@ -70,7 +72,7 @@ SELECT sentiment, day, count(*) AS n_posts FROM week WHERE sentiment IN ('Positi
 
 def content_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pie chart: each content type's posts and their percentage of all."""
-    return _report(spark, data_dir).content_type_share()
+    return _report(spark, data_dir, "content_type").content_type_share()
 
 
 _PERCENTAGE = "floor(1000 * count(*) / sum(count(*)) OVER () + 0.5) / 10"
@@ -80,7 +82,7 @@ SELECT content_type, count(*) AS n_posts, {_PERCENTAGE} AS pct FROM timed GROUP
 
 def content_type_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per day and content type, Personal aside, in the week around the busiest day."""
-    return _report(spark, data_dir).content_type_trend()
+    return _report(spark, data_dir, "day", "content_type").content_type_trend()
 
 
 CONTENT_TYPE_DAILY_TREND_SQL = f"""{_OVER_COLLECTION}
@@ -89,11 +91,12 @@ SELECT content_type, day, count(*) AS n_posts FROM week WHERE content_type <> 'P
 
 def content_type_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """``content_type_daily_trend`` as one ready-to-plot line per content type."""
-    return _report(spark, data_dir).content_type_series()
+    return _report(spark, data_dir, "day", "content_type").content_type_series()
 
 
 CONTENT_TYPE_SERIES_SQL = f"""
-SELECT content_type, list(day ORDER BY day) AS days, list(n_posts ORDER BY day) AS counts, sum(n_posts)::BIGINT AS n_posts
+SELECT content_type, list(day ORDER BY day) AS days, list(n_posts ORDER BY day) AS counts,
+    sum(n_posts)::BIGINT AS n_posts
 FROM ({CONTENT_TYPE_DAILY_TREND_SQL}) GROUP BY content_type"""
 
 

@@ -20,7 +20,8 @@ def approx_daily_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_topic_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different people mention each topic in a rolling week, from stored daily sketches."""
     posts = read_table(spark, data_dir, "posts")
-    return estimates.weekly_reach(write_topic_authors(posts, read_topics(spark, data_dir), scratch_folder(spark, "reach")))
+    summaries = write_topic_authors(posts, read_topics(spark, data_dir), scratch_folder(spark, "reach"))
+    return estimates.weekly_reach(summaries)
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,8 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the number of tokens per label, for choosing a model's sequence length."""
-    texts = tokenize(read_table(spark, data_dir, "labelled_posts")).withColumn("label", encode_label(F.col("sentiment")))
+    labelled = read_table(spark, data_dir, "labelled_posts")
+    texts = tokenize(labelled).withColumn("label", encode_label(F.col("sentiment")))
     return estimates.length_quantiles(texts, F.size("words"), "label")
 
 

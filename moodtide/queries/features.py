@@ -47,7 +47,8 @@ def _scrambled(block: str) -> str:
 def _bucketed(table: str) -> str:
     """One row per item of a table's ``words`` with its ``place``, ``token`` and MurmurHash3 ``bucket``."""
     return f"""(
-    WITH uses AS (SELECT * EXCLUDE (words), unnest(words) AS token, generate_subscripts(words, 1) AS place FROM {table}),
+    WITH uses AS (
+        SELECT * EXCLUDE (words), unnest(words) AS token, generate_subscripts(words, 1) AS place FROM {table}),
     encoded AS (SELECT DISTINCT token, strlen(token) AS size, hex(encode(token)) || '00000000' AS digits FROM uses),
     mixed AS (
         SELECT token,

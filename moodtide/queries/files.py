@@ -135,5 +135,5 @@ SELECT file_name, column_no, CASE WHEN count(value) = 0 THEN 'string'
     WHEN count(value) = count({_integer("value", "BIGINT")}) THEN 'bigint'
     WHEN bool_and(regexp_full_match(value, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')) THEN 'double'
     ELSE 'string' END AS inferred_type, count(value) AS n_values
-FROM (SELECT file_name, unnest(fields) AS value, generate_subscripts(fields, 1)::INT AS column_no FROM {PARSED_LINES_SQL})
+FROM (SELECT *, unnest(fields) AS value, generate_subscripts(fields, 1)::INT AS column_no FROM {PARSED_LINES_SQL})
 GROUP BY file_name, column_no"""

@@ -39,7 +39,8 @@ FROM posts"""
 
 def label_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's label under every one of the users' own rule sets."""
-    return labelling.label_by_rule_sets(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "label_rules"))
+    posts, rules = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "label_rules")
+    return labelling.label_by_rule_sets(posts, rules)
 
 
 LABEL_CUSTOM_RULES_SQL = """

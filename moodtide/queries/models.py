@@ -37,7 +37,8 @@ def train_polarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same training on the raw posts, with the supplied polarity as label."""
     posts = read_table(spark, data_dir, "posts")
     run = training.train_classifier(posts, scratch_folder(spark, "model"), POLARITY_TASK, key="post_id")
-    return run.predictions.select("post_id", "target", "split", F.col("predicted").cast("int").alias("predicted_target"))
+    predicted = F.col("predicted").cast("int").alias("predicted_target")
+    return run.predictions.select("post_id", "target", "split", predicted)
 
 
 def train_binary_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

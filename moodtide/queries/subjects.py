@@ -62,7 +62,8 @@ WITH dated AS (SELECT * FROM {sql.by_topic("posts")} WHERE day IS NOT NULL),
 peaks AS (
     SELECT topic, day AS peak_day FROM dated GROUP BY topic, day
     QUALIFY row_number() OVER (PARTITION BY topic ORDER BY count(*) DESC, day) = 1)
-SELECT topic, CASE WHEN abs(day - peak_day) <= 3 THEN 'during' WHEN day < peak_day THEN 'before' ELSE 'after' END AS phase,
+SELECT topic,
+    CASE WHEN abs(day - peak_day) <= 3 THEN 'during' WHEN day < peak_day THEN 'before' ELSE 'after' END AS phase,
     peak_day, count(*) AS n_posts, avg((sentiment = 'Positive')::INT - (sentiment = 'Negative')::INT) AS net
 FROM dated JOIN peaks USING (topic) GROUP BY ALL"""
 

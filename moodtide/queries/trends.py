@@ -98,7 +98,7 @@ days AS (SELECT day, row_number() OVER (ORDER BY count(*) DESC, day) AS turn FRO
 chosen(turn, peaks) AS (
     SELECT 0::BIGINT, []::DATE[]
     UNION ALL
-    SELECT days.turn, CASE WHEN len([peak FOR peak IN peaks IF abs(peak - day) < 7]) = 0 THEN peaks || [day] ELSE peaks END
+    SELECT days.turn, if(len([peak FOR peak IN peaks IF abs(peak - day) < 7]) = 0, peaks || [day], peaks)
     FROM chosen JOIN days ON days.turn = chosen.turn + 1 WHERE len(peaks) < 5),
 final AS (SELECT peaks FROM chosen ORDER BY turn DESC LIMIT 1)
 SELECT place, peak_day, count(*) FILTER (day = peak_day) AS n_peak, count(*) AS n_posts, {sql.POSITIVE_AND_NEGATIVE}

@@ -9,6 +9,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs checkpoint every pass; let Spark drop the checkpoints that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
+    # One post may be repeated very often; split its rows in a join even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The live jobs keep state per post, which has to live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

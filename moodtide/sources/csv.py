@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from moodtide.sources.schemas import SUPPLIER_NAMES, schema_of
 
 ROWS_PER_FILE = 500_000
+# Set this to false for huge files without line breaks in their fields, so that Spark can split them.
+MULTI_LINE_SETTING = "spark.moodtide.csvMultiLine"
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -22,21 +24,20 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     writer.options(**_DIALECT, maxRecordsPerFile=0 if single_file else ROWS_PER_FILE).csv(path, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a CSV file or folder, checking each file's header against the schema.
 
-    Without a schema the types are inferred, which costs an extra pass. Turn ``multi_line`` off for huge files
-    without line breaks in their fields, so that Spark can split them.
+    Without a schema the types are inferred, which costs an extra pass.
     """
-    reader = _reader(spark, multi_line)
+    reader = _reader(spark)
     return (reader.option("inferSchema", True) if schema is None else reader.schema(schema)).csv(path)
 
 
-def read_posts_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read posts of any stage, giving the columns in the header their declared types and our names."""
-    header = _reader(spark, multi_line).csv(path).columns
+    header = _reader(spark).csv(path).columns
     renames = {theirs: ours for theirs, ours in SUPPLIER_NAMES.items() if ours not in header}
-    return read_csv(spark, path, schema_of(header), multi_line).withColumnsRenamed(renames)
+    return read_csv(spark, path, schema_of(header)).withColumnsRenamed(renames)
 
 
 def write_counts_tsv(counts: DataFrame, path: str) -> None:
@@ -49,9 +50,10 @@ def read_counts_tsv(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.csv(path, schema=schema, sep="\t")
 
 
-def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+def _reader(spark: SparkSession) -> DataFrameReader:
     # Spark reads an unquoted empty field as null whatever the marker is. With a marker that no text can equal,
     # the quoted empty field stays empty text. The quote must also be named as escaping itself: the parser's
     # default for that is the NUL character, which it would then drop from quoted fields.
     lossless = {"nullValue": uuid.uuid4().hex, "charToEscapeQuoteEscaping": '"'}
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
     return spark.read.options(**_DIALECT, **lossless, multiLine=multi_line, enforceSchema=False)

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,125 +11,146 @@ from pyspark.sql.types import IntegralType, StructType
 
 from moodtide.sources import files
 
-_FULL, _CHANGES = "full", "changes"
-_FOLDER_NAME = re.compile(rf"(\d{{10}})-({_FULL}|{_CHANGES})")
+_FOLDER_NAME = re.compile(r"(\d{10})-(?:full|changes-(\d{10}))")
 _MARKER = "_COMMITTED"
 
 
+class _Part(NamedTuple):
+    """A folder with the rows of the last ``n_upserts`` upserts up to a version or, if that is 0, the full table."""
+
+    version: int
+    n_upserts: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.version:010d}-" + (f"changes-{self.n_upserts:010d}" if self.n_upserts else "full")
+
+
 class VersionedTable:
-    """Numbered Parquet folders, each holding the full table or the rows of one upsert.
+    """Numbered Parquet folders, each holding the full table or upserted rows.
 
     A folder counts once its marker file is there, so readers see the old table or the new one and nothing in
-    between. An upsert writes only its own rows; after ``compact_after`` of them the table is written in full again
-    to keep reads short. Writing a version that is already committed does nothing, which makes a replayed stream
-    batch harmless. There may be one writer at a time, and keys must not be null.
+    between. Writing a version that is already committed does nothing, which makes a replayed stream batch harmless.
+
+    An upsert writes only its own rows. To keep reads short, every ``fan_in`` upserts are merged into one folder,
+    every ``fan_in`` of those again, and so on; a row is thus rewritten only a few times in the life of the table.
+    There may be one writer at a time, and keys must not be null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 32):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], fan_in: int = 8):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
-        self.compact_after = compact_after
-        self._schemas: dict[str, StructType] = {}
+        self.fan_in = fan_in
+        self._written: dict[_Part, StructType] = {}
 
     def version(self) -> int:
         """The latest committed version, counted from 0; -1 if nothing is stored yet."""
-        return next((version for version, _ in self._committed()), -1)
+        return next((part.version for part in self._listed() if self._is_committed(part)), -1)
+
+    def has_version(self, version: int) -> bool:
+        """Whether this version has been committed."""
+        return self._is_committed(_Part(version, 1)) or self._is_committed(_Part(version, 0))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the table now, or as of an earlier version."""
         parts = self._parts(version)
         if not parts:
             raise FileNotFoundError(f"No committed table at {self.path}")
-        base = [self._read(number, kind) for number, kind in parts if kind == _FULL]
-        upserts = [self._read(number, kind) for number, kind in parts if kind == _CHANGES]
-        if not upserts:
-            return base[0]
-        newest = self._newest(upserts)
-        if not base:
-            return newest
-        changed_keys = reduce(DataFrame.unionByName, upserts).select(self.key)
-        return base[0].join(changed_keys, self.key, "left_anti").unionByName(newest).select(base[0].columns)
+        return self._combine(parts, self._scans(parts))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the whole table. They may be derived from the table itself."""
-        self._write(rows, self.version() + 1 if version is None else version, _FULL)
+        self._write(rows, _Part(self.version() + 1 if version is None else version, 0))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Make each of the rows, which must have distinct keys, the only stored row of its key."""
         version = self.version() + 1 if version is None else version
-        self._write(rows, version, _CHANGES)
-        if sum(kind == _CHANGES for _, kind in self._parts(version)) >= self.compact_after:
-            self._write(self.read(version), version, _FULL)
-
-    def has_version(self, version: int) -> bool:
-        """Whether this version has been committed."""
-        return self._is_committed(version, _CHANGES) or self._is_committed(version, _FULL)
+        self._write(rows, _Part(version, 1))
+        reach = 1
+        while (version + 1) % (reach * self.fan_in) == 0:
+            reach *= self.fan_in
+        recent = [part for part in self._parts(version) if part.n_upserts and part.version > version - reach]
+        if len(recent) > 1:
+            merged = _Part(version, sum(part.n_upserts for part in recent))
+            self._write(self._newest(self._scans(recent)), merged)
 
     def upserted(self, version: int) -> DataFrame | None:
         """The rows that a version upserted; ``None`` if it replaced the table instead."""
-        return self._read(version, _CHANGES) if self._is_committed(version, _CHANGES) else None
+        part = _Part(version, 1)
+        return self._scans([part])[0] if self._is_committed(part) else None
 
     def displaced(self, version: int) -> DataFrame:
         """The earlier rows that the upsert of this version took the place of.
 
         The range of its integer keys is pushed to the scan. Ids that grow with time thus let Parquet skip the
-        older part of the table.
+        older part of the table. Of the rest, only the rows of the upserted keys are compared with each other.
         """
-        upserted = self._read(version, _CHANGES)
-        if not self._parts(version - 1):
+        upserted, parts = self.upserted(version), self._parts(version - 1)
+        if not parts:
             return upserted.limit(0)
-        earlier = self.read(version - 1)
+        in_range = F.lit(True)
         for name in self.key:
             if isinstance(upserted.schema[name].dataType, IntegralType):
-                earlier = earlier.where(F.col(name).between(*upserted.agg(F.min(name), F.max(name)).first()))
-        return earlier.join(upserted.select(self.key), self.key, "left_semi")
+                in_range &= F.col(name).between(*upserted.agg(F.min(name), F.max(name)).first())
+        keys = upserted.select(self.key)
+        touched = [rows.where(in_range).join(keys, self.key, "left_semi") for rows in self._scans(parts)]
+        return self._combine(parts, touched).select(upserted.columns)
 
     def superseded_folders(self, keep_from: int | None = None) -> list[str]:
         """Folders that no version from ``keep_from`` (default: the latest) needs. Removing them is left to you."""
         needed = self._parts(keep_from)
-        return [self._folder(*part) for part in self._committed() if needed and part[0] < needed[-1][0]]
-
-    def _newest(self, upserts: list[DataFrame]) -> DataFrame:
-        """The newest row of each key. A key has at most one row per upsert, so no group is large."""
-        if len(upserts) == 1:
-            return upserts[0]
-        aged = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts)))
+        older = (part for part in self._listed() if needed and part.version < needed[0].version)
+        return [self._folder(part) for part in older if part not in needed]
+
+    def _combine(self, parts: list[_Part], scans: list[DataFrame]) -> DataFrame:
+        """The current rows among those of the parts."""
+        if parts[-1].n_upserts or len(parts) == 1:
+            return self._newest(scans)
+        *changes, base = scans
+        # Neither side is aggregated first, which lets adaptive execution split the rows of a much-repeated key.
+        unchanged = base.join(reduce(DataFrame.unionByName, changes).select(self.key), self.key, "left_anti")
+        return unchanged.unionByName(self._newest(changes)).select(base.columns)
+
+    def _newest(self, changes: list[DataFrame]) -> DataFrame:
+        """The newest row of each key. A key has at most one row per folder of changes, so no group is large."""
+        if len(changes) == 1:
+            return changes[0]
+        aged = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes)))
         place = F.row_number().over(Window.partitionBy(self.key).orderBy("_age"))
         return aged.withColumn("_place", place).where(F.col("_place") == 1).drop("_age", "_place")
 
-    def _parts(self, version: int | None) -> list[tuple[int, str]]:
-        """The folders that make up a version, newest first, back to the last full one."""
-        parts = []
-        for number, kind in self._committed():
-            if version is None or number <= version:
-                parts.append((number, kind))
-                if kind == _FULL:
+    def _parts(self, version: int | None) -> list[_Part]:
+        """The fewest folders that make up a version, newest first."""
+        parts: list[_Part] = []
+        for part in self._listed():
+            if (version is None or part.version <= version) and self._is_committed(part):
+                parts.append(part)
+                if not part.n_upserts:
                     break
+                version = part.version - part.n_upserts
         return parts
 
-    def _committed(self) -> Iterator[tuple[int, str]]:
+    def _listed(self) -> Iterator[_Part]:
+        """All folders, by descending version and, within a version, the most complete first."""
         for name in reversed(files.list_names(self.spark, self.path)):
-            match = _FOLDER_NAME.fullmatch(name)
-            if match and self._is_committed(int(match[1]), match[2]):
-                yield int(match[1]), match[2]
-
-    def _is_committed(self, version: int, kind: str) -> bool:
-        folder = self._folder(version, kind)
-        return folder in self._schemas or files.exists(self.spark, f"{folder}/{_MARKER}")
-
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:010d}-{kind}"
-
-    def _read(self, version: int, kind: str) -> DataFrame:
-        folder = self._folder(version, kind)
-        reader = self.spark.read
-        return (reader.schema(self._schemas[folder]) if folder in self._schemas else reader).parquet(folder)
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        if self._is_committed(version, kind):
-            return
-        folder = self._folder(version, kind)
-        rows.write.parquet(folder, mode="overwrite")
-        files.touch(self.spark, f"{folder}/{_MARKER}")
-        self._schemas[folder] = rows.schema
+            if match := _FOLDER_NAME.fullmatch(name):
+                yield _Part(int(match[1]), int(match[2] or 0))
+
+    def _is_committed(self, part: _Part) -> bool:
+        return part in self._written or files.exists(self.spark, f"{self._folder(part)}/{_MARKER}")
+
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/{part.name}"
+
+    def _scans(self, parts: list[_Part]) -> list[DataFrame]:
+        schema = self._written.get(parts[0]) or self.spark.read.parquet(self._folder(parts[0])).schema
+        return [self.spark.read.schema(schema).parquet(self._folder(part)) for part in parts]
+
+    def _write(self, rows: DataFrame, part: _Part) -> None:
+        if not self._is_committed(part):
+            rows.write.parquet(self._folder(part), mode="overwrite")
+            files.touch(self.spark, f"{self._folder(part)}/{_MARKER}")
+            self._written[part] = rows.schema

@@ -53,7 +53,8 @@ def test_polarity_model_beats_the_commonest_target(spark, medium_dir):
 
 def test_a_model_learns_the_keyword_labels_from_raw_posts(spark, medium_dir):
     result = models.posts_to_model(spark, medium_dir)
-    labelled = f"SELECT post_id, lemmatized_text, sentiment FROM {sql.enriched('posts')} WHERE lemmatized_text IS NOT NULL"
+    labelled = f"""
+    SELECT post_id, lemmatized_text, sentiment FROM {sql.enriched("posts")} WHERE lemmatized_text IS NOT NULL"""
     assert_matches_sql(result.drop("split", "predicted_sentiment"), connect(medium_dir), labelled)
     test = result.where("split = 'test'").toPandas()
     assert (test.sentiment == test.predicted_sentiment).mean() >= 0.85

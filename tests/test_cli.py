@@ -30,7 +30,8 @@ def test_from_a_supplier_file_to_report_and_scores(spark, odd_dir, tmp_path):
     assert {row.category: row.n for row in window.collect()} == {"Positive": 11, "Negative": 10, "Neutral": 10}
 
     run("train", tmp_path / "published", tmp_path / "model", "--preview")
-    run("score", tmp_path / "model", *dictionary, "--save", tmp_path / "scores", "--text", "Love CATS!", "hated rain", " ")
+    submitted = ["Love CATS!", "hated rain", " "]
+    run("score", tmp_path / "model", *dictionary, "--save", tmp_path / "scores", "--text", *submitted)
     scores = spark.read.parquet(str(tmp_path / "scores")).orderBy("request_id")
     assert [row.predicted_sentiment for row in scores.collect()] == ["Positive", "Negative", None]
 
@@ -47,7 +48,8 @@ def test_storing_merging_and_refreshing(spark, odd_dir, tmp_path):
 def test_a_live_job_works_off_its_inbox(spark, odd_dir, tmp_path):
     spark.read.parquet(table_path(odd_dir, "post_feed")).write.parquet(str(tmp_path / "inbox"))
     run("live", "daily-sentiment", tmp_path / "inbox", tmp_path / "job")
-    assert_matches_sql(DailySentiment(spark, str(tmp_path / "job")).result(), connect(odd_dir), STREAM_DAILY_SENTIMENT_SQL)
+    counts = DailySentiment(spark, str(tmp_path / "job")).result()
+    assert_matches_sql(counts, connect(odd_dir), STREAM_DAILY_SENTIMENT_SQL)
 
 
 def test_a_query_is_shown(spark, odd_dir, capsys):

@@ -31,7 +31,7 @@ def test_daily_authors(spark, data_dir):
 
 def test_weekly_topic_reach(spark, data_dir):
     exact = f"""
-    WITH used AS (SELECT topic, day, user_name FROM {sql.by_topic("posts")} WHERE day IS NOT NULL AND user_name IS NOT NULL)
+    WITH used AS (SELECT * FROM {sql.by_topic("posts")} WHERE day IS NOT NULL AND user_name IS NOT NULL)
     SELECT topic, day, count(*), (
         SELECT count(DISTINCT user_name) FROM used WHERE topic = today.topic AND today.day - day BETWEEN 0 AND 6)
     FROM used today GROUP BY topic, day"""
@@ -42,7 +42,8 @@ def test_summaries_of_many_authors_stay_small_and_merge_without_double_counting(
     first = datetime.date(2023, 4, 1)
     offset = F.explode(F.lit([0, 1, 2])).alias("offset")
     posts = spark.range(100_000).select("id", offset, F.lit("t").alias("topic"))
-    columns = {"day": F.date_add(F.lit(first), "offset"), "user_name": (posts.id + 50_000 * posts["offset"]).cast("string")}
+    user_name = (F.col("id") + 50_000 * F.col("offset")).cast("string")
+    columns = {"day": F.date_add(F.lit(first), "offset"), "user_name": user_name}
     summaries = author_summaries(posts.withColumns(columns), ["topic", "day"])
     assert summaries.agg(F.max(F.length("authors"))).first()[0] < 17_000
     reach = reach_between(summaries, first, first + datetime.timedelta(days=1)).first()
@@ -80,7 +81,8 @@ def test_length_quantiles(spark, data_dir):
 
 
 def test_sampled_shares_are_repeatable_and_near_the_true_ones(spark, data_dir):
-    exact = dict(connect(data_dir).sql(f"SELECT sentiment, count(*) FROM {sql.enriched('posts')} GROUP BY ALL").fetchall())
+    statement = f"SELECT sentiment, count(*) FROM {sql.enriched('posts')} GROUP BY sentiment"
+    exact = dict(connect(data_dir).sql(statement).fetchall())
     rows = estimates.sampled_sentiment_share(spark, data_dir).collect()
     assert rows == estimates.sampled_sentiment_share(spark, data_dir).collect()
     assert [row.sentiment for row in rows] == ["Negative", "Neutral", "Positive"]

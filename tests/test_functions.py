@@ -23,7 +23,8 @@ def check(spark, function, cases):
 
 
 def test_default_lexicons_are_complete():
-    sizes = {label: len(set(words)) for rules in (SENTIMENT_RULES, CONTENT_TYPE_RULES) for label, words in rules.keywords.items()}
+    lists = {**SENTIMENT_RULES.keywords, **CONTENT_TYPE_RULES.keywords}
+    sizes = {label: len(set(words)) for label, words in lists.items()}
     assert list(sizes.items()) == [
         ("Positive", 26),
         ("Negative", 21),
@@ -87,7 +88,7 @@ def test_cleaning_removes_links_before_mentions_and_is_idempotent(spark):
         None: None,
         "?!": "",
         " It's  Café-TIME &amp; ": "it's café time amp",
-        "seeHTTP://x.example/a next www.y.example": "see next",
+        "seeHTTP://x.example/a\u00a0next www.y.example": "see next",
         "@ann_1é @bobhttps://x.example/z @ 5": "é 5",
         "!" * 50_000 + "end": "end",
     }
@@ -96,8 +97,8 @@ def test_cleaning_removes_links_before_mentions_and_is_idempotent(spark):
 
 
 def test_ways_of_cutting_text(spark):
-    value = "Don't STOP_2…😀!"
-    check(spark, text.tokens, {value: ["don't", "stop", "_", "2", "…", "😀", "!"], " 　": [], None: None})
+    value = "Don't\u00a0STOP_2…😀!"
+    check(spark, text.tokens, {value: ["don't", "stop", "_", "2", "…", "😀", "!"], " \u3000": [], None: None})
     check(spark, text.words, {value: ["don't", "stop", "2"]})
     check(spark, text.terms, {value: ["don", "t", "stop", "2"]})
     check(spark, text.hashtags, {"#Ab #ab x#no 𝐚#no ##é_1#no #": ["ab", "é_1"]})
@@ -105,8 +106,8 @@ def test_ways_of_cutting_text(spark):
 
 
 def test_blank_means_only_unicode_white_space(spark):
-    check(spark, text.is_blank, {None: False, "": True, "\t 　\u0085": True, " . ": False})
-    check(spark, text.has_text, {None: False, " ": False, "x": True})
+    check(spark, text.is_blank, {None: False, "": True, "\t\u00a0\u3000\u0085": True, " . ": False})
+    check(spark, text.has_text, {None: False, "\u00a0": False, "x": True})
 
 
 def test_suffix_rules_need_three_characters_before_the_ending(spark):

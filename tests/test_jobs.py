@@ -82,7 +82,8 @@ def test_one_day_is_replaced_and_read_without_touching_the_others(spark, posts,
 
 def test_counts_follow_merges_that_are_split_up_repeated_or_refreshed_late(spark, odd_dir, posts, tmp_path):
     feed = read_table(spark, odd_dir, "post_feed")
-    table, counts = storage.posts_table(spark, f"{tmp_path}/posts"), storage.daily_counts_table(spark, f"{tmp_path}/counts")
+    table = storage.posts_table(spark, f"{tmp_path}/posts")
+    counts = storage.daily_counts_table(spark, f"{tmp_path}/counts")
     table.replace(posts)
     storage.refresh_counts(counts, table)
     storage.merge_feed(table, feed.where("delivery_id < 40"))

@@ -54,7 +54,10 @@ def test_term_weights_are_at_the_minimum_of_their_objective(spark, request, tabl
 
 
 def test_planted_topics_are_found_with_their_sentiment(spark):
-    themes = {"Positive": "goal match coach team league keeper".split(), "Negative": "rain storm wind fog hail frost".split()}
+    themes = {
+        "Positive": "goal match coach team league keeper".split(),
+        "Negative": "rain storm wind fog hail frost".split(),
+    }
     sample = random.Random(5).sample
     rows = [("the " + " ".join(sample(words, 4)), sentiment) for _ in range(600) for sentiment, words in themes.items()]
     posts = literal_table(spark, rows, "filtered_text string, sentiment string")
@@ -97,7 +100,7 @@ def test_the_same_word_gets_different_lemmas_in_unseen_sentences(spark, tmp_path
 
 def test_lemmas_in_context_keep_every_token_and_mostly_agree_with_a_dictionary_they_never_saw(spark, medium_dir):
     result = text.lemmatize_in_context(spark, medium_dir)
-    assert bag(result.select("post_id", "text")) == bag(read_table(spark, medium_dir, "posts").select("post_id", "text"))
+    assert bag(result.drop("lemmatized_text")) == bag(read_table(spark, medium_dir, "posts").select("post_id", "text"))
     dictionary = dict(read_table(spark, medium_dir, "lemma_forms").collect())
     rows = result.select(tokens(F.col("text")), "lemmatized_text").dropna().collect()
     pairs = [pair for before, after in rows for pair in zip(before, after.split(" "), strict=True)]

@@ -86,7 +86,8 @@ def test_files_dropped_before_and_after_a_stop_are_each_read_once(spark, odd_dir
     stop_after_storing_second_batch(CsvDrops(spark, folder), stream)
     drop(names[3:])
     job = CsvDrops(spark, folder)
-    good = f"SELECT file_name, post_id, text, {sql.sentiment()} AS sentiment FROM {PARSED_LINES_SQL} WHERE status = 'ok'"
+    good = f"""
+    SELECT file_name, post_id, text, {sql.sentiment()} AS sentiment FROM {PARSED_LINES_SQL} WHERE status = 'ok'"""
     assert_result(job.catch_up(stream), odd_dir, good)
     bad = f"""
     SELECT file_name, line_no::BIGINT AS line_no, line, status

@@ -107,7 +107,8 @@ def test_transitions_of_an_author_who_spans_many_slices(spark):
 
 def test_a_day_closes_exactly_a_day_after_its_end(spark):
     close = datetime.datetime(2023, 4, 10, tzinfo=datetime.UTC)
-    rows = [(april(8), close - datetime.timedelta(microseconds=1)), (april(8), close), (april(20), close), (None, close)]
+    just_before = close - datetime.timedelta(microseconds=1)
+    rows = [(april(8), just_before), (april(8), close), (april(20), close), (None, close)]
     judged = with_arrival_status(literal_table(spark, rows, "day date, received_at timestamp"))
     assert [row.status for row in judged.collect()] == ["on_time", "late", "on_time", "undated"]
 
@@ -140,7 +141,7 @@ def test_the_audit_handles_phrases_and_keywords_under_two_labels(spark):
 
 
 def test_choosing_columns_and_rows(spark):
-    rows = [(1, 7, "x", "Personal"), (2, None, " ", "Humor"), (3, 8, None, None)]
+    rows = [(1, 7, "x", "Personal"), (2, None, "\u00a0", "Humor"), (3, 8, None, None)]
     posts = literal_table(spark, rows, "post_id long, number int, text string, content_type string")
     assert table.drop_columns(posts).columns == ["number", "text", "content_type"]
     assert [row.number for row in table.with_text(posts, "number").collect()] == ["7", "8"]

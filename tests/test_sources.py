@@ -2,6 +2,7 @@
 
 import csv
 import itertools
+import os
 from collections import Counter
 from pathlib import Path
 from unittest import mock
@@ -19,7 +20,7 @@ from tests.helpers import bag, settings
 
 
 def test_csv_returns_every_short_mix_of_awkward_characters(spark, tmp_path):
-    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "N", "﻿", "\0", "😀"]
+    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "N", "\ufeff", "\0", "😀"]
     values = [None] + ["".join(mix) for size in range(4) for mix in itertools.product(alphabet, repeat=size)]
     rows = [(value, number, value) for number, value in enumerate(values)] + [(None, None, None), ("a", None, "b")]
     table = literal_table(spark, rows, "a string, n int, b string")
@@ -30,7 +31,8 @@ def test_csv_returns_every_short_mix_of_awkward_characters(spark, tmp_path):
 def test_single_file_is_ordinary_csv_and_replaces_earlier_output(spark, tmp_path):
     folder = tmp_path / "out"
     write_csv(spark.range(50), str(folder))
-    write_csv(literal_table(spark, [(1, 'a "b"\nc\\'), (2, " d")], "id int, text string"), str(folder), single_file=True)
+    rows = literal_table(spark, [(1, 'a "b"\nc\\'), (2, " d")], "id int, text string")
+    write_csv(rows, str(folder), single_file=True)
     (part,) = folder.glob("*.csv")
     with part.open(newline="") as lines:
         assert sorted(csv.reader(lines)) == [["1", 'a "b"\nc\\'], ["2", " d"], ["id", "text"]]
@@ -78,14 +80,20 @@ def test_upserts_replace_all_rows_of_a_key_and_old_versions_stay_readable(spark,
     assert bag(table.displaced(1)) == Counter([(1, "a"), (1, "b")])
 
 
-def test_compaction_keeps_the_rows_and_frees_older_folders(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), ["id"], compact_after=3)
-    for version in range(4):
-        table.upsert(pairs(spark, (0, str(version)), (version + 1, "new")))
-    assert bag(table.read()) == Counter([(0, "3"), (1, "new"), (2, "new"), (3, "new"), (4, "new")])
-    superseded = table.superseded_folders()
-    assert len(superseded) == 2
-    assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
+@pytest.mark.parametrize("has_base", [False, True])
+def test_many_upserts_are_merged_into_few_folders_without_rewriting_the_base(spark, tmp_path, has_base):
+    table = VersionedTable(spark, str(tmp_path), ["id"], fan_in=2)
+    expected = {}
+    for version in range(9):
+        rows = {version: "new", version // 2: f"edit {version}"}
+        (table.replace if has_base and version == 0 else table.upsert)(pairs(spark, *rows.items()))
+        if version:
+            assert dict(table.displaced(version).collect()) == {key: expected[key] for key in rows if key in expected}
+        expected |= rows
+    assert bag(table.read()) == Counter(expected.items())
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(in_use) == 2 + has_base
+    assert {Path(folder).name for folder in table.superseded_folders()} == set(os.listdir(tmp_path)) - in_use
 
 
 def test_a_failed_write_leaves_the_old_table_and_can_be_repeated(spark, tmp_path):
