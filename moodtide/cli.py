@@ -58,6 +58,12 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
+def _prepare(spark: SparkSession, args: Namespace) -> None:
+    """Give posts that only have their raw text the filtered text that labelling needs."""
+    stop_words = read_input(spark, args.stop_words, ["word"]) if args.stop_words else None
+    labelling.prepare(spark, args.input, args.output, stop_words)
+
+
 def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Add lemmas, a sentiment and a content type to posts and write them as CSV."""
     labelling.enrich(spark, args.input, args.output, _lemmatizer(spark, args), args.single_file)
@@ -210,6 +216,7 @@ def _given(args: Namespace, option: str) -> str:
 _ARGUMENTS = {
     "keywords": {"nargs": "+"},
     "job": {"choices": list(_LIVE_JOBS)},
+    "--stop-words": {"help": "table of words to leave out"},
     "--dictionary": {"help": "table of word forms and their lemmas"},
     "--tagger": {"help": "lemmatizer saved by train-tagger, instead of a dictionary"},
     "--single-file": {"action": "store_true", "help": "deliver one CSV file; only for small results"},
@@ -225,6 +232,7 @@ _ARGUMENTS = {
     "--save": {"metavar": "FOLDER", "help": "write the result to this new folder as Parquet"},
 }
 _COMMANDS = {
+    "prepare": (_prepare, "input output --stop-words"),
     "enrich": (_enrich, "input output --dictionary --tagger --single-file"),
     "publish": (_publish, "input output --drop --single-file"),
     "report": (_report, "input --half-width --save"),

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from moodtide.functions.text import tokens
 from moodtide.ml import english
 from moodtide.ml.persistence import mark_complete, require_complete
-from moodtide.operators.joins import ROW_ID, LookupJoin, with_row_id
 from moodtide.operators.text import Lemmatizer, apply_edits, join_words
+from moodtide.scaling.joins import ROW_ID, LookupJoin, with_row_id
+from moodtide.scaling.workspace import cached, cut_lineage, spread
 from moodtide.sources.tables import literal_table
-from moodtide.sources.workspace import cached, cut_lineage, spread
 
 _N_FEATURES = 1 << 18
 # A word has a settled class once this many cues have shown it and this share of them agree.
@@ -48,7 +48,7 @@ class ContextLemmatizer(Lemmatizer):
 
     def apply(self, posts: DataFrame, text: Column, output: str = "lemmatized_text") -> DataFrame:
         numbered = with_row_id(spread(posts).withColumn(output, tokens(text)))
-        inflected = LookupJoin(_uses(numbered, output, ROW_ID), "word", ROW_ID).join(self.readings)
+        inflected = LookupJoin(_uses(numbered, output, ROW_ID), "word").join(self.readings)
         tagged = self.tagger.transform(inflected.withColumn("clues", _clues()))
         lemma = F.get(F.array(*[f"lemmas.{tag}" for tag in english.TAGS]), F.col("prediction").cast("int"))
         edited = apply_edits(numbered, output, tagged.withColumn("replacement", lemma))
@@ -103,9 +103,9 @@ def _agreed_tag(n_cued: str) -> Column:
 
 
 def _fit_tagger(uses: DataFrame, settled: DataFrame) -> PipelineModel:
-    contexts = uses.groupBy("word", "before", "after", "cued").count().withColumn("context", F.hash("before", "after"))
+    contexts = uses.groupBy("word", "before", "after", "cued").count()
     examples = (
-        LookupJoin(contexts, "word", "context")
+        LookupJoin(contexts, "word")
         .join(settled, "left")
         .select(F.coalesce("cued", "settled").alias("label"), _clues().alias("clues"), "count")
         .dropna(subset=["label"])

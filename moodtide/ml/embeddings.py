@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.ml.partial_sums import as_list_array, sum_over_partitions
-from moodtide.operators.joins import ROW_ID, LookupJoin, fits_broadcast, with_row_id
-from moodtide.sources.workspace import cut_lineage
+from moodtide.scaling.joins import ROW_ID, LookupJoin, fits_broadcast, with_row_id
+from moodtide.scaling.workspace import cut_lineage
 
 WIDTH = 128
 N_CONTEXTS = 1024
@@ -92,17 +92,18 @@ def _associations(contexts: pa.ListArray, context_shares: np.ndarray) -> np.ndar
 def _embed_by_broadcast(tokenized: DataFrame, vectors: DataFrame) -> DataFrame:
     table = vectors.toArrow()
     places = {word: place for place, word in enumerate(table["word"].to_pylist())}
-    values = table["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, WIDTH)
-    shipped = vectors.sparkSession.sparkContext.broadcast((places, values))
+    matrix = table["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, WIDTH)
+    shipped = vectors.sparkSession.sparkContext.broadcast((places, matrix.T.copy()))
 
     @F.arrow_udf("n_known int, embedding array<double>")
     def mean_vector(words: pa.Array) -> pa.Array:
-        place_of, matrix = shipped.value
+        place_of, axes = shipped.value
         encoded = words.flatten().dictionary_encode()
         place = np.array([place_of.get(word, -1) for word in encoded.dictionary.to_pylist()], int)[encoded.indices]
         post, place = words.value_parent_indices().to_numpy()[place >= 0], place[place >= 0]
         n_known = np.bincount(post, minlength=len(words)).astype(np.int32)
-        sums = np.column_stack([np.bincount(post, matrix[place, axis], len(words)) for axis in range(WIDTH)])
+        # One axis at a time, so that a batch of long texts never holds a whole vector for each of its words.
+        sums = np.column_stack([np.bincount(post, axis[place], len(words)) for axis in axes])
         means = as_list_array(sums / np.maximum(n_known, 1)[:, None])
         return pa.StructArray.from_arrays([n_known, means], ["n_known", "embedding"])
 
@@ -112,7 +113,7 @@ def _embed_by_broadcast(tokenized: DataFrame, vectors: DataFrame) -> DataFrame:
 def _embed_by_join(tokenized: DataFrame, vectors: DataFrame) -> DataFrame:
     numbered = with_row_id(tokenized)
     uses = numbered.select(ROW_ID, F.explode("words").alias("word"))
-    known = LookupJoin(uses, "word", ROW_ID).join(vectors, is_small=False)
+    known = LookupJoin(uses, "word").join(vectors, is_small=False)
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("embedding"))))
     means = known.groupBy(ROW_ID).agg(F.count("*").cast("int").alias("n_known"), mean.alias("embedding"))
     zeros = F.array_repeat(F.lit(0.0), WIDTH)

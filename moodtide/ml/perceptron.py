@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from moodtide.ml.embeddings import WIDTH, embed_posts, fit_word_vectors
 from moodtide.ml.persistence import mark_complete, require_complete
 from moodtide.ml.splits import SEED
-from moodtide.sources.workspace import cached, cut_lineage
+from moodtide.scaling.workspace import cached, cut_lineage
 
 HIDDEN_UNITS = 100
 

@@ -23,7 +23,7 @@ from moodtide.ml.lstm import Adam, Network
 from moodtide.ml.partial_sums import as_list_array, sum_over_partitions
 from moodtide.ml.persistence import mark_complete, require_complete
 from moodtide.ml.splits import SEED
-from moodtide.sources.workspace import cut_lineage
+from moodtide.scaling.workspace import cut_lineage
 
 DEFAULT_NETWORK = Network(n_tokens=N_BUCKETS, width=WIDTH, units=100)
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from moodtide.functions.lexicon import NEGATIVE, POSITIVE, SENTIMENT_RULES, KeywordRules
 from moodtide.functions.text import terms
 from moodtide.ml.features import TEXT
-from moodtide.operators.joins import ROW_ID, LookupJoin, fits_broadcast, with_row_id
 from moodtide.operators.table import filter_sentiment, with_text
-from moodtide.sources.workspace import cached, cut_lineage
+from moodtide.scaling.joins import ROW_ID, LookupJoin, fits_broadcast, with_row_id
+from moodtide.scaling.workspace import cached, cut_lineage
 
 # A step may raise the objective, but not above the worst of this many accepted steps before it.
 _OBJECTIVE_MEMORY = 10
@@ -29,7 +29,7 @@ class TermGraph:
 
     def __init__(self, vocabulary: DataFrame, edges: DataFrame):
         self.vocabulary = vocabulary
-        self._edges = LookupJoin(edges, "term_id", ROW_ID)
+        self._edges = LookupJoin(edges, "term_id")
         self._is_small = fits_broadcast(vocabulary.select("term_id", F.lit(0.0).alias("value")))
 
     @classmethod
@@ -39,7 +39,7 @@ class TermGraph:
         numbered = with_row_id(posts.select(*carry, F.array_distinct(terms(F.col(column))).alias("term")))
         uses = numbered.withColumn("term", F.explode("term"))
         vocabulary = with_row_id(uses.groupBy("term").agg(F.count("*").alias("n_posts")), "term_id")
-        edges = LookupJoin(uses, "term", ROW_ID).join(vocabulary.select("term", "term_id")).drop("term")
+        edges = LookupJoin(uses, "term").join(vocabulary.select("term", "term_id")).drop("term")
         with cached(edges.repartition(ROW_ID).sortWithinPartitions(ROW_ID)) as by_post:
             yield cls(vocabulary, by_post)
 

@@ -15,7 +15,7 @@ from moodtide.ml.classifier import Task, classify_counts, fit_on_counts
 from moodtide.ml.features import count_terms
 from moodtide.ml.splits import with_fold
 from moodtide.operators.trends import dated
-from moodtide.sources.workspace import cached, scratch_folder
+from moodtide.scaling.workspace import cached, scratch_folder
 
 STRENGTHS = (0.0, 0.01, 0.1, 1.0)
 # Between its passes over the data a fit leaves the cluster idle, so several are run side by side.

@@ -25,6 +25,23 @@ def author_profiles(labelled: DataFrame) -> DataFrame:
     )
 
 
+def author_balanced_sentiment(labelled: DataFrame) -> DataFrame:
+    """Each day's net sentiment with one vote per post and with one vote per author; a gap points to a loud account."""
+    balance = F.col("n_positive") - F.col("n_negative")
+    return (
+        labelled.dropna(subset=["day", "user_name"])
+        .groupBy("day", "user_name")
+        .agg(*sentiment_counts())
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("n_authors"),
+            (F.sum(balance) / F.sum("n_posts")).alias("net_by_post"),
+            F.avg(balance / F.col("n_posts")).alias("net_by_author"),
+            (F.max("n_posts") / F.sum("n_posts")).alias("top_author_share"),
+        )
+    )
+
+
 def sentiment_transitions(labelled: DataFrame) -> DataFrame:
     """How often each sentiment is followed by each other one in an author's next post.
 

@@ -10,9 +10,10 @@ from moodtide.functions.arrays import each
 from moodtide.functions.keywords import apply_rules, contains_any, sentiment_of
 from moodtide.functions.lexicon import CONTENT_TYPE_RULES, DEFAULT_RULES, SENTIMENTS, KeywordRules
 from moodtide.functions.text import terms
-from moodtide.operators.joins import LookupJoin
 from moodtide.operators.matching import KeywordMatcher
 from moodtide.operators.text import Lemmatizer
+from moodtide.scaling.joins import LookupJoin
+from moodtide.scaling.workspace import cut_lineage
 from moodtide.sources.schemas import require_columns
 from moodtide.sources.tables import literal_table
 
@@ -41,18 +42,18 @@ def label_by_rule_sets(posts: DataFrame, rules: DataFrame, column: str = "text",
     Within a set the matching rule with the lowest id wins. Each text is read once for all sets; afterwards only the
     post's id and the ids of its matching rules are carried along.
     """
-    set_names = rules.select("rule_set").distinct()
-    sets = set_names.withColumn("set_no", F.row_number().over(Window.orderBy("rule_set")))
+    set_no = F.row_number().over(Window.orderBy("rule_set"))
+    sets = cut_lineage(rules.select("rule_set").distinct().withColumn("set_no", set_no))
     rule = F.struct("set_no", "rule_id", "label")
     matcher = KeywordMatcher(rules.join(sets, "rule_set").select(rule, F.explode("keywords")))
-    n_sets = set_names.count()
+    n_sets = sets.count()
 
     matched = matcher.apply(posts.select("post_id", column), F.col(column), "matches")
     set_numbers = F.slice(F.sequence(F.lit(0), F.lit(n_sets)), 2, n_sets)
     winner = F.get(F.filter("matches", lambda match: match["set_no"] == F.col("set_no")), 0)
     verdicts = matched.withColumn("set_no", F.explode(set_numbers)).select("post_id", "set_no", winner.alias("winner"))
     return (
-        LookupJoin(verdicts, "set_no", "post_id")
+        LookupJoin(verdicts, "set_no")
         .join(sets)
         .select("post_id", "rule_set", "winner.rule_id", F.coalesce("winner.label", F.lit(default)).alias("label"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
-from moodtide.operators.joins import ROW_ID, LookupJoin, fits_broadcast, with_row_id
+from moodtide.scaling.joins import ROW_ID, LookupJoin, fits_broadcast, with_row_id
 
 # A keyword is joined on its longest prefix of one of these lengths.
 _ANCHOR_LENGTHS = (16, 8, 4, 2, 1)
@@ -64,7 +64,7 @@ class KeywordMatcher:
         positions = numbered.select(ROW_ID, F.explode(snippets).alias("snippet"))
         positions = positions.withColumn("anchor", F.explode(anchors))
         anchored = self._table.distinct().withColumn("anchor", F.left(keyword, anchor_length))
-        return LookupJoin(positions, "anchor", ROW_ID).join(anchored, is_small=False).where(snippet.startswith(keyword))
+        return LookupJoin(positions, "anchor").join(anchored, is_small=False).where(snippet.startswith(keyword))
 
 
 def _build_automaton(pairs: list[tuple]) -> ahocorasick.Automaton:

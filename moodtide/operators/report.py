@@ -10,7 +10,7 @@ from moodtide.functions.aggregates import total
 from moodtide.functions.lexicon import NEGATIVE, PERSONAL, POSITIVE
 from moodtide.operators.table import exclude_content_type, filter_sentiment
 from moodtide.operators.trends import HALF_WIDTH, around_peak, peak_day
-from moodtide.sources.workspace import cut_lineage
+from moodtide.scaling.workspace import cut_lineage
 
 REPORT_COLUMNS = {"category": "string", "day": "date", "n": "long", "pct": "double"}
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moodtide.functions.dates import date_bounds
 from moodtide.functions.text import terms
 from moodtide.operators.trends import HALF_WIDTH, daily_counts, dated, peak_day
-from moodtide.sources.workspace import cut_lineage
+from moodtide.scaling.workspace import cut_lineage
 
 
 def top_terms(

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 
 from moodtide.functions.arrays import evaluated_once, map_words
 from moodtide.functions.text import clean_text, strip_suffix, tokens, words
-from moodtide.operators.joins import ROW_ID, LookupJoin, fits_broadcast, with_row_id
+from moodtide.scaling.joins import ROW_ID, LookupJoin, fits_broadcast, with_row_id
 
 TextRoutine = Callable[[str | None], str | None]
 
@@ -41,7 +41,7 @@ class WordReplacer:
             return rows.withColumn(output, replaced)
         numbered = with_row_id(rows.withColumn(output, word_array))
         occurrences = numbered.select(ROW_ID, F.posexplode(output).alias("position", "word"))
-        edits = LookupJoin(occurrences, "word", ROW_ID).join(self._table, is_small=False)
+        edits = LookupJoin(occurrences, "word").join(self._table, is_small=False)
         return apply_edits(numbered, output, edits)
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.operators.csv_lines import OK, parse_lines, without_headers
+from moodtide.scaling.workspace import cached
 from moodtide.sources import files
 from moodtide.sources.schemas import POST_COLUMNS
-from moodtide.sources.workspace import cached
 
 
 def sort_out(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,17 +1,28 @@
-"""The labelling and publishing jobs, which hand posts on as CSV folders."""
+"""The preparing, labelling and publishing jobs, which hand posts on as CSV folders."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodtide.functions.text import clean_text
 from moodtide.operators.labelling import enrich_posts
 from moodtide.operators.table import PRIVATE_COLUMNS, drop_columns
-from moodtide.operators.text import Lemmatizer
+from moodtide.operators.text import Lemmatizer, remove_stop_words
+from moodtide.scaling.workspace import cut_lineage, spread
 from moodtide.sources import files
 from moodtide.sources.csv import read_csv, write_csv
 from moodtide.sources.schemas import SUPPLIER_NAMES
 from moodtide.sources.tables import read_input
-from moodtide.sources.workspace import cut_lineage, spread
+
+
+def prepare(spark: SparkSession, input_path: str, output_path: str, stop_words: DataFrame | None = None) -> DataFrame:
+    """For posts that come without ``filtered_text``: make it by cleaning ``text``, and return the written table."""
+    posts = read_input(spark, input_path, ["text"]).drop("filtered_text")
+    if stop_words is None:
+        prepared = posts.withColumn("filtered_text", clean_text(posts["text"]))
+    else:
+        prepared = remove_stop_words(posts, stop_words).withColumnRenamed("kept_text", "filtered_text")
+    return _deliver(prepared.drop("n_removed"), input_path, output_path, single_file=False)
 
 
 def enrich(

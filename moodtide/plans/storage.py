@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodtide.operators.feed import latest_deliveries
 from moodtide.operators.labelling import label_changes, with_labels, with_sentiment
 from moodtide.operators.trends import dated, with_day
+from moodtide.scaling.joins import LookupJoin
 from moodtide.sources.schemas import POST_COLUMNS, require_columns
 from moodtide.sources.tables import write_days
 from moodtide.sources.versioned import VersionedTable
@@ -43,10 +44,10 @@ def read_with_origin(table: VersionedTable) -> DataFrame:
     merged = table.upserted(version)
     if merged is None or version == 0:
         return table.read().withColumn("origin", F.lit("kept" if merged is None else "inserted"))
-    before = table.read(version - 1)
-    kept = before.join(merged, "post_id", "left_anti").withColumn("origin", F.lit("kept"))
-    known = before.select("post_id").distinct().withColumn("origin", F.lit("updated"))
-    return kept.unionByName(merged.join(known, "post_id", "left").fillna({"origin": "inserted"}))
+    kept = LookupJoin(table.read(version - 1), "post_id").join(merged.select("post_id"), "left_anti")
+    updated = table.displaced(version).select("post_id").distinct().withColumn("origin", F.lit("updated"))
+    changed = merged.join(updated, "post_id", "left").fillna({"origin": "inserted"})
+    return kept.withColumn("origin", F.lit("kept")).unionByName(changed)
 
 
 def count_daily_sentiment(posts: DataFrame) -> DataFrame:

@@ -16,13 +16,13 @@ from moodtide.ml.persistence import save_model
 from moodtide.ml.recurrent import RecurrentModel
 from moodtide.ml.splits import TEST, TRAIN, exact_split, random_split, side
 from moodtide.ml.validation import STRENGTHS, backtest, best_trial, cross_validate
-from moodtide.operators.joins import with_row_id
 from moodtide.operators.metrics import accuracy, binary_metrics
 from moodtide.operators.table import preview, with_text
 from moodtide.operators.trends import with_day
+from moodtide.scaling.joins import with_row_id
+from moodtide.scaling.workspace import cut_lineage, spread
 from moodtide.sources.schemas import require_columns
 from moodtide.sources.tables import literal_table
-from moodtide.sources.workspace import cut_lineage, spread
 
 SAMPLE_ID = "sample_id"
 NETWORKS = {"perceptron": PerceptronModel, "lstm": RecurrentModel}

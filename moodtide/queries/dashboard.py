@@ -12,8 +12,8 @@ from moodtide.operators.trends import with_day
 from moodtide.plans import reporting, workflows
 from moodtide.queries import sql
 from moodtide.queries.inputs import export_csv
+from moodtide.scaling.workspace import scratch_folder
 from moodtide.sources.tables import read_table, table_path
-from moodtide.sources.workspace import scratch_folder
 
 
 def _report(spark: SparkSession, data_dir: str, *columns: str) -> TrendReport:

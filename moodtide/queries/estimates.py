@@ -8,8 +8,8 @@ from moodtide.ml.features import tokenize
 from moodtide.operators import estimates
 from moodtide.plans.reporting import write_topic_authors
 from moodtide.queries.inputs import read_daily_posts, read_lemmatizer, read_topics
+from moodtide.scaling.workspace import scratch_folder
 from moodtide.sources.tables import read_table
-from moodtide.sources.workspace import scratch_folder
 
 
 def approx_daily_authors(spark: SparkSession, data_dir: str) -> DataFrame:

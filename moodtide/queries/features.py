@@ -13,8 +13,8 @@ from moodtide.operators.table import with_text
 from moodtide.plans import training
 from moodtide.queries import sql
 from moodtide.queries.inputs import read_lemmatizer
+from moodtide.scaling.workspace import scratch_folder
 from moodtide.sources.tables import read_table
-from moodtide.sources.workspace import scratch_folder
 
 
 def _tokenized(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from moodtide.operators import csv_lines, quality
 from moodtide.plans import ingestion, labelling, reporting
 from moodtide.queries import sql
 from moodtide.queries.inputs import export_csv, read_lemmatizer
+from moodtide.scaling.workspace import scratch_folder
 from moodtide.sources.csv import read_csv
 from moodtide.sources.schemas import POST_COLUMNS
 from moodtide.sources.tables import read_table, table_path
-from moodtide.sources.workspace import scratch_folder
 
 
 def enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +42,11 @@ SELECT target, count(post_id) AS n_posts
 FROM (VALUES (0), (2), (4)) polarities(target) LEFT JOIN posts USING (target) GROUP BY target"""
 
 
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts read from headed CSV with types inferred from the values, as for files of an unknown layout."""
+    return read_csv(spark, export_csv(read_table(spark, data_dir, "posts")))
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long multi-line documents as they come back after being written as CSV: unchanged."""
     documents = read_table(spark, data_dir, "documents")

@@ -8,9 +8,9 @@ from moodtide.operators.text import DictionaryLemmatizer
 from moodtide.operators.topics import topic_matcher
 from moodtide.operators.trends import with_day
 from moodtide.plans.training import train_classifier
+from moodtide.scaling.workspace import scratch_folder
 from moodtide.sources.csv import write_csv
 from moodtide.sources.tables import read_table
-from moodtide.sources.workspace import scratch_folder
 
 
 def read_daily_posts(spark: SparkSession, data_dir: str) -> DataFrame:

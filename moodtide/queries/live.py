@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodtide.queries import sql
 from moodtide.queries.inputs import read_lemmatizer, read_topics, save_sentiment_model
+from moodtide.scaling.workspace import scratch_folder
 from moodtide.sources.tables import read_table
-from moodtide.sources.workspace import scratch_folder
 from moodtide.streaming.aggregates import DailySentiment, LatestPosts, PeakWindow, TopicWindows
 from moodtide.streaming.feeds import replay
 from moodtide.streaming.rows import EnrichFeed, LateArrivals, ScoreRequests

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtide.functions.labels import SENTIMENT_CLASSES, decode_label
 from moodtide.ml import scoring, term_graph
 from moodtide.ml.classifier import CONTENT_TYPE_TASK, POLARITY_TASK
 from moodtide.ml.persistence import load_model
+from moodtide.ml.splits import TEST, side
+from moodtide.operators.metrics import class_metrics
 from moodtide.operators.trends import with_day
 from moodtide.plans import training, workflows
 from moodtide.plans.scoring import score
 from moodtide.queries.inputs import export_csv, read_lemmatizer, save_sentiment_model
+from moodtide.scaling.workspace import scratch_folder
 from moodtide.sources.tables import read_input, read_table, table_path
-from moodtide.sources.workspace import scratch_folder
 
 
 def _published(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +29,13 @@ def train_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.predictions.select("sample_id", "label", "split", "prediction", accuracy.alias("accuracy"))
 
 
+def sentiment_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out precision, recall and F1 of the sentiment model per class, in the layout of ``rule_accuracy``."""
+    run = training.train_classifier(read_table(spark, data_dir, "labelled_posts"), scratch_folder(spark, "model"))
+    held_out = side(run.predictions, TEST)
+    return class_metrics(held_out, decode_label(F.col("label")), F.col("predicted"), SENTIMENT_CLASSES, "sentiment")
+
+
 def train_content_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same training with the content type as label, to replace the content keywords by a model."""
     labelled = read_table(spark, data_dir, "labelled_posts")

@@ -91,6 +91,19 @@ def peak(table: str) -> str:
     return f"(SELECT day FROM {table} WHERE day IS NOT NULL GROUP BY day ORDER BY count(*) DESC, day LIMIT 1)"
 
 
+def net_sentiment_series(table: str) -> str:
+    """The gap-free daily and weekly net sentiment of a table of posts."""
+    return f"""
+    WITH dated AS {labelled(table)},
+    calendar AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM dated),
+    days AS (
+        SELECT day, {POSITIVE_AND_NEGATIVE}, count(*) FILTER (sentiment = 'Neutral') AS n_neutral, count(sentiment) AS n
+        FROM calendar LEFT JOIN dated USING (day) GROUP BY day)
+    SELECT * EXCLUDE (n), (n_positive - n_negative) / nullif(n, 0) AS net,
+        sum(n_positive - n_negative) OVER week / nullif(sum(n) OVER week, 0) AS net_7d
+    FROM days WINDOW week AS (ORDER BY day ROWS 6 PRECEDING)"""
+
+
 POSTS = labelled("posts")
 DATED_POSTS = f"(SELECT * FROM {POSTS} WHERE day IS NOT NULL)"
 LATEST_DELIVERIES = """(

@@ -6,10 +6,10 @@ from moodtide.operators.labelling import with_labels
 from moodtide.operators.trends import peak_window, with_day
 from moodtide.plans import storage
 from moodtide.queries import sql
+from moodtide.scaling.workspace import scratch_folder
 from moodtide.sources.schemas import POST_COLUMNS
 from moodtide.sources.tables import read_days, read_table
 from moodtide.sources.versioned import VersionedTable
-from moodtide.sources.workspace import scratch_folder
 
 
 def _stored(posts: DataFrame) -> VersionedTable:

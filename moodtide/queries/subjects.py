@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from moodtide.ml.topic_model import assign_topics, describe_topics
 from moodtide.operators import authors, table, terms, topics
 from moodtide.operators.labelling import with_labels, with_sentiment
-from moodtide.operators.trends import dated, with_day, with_time
+from moodtide.operators.trends import daily_net_sentiment, dated, with_day, with_time
 from moodtide.queries import sql
-from moodtide.queries.inputs import read_topics
+from moodtide.queries.inputs import read_daily_posts, read_topics
 from moodtide.sources.tables import read_table
 
 SEARCHED_KEYWORDS = ("Zorvatel", "outage", "c++", "café", "$5")
@@ -32,6 +32,20 @@ SELECT * FROM (
 WHERE len(matched) > 0"""
 
 
+def keyword_sentiment_trend(
+    spark: SparkSession, data_dir: str, keywords: tuple[str, ...] = SEARCHED_KEYWORDS
+) -> DataFrame:
+    """The trend chart for a search: daily and weekly net sentiment of the posts that mention any of the keywords."""
+    found = table.filter_keywords(read_table(spark, data_dir, "posts"), keywords)
+    return daily_net_sentiment(with_sentiment(with_day(found)))
+
+
+_FOUND_POSTS = f"""(
+    SELECT * FROM posts
+    WHERE list_bool_or([contains(lower(text), lower(word)) FOR word IN {list(SEARCHED_KEYWORDS)}]))"""
+KEYWORD_SENTIMENT_TREND_SQL = sql.net_sentiment_series(_FOUND_POSTS)
+
+
 def topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment distribution of each topic."""
     return topics.topic_sentiment(_topic_posts(spark, data_dir))
@@ -141,6 +155,21 @@ FROM (SELECT *, count(*) OVER (PARTITION BY user_name, content_type) AS n_of_typ
 WHERE user_name IS NOT NULL GROUP BY user_name"""
 
 
+def author_balanced_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily net sentiment when every author counts once, beside the usual one in which every post does."""
+    return authors.author_balanced_sentiment(read_daily_posts(spark, data_dir))
+
+
+AUTHOR_BALANCED_SENTIMENT_SQL = f"""
+WITH votes AS (
+    SELECT day, user_name, (sentiment = 'Positive')::INT - (sentiment = 'Negative')::INT AS vote,
+        count(*) OVER (PARTITION BY day, user_name) AS n_by_author
+    FROM {sql.DATED_POSTS} WHERE user_name IS NOT NULL)
+SELECT day, count(DISTINCT user_name) AS n_authors, avg(vote) AS net_by_post,
+    sum(vote / n_by_author) / n_authors AS net_by_author, max(n_by_author) / count(*) AS top_author_share
+FROM votes GROUP BY day"""
+
+
 def author_sentiment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often authors keep or change their sentiment from one post to the next."""
     return authors.sentiment_transitions(with_sentiment(with_time(read_table(spark, data_dir, "posts"))))

@@ -50,15 +50,7 @@ def daily_net_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_net_sentiment(read_daily_posts(spark, data_dir))
 
 
-DAILY_NET_SENTIMENT_SQL = f"""
-WITH dated AS {sql.DATED_POSTS},
-calendar AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM dated),
-days AS (
-    SELECT day, {sql.POSITIVE_AND_NEGATIVE}, count(*) FILTER (sentiment = 'Neutral') AS n_neutral, count(sentiment) AS n
-    FROM calendar LEFT JOIN dated USING (day) GROUP BY day)
-SELECT * EXCLUDE (n), (n_positive - n_negative) / nullif(n, 0) AS net,
-    sum(n_positive - n_negative) OVER week / nullif(sum(n) OVER week, 0) AS net_7d
-FROM days WINDOW week AS (ORDER BY day ROWS 6 PRECEDING)"""
+DAILY_NET_SENTIMENT_SQL = sql.net_sentiment_series("posts")
 
 
 def hourly_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StringType, StructType
+from pyspark.sql import types as T
 
-from moodtide.sources.workspace import cut_lineage
+from moodtide.scaling.workspace import cut_lineage
 
 BROADCAST_SETTING = "spark.moodtide.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -33,45 +33,47 @@ def with_row_id(rows: DataFrame, name: str = ROW_ID) -> DataFrame:
 class LookupJoin:
     """Joins lookup tables to rows in which one key, such as a common word, may be a large share of all.
 
-    A small lookup is broadcast. Otherwise the rows of each hot key are dealt over several salts by ``spread_by``,
-    and only the lookup rows of those keys are repeated. The hot keys are found once, however many joins follow.
+    A small lookup is broadcast. Otherwise the rows of each hot key are dealt over several salts, and only the lookup
+    rows of those keys are repeated. A row's salt follows from the partition it is in: unlike a hash of its values
+    that also separates exact copies, and unlike a random number it is the same when a task is retried. The hot keys
+    are found once, however many joins follow.
     """
 
-    def __init__(self, rows: DataFrame, key: str, spread_by: str):
+    def __init__(self, rows: DataFrame, *key: str):
         self.rows = rows
-        self.key = key
-        self.spread_by = spread_by
+        self.key = list(key)
 
     def join(self, lookup: DataFrame, how: str = "inner", is_small: bool | None = None) -> DataFrame:
-        """An inner or left join on the key. Pass ``is_small`` to reuse an earlier ``fits_broadcast`` result."""
+        """An inner, left, semi or anti join. Pass ``is_small`` to reuse an earlier ``fits_broadcast`` result."""
         if fits_broadcast(lookup) if is_small is None else is_small:
             return self.rows.join(F.broadcast(lookup), self.key, how)
         n_salts = F.coalesce("_n_salts", F.lit(1))
-        rows = self._salted(self.rows, F.pmod(F.xxhash64(self.spread_by), n_salts))
+        rows = self._salted(self.rows, F.pmod(F.spark_partition_id(), n_salts))
         copies = self._salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return rows.join(copies, [self.key, "_salt"], how).drop("_salt")
+        # Spark's size estimate ignores the copies, so it must not be left to broadcast them.
+        return rows.join(copies.hint("merge"), [*self.key, "_salt"], how).drop("_salt")
 
     def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(self._hot_keys), F.xxhash64(self.key) == F.col("_hot_key"), "left")
+        marked = side.join(F.broadcast(self._hot_keys), F.xxhash64(*self.key) == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_n_salts")
 
     @cached_property
     def _hot_keys(self) -> DataFrame:
         """Fixed-width rows for the keys above the largest share, of which there are fewer than its inverse."""
-        counts = self.rows.groupBy(F.xxhash64(self.key).alias("_hot_key")).count()
+        counts = self.rows.groupBy(F.xxhash64(*self.key).alias("_hot_key")).count()
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
         salts = counts.select("_hot_key", F.ceil(share / _LARGEST_KEY_SHARE).alias("_n_salts"))
         return cut_lineage(salts.where(F.col("_n_salts") > 1))
 
 
-def _bytes(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, StringType):
+def _bytes(value: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.StringType):
         payload = F.octet_length(value)
-    elif isinstance(data_type, StructType):
+    elif isinstance(data_type, T.StructType):
         payload = sum(_bytes(value[field.name], field.dataType) for field in data_type)
-    elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+    elif isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.NumericType):
         payload = F.size(value) * _VALUE_BYTES
-    elif isinstance(data_type, (NumericType, BooleanType)):
+    elif isinstance(data_type, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)):
         payload = F.lit(0)
     else:
         raise TypeError(f"Cannot measure a column of type {data_type.simpleString()}")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodtide.sources.workspace import cut_lineage
+from moodtide.scaling.joins import LookupJoin
+from moodtide.scaling.workspace import cut_lineage
 
 _SPLIT = ["file_path", "split_start"]
 
@@ -32,7 +33,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
         .withColumn("lines_before", lines_before)
     )
     line_no = F.col("lines_before") + F.col("place") - F.col("first_place") + 1
-    return placed.join(splits, _SPLIT).select("file_name", line_no.alias("line_no"), "line")
+    return LookupJoin(placed, *_SPLIT).join(splits).select("file_name", line_no.alias("line_no"), "line")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

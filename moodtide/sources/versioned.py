@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
+from moodtide.scaling.joins import LookupJoin
 from moodtide.sources import files
 
 _FOLDER_NAME = re.compile(r"(\d{10})-(?:full|changes-(\d{10}))")
@@ -34,7 +35,7 @@ class VersionedTable:
 
     An upsert writes only its own rows. To keep reads short, every ``fan_in`` upserts are merged into one folder,
     every ``fan_in`` of those again, and so on; a row is thus rewritten only a few times in the life of the table.
-    There may be one writer at a time, and keys must not be null.
+    There may be one writer at a time. Keys must not be null, and may repeat only in the rows given to ``replace``.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], fan_in: int = 8):
@@ -59,7 +60,12 @@ class VersionedTable:
         parts = self._parts(version)
         if not parts:
             raise FileNotFoundError(f"No committed table at {self.path}")
-        return self._combine(parts, self._scans(parts))
+        scans = self._scans(parts)
+        if parts[-1].n_upserts or len(parts) == 1:
+            return self._newest(scans)
+        *changes, base = scans
+        unchanged = LookupJoin(base, *self.key).join(self._keys(changes), "left_anti")
+        return unchanged.unionByName(self._newest(changes)).select(base.columns)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the whole table. They may be derived from the table itself."""
@@ -95,9 +101,16 @@ class VersionedTable:
         for name in self.key:
             if isinstance(upserted.schema[name].dataType, IntegralType):
                 in_range &= F.col(name).between(*upserted.agg(F.min(name), F.max(name)).first())
-        keys = upserted.select(self.key)
-        touched = [rows.where(in_range).join(keys, self.key, "left_semi") for rows in self._scans(parts)]
-        return self._combine(parts, touched).select(upserted.columns)
+        keys, found = upserted.select(self.key), []
+        changes = [rows.where(in_range) for rows in self._scans(parts)]
+        base = None if parts[-1].n_upserts else changes.pop()
+        if changes:
+            touched = [rows.join(keys, self.key, "left_semi") for rows in changes]
+            found.append(self._newest(touched))
+            keys = keys.join(self._keys(touched), self.key, "left_anti")
+        if base is not None:
+            found.append(LookupJoin(base, *self.key).join(keys, "left_semi"))
+        return reduce(DataFrame.unionByName, found).select(upserted.columns)
 
     def superseded_folders(self, keep_from: int | None = None) -> list[str]:
         """Folders that no version from ``keep_from`` (default: the latest) needs. Removing them is left to you."""
@@ -105,14 +118,8 @@ class VersionedTable:
         older = (part for part in self._listed() if needed and part.version < needed[0].version)
         return [self._folder(part) for part in older if part not in needed]
 
-    def _combine(self, parts: list[_Part], scans: list[DataFrame]) -> DataFrame:
-        """The current rows among those of the parts."""
-        if parts[-1].n_upserts or len(parts) == 1:
-            return self._newest(scans)
-        *changes, base = scans
-        # Neither side is aggregated first, which lets adaptive execution split the rows of a much-repeated key.
-        unchanged = base.join(reduce(DataFrame.unionByName, changes).select(self.key), self.key, "left_anti")
-        return unchanged.unionByName(self._newest(changes)).select(base.columns)
+    def _keys(self, changes: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, changes).select(self.key)
 
     def _newest(self, changes: list[DataFrame]) -> DataFrame:
         """The newest row of each key. A key has at most one row per folder of changes, so no group is large."""

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from moodtide.sources.workspace import scratch_folder
+from moodtide.scaling.workspace import scratch_folder
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:

@@ -11,8 +11,8 @@ from moodtide.operators.labelling import enrich_posts, with_sentiment
 from moodtide.operators.text import Lemmatizer
 from moodtide.operators.trends import with_day
 from moodtide.plans.ingestion import sort_out
+from moodtide.scaling.workspace import cached
 from moodtide.sources.lines import number_lines
-from moodtide.sources.workspace import cached
 from moodtide.streaming.base import LiveJob
 
 

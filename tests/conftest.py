@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from moodtide.operators.joins import BROADCAST_SETTING
+from moodtide.scaling.joins import BROADCAST_SETTING
 from moodtide.session import get_session
 from tests import odd_tables
 

@@ -69,6 +69,21 @@ def test_held_out_rows_do_not_reach_the_saved_model_which_predicts_the_same(spar
     assert bag(again.select("sample_id", "predicted")) == bag(predictions.select("sample_id", "predicted"))
 
 
+def test_the_class_report_adds_up_to_the_held_out_accuracy(spark, odd_dir):
+    report = models.sentiment_model_report(spark, odd_dir).toPandas()
+    held_out = models.train_sentiment(spark, odd_dir).where("split = 'test'").toPandas()
+    assert list(report.sentiment) == ["Negative", "Neutral", "Positive", "Unknown"]
+    assert list(report.n_actual) == [(held_out.label == code).sum() for code in range(4)]
+    assert list(report.n_predicted) == [(held_out.prediction == code).sum() for code in range(4)]
+    assert report.n_correct.sum() / len(held_out) == report.accuracy[0] == held_out.accuracy[0]
+
+
+def test_numbers_as_text_and_a_single_class_can_be_trained_on(spark, tmp_path):
+    rows = literal_table(spark, [(no % 3, "Negative") for no in range(30)], "lemmatized_text int, sentiment string")
+    predictions = training.train_classifier(rows, str(tmp_path / "model")).predictions
+    assert bag(predictions.select("predicted")) == {("Negative",): 30}
+
+
 def test_training_fails_clearly_without_text(spark, tmp_path):
     rows = literal_table(spark, [(1, None, "Positive")], "sample_id long, lemmatized_text int, sentiment string")
     for train in (training.train_classifier, training.train_network):

@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,9 +15,9 @@ from moodtide.plans import ingestion, labelling, reporting, storage, workflows
 from moodtide.queries.dashboard import POSTS_TO_REPORT_SQL
 from moodtide.queries.inputs import read_lemmatizer
 from moodtide.sources.csv import write_csv
-from moodtide.sources.tables import read_days, read_table, table_path
+from moodtide.sources.tables import literal_table, read_days, read_table, table_path, write_days
 from tests.comparing import assert_matches_sql, connect
-from tests.helpers import bag
+from tests.helpers import bag, settings
 
 
 @pytest.fixture
@@ -141,3 +142,22 @@ def test_a_stopped_model_run_trains_again_but_does_not_label_again(spark, inputs
     assert workflows.posts_to_model(spark, *inputs, str(tmp_path)).metrics.first().accuracy == 1
     assert data_files(tmp_path / "labelled") == labelled
     assert not data_files(tmp_path / "model").keys() & half_saved.keys()
+
+
+def test_a_day_of_identical_posts_is_written_by_several_tasks(spark, tmp_path):
+    copies = spark.range(8000, numPartitions=16).select(F.lit("same").alias("text"), F.current_date().alias("day"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        write_days(copies, str(tmp_path))
+    sizes = [pq.read_metadata(file).num_rows for file in data_files(tmp_path)]
+    assert sum(sizes) == 8000
+    assert max(sizes) <= 1500
+
+
+@pytest.mark.parametrize(("stop_list", "expected"), [(None, "the day's great"), (["The"], "day's great")])
+def test_raw_posts_are_prepared_for_labelling(spark, tmp_path, stop_list, expected):
+    # A post made up for the test.
+    (tmp_path / "raw.csv").write_text("target,user,text\r\n4,ann,@bob The day's  GREAT! http://x.example \r\n")
+    stop_words = stop_list and literal_table(spark, zip(stop_list), "word string")
+    prepared = labelling.prepare(spark, str(tmp_path / "raw.csv"), str(tmp_path / "out"), stop_words)
+    assert prepared.columns == ["target", "user_name", "text", "filtered_text"]
+    assert prepared.first().filtered_text == expected

@@ -13,10 +13,10 @@ from moodtide.functions.lexicon import SENTIMENTS, KeywordRules
 from moodtide.operators import table, trends
 from moodtide.operators.authors import sentiment_transitions
 from moodtide.operators.feed import with_arrival_status
-from moodtide.operators.joins import BROADCAST_SETTING, LookupJoin, fits_broadcast
 from moodtide.operators.labelling import keyword_hit_audit
 from moodtide.operators.report import TrendReport
 from moodtide.operators.text import map_text, remove_stop_words
+from moodtide.scaling.joins import BROADCAST_SETTING, LookupJoin, fits_broadcast
 from moodtide.sources.tables import literal_table
 from tests.comparing import assert_matches_sql, connect
 from tests.helpers import bag, plan_of, settings
@@ -36,7 +36,16 @@ def posts_on(spark, volumes):
 
 
 @pytest.mark.parametrize(
-    "name", ["lemmatize_posts", "label_custom_rules", "topic_sentiment", "keyword_hit_audit", "stream_topic_windows"]
+    "name",
+    [
+        "lemmatize_posts",
+        "label_custom_rules",
+        "topic_sentiment",
+        "keyword_hit_audit",
+        "merge_feed_into_posts",
+        "refresh_daily_sentiment",
+        "stream_topic_windows",
+    ],
 )
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, odd_dir, name):
     with settings(spark, NO_BROADCASTS):
@@ -50,10 +59,11 @@ def test_the_broadcast_check_measures_bytes_not_rows(spark):
 
 
 def test_a_hot_key_is_spread_over_all_tasks_without_losing_rows(spark):
-    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") < 15_000, -1).otherwise(F.col("id")))
+    half_are_copies = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(30_000, numPartitions=200).select(half_are_copies.alias("key"))
     lookup = spark.range(-1, 20_000).select(F.col("id").alias("key"), (2 * F.col("id")).alias("value"))
     with settings(spark, NO_BROADCASTS | NO_COALESCING):
-        joined = LookupJoin(rows, "key", "id").join(lookup, "left")
+        joined = LookupJoin(rows, "key").join(lookup, "left")
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
         assert bag(joined) == bag(rows.join(lookup, "key", "left"))
     assert max(sizes) < 1.25 * sum(sizes) / 8

@@ -11,11 +11,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from moodtide.sources.csv import read_csv, read_posts_csv, write_csv
+from moodtide.queries.files import csv_scan
+from moodtide.scaling.workspace import CHECKPOINT_SETTING, cut_lineage, scratch_folder, shared_folder
+from moodtide.sources.csv import MULTI_LINE_SETTING, read_csv, read_posts_csv, write_csv
 from moodtide.sources.lines import read_lines
-from moodtide.sources.tables import literal_table, read_input
+from moodtide.sources.tables import literal_table, read_input, read_table
 from moodtide.sources.versioned import VersionedTable
-from moodtide.sources.workspace import CHECKPOINT_SETTING, cut_lineage, scratch_folder, shared_folder
 from tests.helpers import bag, settings
 
 
@@ -48,6 +49,20 @@ def test_supplier_files_get_our_names_and_types(spark, tmp_path):
         read_input(spark, str(path), ["text", "flag", "filtered_text"])
 
 
+def test_inferred_types_are_the_declared_ones(spark, small_dir):
+    scanned, posts = csv_scan(spark, small_dir), read_table(spark, small_dir, "posts")
+    assert scanned.dtypes == posts.dtypes
+    assert bag(scanned) == bag(posts)
+
+
+def test_a_file_without_line_breaks_in_fields_can_be_split(spark, tmp_path):
+    write_csv(spark.range(2000), str(tmp_path), single_file=True)
+    with settings(spark, {MULTI_LINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = read_csv(spark, str(tmp_path), "id long").select("id", F.spark_partition_id()).collect()
+    assert sorted(number for number, _ in rows) == list(range(2000))
+    assert len({task for _, task in rows}) > 1
+
+
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("text,flag\na,b\n")
     (tmp_path / "b.csv").write_text("flag,text\nb,a\n")
