@@ -4,6 +4,8 @@ The instant is worked out by arithmetic on the text, so it depends neither on th
 parser policy, and unreadable text gives null instead of an error.
 """
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def post_time(date_text: Column) -> Column:
 
     month = F.find_in_set(F.lower(field(5, 3)), F.lit(",".join(MONTHS)))
     date = F.concat_ws("-", field(-4, 4), month.cast("string"), F.ltrim(field(-20, 2))).try_cast("date")
-    offsets = F.map_from_arrays(F.lit(list(ZONE_OFFSETS)), F.lit(list(ZONE_OFFSETS.values())))
+    offsets = F.from_json(F.lit(json.dumps(ZONE_OFFSETS)), "map<string, int>")
     hour = field(-17, 2).cast("int") - F.try_element_at(offsets, F.lower(field(-8, 3)))
     time_of_day = hour * _HOUR + field(-14, 2).cast("int") * 60 + field(-11, 2).cast("int")
     return F.timestamp_seconds(F.when(date_text.rlike(_SHAPE), F.unix_date(date).cast("long") * _DAY + time_of_day))

@@ -13,7 +13,8 @@ from moodtide.functions.labels import POLARITIES, SENTIMENT_CLASSES, encode_labe
 from moodtide.functions.lexicon import CONTENT_TYPE_RULES
 from moodtide.ml.features import TEXT, count_terms, fit_tfidf
 from moodtide.operators.table import with_text
-from moodtide.scaling.workspace import cached, spread
+from moodtide.scaling.partitions import spread
+from moodtide.scaling.workspace import cached
 from moodtide.sources.schemas import require_columns
 
 MAX_ITERATIONS = 100

@@ -19,7 +19,8 @@ from moodtide.ml import english
 from moodtide.ml.persistence import mark_complete, require_complete
 from moodtide.operators.text import Lemmatizer, apply_edits, join_words
 from moodtide.scaling.joins import ROW_ID, LookupJoin, with_row_id
-from moodtide.scaling.workspace import cached, cut_lineage, spread
+from moodtide.scaling.partitions import spread
+from moodtide.scaling.workspace import cached, cut_lineage
 from moodtide.sources.tables import literal_table
 
 _N_FEATURES = 1 << 18

@@ -23,6 +23,7 @@ from moodtide.ml.lstm import Adam, Network
 from moodtide.ml.partial_sums import as_list_array, sum_over_partitions
 from moodtide.ml.persistence import mark_complete, require_complete
 from moodtide.ml.splits import SEED
+from moodtide.scaling.partitions import tasks_for
 from moodtide.scaling.workspace import cut_lineage
 
 DEFAULT_NETWORK = Network(n_tokens=N_BUCKETS, width=WIDTH, units=100)
@@ -52,7 +53,7 @@ class RecurrentModel:
         """Train on rows with ``words`` and a 0/1 ``label``."""
         context = examples.sparkSession.sparkContext
         n_rows = examples.count()
-        n_shards = max(min(n_rows // _MIN_SHARD_ROWS, context.defaultParallelism), math.ceil(n_rows / _MAX_SHARD_ROWS))
+        n_shards = tasks_for(examples.sparkSession, n_rows, _MAX_SHARD_ROWS, _MIN_SHARD_ROWS)
         mixed = examples.select("words", "label").repartition(n_shards).sortWithinPartitions(F.rand(SEED))
         shards = cut_lineage(mixed.select(word_buckets(F.col("words"), network.n_tokens).alias("tokens"), "label"))
 

@@ -9,13 +9,16 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodtide.functions.aggregates import total
 from moodtide.functions.lexicon import NEGATIVE, POSITIVE, SENTIMENT_RULES, KeywordRules
 from moodtide.functions.text import terms
 from moodtide.ml.features import TEXT
 from moodtide.operators.table import filter_sentiment, with_text
 from moodtide.scaling.joins import ROW_ID, LookupJoin, fits_broadcast, with_row_id
+from moodtide.scaling.partitions import tasks_for
 from moodtide.scaling.workspace import cached, cut_lineage
 
+_MAX_TASK_EDGES = 10_000_000
 # A step may raise the objective, but not above the worst of this many accepted steps before it.
 _OBJECTIVE_MEMORY = 10
 
@@ -40,7 +43,8 @@ class TermGraph:
         uses = numbered.withColumn("term", F.explode("term"))
         vocabulary = with_row_id(uses.groupBy("term").agg(F.count("*").alias("n_posts")), "term_id")
         edges = LookupJoin(uses, "term").join(vocabulary.select("term", "term_id")).drop("term")
-        with cached(edges.repartition(ROW_ID).sortWithinPartitions(ROW_ID)) as by_post:
+        n_tasks = tasks_for(posts.sparkSession, vocabulary.agg(total("n_posts")).first()[0], _MAX_TASK_EDGES)
+        with cached(edges.repartition(n_tasks, ROW_ID).sortWithinPartitions(ROW_ID)) as by_post:
             yield cls(vocabulary, by_post)
 
     def exchange(self, state: DataFrame, value: str, of_post: Column, messages: dict[str, Column]) -> DataFrame:

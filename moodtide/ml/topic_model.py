@@ -12,7 +12,8 @@ from moodtide.functions.text import words
 from moodtide.ml.features import N_BUCKETS
 from moodtide.ml.splits import SEED
 from moodtide.operators.text import without_stop_words
-from moodtide.scaling.workspace import cached, cut_lineage, spread
+from moodtide.scaling.partitions import spread
+from moodtide.scaling.workspace import cached, cut_lineage
 
 NO_TOPIC = 0
 

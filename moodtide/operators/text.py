@@ -50,7 +50,10 @@ def apply_edits(numbered: DataFrame, column: str, edits: DataFrame) -> DataFrame
     per_row = edits.groupBy(ROW_ID).agg(
         F.map_from_entries(F.collect_list(F.struct("position", "replacement"))).alias("_edits")
     )
-    edited = F.transform(column, lambda word, position: F.coalesce(F.try_element_at("_edits", position), word))
+    # Zipping two maps takes linear time, whereas looking each position up would take quadratic time on long texts.
+    by_position = F.map_from_arrays(F.transform(column, lambda _, position: position), column)
+    merged = F.map_zip_with(by_position, "_edits", lambda _, word, replacement: F.coalesce(replacement, word))
+    edited = F.coalesce(F.sort_array(F.map_entries(merged))["value"], column)
     return numbered.join(per_row, ROW_ID, "left").withColumn(column, edited).drop(ROW_ID, "_edits")
 
 

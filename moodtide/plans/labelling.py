@@ -8,7 +8,8 @@ from moodtide.functions.text import clean_text
 from moodtide.operators.labelling import enrich_posts
 from moodtide.operators.table import PRIVATE_COLUMNS, drop_columns
 from moodtide.operators.text import Lemmatizer, remove_stop_words
-from moodtide.scaling.workspace import cut_lineage, spread
+from moodtide.scaling.partitions import spread
+from moodtide.scaling.workspace import cut_lineage
 from moodtide.sources import files
 from moodtide.sources.csv import read_csv, write_csv
 from moodtide.sources.schemas import SUPPLIER_NAMES

@@ -20,7 +20,8 @@ from moodtide.operators.metrics import accuracy, binary_metrics
 from moodtide.operators.table import preview, with_text
 from moodtide.operators.trends import with_day
 from moodtide.scaling.joins import with_row_id
-from moodtide.scaling.workspace import cut_lineage, spread
+from moodtide.scaling.partitions import spread
+from moodtide.scaling.workspace import cut_lineage
 from moodtide.sources.schemas import require_columns
 from moodtide.sources.tables import literal_table
 

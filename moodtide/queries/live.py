@@ -7,18 +7,17 @@ from moodtide.queries.inputs import read_lemmatizer, read_topics, save_sentiment
 from moodtide.scaling.workspace import scratch_folder
 from moodtide.sources.tables import read_table
 from moodtide.streaming.aggregates import DailySentiment, LatestPosts, PeakWindow, TopicWindows
-from moodtide.streaming.feeds import replay
 from moodtide.streaming.rows import EnrichFeed, LateArrivals, ScoreRequests
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, "post_feed"))
+    return read_table(spark, data_dir, "post_feed")
 
 
 def stream_enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery lemmatized and labelled as it arrives."""
     job = EnrichFeed(spark, scratch_folder(spark, "live"), read_lemmatizer(spark, data_dir))
-    labelled = job.catch_up(_feed(spark, data_dir))
+    labelled = job.replay(_feed(spark, data_dir))
     return labelled.select("delivery_id", "post_id", "lemmatized_text", "sentiment", "content_type")
 
 
@@ -28,7 +27,7 @@ SELECT delivery_id, post_id, lemmatized_text, sentiment, content_type FROM {sql.
 
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live deliveries and distinct posts per day and sentiment."""
-    return DailySentiment(spark, scratch_folder(spark, "live")).catch_up(_feed(spark, data_dir))
+    return DailySentiment(spark, scratch_folder(spark, "live")).replay(_feed(spark, data_dir))
 
 
 STREAM_DAILY_SENTIMENT_SQL = f"""
@@ -39,7 +38,7 @@ FROM {sql.labelled("post_feed")} WHERE day IS NOT NULL GROUP BY day, sentiment""
 def stream_topic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's live sentiment in 24-hour windows that start every six hours."""
     job = TopicWindows(spark, scratch_folder(spark, "live"), read_topics(spark, data_dir))
-    return job.catch_up(_feed(spark, data_dir))
+    return job.replay(_feed(spark, data_dir))
 
 
 STREAM_TOPIC_WINDOWS_SQL = f"""
@@ -51,7 +50,7 @@ GROUP BY topic, slot"""
 
 def stream_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of every post's current version and sentiment."""
-    posts = LatestPosts(spark, scratch_folder(spark, "live")).catch_up(_feed(spark, data_dir))
+    posts = LatestPosts(spark, scratch_folder(spark, "live")).replay(_feed(spark, data_dir))
     return posts.select("post_id", "delivery_id", "received_at", "text", "sentiment", "n_deliveries")
 
 
@@ -63,7 +62,7 @@ FROM {sql.LATEST_DELIVERIES}"""
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the deliveries that came on time and those that were diverted for backfill."""
-    return LateArrivals(spark, scratch_folder(spark, "live")).catch_up(_feed(spark, data_dir))
+    return LateArrivals(spark, scratch_folder(spark, "live")).replay(_feed(spark, data_dir))
 
 
 STREAM_LATE_ARRIVALS_SQL = f"""
@@ -74,7 +73,7 @@ FROM {sql.timed("post_feed")} GROUP BY ALL"""
 
 def stream_peak_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live sentiment trend of the week around the busiest day."""
-    return PeakWindow(spark, scratch_folder(spark, "live")).catch_up(_feed(spark, data_dir))
+    return PeakWindow(spark, scratch_folder(spark, "live")).replay(_feed(spark, data_dir))
 
 
 STREAM_PEAK_WINDOW_SQL = f"""
@@ -87,5 +86,5 @@ def stream_score_requests(spark: SparkSession, data_dir: str, model_path: str |
     """Every submitted text answered as it arrives. Without a saved model, one is trained first."""
     model_path = model_path or save_sentiment_model(spark, data_dir)
     job = ScoreRequests(spark, scratch_folder(spark, "live"), model_path, read_lemmatizer(spark, data_dir))
-    answers = job.catch_up(replay(read_table(spark, data_dir, "score_requests")))
+    answers = job.replay(read_table(spark, data_dir, "score_requests"))
     return answers.select("request_id", "submitted_at", "status", "predicted_sentiment")

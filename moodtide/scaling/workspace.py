@@ -38,16 +38,6 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, max_tasks: int | None = None) -> DataFrame:
-    """Give every core a share of an input that has fewer splits, such as one CSV file, before heavy work per row.
-
-    Inputs with enough splits pass as they are, without a shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = cores if max_tasks is None else min(cores, max_tasks)
-    return rows.repartition(n_tasks) if n_tasks > 1 and rows.rdd.getNumPartitions() < n_tasks else rows
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while the block runs. Lost blocks are recomputed."""

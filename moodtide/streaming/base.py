@@ -5,7 +5,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from moodtide.scaling.partitions import tasks_for
+from moodtide.session import settings
 from moodtide.sources.versioned import VersionedTable
+from moodtide.streaming.feeds import as_stream
+
+_MAX_STATE_ROWS = 2_000_000
 
 
 class LiveJob(ABC):
@@ -19,17 +24,27 @@ class LiveJob(ABC):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Take a batch at every interval, such as ``"1 minute"``; without one, work off what is waiting and stop."""
+    def start(self, stream: DataFrame, interval: str | None = None, n_tasks: int | None = None) -> StreamingQuery:
+        """Take a batch at every interval, such as ``"1 minute"``; without one, work off what is waiting and stop.
+
+        The first start fixes over how many tasks the job's state is divided: ``n_tasks``, or else the session's
+        number of shuffle partitions.
+        """
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.store)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+        # A streaming query takes its own copy of the settings when it starts.
+        with settings(self.spark, {"spark.sql.shuffle.partitions": str(n_tasks)} if n_tasks else {}):
+            return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, n_tasks: int | None = None) -> DataFrame:
         """Work off what is waiting in the stream and return the ``result``."""
-        self.start(stream).awaitTermination()
+        self.start(stream, n_tasks=n_tasks).awaitTermination()
         return self.result()
 
+    def replay(self, recorded: DataFrame) -> DataFrame:
+        """Run the job over a stored table in several batches, to see what it would have made of those rows live."""
+        return self.catch_up(as_stream(recorded), tasks_for(self.spark, recorded.count(), _MAX_STATE_ROWS))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs on the stream itself and may keep state between batches."""
         return stream

@@ -1,4 +1,4 @@
-"""Streams of rows: a watched folder of Parquet files, and a stored table replayed as one."""
+"""Streams of rows: a watched folder of Parquet files, and a stored table delivered as one."""
 
 import math
 
@@ -13,8 +13,8 @@ def watch_parquet(spark: SparkSession, folder: str, schema: StructType, files_pe
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(rows: DataFrame, n_batches: int = 3) -> DataFrame:
-    """A stream that delivers all rows of a table in about this many batches, to backfill or rehearse a live job."""
+def as_stream(rows: DataFrame, n_batches: int = 3) -> DataFrame:
+    """A stream that delivers all rows of a table, unchanged, in about this many batches."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(folder)

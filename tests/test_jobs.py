@@ -14,10 +14,11 @@ from moodtide.operators.trends import with_day
 from moodtide.plans import ingestion, labelling, reporting, storage, workflows
 from moodtide.queries.dashboard import POSTS_TO_REPORT_SQL
 from moodtide.queries.inputs import read_lemmatizer
+from moodtide.session import settings
 from moodtide.sources.csv import write_csv
 from moodtide.sources.tables import literal_table, read_days, read_table, table_path, write_days
 from tests.comparing import assert_matches_sql, connect
-from tests.helpers import bag, settings
+from tests.helpers import bag
 
 
 @pytest.fixture

@@ -13,7 +13,7 @@ from moodtide.sources.lines import watch_lines
 from moodtide.sources.schemas import FEED_COLUMNS, schema_of
 from moodtide.sources.tables import read_table, table_path
 from moodtide.streaming.aggregates import DailySentiment, LatestPosts, PeakWindow, TopicWindows
-from moodtide.streaming.feeds import replay, watch_parquet
+from moodtide.streaming.feeds import as_stream, watch_parquet
 from moodtide.streaming.rows import CsvDrops, EnrichFeed, LateArrivals
 from tests import odd_tables
 from tests.comparing import assert_matches_sql, connect
@@ -96,6 +96,6 @@ def test_files_dropped_before_and_after_a_stop_are_each_read_once(spark, odd_dir
 
 
 def test_a_replay_comes_in_several_batches(spark, odd_dir, tmp_path):
-    query = LateArrivals(spark, str(tmp_path)).start(replay(read_table(spark, odd_dir, "post_feed")))
+    query = LateArrivals(spark, str(tmp_path)).start(as_stream(read_table(spark, odd_dir, "post_feed")))
     query.awaitTermination()
     assert [progress.numInputRows for progress in query.recentProgress] == [40, 40, 40]

@@ -17,9 +17,10 @@ from moodtide.operators.labelling import keyword_hit_audit
 from moodtide.operators.report import TrendReport
 from moodtide.operators.text import map_text, remove_stop_words
 from moodtide.scaling.joins import BROADCAST_SETTING, LookupJoin, fits_broadcast
+from moodtide.session import settings
 from moodtide.sources.tables import literal_table
 from tests.comparing import assert_matches_sql, connect
-from tests.helpers import bag, plan_of, settings
+from tests.helpers import bag, plan_of
 from tests.test_queries_against_sql import QUERIES, STATEMENTS
 
 NO_BROADCASTS = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from moodtide.queries.files import csv_scan
 from moodtide.scaling.workspace import CHECKPOINT_SETTING, cut_lineage, scratch_folder, shared_folder
+from moodtide.session import settings
 from moodtide.sources.csv import MULTI_LINE_SETTING, read_csv, read_posts_csv, write_csv
 from moodtide.sources.lines import read_lines
 from moodtide.sources.tables import literal_table, read_input, read_table
 from moodtide.sources.versioned import VersionedTable
-from tests.helpers import bag, settings
+from tests.helpers import bag
 
 
 def test_csv_returns_every_short_mix_of_awkward_characters(spark, tmp_path):
