@@ -7,12 +7,13 @@ import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtide import queries
 from moodtide.ml.classifier import TASKS
 from moodtide.ml.context_lemmas import ContextLemmatizer
-from moodtide.operators.labelling import with_sentiment
+from moodtide.operators.labelling import enrich_posts, with_sentiment
 from moodtide.operators.quality import validate_posts
 from moodtide.operators.table import PRIVATE_COLUMNS, filter_keywords
 from moodtide.operators.text import DictionaryLemmatizer, Lemmatizer
@@ -38,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("moodtide").setLevel(logging.INFO)
     try:
         result = args.run(SparkSession.getActiveSession() or get_session(), args)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"error: {error}\n")
     if result is not None and args.save:
         result.write.parquet(args.save)
@@ -66,7 +67,7 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
 
 def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Add lemmas, a sentiment and a content type to posts and write them as CSV."""
-    labelling.enrich(spark, args.input, args.output, _lemmatizer(spark, args), args.single_file)
+    labelling.enrich(spark, args.input, args.output, _lemmatizer(spark, args), args.single_file, args.whole_words)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -156,8 +157,11 @@ def _store(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge_feed(spark: SparkSession, args: Namespace) -> None:
-    """Upsert the latest delivery of each post into the stored table."""
-    storage.merge_feed(storage.posts_table(spark, args.table), read_input(spark, args.input, FEED_COLUMNS))
+    """Upsert the latest delivery of each post into the stored table; give a lemmatizer if that is labelled."""
+    feed = read_input(spark, args.input, FEED_COLUMNS)
+    if args.dictionary or args.tagger:
+        feed = enrich_posts(feed, _lemmatizer(spark, args), args.whole_words)
+    storage.merge_feed(storage.posts_table(spark, args.table), feed)
 
 
 def _refresh_counts(spark: SparkSession, args: Namespace) -> None:
@@ -233,7 +237,7 @@ _ARGUMENTS = {
 }
 _COMMANDS = {
     "prepare": (_prepare, "input output --stop-words"),
-    "enrich": (_enrich, "input output --dictionary --tagger --single-file"),
+    "enrich": (_enrich, "input output --dictionary --tagger --whole-words --single-file"),
     "publish": (_publish, "input output --drop --single-file"),
     "report": (_report, "input --half-width --save"),
     "polarity-counts": (_polarity_counts, "input output"),
@@ -250,7 +254,7 @@ _COMMANDS = {
     "ingest": (_ingest, "input posts quarantine"),
     "store-by-day": (_store_by_day, "input table"),
     "store": (_store, "input table"),
-    "merge-feed": (_merge_feed, "input table"),
+    "merge-feed": (_merge_feed, "input table --dictionary --tagger --whole-words"),
     "refresh-counts": (_refresh_counts, "table counts"),
     "relabel": (_relabel, "table --save"),
     "live": (_live, "job inbox folder --interval --dictionary --tagger --topics --model"),

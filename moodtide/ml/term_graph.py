@@ -10,17 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtide.functions.aggregates import total
-from moodtide.functions.lexicon import NEGATIVE, POSITIVE, SENTIMENT_RULES, KeywordRules
 from moodtide.functions.text import terms
-from moodtide.ml.features import TEXT
-from moodtide.operators.table import filter_sentiment, with_text
 from moodtide.scaling.joins import ROW_ID, LookupJoin, fits_broadcast, with_row_id
 from moodtide.scaling.partitions import tasks_for
-from moodtide.scaling.workspace import cached, cut_lineage
+from moodtide.scaling.workspace import cached
 
 _MAX_TASK_EDGES = 10_000_000
-# A step may raise the objective, but not above the worst of this many accepted steps before it.
-_OBJECTIVE_MEMORY = 10
 
 
 class TermGraph:
@@ -40,7 +35,7 @@ class TermGraph:
     def of(cls, posts: DataFrame, column: str, carry: Sequence[str] = ()) -> Iterator["TermGraph"]:
         """The graph of a text column. ``vocabulary`` has ``term``, ``n_posts`` and ``term_id``."""
         numbered = with_row_id(posts.select(*carry, F.array_distinct(terms(F.col(column))).alias("term")))
-        uses = numbered.withColumn("term", F.explode("term"))
+        uses = numbered.withColumn("n_terms", F.size("term")).withColumn("term", F.explode("term"))
         vocabulary = with_row_id(uses.groupBy("term").agg(F.count("*").alias("n_posts")), "term_id")
         edges = LookupJoin(uses, "term").join(vocabulary.select("term", "term_id")).drop("term")
         n_tasks = tasks_for(posts.sparkSession, vocabulary.agg(total("n_posts")).first()[0], _MAX_TASK_EDGES)
@@ -51,71 +46,9 @@ class TermGraph:
         """One pass: add to each row of ``state``, which has one per ``term_id``, the sums of its posts' messages.
 
         Every post evaluates the aggregate ``of_post`` over the ``value`` of its terms. The messages see the result
-        as the column ``post``, along with the post's carried columns.
+        as the column ``post``, along with the post's ``n_terms`` and carried columns.
         """
         valued = self._edges.join(state.select("term_id", value), is_small=self._is_small)
         sent = valued.withColumn("post", of_post.over(Window.partitionBy(ROW_ID)))
         received = sent.groupBy("term_id").agg(*[F.sum(message).alias(name) for name, message in messages.items()])
         return state.join(received, "term_id")
-
-
-def expand_lexicon(
-    posts: DataFrame, column: str = "filtered_text", rules: KeywordRules = SENTIMENT_RULES, n_passes: int = 10
-) -> DataFrame:
-    """Score every term from 0 (negative) to 1 (positive) by label propagation from the keywords.
-
-    In each pass a post takes the mean score of its terms, and then a term the mean score of its posts. Keywords keep
-    their 0 or 1, and all other terms start undecided.
-    """
-    term = F.col("term")
-    seed = F.when(term.isin(*rules.keywords[POSITIVE]), 1.0).when(term.isin(*rules.keywords[NEGATIVE]), 0.0)
-    with TermGraph.of(posts, column) as graph:
-        state = graph.vocabulary.withColumn("seed", seed).withColumn("score", F.coalesce("seed", F.lit(0.5)))
-        for _ in range(n_passes):
-            heard = graph.exchange(state, "score", F.avg("score"), {"sum": F.col("post")})
-            score = F.coalesce("seed", F.col("sum") / F.col("n_posts"))
-            state = cut_lineage(heard.withColumn("score", score).drop("sum"))
-    return state.select("term", "n_posts", F.col("seed").isNotNull().alias("is_seed"), "score")
-
-
-def sentiment_term_weights(
-    labelled: DataFrame, column: str = TEXT, penalty: float = 0.005, tolerance: float = 5e-6, max_passes: int = 500
-) -> DataFrame:
-    """A lexicon learned from labels: logistic regression of Positive against Negative with one weight per term.
-
-    It minimizes the mean loss plus ``penalty`` times the sum of squared weights, until no partial derivative exceeds
-    ``tolerance``. The method is gradient descent with Barzilai-Borwein step lengths, scaled per term by a bound on
-    its curvature so that rare and common terms converge together. A step that overshoots is retried at half length.
-    """
-    rows = filter_sentiment(with_text(labelled, column), [POSITIVE, NEGATIVE]).select(
-        column,
-        F.when(F.col("sentiment") == POSITIVE, 1).otherwise(-1).alias("sign"),
-        F.size(F.array_distinct(terms(F.col(column)))).alias("n_terms"),
-    )
-    n_rows = rows.count()
-    weight, slope, move = F.col("weight"), F.col("slope"), F.col("move")
-    curvature = 2 * penalty + F.col("n_posts") / (4 * n_rows)
-    margin = F.col("sign") * F.col("post")
-    loss = F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
-    messages = {"pull": F.col("sign") / (1 + F.exp(margin)), "loss": loss / F.col("n_terms")}
-
-    with TermGraph.of(rows, column, carry=["sign", "n_terms"]) as graph:
-        state = graph.vocabulary.withColumns({"weight": F.lit(0.0), "slope": F.lit(0.0)})
-        step, objectives = 1.0, []
-        for _ in range(max_passes):
-            moved = state.withColumn("move", -step * slope / curvature).withColumn("weight", weight + move)
-            heard = graph.exchange(moved.withColumnRenamed("slope", "old_slope"), "weight", F.sum(weight), messages)
-            trial = cut_lineage(heard.withColumn("slope", 2 * penalty * weight - F.col("pull") / n_rows))
-            steepest, objective, next_step = trial.agg(
-                F.max(F.abs(slope)),
-                F.sum(F.col("loss") / n_rows + penalty * weight * weight),
-                F.try_divide(F.sum(move * move * curvature), F.sum(move * (slope - F.col("old_slope")))),
-            ).first()
-            if steepest is None or steepest <= tolerance:
-                return trial.select("term", "n_posts", "weight")
-            if objectives and objective > max(objectives[-_OBJECTIVE_MEMORY:]):
-                step /= 2
-            else:
-                state, step = trial.select(state.columns), next_step or step
-                objectives.append(objective)
-    raise RuntimeError(f"The term weights did not converge within {max_passes} passes")

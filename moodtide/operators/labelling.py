@@ -30,10 +30,10 @@ def with_labels(
     return posts.withColumns({name: apply_rules(F.col(column), rule, whole_words) for name, rule in rules.items()})
 
 
-def enrich_posts(posts: DataFrame, lemmatizer: Lemmatizer) -> DataFrame:
+def enrich_posts(posts: DataFrame, lemmatizer: Lemmatizer, whole_words: bool = False) -> DataFrame:
     """Add ``lemmatized_text``, made from ``filtered_text``, and both labels computed from those lemmas."""
     require_columns(posts, ["filtered_text"])
-    return with_labels(lemmatizer.apply(posts, F.col("filtered_text")), "lemmatized_text")
+    return with_labels(lemmatizer.apply(posts, F.col("filtered_text")), "lemmatized_text", whole_words)
 
 
 def label_by_rule_sets(posts: DataFrame, rules: DataFrame, column: str = "text", default: str = "Other") -> DataFrame:

@@ -1,5 +1,9 @@
 """Loading dropped CSV files into a typed posts table, with a quarantine for the lines that cannot be used."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +13,12 @@ from moodtide.sources import files
 from moodtide.sources.schemas import POST_COLUMNS
 
 
-def sort_out(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Divide ``parse_lines`` rows into typed posts and unchanged bad lines. Both say where each row came from."""
+@contextmanager
+def sorted_out(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The typed posts and the unchanged bad lines, both saying where each row came from. Lines are parsed once."""
     is_ok = F.col("status") == OK
-    return parsed.where(is_ok).drop("line", "status"), parsed.where(~is_ok).drop(*POST_COLUMNS)
+    with cached(parse_lines(without_headers(lines)).withColumn("line", F.when(~is_ok, F.col("line")))) as parsed:
+        yield parsed.where(is_ok).drop("line", "status"), parsed.where(~is_ok).drop(*POST_COLUMNS)
 
 
 def ingest(lines: DataFrame, posts_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
@@ -21,8 +27,7 @@ def ingest(lines: DataFrame, posts_path: str, quarantine_path: str) -> tuple[Dat
     A line that a table already holds under the same file name and line number is skipped, so a load can be repeated
     or resumed after a stop.
     """
-    with cached(parse_lines(without_headers(lines))) as parsed:
-        posts, bad_lines = sort_out(parsed)
+    with sorted_out(lines) as (posts, bad_lines):
         return _append_new(posts, posts_path), _append_new(bad_lines, quarantine_path)
 
 
@@ -32,5 +37,6 @@ def _append_new(rows: DataFrame, path: str) -> DataFrame:
         # The range of the new names reaches the scan and lets Parquet skip the loads of other files.
         names = F.col("file_name").between(*rows.agg(F.min("file_name"), F.max("file_name")).first())
         rows = rows.join(reader.parquet(path).where(names), ["file_name", "line_no"], "left_anti").select(rows.columns)
-    rows.write.parquet(path, mode="append")
-    return reader.parquet(path)
+    # Each load has its own folder. In a shared one, Hadoop would also commit what a killed load left unfinished.
+    rows.write.parquet(f"{path}/load={uuid.uuid4()}")
+    return reader.parquet(path).select(rows.columns)

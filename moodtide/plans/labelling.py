@@ -27,11 +27,16 @@ def prepare(spark: SparkSession, input_path: str, output_path: str, stop_words:
 
 
 def enrich(
-    spark: SparkSession, input_path: str, output_path: str, lemmatizer: Lemmatizer, single_file: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    lemmatizer: Lemmatizer,
+    single_file: bool = False,
+    whole_words: bool = False,
 ) -> DataFrame:
     """Write the posts with their lemmas, sentiment and content type, and return the written table."""
     posts = spread(read_input(spark, input_path, ["filtered_text"]))
-    return _deliver(enrich_posts(posts, lemmatizer), input_path, output_path, single_file)
+    return _deliver(enrich_posts(posts, lemmatizer, whole_words), input_path, output_path, single_file)
 
 
 def publish(

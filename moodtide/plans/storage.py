@@ -84,7 +84,12 @@ def add_counts(counts: VersionedTable, changes: DataFrame, version: int) -> None
 
 
 def relabel(table: VersionedTable, whole_words: bool = True) -> DataFrame:
-    """Replace the stored labels under another kind of matching, and return how many posts move between classes."""
-    before = require_columns(table.read(), ["text", "sentiment", "content_type"])
-    table.replace(with_labels(before, whole_words=whole_words))
-    return label_changes(before, whole_words=whole_words)
+    """Replace the stored labels under another kind of matching, and return how many posts move between classes.
+
+    The labels come from the lemmas if the table has them, and otherwise from the text.
+    """
+    before = table.read()
+    column = "lemmatized_text" if "lemmatized_text" in before.columns else "text"
+    require_columns(before, [column, "sentiment", "content_type"])
+    table.replace(with_labels(before, column, whole_words))
+    return label_changes(before, column, whole_words)

@@ -96,7 +96,7 @@ def save_feature_weights(rows: DataFrame, path: str) -> None:
 
 def save_word_vectors(rows: DataFrame, path: str) -> DataFrame:
     """Learn word vectors from the texts, write them as a table and return it."""
-    vectors = fit_word_vectors(tokenize(rows))
+    vectors = fit_word_vectors(tokenize(spread(rows)))
     vectors.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(vectors.schema).parquet(path)
 

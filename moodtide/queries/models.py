@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.functions.labels import SENTIMENT_CLASSES, decode_label
-from moodtide.ml import scoring, term_graph
+from moodtide.ml import learned_lexicons, scoring
 from moodtide.ml.classifier import CONTENT_TYPE_TASK, POLARITY_TASK
 from moodtide.ml.persistence import load_model
 from moodtide.ml.splits import TEST, side
@@ -96,9 +96,9 @@ def predicted_sentiment_trend(spark: SparkSession, data_dir: str, model_path: st
 
 def sentiment_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lexicon learned from the labels: a positive or negative weight for every term."""
-    return term_graph.sentiment_term_weights(read_table(spark, data_dir, "labelled_posts"))
+    return learned_lexicons.sentiment_term_weights(read_table(spark, data_dir, "labelled_posts"))
 
 
 def expand_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates for new keywords: every term scored by the polarity of the keywords it shares posts with."""
-    return term_graph.expand_lexicon(read_table(spark, data_dir, "posts"))
+    return learned_lexicons.expand_lexicon(read_table(spark, data_dir, "posts"))

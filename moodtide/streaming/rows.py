@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from moodtide.ml.persistence import load_model
 from moodtide.ml.scoring import score_texts
-from moodtide.operators.csv_lines import parse_lines, without_headers
 from moodtide.operators.feed import ON_TIME, with_arrival_status
 from moodtide.operators.labelling import enrich_posts, with_sentiment
 from moodtide.operators.text import Lemmatizer
 from moodtide.operators.trends import with_day
-from moodtide.plans.ingestion import sort_out
+from moodtide.plans.ingestion import sorted_out
 from moodtide.scaling.workspace import cached
 from moodtide.sources.lines import number_lines
 from moodtide.streaming.base import LiveJob
@@ -74,8 +73,7 @@ class CsvDrops(LiveJob):
     """Labels the posts of each CSV file of a ``watch_lines`` stream and sets its bad lines aside."""
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(parse_lines(without_headers(number_lines(batch)))) as parsed:
-            posts, bad_lines = sort_out(parsed)
+        with sorted_out(number_lines(batch)) as (posts, bad_lines):
             self._append("posts", with_sentiment(posts), batch_no)
             self._append("quarantine", bad_lines, batch_no)
 

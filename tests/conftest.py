@@ -16,7 +16,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return get_session(
         "tests",
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that tests can make the first one fail.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",

@@ -4,8 +4,9 @@ import pytest
 
 from moodtide.cli import main
 from moodtide.plans import storage
+from moodtide.queries import sql
 from moodtide.queries.live import STREAM_DAILY_SENTIMENT_SQL
-from moodtide.queries.storage import REFRESH_DAILY_SENTIMENT_SQL
+from moodtide.queries.storage import MERGE_FEED_INTO_POSTS_SQL, REFRESH_DAILY_SENTIMENT_SQL
 from moodtide.sources.tables import table_path
 from moodtide.streaming.aggregates import DailySentiment
 from tests import odd_tables
@@ -45,6 +46,19 @@ def test_storing_merging_and_refreshing(spark, odd_dir, tmp_path):
     assert_matches_sql(storage.daily_counts_table(spark, str(tmp_path / "counts")).read(), connect(odd_dir), expected)
 
 
+def test_a_labelled_table_stays_consistent_through_relabelling_and_merging(spark, odd_dir, tmp_path):
+    dictionary = ["--dictionary", table_path(odd_dir, "lemma_forms")]
+    run("enrich", table_path(odd_dir, "posts"), tmp_path / "labelled", *dictionary)
+    run("store", tmp_path / "labelled", tmp_path / "posts")
+    run("relabel", tmp_path / "posts")
+    run("merge-feed", table_path(odd_dir, "post_feed"), tmp_path / "posts", *dictionary, "--whole-words")
+    expected = f"""
+    SELECT * EXCLUDE (origin), {sql.sentiment("lemmatized_text", whole_words=True)} AS sentiment,
+        {sql.content_type("lemmatized_text", whole_words=True)} AS content_type
+    FROM {sql.lemmatized(f"({MERGE_FEED_INTO_POSTS_SQL})", "filtered_text")}"""
+    assert_matches_sql(storage.posts_table(spark, str(tmp_path / "posts")).read(), connect(odd_dir), expected)
+
+
 def test_a_live_job_works_off_its_inbox(spark, odd_dir, tmp_path):
     spark.read.parquet(table_path(odd_dir, "post_feed")).write.parquet(str(tmp_path / "inbox"))
     run("live", "daily-sentiment", tmp_path / "inbox", tmp_path / "job")
@@ -59,7 +73,11 @@ def test_a_query_is_shown(spark, odd_dir, capsys):
 
 @pytest.mark.parametrize(
     ("arguments", "message"),
-    [(["query", "nothing", "x"], "There is no query nothing"), (["enrich", "a", "b"], "needs --dictionary")],
+    [
+        (["query", "nothing", "x"], "There is no query nothing"),
+        (["enrich", "a", "b"], "needs --dictionary"),
+        (["report", "nowhere"], "Path does not exist"),
+    ],
 )
 def test_mistakes_end_with_a_short_message(spark, capsys, arguments, message):
     with pytest.raises(SystemExit):

@@ -1,6 +1,7 @@
 """Every query that has an SQL statement beside it returns what that statement returns."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,8 +16,14 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), connect(data_dir), STATEMENTS[name])
+def test_query_matches_its_sql_on_ordinary_odd_and_empty_tables(spark, small_dir, odd_dir, empty_dir, name):
+    def compare(data_dir):
+        try:
+            assert_matches_sql(QUERIES[name](spark, data_dir), connect(data_dir), STATEMENTS[name])
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, [small_dir, odd_dir, empty_dir]))
