@@ -4,7 +4,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -218,8 +218,21 @@ def _given(args: Namespace, option: str) -> str:
 
 
 _ARGUMENTS = {
-    "keywords": {"nargs": "+"},
+    "input": {"help": "file or folder to read"},
+    "output": {"help": "folder to write; earlier content is replaced"},
+    "model": {"help": "folder of the saved model"},
+    "dictionary": {"help": "table of word forms and their lemmas"},
+    "work_dir": {"help": "folder for the output of all stages; give the same one to resume"},
+    "posts": {"help": "table that the good lines are added to"},
+    "quarantine": {"help": "table that the bad lines are added to"},
+    "table": {"help": "folder of the stored posts"},
+    "counts": {"help": "folder of the stored counts"},
+    "keywords": {"nargs": "+", "help": "words or phrases, taken literally and in any case"},
     "job": {"choices": list(_LIVE_JOBS)},
+    "inbox": {"help": "watched folder: CSV files for csv-drops, otherwise Parquet files"},
+    "folder": {"help": "where the job keeps its tables and progress; give the same one to resume"},
+    "name": {"help": "one of the queries below"},
+    "data_dir": {"help": "folder that holds posts.parquet and the other tables"},
     "--stop-words": {"help": "table of words to leave out"},
     "--dictionary": {"help": "table of word forms and their lemmas"},
     "--tagger": {"help": "lemmatizer saved by train-tagger, instead of a dictionary"},
@@ -269,8 +282,11 @@ def _parser() -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for argument in arguments.split():
-            command.add_argument(argument, **_ARGUMENTS.get(argument, {}))
+            command.add_argument(argument, **_ARGUMENTS[argument])
     texts = commands.choices["score"].add_mutually_exclusive_group(required=True)
     texts.add_argument("--input", help="table with a text column")
     texts.add_argument("--text", nargs="+", help="texts to score")
+    query = commands.choices["query"]
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in sorted(available_queries().items()))
     return parser
