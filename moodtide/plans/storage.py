@@ -9,6 +9,7 @@ from moodtide.operators.feed import latest_deliveries
 from moodtide.operators.labelling import label_changes, with_labels, with_sentiment
 from moodtide.operators.trends import dated, with_day
 from moodtide.scaling.joins import LookupJoin
+from moodtide.scaling.partitions import even_ranges
 from moodtide.sources.schemas import POST_COLUMNS, require_columns
 from moodtide.sources.tables import write_days
 from moodtide.sources.versioned import VersionedTable
@@ -18,7 +19,8 @@ DAY_TABLE_SCHEMA = "post_id long, day date, user_name string, text string, senti
 
 def store_by_day(posts: DataFrame, path: str) -> None:
     """Store posts with their day and sentiment. Each day that they cover is replaced; other days stay as they are."""
-    write_days(with_sentiment(with_day(posts)).select("post_id", "day", "user_name", "text", "sentiment"), path)
+    by_day = even_ranges(with_day(posts).select("post_id", "day", "user_name", "text"), "day")
+    write_days(with_sentiment(by_day), path)
 
 
 def posts_table(spark: SparkSession, path: str) -> VersionedTable:

@@ -1,8 +1,9 @@
-"""Choosing a number of tasks where adaptive execution cannot: for scans, cached tables and streaming state."""
+"""Dividing rows over tasks where Spark would not do it well: for scans, writes, caches and streaming state."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def spread(rows: DataFrame, max_tasks: int | None = None) -> DataFrame:
@@ -15,6 +16,11 @@ def spread(rows: DataFrame, max_tasks: int | None = None) -> DataFrame:
     return rows.repartition(n_tasks) if n_tasks > 1 and rows.rdd.getNumPartitions() < n_tasks else rows
 
 
+def even_ranges(rows: DataFrame, column: str) -> DataFrame:
+    """Bring rows with equal values together in tasks of even size; a very common value is shared by several tasks."""
+    return rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(column, "_source").drop("_source")
+
+
 def tasks_for(spark: SparkSession, n_rows: int, max_rows: int, min_rows: int = 1) -> int:
     """One task per core, but more if a task would get over ``max_rows`` and fewer if under ``min_rows``."""
     return max(min(spark.sparkContext.defaultParallelism, n_rows // min_rows), math.ceil(n_rows / max_rows), 1)

@@ -39,10 +39,9 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 def write_days(rows: DataFrame, path: str) -> None:
     """Store rows in one folder per ``day``, replacing the days they cover and leaving all others untouched.
 
-    The rows are cut into ranges of even size, so quiet days get a file or two and a busy day is shared by many tasks.
+    Pass them through ``scaling.partitions.even_ranges`` first, or every task writes a file for every day.
     """
-    ranges = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange("day", "_source").drop("_source")
-    ranges.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="day")
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="day")
 
 
 def read_days(

@@ -17,6 +17,7 @@ from moodtide.queries.inputs import read_lemmatizer
 from moodtide.session import settings
 from moodtide.sources.csv import write_csv
 from moodtide.sources.tables import literal_table, read_days, read_table, table_path, write_days
+from tests import odd_tables
 from tests.comparing import assert_matches_sql, connect
 from tests.helpers import bag
 
@@ -146,9 +147,10 @@ def test_a_stopped_model_run_trains_again_but_does_not_label_again(spark, inputs
 
 
 def test_a_day_of_identical_posts_is_written_by_several_tasks(spark, tmp_path):
-    copies = spark.range(8000, numPartitions=16).select(F.lit("same").alias("text"), F.current_date().alias("day"))
+    post = {"post_id": 1, "date_text": odd_tables.date_text(0), "user_name": "bot", "text": "same"}
+    copies = spark.range(8000, numPartitions=16).select([F.lit(value).alias(name) for name, value in post.items()])
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        write_days(copies, str(tmp_path))
+        storage.store_by_day(copies, str(tmp_path))
     sizes = [pq.read_metadata(file).num_rows for file in data_files(tmp_path)]
     assert sum(sizes) == 8000
     assert max(sizes) <= 1500
