@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
-from moodtide.scaling.joins import ROW_ID, LookupJoin, fits_broadcast, with_row_id
+from moodtide.scaling.joins import ROW_ID, LookupJoin, fits_broadcast, possibly_in, with_row_id
 
 # A keyword is joined on its longest prefix of one of these lengths.
 _ANCHOR_LENGTHS = (16, 8, 4, 2, 1)
@@ -55,16 +55,17 @@ class KeywordMatcher:
         return scan_batches(text)
 
     def _join(self, numbered: DataFrame, text: Column) -> DataFrame:
-        """One row per occurrence of a keyword. Each position carries a keyword's length of text, not the whole."""
+        """The occurrences of the keywords. Each position carries a keyword's length of text, not the whole."""
         keyword, snippet = F.col("keyword"), F.col("snippet")
         anchor_length = F.coalesce(*[F.when(F.length(keyword) >= length, length) for length in _ANCHOR_LENGTHS])
         longest, lengths = self._table.agg(F.max(F.length(keyword)), F.collect_set(anchor_length)).first()
         snippets = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{longest}}}))."), 1)
-        anchors = F.array_distinct(F.array(*[F.substring(snippet, 1, length) for length in lengths]))
+        anchors = F.array(*[F.substring(snippet, 1, length) for length in lengths])
         positions = numbered.select(ROW_ID, F.explode(snippets).alias("snippet"))
         positions = positions.withColumn("anchor", F.explode(anchors))
         anchored = self._table.distinct().withColumn("anchor", F.left(keyword, anchor_length))
-        return LookupJoin(positions, "anchor").join(anchored, is_small=False).where(snippet.startswith(keyword))
+        candidates = LookupJoin(possibly_in(positions, anchored, "anchor"), "anchor").join(anchored, is_small=False)
+        return candidates.where(snippet.startswith(keyword))
 
 
 def _build_automaton(pairs: list[tuple]) -> ahocorasick.Automaton:

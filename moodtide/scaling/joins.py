@@ -16,6 +16,8 @@ _VALUE_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
 # Salting leaves no join key with more than about this fraction of the rows.
 _LARGEST_KEY_SHARE = 1 / 4096
+# A bitmap has at most 2^20 words of 64 bits.
+_BITMAP_ADDRESS_BITS = 20
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -30,6 +32,18 @@ def with_row_id(rows: DataFrame, name: str = ROW_ID) -> DataFrame:
     return cut_lineage(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
+def possibly_in(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Every row whose key is in the lookup and few others, found without a shuffle, to thin out a join's input.
+
+    The lookup's keys are hashed into a bitmap of fixed size, which is all that is broadcast.
+    """
+    word = F.shiftrightunsigned(F.xxhash64(key), 64 - _BITMAP_ADDRESS_BITS)
+    bit = F.pmod(F.xxhash64(key), F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = lookup.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+
+
 class LookupJoin:
     """Joins lookup tables to rows in which one key, such as a common word, may be a large share of all.
 

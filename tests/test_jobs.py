@@ -16,7 +16,7 @@ from moodtide.queries.dashboard import POSTS_TO_REPORT_SQL
 from moodtide.queries.inputs import read_lemmatizer
 from moodtide.session import settings
 from moodtide.sources.csv import write_csv
-from moodtide.sources.tables import literal_table, read_days, read_table, table_path, write_days
+from moodtide.sources.tables import literal_table, read_days, read_table, table_path
 from tests import odd_tables
 from tests.comparing import assert_matches_sql, connect
 from tests.helpers import bag

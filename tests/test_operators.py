@@ -16,7 +16,7 @@ from moodtide.operators.feed import with_arrival_status
 from moodtide.operators.labelling import keyword_hit_audit
 from moodtide.operators.report import TrendReport
 from moodtide.operators.text import map_text, remove_stop_words
-from moodtide.scaling.joins import BROADCAST_SETTING, LookupJoin, fits_broadcast
+from moodtide.scaling.joins import BROADCAST_SETTING, LookupJoin, fits_broadcast, possibly_in
 from moodtide.session import settings
 from moodtide.sources.tables import literal_table
 from tests.comparing import assert_matches_sql, connect
@@ -59,6 +59,12 @@ def test_the_broadcast_check_measures_bytes_not_rows(spark):
         assert not fits_broadcast(literal_table(spark, [("a" * 1000,)], "word string"))
 
 
+def test_the_bitmap_keeps_every_match_and_little_else(spark):
+    kept = possibly_in(spark.range(200_000), spark.range(50_000), "id")
+    assert kept.where("id < 50000").count() == 50_000
+    assert kept.where("id >= 50000").count() < 500
+
+
 def test_a_hot_key_is_spread_over_all_tasks_without_losing_rows(spark):
     half_are_copies = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id"))
     rows = spark.range(30_000, numPartitions=200).select(half_are_copies.alias("key"))
