@@ -11,8 +11,9 @@ CUES = {
     ).split(),
     ADJECTIVE: "feels looks much pretty quite seems so too very".split(),
 }
+# The only cues that have an ending to remove.
 INFLECTED_CUES = "feels looks seems".split()
-# Words that nearly always come directly after one.
+# Words that nearly always come directly after a word of the given class.
 CUES_AFTER = {ADJECTIVE: ["than", "enough"], VERB: ["him", "me", "them", "us"]}
 
 # A stem has a vowel and belongs to a word of at least three letters.

@@ -35,7 +35,7 @@ def daily_counts_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def merge_feed(table: VersionedTable, feed: DataFrame) -> None:
     """Make each post's latest delivery its only stored row. Only those rows are written."""
-    columns = table.read().columns if table.version() >= 0 else POST_COLUMNS
+    columns = table.columns() or POST_COLUMNS
     values = [name for name in columns if name != "post_id"]
     table.upsert(latest_deliveries(require_columns(feed, columns), values).select(*columns))
 

@@ -13,14 +13,7 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
     # One post may be repeated very often; split its rows in a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The live jobs keep state per post, which has to live on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Loading ICU's case tables costs every new JVM several seconds; Java's own Unicode lower-casing is enough.
-    "spark.sql.icu.caseMappings.enabled": "false",
-    # Recording a Python call site for every column expression doubles the time spent building plans.
+    # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

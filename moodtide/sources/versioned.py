@@ -55,6 +55,11 @@ class VersionedTable:
         """Whether this version has been committed."""
         return self._is_committed(_Part(version, 1)) or self._is_committed(_Part(version, 0))
 
+    def columns(self) -> list[str]:
+        """The names of the stored columns; none if nothing is stored yet."""
+        parts = self._parts(None)
+        return self._scans(parts[-1:])[0].columns if parts else []
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the table now, or as of an earlier version."""
         parts = self._parts(version)

@@ -1,7 +1,7 @@
 """Live jobs that keep counts and current versions of posts.
 
-Deliveries can be weeks late and all of them count, so there is no watermark and state is never evicted. Run these
-jobs with the RocksDB state store, as ``session.get_session`` does. Each batch writes only the rows it changed.
+Deliveries can be weeks late and all of them count, so there is no watermark and state is never evicted. Of the
+tables that grow with the feed, each batch writes only the rows that it changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession

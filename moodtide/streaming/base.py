@@ -11,6 +11,13 @@ from moodtide.sources.versioned import VersionedTable
 from moodtide.streaming.feeds import as_stream
 
 _MAX_STATE_ROWS = 2_000_000
+# State per post outgrows any heap, so it goes to disk unless the session says otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class LiveJob(ABC):
@@ -32,8 +39,11 @@ class LiveJob(ABC):
         """
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.store)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        chosen = {name: self.spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        if n_tasks:
+            chosen["spark.sql.shuffle.partitions"] = str(n_tasks)
         # A streaming query takes its own copy of the settings when it starts.
-        with settings(self.spark, {"spark.sql.shuffle.partitions": str(n_tasks)} if n_tasks else {}):
+        with settings(self.spark, chosen):
             return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame, n_tasks: int | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Column functions on hand-picked and on generated values."""
 
 import datetime
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -16,6 +17,7 @@ from tests.helpers import evaluate
 
 FEW_EXAMPLES = settings(max_examples=20, deadline=None, derandomize=True, database=None)
 TRICKY_TEXT = st.text("abAB é𝐚😀_'.*+?^$[](){}|\\-&#\n", max_size=8)
+POST_PIECES = [*"aZ9éΣİ½𝐚😀_'@#. \n\u00a0", " ", "http://", "WWW."]
 
 
 def check(spark, function, cases):
@@ -96,6 +98,20 @@ def test_cleaning_removes_links_before_mentions_and_is_idempotent(spark):
     check(spark, lambda value: text.clean_text(text.clean_text(value)), cases)
 
 
+@FEW_EXAMPLES
+@given(texts=st.lists(st.lists(st.sampled_from(POST_PIECES), max_size=10).map("".join), min_size=30))
+def test_cleaning_and_tokens_agree_with_their_step_by_step_definitions(spark, texts):
+    def cleaned(value):
+        value = re.sub(r"@[a-z0-9_]*", " ", re.sub(r"(https?://|www\.)\S*", " ", value.lower()))
+        return " ".join("".join(sign if sign.isalnum() or sign == "'" else " " for sign in value).split())
+
+    def tokens(value):
+        return "".join(sign if sign.isalnum() or sign == "'" else f" {sign} " for sign in value.lower()).split()
+
+    assert evaluate(spark, text.clean_text, texts) == [cleaned(value) for value in texts]
+    assert evaluate(spark, text.tokens, texts) == [tokens(value) for value in texts]
+
+
 def test_ways_of_cutting_text(spark):
     value = "Don't\u00a0STOP_2…😀!"
     check(spark, text.tokens, {value: ["don't", "stop", "_", "2", "…", "😀", "!"], " \u3000": [], None: None})
@@ -129,6 +145,18 @@ def test_dates_become_utc_instants(spark):
     check(spark, dates.post_day, {"Wed Dec 31 23:59:59 UTC 1969": datetime.date(1969, 12, 31)})
 
 
+@FEW_EXAMPLES
+@given(
+    times=st.lists(st.datetimes(datetime.datetime(1000, 1, 1), datetime.datetime(9000, 1, 1)), min_size=20),
+    zone=st.sampled_from([("GMT", 0), ("EDT", -4), ("EST", -5), ("PDT", -7), ("PST", -8)]),
+)
+def test_days_agree_with_the_calendar(spark, times, zone):
+    name, offset = zone
+    written = [time.strftime(f"%a %b %d %H:%M:%S {name} %Y") for time in times]
+    days = [(time - datetime.timedelta(hours=offset)).date() for time in times]
+    assert evaluate(spark, dates.post_day, written) == days
+
+
 def test_unreadable_dates_give_null(spark):
     # Deliberately corrupted dates, made up for the test.
     unreadable = [
