@@ -90,11 +90,14 @@ class PieceModel:
         surfaces, is_visible, starts_word = self._decoding_tables
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, len(self.surfaces))
-        offsets = offsets_of(is_visible[ids])[offsets_of(pc.list_value_length(lists).to_numpy())]
-        ids = ids[is_visible[ids]]
-        texts = pc.binary_join(list_array(surfaces.take(ids), offsets), b"").to_pylist()
-        trimmed = (text[1:] if text and starts_word[ids[first]] else text for text, first in zip(texts, offsets))
-        return {"decoded": list(map(_as_text, trimmed))}
+        shown = is_visible[ids]
+        n_before, ids = offsets_of(shown), ids[shown]
+        offsets = n_before[offsets_of(pc.list_value_length(lists).to_numpy())]
+        # The bytes on either side of a control id do not join into a character.
+        cuts = np.union1d(offsets, n_before[:-1][~shown])
+        parts = list(map(_as_text, pc.binary_join(list_array(surfaces.take(ids), cuts), b"").to_pylist()))
+        texts = ("".join(parts[first:stop]) for first, stop in pairwise(cuts.searchsorted(offsets)))
+        return {"decoded": [text[1:] if text and starts_word[ids[at]] else text for text, at in zip(texts, offsets)]}
 
     @cached_property
     def _encoder(self) -> "PrefixTableEncoder":
