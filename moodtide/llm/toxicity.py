@@ -73,11 +73,11 @@ EXCEPTIONS = (
 TOXIC_SCORE = 0.7
 STEM_MARK = "*"
 _STEM_LETTERS = range(3, 13)
-_MIN_STEM_WORDS = 3
 _MIN_USES = 3
 # An entry is learned if toxic texts use it this many times as often as clean ones, and excepted below the second.
-_TOXIC_RATIO = 16.0
+_TOXIC_RATIO = 8.0
 _HARMLESS_RATIO = 3.0
+_HALF_WEIGHT_RATIO = 16.0
 # Nats of evidence that an entry needs beyond what the best of all candidates reaches by chance.
 _EVIDENCE_MARGIN = 2.0
 # Added to every length, so that one word in a tiny text does not make an extreme load.
@@ -195,7 +195,10 @@ def _without_copies(examples: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _entry_uses(examples: DataFrame) -> DataFrame:
-    """For every word and stem, its uses in toxic and in clean texts; a text uses each of its words once."""
+    """For every word and stem, its uses in toxic and in clean texts; a text uses each of its words once.
+
+    A stem gets no credit for its most toxic word, or "loser" alone would convict "lose*".
+    """
 
     def distinct_words(texts: pa.Array) -> dict:
         return {"words": [list(set(text.split())) for text in map(TextFolder().fold, texts.to_pylist())]}
@@ -213,10 +216,10 @@ def _entry_uses(examples: DataFrame) -> DataFrame:
         )
     )
     entries = per_word.withColumn("entry", F.explode(F.array("word", *_stems(F.col("word"))))).dropna(subset="entry")
+    uncredited = F.when(F.col("entry").endswith(STEM_MARK), F.max("toxic")).otherwise(0)
     return entries.groupBy("entry").agg(
-        F.count_if(F.col("toxic") > 0).alias("toxic_words"),
         (F.min("first") < F.max("last")).alias("in_several_texts"),
-        F.sum("toxic").alias("toxic"),
+        (F.sum("toxic") - uncredited).alias("toxic"),
         F.sum("clean").alias("clean"),
     )
 
@@ -241,10 +244,9 @@ def _toxic_entries(rated: DataFrame, n_candidates: int, limit: int) -> dict[str,
         (F.col("ratio") >= _TOXIC_RATIO)
         & (F.col("evidence") >= math.log(n_candidates + 1) + _EVIDENCE_MARGIN)
         & F.col("in_several_texts")
-        & (~F.col("entry").endswith(STEM_MARK) | (F.col("toxic_words") >= _MIN_STEM_WORDS))
     )
-    weighted = convincing.orderBy(F.desc("evidence"), "entry").limit(limit)
-    return {entry: ratio / (ratio + _TOXIC_RATIO) for entry, ratio in weighted.select("entry", "ratio").collect()}
+    ratios = convincing.orderBy(F.desc("evidence"), "entry").select("entry", "ratio").take(limit)
+    return {entry: ratio / (ratio + _HALF_WEIGHT_RATIO) for entry, ratio in ratios}
 
 
 def _harmless_entries(rated: DataFrame, weights: Mapping[str, float], limit: int) -> list[str]:
