@@ -16,6 +16,7 @@ _SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1
 # Low bits are read with one unaligned 64-bit load.
 _MAX_LOW_BITS = 56
 _HEADER_WORDS = 3
+_SAMPLE_BITS = 4
 
 
 @dataclass(frozen=True)
@@ -48,15 +49,23 @@ class EliasFano:
         """
         high, low = values >> self._low_bits, values & ((1 << self._low_bits) - 1)
         stops = np.minimum(stops, self._count_below(high + 1))
-        lower, upper = np.maximum(starts, self._count_below(high)), stops.copy()
-        active = np.flatnonzero(lower < upper)
-        while len(active):
-            middle = (lower[active] + upper[active]) >> 1
-            too_small = self._low(middle) < low[active]
-            lower[active[too_small]] = middle[too_small] + 1
-            upper[active[~too_small]] = middle[~too_small]
-            active = active[lower[active] < upper[active]]
-        return np.where((lower < stops) & (self._low(lower) == low), lower, -1)
+        successors = self._bisect(low, np.maximum(starts, self._count_below(high)), stops)
+        return np.where((successors < stops) & (self._low(successors) == low), successors, -1)
+
+    def _bisect(self, low: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The first position in each range whose low bits are no smaller, found in steps that halve.
+
+        The ranges are ordered by length, so those that a step concerns are always the last ones.
+        """
+        n_steps = np.frexp(np.maximum(stops - starts, 0))[1].astype(np.uint8)
+        order = np.argsort(n_steps, kind="stable")
+        low, smaller, last = low[order], starts[order] - 1, stops[order] - 1
+        for step, first in reversed(list(enumerate(np.bincount(n_steps).cumsum()[:-1]))):
+            probes = np.minimum(smaller[first:] + (1 << step), last[first:])
+            np.maximum(smaller[first:], (probes + 1) * (self._low(probes) < low[first:]) - 1, out=smaller[first:])
+        found = np.empty_like(smaller)
+        found[order] = smaller + 1
+        return found
 
     def _count_below(self, high: np.ndarray) -> np.ndarray:
         """How many values have smaller high bits: the ones before the zero that closes the previous bucket."""
@@ -86,15 +95,19 @@ class EliasFano:
 
 
 class _Bitmap:
-    """Finds set bits by their rank."""
+    """Finds set bits by their rank. It knows the word of every 16th, which is mostly the right word or the one before."""
 
     def __init__(self, words: np.ndarray):
         self.words = words
         self._before = offsets_of(np.bitwise_count(words))
         self.count = int(self._before[-1])
+        self._sampled_words = np.repeat(np.arange(len(words)), np.diff(-(-self._before >> _SAMPLE_BITS)))
 
     def select(self, ranks: np.ndarray) -> np.ndarray:
-        index = self._before.searchsorted(ranks, "right") - 1
+        index, up_to = self._sampled_words[ranks >> _SAMPLE_BITS], self._before[1:]
+        index += ranks >= up_to[index]
+        further = np.flatnonzero(ranks >= up_to[index])
+        index[further] = up_to.searchsorted(ranks[further], "right")
         words, ranks = self.words[index], (ranks - self._before[index]).astype(np.uint8)
         skipped = np.zeros(len(ranks), np.uint8)
         for half in (np.uint32, np.uint16, np.uint8):
@@ -104,7 +117,7 @@ class _Bitmap:
             ranks -= in_lower_half * is_higher
             words >>= shift
             skipped += shift
-        return index * 64 + (skipped + _SET_BITS[words.astype(np.uint8), ranks])
+        return index * 64 + (skipped + _SET_BITS.take((words.view(np.int64) & 255) * 8 + ranks))
 
 
 def _packed(bits: np.ndarray) -> np.ndarray:

@@ -63,9 +63,10 @@ class NgramTrie:
             if depth == len(ngrams) - 1:
                 backoffs[rows] = _QUANTISED[self.backoffs[nodes]]
             codes = codes[rows]
-            is_new = starts_run(nodes) | starts_run(codes)
-            nodes = self._children(depth, nodes[is_new], codes[is_new])[np.cumsum(is_new) - 1]
-            rows, nodes = rows[nodes >= 0], nodes[nodes >= 0]
+            firsts, lengths = _run_lengths(starts_run(nodes) | starts_run(codes))
+            nodes = np.repeat(self._children(depth, nodes[firsts], codes[firsts]), lengths)
+            found = np.flatnonzero(nodes >= 0)
+            rows, nodes = rows[found], nodes[found]
         probabilities[rows] = _QUANTISED[self.probabilities[nodes]]
         return probabilities, backoffs
 
@@ -100,16 +101,16 @@ class NgramTrie:
 
     def _children(self, depth: int, parents: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The child of each parent for the word with this code, or a negative number."""
-        is_rare = codes >= RANK_LIMIT
-        numbers = self.fingerprints.find(codes[is_rare], 0, len(self.fingerprints))
+        rare = np.flatnonzero(codes >= RANK_LIMIT)
+        numbers = self.fingerprints.find(codes[rare], 0, len(self.fingerprints))
         symbols = codes.copy()
-        symbols[is_rare] = RANK_LIMIT + np.where(numbers >= 0, numbers, len(self.fingerprints))
+        symbols[rare] = RANK_LIMIT + np.where(numbers >= 0, numbers, len(self.fingerprints))
         pointers, values = self.levels[depth]
-        is_new = starts_run(parents)
-        parent_of, parents = np.cumsum(is_new) - 1, parents[is_new]
+        firsts, lengths = _run_lengths(starts_run(parents))
         # The values start with a zero, so a child's value lies one place after its number.
-        before, last = pointers[parents], pointers[parents + 1]
-        return values.find(values[before][parent_of] + symbols, before[parent_of] + 1, last[parent_of] + 1) - 1
+        before, last = pointers[parents[firsts]], pointers[parents[firsts] + 1]
+        bases, starts, stops = (np.repeat(column, lengths) for column in (values[before], before + 1, last + 1))
+        return values.find(bases + symbols, starts, stops) - 1
 
 
 def sort_order(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,6 +131,11 @@ def summed(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return ngrams.take(order[is_new], axis=1), np.add.reduceat(counts[order], np.flatnonzero(is_new))
 
 
+def _run_lengths(is_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    firsts = np.flatnonzero(is_first)
+    return firsts, np.diff(firsts, append=len(is_first))
+
+
 def _renumbered(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     symbols = ngrams.copy()
     is_rare = symbols >= RANK_LIMIT

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from moodtide.llm.batches import binary_array, bytes_of, chunks, offsets_of, starts_run
 
-_MORE = 0x80
+_MORE, _DIGIT = 0x80, 0x7F
 _DIGIT_BITS = 7
 
 
@@ -21,7 +21,8 @@ def pack(records: np.ndarray, destinations: np.ndarray) -> tuple[np.ndarray, pa.
         rest = rest >> _DIGIT_BITS
         lengths[longer] += 1
         higher_digits.append((longer, rest.astype(np.uint8)))
-        longer, rest = longer[rest >= _MORE], rest[rest >= _MORE]
+        unfinished = np.flatnonzero(rest >= _MORE)
+        longer, rest = longer[unfinished], rest[unfinished]
     offsets = offsets_of(lengths)
     data = np.empty(offsets[-1], np.uint8)
     data[offsets[:-1]] = values.astype(np.uint8)
@@ -38,13 +39,14 @@ def unpack(packets: pa.Array, n_fields: int) -> np.ndarray:
     data, _ = bytes_of(packets)
     positions = np.append(0, np.flatnonzero(data < _MORE) + 1)[:-1]
     digits = data[positions]
-    values, longer, shift = (digits % _MORE).astype(np.int64), np.flatnonzero(digits >= _MORE), 0
+    values, longer, shift = (digits & _DIGIT).astype(np.int64), np.flatnonzero(digits >= _MORE), 0
     positions = positions[longer]
     while len(longer):
         positions, shift = positions + 1, shift + _DIGIT_BITS
         digits = data[positions]
-        values[longer] |= (digits % _MORE).astype(np.int64) << shift
-        longer, positions = longer[digits >= _MORE], positions[digits >= _MORE]
+        values[longer] |= (digits & _DIGIT).astype(np.int64) << shift
+        unfinished = np.flatnonzero(digits >= _MORE)
+        longer, positions = longer[unfinished], positions[unfinished]
     return np.ascontiguousarray(values.reshape(-1, n_fields).T)
 
 
