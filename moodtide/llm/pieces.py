@@ -9,9 +9,8 @@ pass fills the table, and the ids are read from it backwards. The time is linear
 import math
 import re
 from array import array
-from collections.abc import Callable, Hashable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import pairwise
 
 import ahocorasick
@@ -28,10 +27,10 @@ from moodtide.llm.tokenizer_files import read_tokenizer_file
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 
-_WORD = re.compile(" +[^ ]*")
+_AFTER_A_SPACE = re.compile(" ( *[^ ]*)")
 _UNDECODABLE_BYTE = re.compile("[\udc80-\udcff]")
-_MAX_REMEMBERED = 300_000
-_MAX_REMEMBERED_WORD = 64
+_REMEMBERED_BYTES = 100 << 20
+_ENTRY_BYTES = 64
 # A text on which models that normalise, squeeze spaces or do not merge give themselves away.
 _PROBE = "  Unbelievably ﬁne\tＴokenisers  agree:\n½ naïve internationalization 1234 \U0001fae0 "
 
@@ -117,45 +116,59 @@ class PrefixTableEncoder:
     def __init__(self, model: PieceModel):
         self._model = model
         self._pieces = {token: piece for piece, token in model.ids.items()}
-        self._automaton = ahocorasick.Automaton()
-        for piece, token in model.ids.items():
-            self._automaton.add_word(piece, (token, len(piece)))
-        self._automaton.make_automaton()
-        self._words = _Memo(self._encode_word)
-        self._pairs = _Memo(self._are_compatible)
-        self._histories = _Memo(self._merge_history)
+        self._histories = cache(self._merge_history)
+        self._start_afresh()
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers. No piece reaches across the start of a run of spaces."""
-        words = _WORD.findall(" " + text.replace(SPACE_MARK, " ")) if text else ()
-        known, fresh = self._words, self._encode_word
-        return b"".join([known[word] if len(word) <= _MAX_REMEMBERED_WORD else fresh(word) for word in words])
+        if not text:
+            return b""
+        text = text.replace(SPACE_MARK, " ")
+        words = _AFTER_A_SPACE.findall(f" {text}") if text[0] == " " or "  " in text else text.split(" ")
+        known, fresh = self._words.get, self._encode_word
+        return b"".join([known(word) or fresh(word) for word in words])
+
+    def _start_afresh(self) -> None:
+        """With each piece, the automaton keeps which of the pieces tested so far may come before it."""
+        self._words, self._room = {}, _REMEMBERED_BYTES
+        self._automaton = ahocorasick.Automaton()
+        for piece, token in self._model.ids.items():
+            self._automaton.add_word(piece, (token, len(piece), {}))
+        self._automaton.make_automaton()
 
     def _encode_word(self, word: str) -> bytes:
-        # A prefix that ends in a character without a piece keeps None, and what follows starts afresh.
-        last_piece: list[int | None] = [None] * (len(word) + 1)
-        compatible = self._pairs
-        for last, (token, length) in self._automaton.iter(word):
-            if last_piece[last + 1] is None and compatible[last_piece[last + 1 - length], token]:
-                last_piece[last + 1] = token
+        """The ids of a space and the word."""
+        # None stands for the empty prefix, at index -1, and for prefixes that end in a character without a piece.
+        spaced, last_piece = f" {word}", [None] * (len(word) + 2)
+        for end, (token, length, may_follow) in self._automaton.iter(spaced):
+            if last_piece[end] is None:
+                before = last_piece[end - length]
+                if before not in may_follow:
+                    may_follow[before] = self._are_compatible(before, token)
+                    self._room -= _ENTRY_BYTES
+                if may_follow[before]:
+                    last_piece[end] = token
         ids, end = array("i"), len(word)
-        while end:
+        while end >= 0:
             if (token := last_piece[end]) is None:
+                ids.extend(self._model.byte_ids[byte] for byte in reversed(spaced[end].encode()))
                 end -= 1
-                ids.extend(self._model.byte_ids[byte] for byte in reversed(word[end].encode()))
             else:
-                end -= len(self._pieces[token])
                 ids.append(token)
+                end -= len(self._pieces[token])
         ids.reverse()
-        return ids.tobytes()
+        encoded = self._words[word] = ids.tobytes()
+        self._room -= 2 * (_ENTRY_BYTES + len(encoded))
+        if self._room < 0:
+            self._start_afresh()
+        return encoded
 
-    def _are_compatible(self, pair: tuple[int | None, int]) -> bool:
+    def _are_compatible(self, before: int | None, after: int) -> bool:
         """Replay the merges inside both pieces in order, and see whether one across the border would come first."""
-        before, after = pair
-        right = self._histories[after]
+        right = self._histories(after)
         if not right or before is None:
             return bool(right)
-        left, ranks = self._histories[before], self._model.merge_ranks
+        left, ranks = self._histories(before), self._model.merge_ranks
         left_step = right_step = 0
         while True:
             left_rank, _, left_edge = left[left_step]
@@ -183,19 +196,6 @@ class PrefixTableEncoder:
         return [*steps, (math.inf, parts[0], parts[0])]
 
 
-class _Memo(dict):
-    """The results of a function by argument. It starts again when it is full."""
-
-    def __init__(self, function: Callable):
-        self._function = function
-
-    def __missing__(self, argument: Hashable) -> object:
-        if len(self) >= _MAX_REMEMBERED:
-            self.clear()
-        result = self[argument] = self._function(argument)
-        return result
-
-
 def _as_text(data: bytes) -> str:
     try:
         return data.decode()
