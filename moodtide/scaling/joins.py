@@ -1,8 +1,9 @@
 """Lookups that broadcast only what has been measured to be small, and survive hot keys otherwise."""
 
+import uuid
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,11 +21,19 @@ _LARGEST_KEY_SHARE = 1 / 4096
 _BITMAP_ADDRESS_BITS = 20
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor at once."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table and tell whether it is within the session's ``spark.moodtide.maxBroadcastBytes``."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = sum((_bytes(table[field.name], field.dataType) for field in table.schema), F.lit(_ROW_OVERHEAD_BYTES))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= broadcast_limit(table.sparkSession)
+
+
+def row_bytes(table: DataFrame) -> Column:
+    """About how much memory each row of the table takes in a broadcast."""
+    return sum((_bytes(table[field.name], field.dataType) for field in table.schema), F.lit(_ROW_OVERHEAD_BYTES))
 
 
 def with_row_id(rows: DataFrame, name: str = ROW_ID) -> DataFrame:
@@ -56,28 +65,29 @@ class LookupJoin:
     def __init__(self, rows: DataFrame, *key: str):
         self.rows = rows
         self.key = list(key)
+        self._salt, self._n_salts, self._hot_key = (f"{name}_{uuid.uuid4().hex}" for name in ("salt", "salts", "hot"))
 
     def join(self, lookup: DataFrame, how: str = "inner", is_small: bool | None = None) -> DataFrame:
         """An inner, left, semi or anti join. Pass ``is_small`` to reuse an earlier ``fits_broadcast`` result."""
         if fits_broadcast(lookup) if is_small is None else is_small:
             return self.rows.join(F.broadcast(lookup), self.key, how)
-        n_salts = F.coalesce("_n_salts", F.lit(1))
+        n_salts = F.coalesce(self._n_salts, F.lit(1))
         rows = self._salted(self.rows, F.pmod(F.spark_partition_id(), n_salts))
         copies = self._salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         # Spark's size estimate ignores the copies, so it must not be left to broadcast them.
-        return rows.join(copies.hint("merge"), [*self.key, "_salt"], how).drop("_salt")
+        return rows.join(copies.hint("merge"), [*self.key, self._salt], how).drop(self._salt)
 
     def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(self._hot_keys), F.xxhash64(*self.key) == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_n_salts")
+        marked = side.join(F.broadcast(self._hot_keys), F.xxhash64(*self.key) == F.col(self._hot_key), "left")
+        return marked.withColumn(self._salt, salt).drop(self._hot_key, self._n_salts)
 
     @cached_property
     def _hot_keys(self) -> DataFrame:
         """Fixed-width rows for the keys above the largest share, of which there are fewer than its inverse."""
-        counts = self.rows.groupBy(F.xxhash64(*self.key).alias("_hot_key")).count()
+        counts = self.rows.groupBy(F.xxhash64(*self.key).alias(self._hot_key)).count()
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
-        salts = counts.select("_hot_key", F.ceil(share / _LARGEST_KEY_SHARE).alias("_n_salts"))
-        return cut_lineage(salts.where(F.col("_n_salts") > 1))
+        salts = counts.select(self._hot_key, F.ceil(share / _LARGEST_KEY_SHARE).alias(self._n_salts))
+        return cut_lineage(salts.where(F.col(self._n_salts) > 1))
 
 
 def _bytes(value: Column, data_type: T.DataType) -> Column:

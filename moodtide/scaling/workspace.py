@@ -6,15 +6,24 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from moodtide.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without; it gets a temporary one."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without; it gets a temporary one.
+
+    On a cluster, a folder on the machines' own disks is refused.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
@@ -22,6 +31,8 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="moodtide-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    elif not context.master.startswith("local") and not _is_shared(spark, folder):
+        raise RuntimeError(f"{CHECKPOINT_SETTING} is {folder}, which the machines of the cluster do not share")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -46,3 +57,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@cache
+def _is_shared(spark: SparkSession, folder: str) -> bool:
+    """A local path may be a network mount. It is one if what the executors write there can be read back."""
+    if (urlparse(folder).scheme or urlparse(files.qualified(spark, folder)).scheme) != "file":
+        return True
+    probe, n_tasks = f"{folder}/probe-{uuid.uuid4().hex}", spark.sparkContext.defaultParallelism
+    try:
+        spark.range(n_tasks, numPartitions=n_tasks).write.csv(probe)
+        return spark.read.text(probe).count() == n_tasks
+    except (PySparkException, Py4JJavaError):
+        return False

@@ -1,6 +1,7 @@
-"""Listing folders and placing marker files through the file system that Spark itself uses for the path."""
+"""Listing folders and handling small files through the file system that Spark itself uses for the path."""
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,42 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; ``None`` if there is none."""
+    file_system, location = _resolve(spark, path, checksums=False)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write or overwrite a small file. A reader may find it empty meanwhile."""
+    file_system, location = _resolve(spark, path, checksums=False)
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears with all its content or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    file_system, location = _resolve(spark, path, checksums=False)
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(f"Could not create {path}; is another job writing there?")
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task reads of a file that can be split."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of a folder; none if it is missing."""
     file_system, location = _resolve(spark, folder)
@@ -38,6 +75,10 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256(repr(tuple(summary)).encode()).hexdigest()
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str, checksums: bool = True):
+    """Local disks keep checksums in a second file, which a stop can leave out of step with the first."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not checksums and file_system.getUri().getScheme() == "file":
+        file_system = file_system.getRawFileSystem()
+    return file_system, location
