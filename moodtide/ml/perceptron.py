@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.ml.embeddings import WIDTH, embed_posts, fit_word_vectors
-from moodtide.ml.persistence import mark_complete, require_complete
+from moodtide.ml.persistence import model_folder, replacing_model
 from moodtide.ml.splits import SEED
 from moodtide.scaling.workspace import cached, cut_lineage
 
@@ -44,16 +44,16 @@ class PerceptronModel:
         return scored.select(*tokenized.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save the network and the vectors, replacing an earlier model."""
-        self.network.write().overwrite().save(path)
-        self.vectors.write.parquet(f"{path}/word_vectors")
-        mark_complete(spark, path)
+        """Save the network and the vectors in the place of an earlier model."""
+        with replacing_model(spark, path) as folder:
+            self.network.save(folder)
+            self.vectors.write.parquet(f"{folder}/word_vectors")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PerceptronModel":
         """Load what ``save`` saved."""
-        require_complete(spark, path)
-        return cls(spark.read.parquet(f"{path}/word_vectors"), PipelineModel.load(path))
+        folder = model_folder(spark, path)
+        return cls(spark.read.parquet(f"{folder}/word_vectors"), PipelineModel.load(folder))
 
 
 def _embedded(tokenized: DataFrame, vectors: DataFrame) -> DataFrame:

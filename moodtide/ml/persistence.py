@@ -1,31 +1,45 @@
-"""Saving models so that a half-written one is never mistaken for a whole one."""
+"""Saving models so that a path always holds a whole one: the old until the new one is complete."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from moodtide.sources import files
-
-_MARKER = "_MODEL_COMPLETE"
+from moodtide.sources.commits import CommitLog
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Save a pipeline with all its stages, replacing an earlier one."""
-    model.write().overwrite().save(path)
-    mark_complete(spark, path)
+    """Save a pipeline with all its stages in the place of an earlier one."""
+    with replacing_model(spark, path) as folder:
+        model.save(folder)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """Load what ``save_model`` saved."""
-    require_complete(spark, path)
-    return PipelineModel.load(path)
+    """Load what ``save_model`` saved last."""
+    return PipelineModel.load(model_folder(spark, path))
+
+
+@contextmanager
+def replacing_model(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to write a model to. It becomes the model at the path only if the block ends well.
+
+    Earlier folders stay, as jobs that are running may still read them.
+    """
+    name, log = f"model-{uuid.uuid4().hex}", CommitLog(spark, path)
+    yield f"{path}/{name}"
+    log.commit(log.latest() + 1, name)
 
 
-def mark_complete(spark: SparkSession, path: str) -> None:
-    """Record that every part of the model in this folder has been written."""
-    files.touch(spark, f"{path}/{_MARKER}")
+def has_model(spark: SparkSession, path: str) -> bool:
+    """Whether a model has been saved completely at the path."""
+    return CommitLog(spark, path).latest() >= 0
 
 
-def require_complete(spark: SparkSession, path: str) -> None:
-    """Raise ``FileNotFoundError`` unless the folder holds a whole model."""
-    if not files.exists(spark, f"{path}/{_MARKER}"):
+def model_folder(spark: SparkSession, path: str) -> str:
+    """The folder of the model that was last saved completely; ``FileNotFoundError`` if there is none."""
+    name = CommitLog(spark, path).read()
+    if name is None:
         raise FileNotFoundError(f"No completely saved model at {path}; train one first")
+    return f"{path}/{name}"

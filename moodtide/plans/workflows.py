@@ -39,12 +39,15 @@ class Stages:
         """Call ``fill`` with the step's folder, which it must replace, unless that is done. Returns the folder."""
         self._history.append((name, settings))
         folder = f"{self._root}/{name}"
-        marker = f"{folder}/_FINISHED_{hashlib.sha256(repr(self._history).encode()).hexdigest()[:16]}"
-        if files.exists(self._spark, marker):
+        marker, history = f"{folder}/_FINISHED", hashlib.sha256(repr(self._history).encode()).hexdigest()
+        finished = files.read_text(self._spark, marker)
+        if finished == history:
             log.info("Skipping finished stage %s", name)
-        else:
-            fill(folder)
-            files.touch(self._spark, marker)
+            return folder
+        if finished:
+            files.write_text(self._spark, marker, "")
+        fill(folder)
+        files.write_text(self._spark, marker, history)
         return folder
 
 

@@ -1,7 +1,6 @@
 """A keyed Parquet table that is never changed in place, so a job that stops halfway cannot damage it."""
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -11,9 +10,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from moodtide.scaling.joins import LookupJoin
 from moodtide.sources import files
-
-_FOLDER_NAME = re.compile(r"(\d{10})-(?:full|changes-(\d{10}))")
-_MARKER = "_COMMITTED"
+from moodtide.sources.commits import CommitLog
 
 
 class _Part(NamedTuple):
@@ -30,8 +27,9 @@ class _Part(NamedTuple):
 class VersionedTable:
     """Numbered Parquet folders, each holding the full table or upserted rows.
 
-    A folder counts once its marker file is there, so readers see the old table or the new one and nothing in
-    between. Writing a version that is already committed does nothing, which makes a replayed stream batch harmless.
+    A version is committed by a manifest of the few folders that make it up, so readers see the old table or the new
+    one and nothing in between, and no read or write looks at older versions. Writing a version that is already
+    committed does nothing, which makes a replayed stream batch harmless.
 
     An upsert writes only its own rows. To keep reads short, every ``fan_in`` upserts are merged into one folder,
     every ``fan_in`` of those again, and so on; a row is thus rewritten only a few times in the life of the table.
@@ -45,15 +43,16 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.key = list(key)
         self.fan_in = fan_in
+        self._log = CommitLog(spark, path)
         self._written: dict[_Part, StructType] = {}
 
     def version(self) -> int:
         """The latest committed version, counted from 0; -1 if nothing is stored yet."""
-        return next((part.version for part in self._listed() if self._is_committed(part)), -1)
+        return self._log.latest()
 
     def has_version(self, version: int) -> bool:
         """Whether this version has been committed."""
-        return self._is_committed(_Part(version, 1)) or self._is_committed(_Part(version, 0))
+        return self._log.has(version)
 
     def columns(self) -> list[str]:
         """The names of the stored columns; none if nothing is stored yet."""
@@ -74,24 +73,25 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the whole table. They may be derived from the table itself."""
-        self._write(rows, _Part(self.version() + 1 if version is None else version, 0))
+        version = self.version() + 1 if version is None else version
+        if not self.has_version(version):
+            self._log.commit(version, [self._write(rows, _Part(version, 0))])
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Make each of the rows, which must have distinct keys, the only stored row of its key."""
         version = self.version() + 1 if version is None else version
-        self._write(rows, _Part(version, 1))
-        reach = 1
-        while (version + 1) % (reach * self.fan_in) == 0:
-            reach *= self.fan_in
-        recent = [part for part in self._parts(version) if part.n_upserts and part.version > version - reach]
-        if len(recent) > 1:
-            merged = _Part(version, sum(part.n_upserts for part in recent))
-            self._write(self._newest(self._scans(recent)), merged)
+        if self.has_version(version):
+            return
+        parts = [self._write(rows, _Part(version, 1)), *self._parts(version - 1)]
+        while len(parts) >= self.fan_in and parts[self.fan_in - 1].n_upserts == parts[0].n_upserts:
+            merged = self._newest(self._scans(parts[: self.fan_in]))
+            parts[: self.fan_in] = [self._write(merged, _Part(version, parts[0].n_upserts * self.fan_in))]
+        self._log.commit(version, parts)
 
     def upserted(self, version: int) -> DataFrame | None:
         """The rows that a version upserted; ``None`` if it replaced the table instead."""
-        part = _Part(version, 1)
-        return self._scans([part])[0] if self._is_committed(part) else None
+        parts = self._parts(version)
+        return self._scans([_Part(version, 1)])[0] if parts and parts[0].n_upserts else None
 
     def displaced(self, version: int) -> DataFrame:
         """The earlier rows that the upsert of this version took the place of.
@@ -120,8 +120,11 @@ class VersionedTable:
     def superseded_folders(self, keep_from: int | None = None) -> list[str]:
         """Folders that no version from ``keep_from`` (default: the latest) needs. Removing them is left to you."""
         needed = self._parts(keep_from)
-        older = (part for part in self._listed() if needed and part.version < needed[0].version)
-        return [self._folder(part) for part in older if part not in needed]
+        if not needed:
+            return []
+        kept = {part.name for part in (*needed, _Part(needed[0].version, 1))}
+        folders = [name for name in files.list_names(self.spark, self.path) if name[0].isdigit() and name not in kept]
+        return [f"{self.path}/{name}" for name in folders if int(name.partition("-")[0]) <= needed[0].version]
 
     def _keys(self, changes: list[DataFrame]) -> DataFrame:
         return reduce(DataFrame.unionByName, changes).select(self.key)
@@ -136,23 +139,7 @@ class VersionedTable:
 
     def _parts(self, version: int | None) -> list[_Part]:
         """The fewest folders that make up a version, newest first."""
-        parts: list[_Part] = []
-        for part in self._listed():
-            if (version is None or part.version <= version) and self._is_committed(part):
-                parts.append(part)
-                if not part.n_upserts:
-                    break
-                version = part.version - part.n_upserts
-        return parts
-
-    def _listed(self) -> Iterator[_Part]:
-        """All folders, by descending version and, within a version, the most complete first."""
-        for name in reversed(files.list_names(self.spark, self.path)):
-            if match := _FOLDER_NAME.fullmatch(name):
-                yield _Part(int(match[1]), int(match[2] or 0))
-
-    def _is_committed(self, part: _Part) -> bool:
-        return part in self._written or files.exists(self.spark, f"{self._folder(part)}/{_MARKER}")
+        return [_Part(*part) for part in self._log.read(version) or ()]
 
     def _folder(self, part: _Part) -> str:
         return f"{self.path}/{part.name}"
@@ -161,8 +148,7 @@ class VersionedTable:
         schema = self._written.get(parts[0]) or self.spark.read.parquet(self._folder(parts[0])).schema
         return [self.spark.read.schema(schema).parquet(self._folder(part)) for part in parts]
 
-    def _write(self, rows: DataFrame, part: _Part) -> None:
-        if not self._is_committed(part):
-            rows.write.parquet(self._folder(part), mode="overwrite")
-            files.touch(self.spark, f"{self._folder(part)}/{_MARKER}")
-            self._written[part] = rows.schema
+    def _write(self, rows: DataFrame, part: _Part) -> _Part:
+        rows.write.parquet(self._folder(part), mode="overwrite")
+        self._written = {part: rows.schema}
+        return part
