@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _BLOCK_SIZE = 16_384
-_BLOCK_SCHEMA = "start long, values binary"
+_BLOCK_SCHEMA = "start long, type string, values binary"
 
 
 def sum_over_partitions(
@@ -15,11 +15,12 @@ def sum_over_partitions(
 ) -> np.ndarray:
     """Call ``compute`` on the batches of each partition and return the sum of its results, which have this shape.
 
-    The arrays are cut into blocks that are summed by different tasks, so only the total is ever in one place.
+    The arrays are cut into blocks that are summed by different tasks, so only the total is ever in one place. They
+    travel in their own precision and are summed in double precision.
     """
 
     def cut_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = compute(batches).astype(np.float64, copy=False).ravel()
+        values = compute(batches).ravel()
         for start in range(0, values.size, _BLOCK_SIZE):
             yield _block(start, values[start : start + _BLOCK_SIZE])
 
@@ -38,8 +39,9 @@ def as_list_array(matrix: np.ndarray) -> pa.ListArray:
 
 
 def _block(start: int, values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"start": [start], "values": [values.tobytes()]})
+    return pa.record_batch({"start": [start], "type": [values.dtype.str], "values": [values.tobytes()]})
 
 
 def _values(blocks: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
-    return [np.frombuffer(block) for block in blocks["values"].to_pylist()]
+    pairs = zip(blocks["values"].to_pylist(), blocks["type"].to_pylist())
+    return [np.frombuffer(block, kind).astype(np.float64, copy=False) for block, kind in pairs]

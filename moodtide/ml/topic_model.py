@@ -1,15 +1,20 @@
-"""Finding the topics of posts without keyword lists, by latent Dirichlet allocation."""
+"""Finding the topics of posts without keyword lists, as a mixture of term distributions (Nigam et al., 2000).
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+Posts are short, so each is taken to be about one topic.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtide.functions.aggregates import sentiment_counts
 from moodtide.functions.text import words
 from moodtide.ml.features import N_BUCKETS
+from moodtide.ml.partial_sums import sum_over_partitions
 from moodtide.ml.splits import SEED
 from moodtide.operators.text import without_stop_words
 from moodtide.scaling.partitions import spread
@@ -17,7 +22,10 @@ from moodtide.scaling.workspace import cached, cut_lineage
 
 NO_TOPIC = 0
 
-_UPDATES = 20
+_PASSES = 20
+_SMOOTHING = 0.1
+# A post's shares in the topics are multiples of this, so that their sums are exact in any order.
+_SHARE_STEP = 2.0**-16
 
 
 def assign_topics(
@@ -29,25 +37,32 @@ def assign_topics(
 ) -> DataFrame:
     """Add each post's ``terms`` without stop words and its main ``topic``, counted from 1; 0 if it has no terms.
 
-    Terms are hashed, so the model has a fixed size and no term is left out. It is fitted by online variational
-    Bayes, in updates that together read about as many posts as there are.
+    Terms are hashed, so the model has a fixed size and no term is left out.
     """
     stripped = without_stop_words(spread(posts), words(F.coalesce(column, F.lit(""))), stop_words, "terms")
-    has_terms = F.size("terms") > 0
-    buckets = F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(n_buckets)).cast("string"))
-    stages = [
-        # Only the buckets in use become features. Empty ones would soak up probability and starve the smaller topics.
-        CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=n_buckets, binary=True),
-        LDA(k=n_topics, maxIter=_UPDATES, subsamplingRate=1 / _UPDATES, learningOffset=1.0, seed=SEED),
-    ]
-    with cached(stripped.withColumn("buckets", buckets)) as hashed:
-        worded = hashed.where(has_terms)
-        if worded.isEmpty():
-            return stripped.withColumn("topic", F.lit(NO_TOPIC))
-        mixed = Pipeline(stages=stages).fit(worded).transform(hashed)
-        mix = vector_to_array(F.col("topicDistribution"))
-        topic = F.when(has_terms, F.array_position(mix, F.array_max(mix))).otherwise(NO_TOPIC).cast("int")
-        return cut_lineage(mixed.select(*stripped.columns, topic.alias("topic")))
+    buckets = F.array_distinct(F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(n_buckets))))
+    hashed = cut_lineage(stripped.withColumn("buckets", buckets))
+    counts = fit_topics(hashed, n_topics, n_buckets)
+
+    @F.arrow_udf("int")
+    def main_topic(terms: pa.Array) -> pa.Array:
+        return pa.array(_topic_shares(counts, terms).argmax(axis=0) + 1, pa.int32())
+
+    topic = F.when(F.size("terms") > 0, main_topic("buckets")).otherwise(NO_TOPIC)
+    return hashed.withColumn("topic", topic).drop("buckets")
+
+
+def fit_topics(hashed: DataFrame, n_topics: int, n_buckets: int) -> np.ndarray:
+    """Per topic, how many of its posts use each of the ``buckets``, and in a last column how many posts it has.
+
+    Every pass of expectation-maximization reads every post that has terms, and the result does not depend on how
+    the posts are partitioned.
+    """
+    counts = np.random.default_rng(SEED).gamma(10, size=(n_topics, n_buckets + 1))
+    with cached(hashed.select("buckets").where(F.size("buckets") > 0)) as worded:
+        for _ in range(_PASSES):
+            counts = sum_over_partitions(worded, partial(_expected_counts, counts), counts.shape)
+    return counts
 
 
 def describe_topics(assigned: DataFrame, n_terms: int = 10) -> DataFrame:
@@ -79,3 +94,24 @@ def describe_topics(assigned: DataFrame, n_terms: int = 10) -> DataFrame:
             ((F.col("n_positive") - F.col("n_negative")) / F.col("n_posts")).alias("net"),
         )
     )
+
+
+def _topic_shares(counts: np.ndarray, buckets: pa.ListArray) -> np.ndarray:
+    """For each topic and post, the probability that the post is about the topic."""
+    uses, in_use = counts[:, :-1] + _SMOOTHING, counts[:, :-1].any(axis=0)
+    # Only the buckets in use share a topic's probability. Empty ones would starve the smaller topics.
+    term_logs = np.log(uses / np.maximum(uses[:, in_use].sum(axis=1, keepdims=True), _SMOOTHING))
+    post, term = buckets.value_parent_indices().to_numpy(), buckets.flatten().to_numpy()
+    logs = np.log(counts[:, -1:] + _SMOOTHING) + [np.bincount(post, topic[term], len(buckets)) for topic in term_logs]
+    odds = np.exp(logs - logs.max(axis=0))
+    return np.rint(odds / odds.sum(axis=0) / _SHARE_STEP) * _SHARE_STEP
+
+
+def _expected_counts(counts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    expected = np.zeros_like(counts)
+    for batch in batches:
+        post, term = batch["buckets"].value_parent_indices().to_numpy(), batch["buckets"].flatten().to_numpy()
+        for totals, shares in zip(expected, _topic_shares(counts, batch["buckets"])):
+            totals[:-1] += np.bincount(term, shares[post], len(totals) - 1)
+            totals[-1] += shares.sum()
+    return expected

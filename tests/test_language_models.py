@@ -1,21 +1,19 @@
-"""What is learned about terms: propagated scores, weights, topics and lemmas in context."""
+"""What is learned about terms: propagated scores, weights and topics."""
 
 import math
 import random
 from collections import Counter, defaultdict
 from statistics import fmean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from moodtide.functions.lexicon import SENTIMENT_RULES
-from moodtide.functions.text import tokens
-from moodtide.ml.context_lemmas import ContextLemmatizer
-from moodtide.ml.topic_model import assign_topics, describe_topics
-from moodtide.queries import models, sql, subjects, text
+from moodtide.ml.topic_model import assign_topics, describe_topics, fit_topics
+from moodtide.queries import models, sql, subjects
 from moodtide.sources.tables import literal_table, read_table
 from tests.comparing import connect
-from tests.helpers import bag
 
 
 def test_lexicon_expansion_matches_a_plain_propagation(spark, odd_dir, either_lookup):
@@ -53,14 +51,15 @@ def test_term_weights_are_at_the_minimum_of_their_objective(spark, request, tabl
     assert all(abs(slope) <= 1e-5 for slope in slopes.values())
 
 
-def test_planted_topics_are_found_with_their_sentiment(spark):
+@pytest.mark.parametrize("n_partitions", [1, 11])
+def test_planted_topics_are_found_with_their_sentiment(spark, n_partitions):
     themes = {
         "Positive": "goal match coach team league keeper".split(),
         "Negative": "rain storm wind fog hail frost".split(),
     }
     sample = random.Random(5).sample
     rows = [("the " + " ".join(sample(words, 4)), sentiment) for _ in range(600) for sentiment, words in themes.items()]
-    posts = literal_table(spark, rows, "filtered_text string, sentiment string")
+    posts = literal_table(spark, rows, "filtered_text string, sentiment string").repartition(n_partitions)
     assigned = assign_topics(posts, literal_table(spark, [("The",)], "word string"), n_topics=2)
     found = {row.net: (sorted(row.top_terms), row.n_posts) for row in describe_topics(assigned).collect()}
     assert found == {1.0: (sorted(themes["Positive"]), 600), -1.0: (sorted(themes["Negative"]), 600)}
@@ -74,41 +73,11 @@ def test_discovered_topics_account_for_every_post(spark, request, tables):
     assert all(bool(topic.top_terms) == (topic.topic > 0) for topic in topics)
 
 
-def test_the_same_word_gets_different_lemmas_in_unseen_sentences(spark, tmp_path):
-    nouns = "meeting saw leaf leaves hat door doors building news plan".split()
-    verbs = {"meet": "met", "see": "saw", "hate": "hated", "leave": "left", "stop": "stopped", "build": "built"}
-    sentences = [f"{article} {noun} {rest}" for noun in nouns for article in ("the", "my") for rest in ("is new", ".")]
-    for verb, past in verbs.items():
-        sentences += [f"we {verb} it", f"they {past} the plan", f"she {verb}s a hat", f"i really {verb} the door"]
-    sentences += [f"i'm {verb}ing the coach" for verb in ("meet", "see", "build")] + ["so cold today", "very new ."]
-    path = str(tmp_path / "tagger")
-    ContextLemmatizer.fit(literal_table(spark, [(line,) for line in sentences * 3], "text string")).save(spark, path)
-
-    expected = {
-        "I'm meeting my coach": "i'm meet my coach",
-        "The meeting was long": "the meeting be long",
-        "We saw the saw.": "we see the saw .",
-        "She leaves the leaves": "she leave the leaf",
-        "I really hated the news": "i really hate the news",
-        "we stopped, colder than doors": "we stop , cold than door",
-        " ": None,
-        None: None,
-    }
-    unseen = literal_table(spark, [(line,) for line in expected], "text string")
-    assert dict(ContextLemmatizer.load(spark, path).apply(unseen, F.col("text")).collect()) == expected
-
-
-def test_lemmas_in_context_keep_every_token_and_mostly_agree_with_a_dictionary_they_never_saw(spark, medium_dir):
-    result = text.lemmatize_in_context(spark, medium_dir)
-    assert bag(result.drop("lemmatized_text")) == bag(read_table(spark, medium_dir, "posts").select("post_id", "text"))
-    dictionary = dict(read_table(spark, medium_dir, "lemma_forms").collect())
-    rows = result.select(tokens(F.col("text")), "lemmatized_text").dropna().collect()
-    pairs = [pair for before, after in rows for pair in zip(before, after.split(" "), strict=True)]
-    listed = [(word, lemma) for word, lemma in pairs if dictionary.get(word, word) != word]
-    changed = [(word, lemma) for word, lemma in listed if lemma != word]
-    assert len(changed) > 0.75 * len(listed)
-    assert fmean(dictionary[word] == lemma for word, lemma in changed) > 0.95
-
+def test_every_post_enters_the_topic_fit_under_any_partitioning(spark):
+    def fitted(n_partitions):
+        posts = spark.range(500, numPartitions=n_partitions)
+        return fit_topics(posts.select(F.array("id", 500 + F.col("id") % 7).alias("buckets")), 3, 507)
 
-def test_lemmatizing_no_posts_in_context_gives_no_rows(spark, empty_dir):
-    assert text.lemmatize_in_context(spark, empty_dir).isEmpty()
+    counts = fitted(1)
+    assert list(counts[:, :500].sum(axis=0)) == pytest.approx([1] * 500, abs=1e-4)
+    assert np.array_equal(counts, fitted(5))
