@@ -12,11 +12,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtide.ml.partial_sums import as_list_array, sum_over_partitions
-from moodtide.scaling.joins import ROW_ID, LookupJoin, fits_broadcast, with_row_id
+from moodtide.scaling.joins import ROW_ID, LookupJoin, broadcast_limit, row_bytes, with_row_id
 from moodtide.scaling.workspace import cut_lineage
 
 WIDTH = 128
@@ -52,9 +52,25 @@ def fit_word_vectors(tokenized: DataFrame, min_uses: int = 5, reach: int = 3) ->
 
 
 def embed_posts(tokenized: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add ``n_known``, the number of ``words`` that have a vector, and ``embedding``, their mean or else all zeros."""
-    vectors = vectors.select("word", "embedding")
-    return (_embed_by_broadcast if fits_broadcast(vectors) else _embed_by_join)(tokenized, vectors)
+    """Add ``n_known``, the number of ``words`` that have a vector, and ``embedding``, their mean or else all zeros.
+
+    The vectors of the most used words are broadcast, as many as the limit allows, and summed where the posts are.
+    Only the uses of the remaining, rare words are joined to their vectors.
+    """
+    sizes = vectors.groupBy("n_uses").agg(F.sum(row_bytes(vectors)).alias("bytes"))
+    running = sizes.withColumn("bytes", F.sum("bytes").over(Window.orderBy(F.desc("n_uses"))))
+    rare_uses = running.where(F.col("bytes") > broadcast_limit(vectors.sparkSession)).agg(F.max("n_uses")).first()[0]
+    if rare_uses is None:
+        return _with_mean(tokenized, vectors, F.lit(0), F.array())
+    is_rare = F.col("n_uses") <= rare_uses
+    common, numbered = vectors.where(~is_rare), with_row_id(tokenized)
+    uses = numbered.select(ROW_ID, F.explode("words").alias("word"))
+    others = uses.join(F.broadcast(common.select("word")), "word", "left_anti")
+    known = LookupJoin(others, "word").join(vectors.where(is_rare).drop("n_uses"), is_small=False)
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("embedding"))))
+    sums = known.groupBy(ROW_ID).agg(F.count("*").alias("_n_rare"), total.alias("_rare_sum"))
+    rare = F.coalesce("_n_rare", F.lit(0)), F.coalesce("_rare_sum", F.array())
+    return _with_mean(numbered.join(sums, ROW_ID, "left"), common, *rare).drop(ROW_ID, "_n_rare", "_rare_sum")
 
 
 def _context_counts(tokenized: DataFrame, reach: int) -> DataFrame:
@@ -89,33 +105,25 @@ def _associations(contexts: pa.ListArray, context_shares: np.ndarray) -> np.ndar
     return matrix
 
 
-def _embed_by_broadcast(tokenized: DataFrame, vectors: DataFrame) -> DataFrame:
+def _with_mean(tokenized: DataFrame, vectors: DataFrame, n_others: Column, sum_of_others: Column) -> DataFrame:
+    """Broadcast the vectors, and average each post's with the sum of its others, which is empty if it has none."""
     table = vectors.toArrow()
     places = {word: place for place, word in enumerate(table["word"].to_pylist())}
     matrix = table["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, WIDTH)
     shipped = vectors.sparkSession.sparkContext.broadcast((places, matrix.T.copy()))
 
     @F.arrow_udf("n_known int, embedding array<double>")
-    def mean_vector(words: pa.Array) -> pa.Array:
+    def mean_vector(words: pa.Array, n_joined: pa.Array, joined: pa.Array) -> pa.Array:
         place_of, axes = shipped.value
         encoded = words.flatten().dictionary_encode()
         place = np.array([place_of.get(word, -1) for word in encoded.dictionary.to_pylist()], int)[encoded.indices]
         post, place = words.value_parent_indices().to_numpy()[place >= 0], place[place >= 0]
-        n_known = np.bincount(post, minlength=len(words)).astype(np.int32)
+        n_known = (np.bincount(post, minlength=len(words)) + n_joined.to_numpy()).astype(np.int32)
         # One axis at a time, so that a batch of long texts never holds a whole vector for each of its words.
-        sums = np.column_stack([np.bincount(post, axis[place], len(words)) for axis in axes])
+        sums = np.column_stack([np.bincount(post, axis[place], len(words)) for axis in axes]).astype(float, copy=False)
+        sums[n_joined.to_numpy() > 0] += joined.flatten().to_numpy().reshape(-1, WIDTH)
         means = as_list_array(sums / np.maximum(n_known, 1)[:, None])
         return pa.StructArray.from_arrays([n_known, means], ["n_known", "embedding"])
 
-    return tokenized.withColumn("_mean", mean_vector("words")).select(*tokenized.columns, "_mean.*")
-
-
-def _embed_by_join(tokenized: DataFrame, vectors: DataFrame) -> DataFrame:
-    numbered = with_row_id(tokenized)
-    uses = numbered.select(ROW_ID, F.explode("words").alias("word"))
-    known = LookupJoin(uses, "word").join(vectors, is_small=False)
-    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("embedding"))))
-    means = known.groupBy(ROW_ID).agg(F.count("*").cast("int").alias("n_known"), mean.alias("embedding"))
-    zeros = F.array_repeat(F.lit(0.0), WIDTH)
-    filled = {"n_known": F.coalesce("n_known", F.lit(0)), "embedding": F.coalesce("embedding", zeros)}
-    return numbered.join(means, ROW_ID, "left").withColumns(filled).drop(ROW_ID)
+    mean = mean_vector("words", n_others, sum_of_others.cast("array<double>"))
+    return tokenized.withColumn("_mean", mean).select(*tokenized.columns, "_mean.*")

@@ -87,12 +87,16 @@ class Network:
 
 
 class Adam:
-    """Adam updates (Kingma and Ba, 2015) in place, touching only the embeddings of the tokens in each batch."""
+    """Adam updates (Kingma and Ba, 2015) in place, touching only the embeddings of the tokens in each batch.
 
-    def __init__(self, network: Network, weights: np.ndarray, learning_rate: float):
-        self._layers = [network.layers(flat) for flat in (weights, np.zeros_like(weights), np.zeros_like(weights))]
+    The rows of ``state`` are the weights and the running means of their gradients and squared gradients, as they
+    stand after ``steps`` updates.
+    """
+
+    def __init__(self, network: Network, state: np.ndarray, learning_rate: float, steps: int):
+        self._layers = [network.layers(flat) for flat in state]
         self._learning_rate = learning_rate
-        self._steps = 0
+        self._steps = steps
 
     def update(self, tokens: np.ndarray, gradients: list[np.ndarray]) -> None:
         """Take one step along the result of ``Network.gradient``."""

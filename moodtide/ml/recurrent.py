@@ -1,8 +1,9 @@
 """A positive-versus-rest LSTM that reads whole posts word by word, trained across the cluster.
 
-Spark deals the examples into random shards. In every epoch each task continues from the shared weights with
-mini-batches of its own shard, and the results are averaged (Zinkevich et al., 2010). Words are hashed, so the
-weights have a fixed size of about 5 MB whatever the data.
+A hash of each example decides its shard and its place there, so the model does not depend on the cluster or on the
+layout of the input. Several times per epoch, each task continues from the shared weights and optimizer state with
+mini-batches of its own shard, and the results are averaged (Stich, 2019). Words are hashed, so the weights have a
+fixed size of about 5 MB whatever the data.
 """
 
 import math
@@ -21,16 +22,18 @@ from moodtide.ml.embeddings import WIDTH
 from moodtide.ml.features import N_BUCKETS
 from moodtide.ml.lstm import Adam, Network
 from moodtide.ml.partial_sums import as_list_array, sum_over_partitions
-from moodtide.ml.persistence import mark_complete, require_complete
+from moodtide.ml.persistence import model_folder, replacing_model
 from moodtide.ml.splits import SEED
-from moodtide.scaling.partitions import tasks_for
 from moodtide.scaling.workspace import cut_lineage
 
 DEFAULT_NETWORK = Network(n_tokens=N_BUCKETS, width=WIDTH, units=100)
 
-# A shard must be large enough for an epoch to make headway, and small enough that losing its task costs little.
-_MIN_SHARD_ROWS = 1_500
+_MIN_SHARDS = 8
+# A shard must be small enough that losing its task costs little.
 _MAX_SHARD_ROWS = 1_000_000
+_AVERAGES_PER_EPOCH = 3
+# Averaging n shards is like a batch n times as large, for which Adam's rate may grow by the root of n, up to a point.
+_MAX_RATE_GAIN = 8
 _SCORING_ROWS = 256
 
 
@@ -49,21 +52,27 @@ class RecurrentModel:
         batch_size: int = 64,
         learning_rate: float = 0.001,
         network: Network = DEFAULT_NETWORK,
+        n_shards: int | None = None,
     ) -> "RecurrentModel":
-        """Train on rows with ``words`` and a 0/1 ``label``."""
+        """Train on rows with ``words`` and a 0/1 ``label``. Other columns, such as an id, tell equal texts apart."""
         context = examples.sparkSession.sparkContext
         n_rows = examples.count()
-        n_shards = tasks_for(examples.sparkSession, n_rows, _MAX_SHARD_ROWS, _MIN_SHARD_ROWS)
-        mixed = examples.select("words", "label").repartition(n_shards).sortWithinPartitions(F.rand(SEED))
-        shards = cut_lineage(mixed.select(word_buckets(F.col("words"), network.n_tokens).alias("tokens"), "label"))
-
-        weights = network.initial_weights(SEED)
-        for epoch in range(epochs):
-            shared = context.broadcast(weights)
-            train = partial(_train_shard, network, shared, epoch, batch_size, learning_rate)
-            weights = (sum_over_partitions(shards, train, weights.size) / n_rows).astype(np.float32)
+        n_shards = n_shards or max(_MIN_SHARDS, math.ceil(n_rows / _MAX_SHARD_ROWS))
+        rate = learning_rate * min(math.sqrt(n_shards), _MAX_RATE_GAIN)
+        drawn = examples.select("words", "label", F.xxhash64(*examples.columns).alias("draw"))
+        mixed = drawn.repartition(n_shards, "draw").sortWithinPartitions("draw")
+        shards = cut_lineage(mixed.withColumn("tokens", word_buckets(F.col("words"), network.n_tokens)).drop("words"))
+
+        state = np.pad(network.initial_weights(SEED)[None], ((0, 2), (0, 0)))
+        steps_per_leg = math.ceil(n_rows / (n_shards * _AVERAGES_PER_EPOCH * batch_size))
+        for leg in range(epochs * _AVERAGES_PER_EPOCH):
+            epoch, part = divmod(leg, _AVERAGES_PER_EPOCH)
+            rows = shards.where(F.pmod(F.xxhash64("draw", F.lit(epoch)), F.lit(_AVERAGES_PER_EPOCH)) == part)
+            shared = context.broadcast(state)
+            train = partial(_train_shard, network, shared, leg * steps_per_leg, batch_size, rate)
+            state = (state + sum_over_partitions(rows, train, state.shape) / n_shards).astype(np.float32)
             shared.destroy()
-        return cls(network, weights)
+        return cls(network, state[0])
 
     def with_probability(self, tokenized: DataFrame) -> DataFrame:
         """Add the ``probability`` that each row's ``words`` are positive."""
@@ -79,38 +88,35 @@ class RecurrentModel:
         return tokenized.withColumn("probability", probability(word_buckets(F.col("words"), network.n_tokens)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save the sizes and the weights, word vectors included, replacing an earlier model."""
+        """Save the sizes and the weights, word vectors included, in the place of an earlier model."""
         sizes = {name: [size] for name, size in asdict(self.network).items()}
         row = pa.table({**sizes, "weights": as_list_array(self.weights[None])})
-        spark.createDataFrame(row).write.parquet(path, mode="overwrite")
-        mark_complete(spark, path)
+        with replacing_model(spark, path) as folder:
+            spark.createDataFrame(row).write.parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RecurrentModel":
         """Load what ``save`` saved."""
-        require_complete(spark, path)
-        row = spark.read.parquet(path).toArrow()
+        row = spark.read.parquet(model_folder(spark, path)).toArrow()
         return cls(Network(**row.drop_columns("weights").to_pylist()[0]), row["weights"][0].values.to_numpy())
 
 
 def _train_shard(
     network: Network,
     shared: Broadcast,
-    epoch: int,
+    steps_taken: int,
     batch_size: int,
     learning_rate: float,
     chunks: Iterator[pa.RecordBatch],
 ) -> np.ndarray:
-    """One epoch on one shard. The weights are multiplied by its number of rows, ready for a weighted average."""
-    weights = shared.value.copy()
-    optimizer = Adam(network, weights, learning_rate)
-    shuffler = np.random.default_rng([SEED, epoch])
-    n_rows = 0
+    """How these rows of one shard change the weights and the optimizer's state."""
+    state = shared.value.copy()
+    optimizer = Adam(network, state, learning_rate, steps_taken)
+    shuffler = np.random.default_rng([SEED, steps_taken])
     for chunk in chunks:
         sequences, labels = chunk["tokens"].to_numpy(zero_copy_only=False), chunk["label"].to_numpy()
         order = shuffler.permutation(len(labels))
         for start in range(0, len(order), batch_size):
             batch = order[start : start + batch_size]
-            optimizer.update(*network.gradient(weights, sequences[batch], labels[batch]))
-        n_rows += len(labels)
-    return weights.astype(np.float64) * n_rows
+            optimizer.update(*network.gradient(state[0], sequences[batch], labels[batch]))
+    return state - shared.value

@@ -14,6 +14,8 @@ from moodtide.ml.partial_sums import sum_over_partitions
 from moodtide.ml.recurrent import RecurrentModel
 from moodtide.plans import training
 from moodtide.queries import features, models, sql
+from moodtide.scaling.joins import BROADCAST_SETTING
+from moodtide.session import settings
 from moodtide.sources.tables import literal_table, read_table
 from tests.comparing import assert_matches_sql, connect
 
@@ -48,12 +50,14 @@ def test_with_tens_of_thousands_of_texts_words_of_one_polarity_lie_together(spar
         assert among.mean() > (unit[listed] @ unit[~listed].T).mean() + 0.1
 
 
-def test_a_post_is_the_mean_of_its_known_words(spark, either_lookup):
-    texts = [["a", "b", "a"], ["b", "", "rare", "a", "a"], ["rare"], [], ["b", "b", "b", "a"]]
+@pytest.mark.parametrize("n_broadcast", [0, 1, 2])
+def test_a_post_is_the_mean_of_its_known_words_however_many_are_broadcast(spark, n_broadcast):
+    texts = [["a", "b", "a"], ["a"], ["b", "", "rare", "a", "a"], ["rare"], [], ["b", "b", "b", "a"]]
     tokenized = literal_table(spark, [(words,) for words in texts], "words array<string>")
     vectors = fit_word_vectors(tokenized)
     known = {row.word: row.embedding for row in vectors.collect()}
-    embedded = embed_posts(tokenized, vectors).collect()
+    with settings(spark, {BROADCAST_SETTING: str(1100 * n_broadcast)}):
+        embedded = embed_posts(tokenized, vectors).collect()
     assert sorted(known) == ["a", "b"]
     assert sorted(row.words for row in embedded) == sorted(texts)
     for words, n_known, embedding in embedded:
@@ -98,6 +102,14 @@ def test_lstm_trained_on_several_shards_learns_what_only_word_order_tells(spark)
     assert ((scored.probability > 0.5) == scored.label).mean() > 0.95
 
 
+def test_lstm_weights_do_not_depend_on_how_the_examples_are_partitioned(spark):
+    rows = [(number, [f"word{number % 9}", "same"], number % 2) for number in range(900)]
+    examples = literal_table(spark, rows, "sample_id long, words array<string>, label int")
+    network = Network(n_tokens=50, width=4, units=4)
+    first, second = (RecurrentModel.fit(examples.repartition(n), epochs=1, network=network).weights for n in (1, 5))
+    assert np.array_equal(first, second)
+
+
 @pytest.mark.parametrize("query", [models.train_binary_sentiment, models.train_recurrent_sentiment])
 def test_networks_rank_held_out_positive_posts_first(spark, medium_dir, query):
     rows = query(spark, medium_dir).toPandas()
