@@ -11,7 +11,7 @@ from moodtide.operators.text import Lemmatizer, remove_stop_words
 from moodtide.scaling.partitions import spread
 from moodtide.scaling.workspace import cut_lineage
 from moodtide.sources import files
-from moodtide.sources.csv import read_csv, write_csv
+from moodtide.sources.csv import write_csv
 from moodtide.sources.schemas import SUPPLIER_NAMES
 from moodtide.sources.tables import read_input
 
@@ -57,5 +57,4 @@ def _deliver(rows: DataFrame, input_path: str, output_path: str, single_file: bo
     if source.startswith(f"{target}/"):
         raise ValueError(f"Replacing {output_path} would destroy the input {input_path}, which lies inside it")
     # Spark empties the folder before it reads anything, so rewriting one in place needs a copy of the rows first.
-    write_csv(cut_lineage(rows) if source == target else rows, output_path, single_file)
-    return read_csv(spark, output_path, rows.schema)
+    return write_csv(cut_lineage(rows) if source == target else rows, output_path, single_file)

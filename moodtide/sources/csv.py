@@ -1,36 +1,65 @@
-"""Headed CSV folders that give back exactly what was written.
+"""Headed CSV folders that give back exactly what was written, and that are read strictly and in parallel.
 
 The files are ordinary RFC 4180 CSV. Null is an empty field and empty text is ``""``, so no value is reserved as a
-null marker. Files with line breaks inside fields cannot be split, so the writer keeps each file moderate in size.
+null marker. A record with the wrong number of fields, a misplaced quote or an unreadable number stops the job with
+the name of its file; ``plans.ingestion`` is the way to load such files and set their bad lines aside. In a file
+with Windows line ends, those inside fields are read as plain line feeds.
 """
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodtide.scaling.joins import LookupJoin
+from moodtide.scaling.workspace import scratch_folder
+from moodtide.sources import files
+from moodtide.sources.lines import SPLIT, number_lines, scan_lines
 from moodtide.sources.schemas import SUPPLIER_NAMES, schema_of
 
 ROWS_PER_FILE = 500_000
-# Set this to false for huge files without line breaks in their fields, so that Spark can split them.
-MULTI_LINE_SETTING = "spark.moodtide.csvMultiLine"
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# With column pruning, the parser would not notice that a record has too many or too few fields.
+_STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "columnPruning": False, "enforceSchema": False}
 
 
-def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace the folder with the rows. With ``single_file`` the rows are still computed in parallel."""
+def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Replace the folder with the rows and return them as read from there.
+
+    With ``single_file`` the rows are still computed in parallel.
+    """
     writer = rows.repartition(1).write if single_file else rows.write
     writer.options(**_DIALECT, maxRecordsPerFile=0 if single_file else ROWS_PER_FILE).csv(path, mode="overwrite")
+    return _reader(rows.sparkSession).schema(rows.schema).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a CSV file or folder, checking each file's header against the schema.
 
-    Without a schema the types are inferred, which costs an extra pass.
+    A first, cheap pass counts quotes. It finds files in which a quote is never closed, and those that Spark cannot
+    split because fields hold line breaks. If one of these is larger than ``spark.sql.files.maxPartitionBytes``, the
+    input is cut at record boundaries first. Without a schema the types are inferred, which costs another pass.
     """
-    reader = _reader(spark)
-    return (reader.option("inferSchema", True) if schema is None else reader.schema(schema)).csv(path)
+    reader = _reader(spark).option("inferSchema", True) if schema is None else _reader(spark).schema(schema)
+    lines = scan_lines(spark, path)
+    # Line by line, Spark would also break a field at a lone carriage return, and drop a leading byte order mark.
+    breaks_field = _leaves_quote_open() | F.col("line").startswith("\N{BYTE ORDER MARK}")
+    breaks_field |= F.col("line").contains("\r") & F.col("line").rlike(r"\r(?!\z)")
+    per_file = lines.groupBy("file_path", "file_size").agg(
+        (F.count_if(_leaves_quote_open()) % 2 == 1).alias("is_unclosed"), F.bool_or(breaks_field).alias("has_breaks")
+    )
+    unclosed, largest_unsplittable = per_file.agg(
+        F.min(F.when(F.col("is_unclosed"), F.col("file_path"))), F.max(F.when(F.col("has_breaks"), F.col("file_size")))
+    ).first()
+    if unclosed:
+        raise ValueError(f"A quote in {unclosed} is never closed; load it with `ingest` to set its bad lines aside")
+    if largest_unsplittable is None:
+        return reader.csv(path, multiLine=False)
+    if largest_unsplittable <= files.split_bytes(spark):
+        return reader.csv(path)
+    return reader.csv(_cut_at_records(lines), recursiveFileLookup=True)
 
 
 def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -55,5 +84,40 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     # the quoted empty field stays empty text. The quote must also be named as escaping itself: the parser's
     # default for that is the NUL character, which it would then drop from quoted fields.
     lossless = {"nullValue": uuid.uuid4().hex, "charToEscapeQuoteEscaping": '"'}
-    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
-    return spark.read.options(**_DIALECT, **lossless, multiLine=multi_line, enforceSchema=False)
+    return spark.read.options(**_DIALECT, **_STRICT, **lossless, multiLine=True)
+
+
+def _leaves_quote_open() -> Column:
+    """Whether a line opens or closes a quoted field without doing the other."""
+    return (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2 == 1
+
+
+def _cut_at_records(lines: DataFrame) -> str:
+    """Write each split of each file as a headed file of whole records, and return their folder.
+
+    The quotes in the earlier splits tell whether a split starts inside a record. If so, its lines up to the one that
+    ends this record go with the piece in which the record began.
+    """
+    numbered = number_lines(lines)
+    earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts_inside = F.coalesce(F.sum("n_odd").over(earlier), F.lit(0)) % 2 == 1
+    splits = (
+        numbered.groupBy(SPLIT)
+        .agg(
+            F.count_if(_leaves_quote_open()).alias("n_odd"),
+            F.min(F.when(_leaves_quote_open(), F.col("line_no"))).alias("first_odd"),
+            F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header"),
+        )
+        .withColumn("own_after", F.when(starts_inside, F.col("first_odd")).otherwise(0))
+        .withColumn("piece_before", F.max(F.when(F.col("own_after").isNotNull(), F.col("split_start"))).over(earlier))
+        .withColumn("header", F.max("header").over(earlier))
+    )
+    piece = F.when(F.col("line_no") > F.col("own_after"), F.col("split_start")).otherwise(F.col("piece_before"))
+    body = LookupJoin(numbered, *SPLIT).join(splits).select("file_path", piece.alias("start"), "line_no", "line")
+    headed = body.union(splits.dropna(subset="header").select(*SPLIT, F.lit(0), "header"))
+    name = F.regexp_replace(F.right("file_path", F.lit(60)), r"[^\w.]", "-")
+    pieces = headed.withColumn("piece", F.concat_ws("-", name, F.md5("file_path"), "start")).repartition("piece")
+    folder = scratch_folder(lines.sparkSession, "csv-pieces")
+    writer = pieces.sortWithinPartitions("piece", "line_no").select("piece", "line").write
+    writer.option("maxRecordsPerFile", 0).partitionBy("piece").text(folder, lineSep="\n")
+    return folder

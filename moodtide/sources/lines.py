@@ -1,4 +1,7 @@
-"""Text files as rows of ``file_name``, ``line_no`` and ``line``, from a folder or from a stream of arriving files."""
+"""Text files as rows of ``file_path``, ``file_name``, ``line_no`` and ``line``, from a folder or as they arrive.
+
+As everywhere in Spark, files whose names start with ``_`` or ``.`` count as unfinished or as markers and are not read.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,12 +9,17 @@ from pyspark.sql import functions as F
 from moodtide.scaling.joins import LookupJoin
 from moodtide.scaling.workspace import cut_lineage
 
-_SPLIT = ["file_path", "split_start"]
+SPLIT = ["file_path", "split_start"]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of every file at the path."""
-    return number_lines(_with_origin(spark.read.text(path, lineSep="\n")))
+    return number_lines(scan_lines(spark, path)).drop("split_start")
+
+
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of every file at the path, without numbers but with the file's size and the start of their split."""
+    return _with_origin(spark.read.text(path, lineSep="\n"))
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -28,12 +36,12 @@ def number_lines(lines: DataFrame) -> DataFrame:
     placed = cut_lineage(lines.withColumn("place", F.monotonically_increasing_id()))
     lines_before = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("n_lines")
     splits = (
-        placed.groupBy(_SPLIT)
+        placed.groupBy(SPLIT)
         .agg(F.min("place").alias("first_place"), F.count("*").alias("n_lines"))
         .withColumn("lines_before", lines_before)
     )
     line_no = F.col("lines_before") + F.col("place") - F.col("first_place") + 1
-    return LookupJoin(placed, *_SPLIT).join(splits).select("file_name", line_no.alias("line_no"), "line")
+    return LookupJoin(placed, *SPLIT).join(splits).select(*SPLIT, "file_name", line_no.alias("line_no"), "line")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -42,6 +50,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         file_name.alias("file_name"),
         "_metadata.file_path",
+        "_metadata.file_size",
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )

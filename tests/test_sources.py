@@ -14,20 +14,27 @@ from pyspark.sql import functions as F
 from moodtide.queries.files import csv_scan
 from moodtide.scaling.workspace import CHECKPOINT_SETTING, cut_lineage, scratch_folder, shared_folder
 from moodtide.session import settings
-from moodtide.sources.csv import MULTI_LINE_SETTING, read_csv, read_posts_csv, write_csv
+from moodtide.sources.commits import LOG_FOLDER, CommitLog
+from moodtide.sources.csv import read_csv, read_posts_csv, write_csv
 from moodtide.sources.lines import read_lines
 from moodtide.sources.tables import literal_table, read_input, read_table
 from moodtide.sources.versioned import VersionedTable
 from tests.helpers import bag
 
 
-def test_csv_returns_every_short_mix_of_awkward_characters(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", ["128m", "1500"])
+def test_csv_returns_every_short_mix_of_awkward_characters(spark, tmp_path, split_bytes):
     alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "N", "\ufeff", "\0", "😀"]
     values = [None] + ["".join(mix) for size in range(4) for mix in itertools.product(alphabet, repeat=size)]
     rows = [(value, number, value) for number, value in enumerate(values)] + [(None, None, None), ("a", None, "b")]
     table = literal_table(spark, rows, "a string, n int, b string")
     write_csv(table, str(tmp_path / "out"))
-    assert bag(read_csv(spark, str(tmp_path / "out"), table.schema)) == Counter(rows)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert bag(read_csv(spark, str(tmp_path / "out"), table.schema)) == Counter(rows)
+    on_one_line = [row for row in rows if not {"\n", "\r"} & set(row[0] or "")]
+    write_csv(literal_table(spark, on_one_line, "a string, n int, b string"), str(tmp_path / "plain"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert bag(read_csv(spark, str(tmp_path / "plain"), table.schema)) == Counter(on_one_line)
 
 
 def test_single_file_is_ordinary_csv_and_replaces_earlier_output(spark, tmp_path):
@@ -56,12 +63,33 @@ def test_inferred_types_are_the_declared_ones(spark, small_dir):
     assert bag(scanned) == bag(posts)
 
 
-def test_a_file_without_line_breaks_in_fields_can_be_split(spark, tmp_path):
-    write_csv(spark.range(2000), str(tmp_path), single_file=True)
-    with settings(spark, {MULTI_LINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "2000"}):
-        rows = read_csv(spark, str(tmp_path), "id long").select("id", F.spark_partition_id()).collect()
-    assert sorted(number for number, _ in rows) == list(range(2000))
-    assert len({task for _, task in rows}) > 1
+@pytest.mark.parametrize("filler", ["plain", '"two"\nlines', "a field longer than several splits\n" * 200], ids=len)
+def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path, filler):
+    expected = [(number, filler if number % (len(filler) // 10 + 2) == 1 else "x") for number in range(1500)]
+    with (tmp_path / "large.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "text"), *expected])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = read_csv(spark, str(tmp_path), "id long, text string").select("*", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == expected
+    assert len({task for *_, task in rows}) > 3
+
+
+@pytest.mark.parametrize(
+    "bad_lines",
+    [
+        ['0,2,"open quote'],
+        ['0,2,"open quote', "0,3,swallowed", '0,4,"another'],
+        ["0,5.12E+09,mangled id"],
+        ["0,2,extra,field"],
+        ["0,2"],
+        ['0,2,"two\nlines"', "0,3,extra,field"],
+    ],
+)
+def test_a_bad_record_stops_the_job_and_names_its_file(spark, tmp_path, bad_lines):
+    # Lines broken on purpose for the test.
+    (tmp_path / "export.csv").write_text("\n".join(["target,id,text", "4,1,good", *bad_lines, "4,9,good"]))
+    with pytest.raises(Exception, match="export.csv"):
+        read_posts_csv(spark, str(tmp_path)).select("post_id").collect()
 
 
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
@@ -76,7 +104,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name, lines in content.items():
         (tmp_path / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        numbered = bag(read_lines(spark, str(tmp_path)))
+        numbered = bag(read_lines(spark, str(tmp_path)).drop("file_path"))
     assert numbered == Counter(
         (name, no, line) for name, lines in content.items() for no, line in enumerate(lines, 1)
     )
@@ -108,8 +136,21 @@ def test_many_upserts_are_merged_into_few_folders_without_rewriting_the_base(spa
         expected |= rows
     assert bag(table.read()) == Counter(expected.items())
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert len(in_use) == 2 + has_base
-    assert {Path(folder).name for folder in table.superseded_folders()} == set(os.listdir(tmp_path)) - in_use
+    assert len(in_use) == 2
+    superseded = {Path(folder).name for folder in table.superseded_folders()}
+    last_upsert = Path(table.upserted(8).inputFiles()[0]).parent.name
+    assert superseded == set(os.listdir(tmp_path)) - in_use - {last_upsert, LOG_FOLDER}
+
+
+@pytest.mark.parametrize("hint", ["", "4"])
+def test_the_latest_commit_is_found_although_a_stop_spoiled_the_hint(spark, tmp_path, hint):
+    log = CommitLog(spark, str(tmp_path))
+    for version in (4, 5):
+        log.commit(version, {"version": version})
+    (tmp_path / LOG_FOLDER / "recent").write_text(hint)
+    assert log.read() == {"version": 5}
+    with pytest.raises(FileExistsError):
+        log.commit(5, "from a second writer")
 
 
 def test_a_failed_write_leaves_the_old_table_and_can_be_repeated(spark, tmp_path):
@@ -119,7 +160,7 @@ def test_a_failed_write_leaves_the_old_table_and_can_be_repeated(spark, tmp_path
     table.replace(pairs(spark, (1, "old")))
     with pytest.raises(PySparkException):
         table.replace(table.read().withColumn("value", F.raise_error("disk full").cast("string")))
-    with mock.patch("moodtide.sources.files.touch", side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
+    with mock.patch.object(CommitLog, "commit", side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
         table.upsert(pairs(spark, (1, "written but never committed")))
     assert bag(table.read()) == Counter([(1, "old")])
 
@@ -143,3 +184,13 @@ def test_a_cluster_must_name_its_shared_folder():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(session)
+
+
+def test_a_cluster_accepts_a_mounted_folder_but_not_one_on_each_machines_own_disk(spark, tmp_path):
+    with mock.patch.object(spark.sparkContext, "master", "yarn"):
+        with mock.patch.object(type(spark.conf), "get", return_value=f"file:{tmp_path}/mounted"):
+            assert shared_folder(spark) == f"file:{tmp_path}/mounted"
+        with mock.patch.object(type(spark.conf), "get", return_value=f"{tmp_path}/own"):
+            # What the executors write never shows up in this folder.
+            with mock.patch("pyspark.sql.DataFrameWriter.csv"), pytest.raises(RuntimeError, match="do not share"):
+                shared_folder(spark)
