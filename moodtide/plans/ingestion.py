@@ -12,6 +12,8 @@ from moodtide.scaling.workspace import cached
 from moodtide.sources import files
 from moodtide.sources.schemas import POST_COLUMNS
 
+_LINE_KEY = ["file_path", "line_no", "line_hash"]
+
 
 @contextmanager
 def sorted_out(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -24,19 +26,21 @@ def sorted_out(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
 def ingest(lines: DataFrame, posts_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Append the lines to the posts table or the quarantine, and return those two tables.
 
-    A line that a table already holds under the same file name and line number is skipped, so a load can be repeated
-    or resumed after a stop.
+    A line is skipped if a table already holds the same line from the same place in the same file, so a load can be
+    repeated or resumed after a stop, while a new file under an old name is loaded. Without a ``file_path``, the name
+    stands for it.
     """
-    with sorted_out(lines) as (posts, bad_lines):
+    path = F.col("file_path" if "file_path" in lines.columns else "file_name")
+    with sorted_out(lines.withColumns({"file_path": path, "line_hash": F.xxhash64("line")})) as (posts, bad_lines):
         return _append_new(posts, posts_path), _append_new(bad_lines, quarantine_path)
 
 
 def _append_new(rows: DataFrame, path: str) -> DataFrame:
     reader = rows.sparkSession.read.schema(rows.schema)
     if files.exists(rows.sparkSession, path):
-        # The range of the new names reaches the scan and lets Parquet skip the loads of other files.
-        names = F.col("file_name").between(*rows.agg(F.min("file_name"), F.max("file_name")).first())
-        rows = rows.join(reader.parquet(path).where(names), ["file_name", "line_no"], "left_anti").select(rows.columns)
+        # The range of the new paths reaches the scan and lets Parquet skip the loads of other files.
+        paths = F.col("file_path").between(*rows.agg(F.min("file_path"), F.max("file_path")).first())
+        rows = rows.join(reader.parquet(path).where(paths), _LINE_KEY, "left_anti").select(rows.columns)
     # Each load has its own folder. In a shared one, Hadoop would also commit what a killed load left unfinished.
     rows.write.parquet(f"{path}/load={uuid.uuid4()}")
     return reader.parquet(path).select(rows.columns)

@@ -1,6 +1,7 @@
 """Keeping stored posts, and the counts derived from them, right as posts arrive late, are edited or are relabelled."""
 
-from collections.abc import Callable
+import datetime
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +11,42 @@ from moodtide.operators.labelling import label_changes, with_labels, with_sentim
 from moodtide.operators.trends import dated, with_day
 from moodtide.scaling.joins import LookupJoin
 from moodtide.scaling.partitions import even_ranges
+from moodtide.scaling.workspace import cached
+from moodtide.sources import files
 from moodtide.sources.schemas import POST_COLUMNS, require_columns
-from moodtide.sources.tables import write_days
+from moodtide.sources.tables import read_days, write_days
 from moodtide.sources.versioned import VersionedTable
 
 DAY_TABLE_SCHEMA = "post_id long, day date, user_name string, text string, sentiment string"
 
 
-def store_by_day(posts: DataFrame, path: str) -> None:
-    """Store posts with their day and sentiment. Each day that they cover is replaced; other days stay as they are."""
-    by_day = even_ranges(with_day(posts).select("post_id", "day", "user_name", "text"), "day")
-    write_days(with_sentiment(by_day), path)
+def store_by_day(posts: DataFrame, path: str, replace: Collection[datetime.date] = ()) -> None:
+    """Store posts with their day and sentiment. Only the days named in ``replace`` lose what they held before.
+
+    Posts of other days, such as the late and undated ones that come with every drop, are added unless they are stored
+    already, so a load can be repeated. A day to be replaced must have posts.
+    """
+    spark, day = posts.sparkSession, F.col("day")
+    rows = with_day(posts).select(F.col("post_id").cast("long"), "day", "user_name", "text")
+
+    def write(chosen: DataFrame, mode: str) -> None:
+        write_days(with_sentiment(even_ranges(chosen, "day")), path, mode)
+
+    if not files.exists(spark, path):
+        write(rows, "append")
+        return
+    with cached(rows):
+        covered = {row.day for row in rows.select("day").distinct().collect()}
+        if missing := set(replace) - covered:
+            raise ValueError(f"There are no posts to replace {min(missing)} with")
+        if others := covered - set(replace):
+            is_other = day.isin(*others) | (day.isNull() & F.lit(None in others))
+            digest = F.md5(F.to_json(F.struct(*rows.columns))).alias("digest")
+            stored = read_days(spark, path, DAY_TABLE_SCHEMA).where(is_other).select(digest)
+            offered = LookupJoin(rows.where(is_other).select("*", digest), "digest")
+            write(offered.join(stored, "left_anti").drop("digest"), "append")
+        if replace:
+            write(rows.where(day.isin(*replace)), "overwrite")
 
 
 def posts_table(spark: SparkSession, path: str) -> VersionedTable:

@@ -1,9 +1,10 @@
 """Maintaining stored posts: reloading a day, merging the feed, refreshing counts and backfilling labels."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodtide.operators.labelling import with_labels
-from moodtide.operators.trends import peak_window, with_day
+from moodtide.operators.trends import daily_counts, peak_day, with_day
 from moodtide.plans import storage
 from moodtide.queries import sql
 from moodtide.scaling.workspace import scratch_folder
@@ -22,7 +23,8 @@ def store_posts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts as stored by day, after their busiest day has been loaded a second time."""
     posts, folder = read_table(spark, data_dir, "posts"), scratch_folder(spark, "days")
     storage.store_by_day(posts, folder)
-    storage.store_by_day(peak_window(with_day(posts), half_width=0), folder)
+    if busiest := peak_day(daily_counts(with_day(posts))).first():
+        storage.store_by_day(with_day(posts).where(F.col("day") == busiest.day), folder, replace=[busiest.day])
     return read_days(spark, folder, storage.DAY_TABLE_SCHEMA).select("post_id", "day", "user_name", "text", "sentiment")
 
 

@@ -36,12 +36,12 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def write_days(rows: DataFrame, path: str) -> None:
-    """Store rows in one folder per ``day``, replacing the days they cover and leaving all others untouched.
+def write_days(rows: DataFrame, path: str, mode: str) -> None:
+    """Store rows in one folder per ``day``: ``append`` to the days that they cover, or ``overwrite`` just those.
 
     Pass them through ``scaling.partitions.even_ranges`` first, or every task writes a file for every day.
     """
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="day")
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode=mode, partitionBy="day")
 
 
 def read_days(

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from moodtide.ml.persistence import model_folder
 from moodtide.operators.labelling import with_labels
 from moodtide.operators.trends import with_day
 from moodtide.plans import ingestion, labelling, reporting, storage, workflows
@@ -16,6 +17,7 @@ from moodtide.queries.dashboard import POSTS_TO_REPORT_SQL
 from moodtide.queries.inputs import read_lemmatizer
 from moodtide.session import settings
 from moodtide.sources.csv import write_csv
+from moodtide.sources.lines import read_lines
 from moodtide.sources.tables import literal_table, read_days, read_table, table_path
 from tests import odd_tables
 from tests.comparing import assert_matches_sql, connect
@@ -67,14 +69,36 @@ def test_loading_files_again_adds_only_what_is_missing(spark, odd_dir, tmp_path)
     for load in (lines.where("line_no < 3"), lines, lines):
         good, bad = ingestion.ingest(load, str(tmp_path / "posts"), str(tmp_path / "quarantine"))
     assert bag(good.select("line_id")) + bag(bad.select("line_id")) == bag(lines.where("line_no > 1").select("line_id"))
-    assert bag(bad.drop("status")) < bag(lines)
+    assert bag(bad.select(lines.columns)) < bag(lines)
+
+
+def test_files_that_share_a_name_or_a_path_are_all_loaded(spark, tmp_path):
+    for day, ids in (("mon", [1, 2, 3]), ("tue", [1, 12, 13, 14]), ("tue", [21, 22]), ("mon", [1, 2, 3])):
+        (tmp_path / day).mkdir(exist_ok=True)
+        (tmp_path / day / "export.csv").write_text("\n".join([odd_tables.HEADER, *(f"0,{no},,,,a,a" for no in ids)]))
+        good, _ = ingestion.ingest(read_lines(spark, str(tmp_path / day)), f"{tmp_path}/posts", f"{tmp_path}/bad")
+    assert sorted(row.post_id for row in good.collect()) == [1, 1, 2, 3, 12, 13, 14, 21, 22]
+
+
+def test_late_and_undated_posts_in_a_reload_are_added_once_and_replace_nothing(spark, posts, tmp_path):
+    day, path = datetime.date(2023, 4, 3), str(tmp_path / "days")
+    strays = [(1, 0, None, None, "ann", "undated", None), (2, 0, odd_tables.date_text(0), None, "ann", "late", None)]
+    that_day = with_day(posts).where(F.col("day") == day).drop("day")
+    drop = that_day.union(literal_table(spark, strays, posts.schema.toDDL()))
+    storage.store_by_day(posts, path)
+    for _ in range(2):
+        storage.store_by_day(drop, path, replace=[day])
+    with pytest.raises(ValueError, match="no posts to replace 2023-04-04"):
+        storage.store_by_day(drop, path, replace=[day.replace(day=4)])
+    stored = read_days(spark, path, storage.DAY_TABLE_SCHEMA)
+    assert bag(stored.select("post_id")) == bag(posts.select("post_id")) + Counter([(1,), (2,)])
 
 
 def test_one_day_is_replaced_and_read_without_touching_the_others(spark, posts, tmp_path):
     day, path = datetime.date(2023, 4, 3), str(tmp_path)
     storage.store_by_day(posts, path)
     other_days = {file: time for file, time in data_files(tmp_path).items() if file.parent.name != f"day={day}"}
-    storage.store_by_day(with_day(posts).where(F.col("day") == day).limit(5), path)
+    storage.store_by_day(with_day(posts).where(F.col("day") == day).limit(5), path, replace=[day])
     assert other_days.items() < data_files(tmp_path).items()
 
     for file in other_days:
@@ -133,17 +157,17 @@ def test_stages_run_again_when_their_input_or_settings_change(spark, tmp_path):
     source.write_text("a")
     assert [run(1), run(1), run(2)] == [(1, 1), (1, 1), (1, 2)]
     source.write_text("ab")
-    assert run(2) == (2, 3)
+    assert [run(2), run(1), run(2)] == [(2, 3), (2, 4), (2, 5)]
 
 
 def test_a_stopped_model_run_trains_again_but_does_not_label_again(spark, inputs, tmp_path):
-    with mock.patch("moodtide.ml.persistence.mark_complete", side_effect=KeyboardInterrupt):
+    with mock.patch("moodtide.sources.files.publish_text", side_effect=KeyboardInterrupt):
         with pytest.raises(KeyboardInterrupt):
             workflows.posts_to_model(spark, *inputs, str(tmp_path))
     labelled, half_saved = data_files(tmp_path / "labelled"), data_files(tmp_path / "model")
     assert workflows.posts_to_model(spark, *inputs, str(tmp_path)).metrics.first().accuracy == 1
     assert data_files(tmp_path / "labelled") == labelled
-    assert not data_files(tmp_path / "model").keys() & half_saved.keys()
+    assert not data_files(Path(model_folder(spark, str(tmp_path / "model")))).keys() & half_saved.keys()
 
 
 def test_a_day_of_identical_posts_is_written_by_several_tasks(spark, tmp_path):
