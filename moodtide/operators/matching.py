@@ -30,14 +30,9 @@ class KeywordMatcher:
         if fits_broadcast(self._table):
             self._automaton = keywords.sparkSession.sparkContext.broadcast(_build_automaton(self._table.collect()))
 
-    @property
-    def is_row_local(self) -> bool:
-        """Whether matching needs no join, and can therefore be applied directly to a stream."""
-        return self._automaton is not None
-
     def apply(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
         """Add the distinct groups with a keyword in the text as a sorted array; it is empty for null text."""
-        if self.is_row_local:
+        if self._automaton is not None:
             return rows.withColumn(output, self._scan(F.lower(text)))
         numbered = with_row_id(rows)
         matches = self._join(numbered, F.lower(text)).groupBy(ROW_ID).agg(F.collect_set("group").alias("_groups"))

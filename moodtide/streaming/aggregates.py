@@ -1,11 +1,15 @@
 """Live jobs that keep counts and current versions of posts.
 
-Deliveries can be weeks late and all of them count, so there is no watermark and state is never evicted. Of the
-tables that grow with the feed, each batch writes only the rows that it changed.
+Deliveries can be weeks late and all of them count, so there is no watermark and state is never evicted. A batch costs
+the same at any age of the job: it looks its posts up in the keyed state, and writes only the rows that it changed.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from moodtide.functions.aggregates import sentiment_counts
 from moodtide.operators.feed import latest_deliveries
@@ -13,8 +17,13 @@ from moodtide.operators.labelling import with_sentiment
 from moodtide.operators.matching import KeywordMatcher
 from moodtide.operators.topics import with_topic
 from moodtide.operators.trends import around_peak, dated, with_day
-from moodtide.plans.storage import add_counts, refresh_counts
-from moodtide.streaming.base import LiveJob, upsert_batch
+from moodtide.plans.storage import add_counts
+from moodtide.scaling.workspace import cached
+from moodtide.streaming.base import LiveJob, is_replayed
+
+# The deliveries of a post, in an order of columns that makes the latest one the greatest. No day is the empty text.
+_DELIVERY = "received_at long, delivery_id long, day string, sentiment string"
+_CHANGE = "day string, sentiment string, n_posts long"
 
 
 class LatestPosts(LiveJob):
@@ -28,7 +37,8 @@ class LatestPosts(LiveJob):
         return with_sentiment(latest_deliveries(stream, ["text"]))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        upsert_batch(self._posts, batch, batch_no)
+        if not is_replayed(self._posts, batch, batch_no):
+            self._posts.upsert(batch, batch_no)
 
     def result(self) -> DataFrame:
         return self._posts.read()
@@ -39,39 +49,47 @@ class DailySentiment(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._posts = self._table("posts", "day", "sentiment", "post_id")
         self._counts = self._table("counts", "day", "sentiment")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_sentiment(dated(with_day(stream))).groupBy(self._posts.key).count()
+        """One row for each delivery, and one more the first time that a post comes with this day and sentiment."""
+        deliveries = with_sentiment(dated(with_day(stream))).select(*self._counts.key, "post_id")
+        one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+        first_sightings = deliveries.dropDuplicates().withColumns({"n_deliveries": none, "n_posts": one})
+        return deliveries.withColumns({"n_deliveries": one, "n_posts": none}).union(first_sightings).drop("post_id")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        upsert_batch(self._posts, batch, batch_no)
-        refresh_counts(self._counts, self._posts, self._count)
+        if not is_replayed(self._counts, batch, batch_no):
+            add_counts(self._counts, batch, batch_no)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
-    def _count(self, posts: DataFrame) -> DataFrame:
-        return posts.groupBy(self._counts.key).agg(F.sum("count").alias("n_deliveries"), F.count("*").alias("n_posts"))
-
 
 class PeakWindow(LiveJob):
     """Keeps the sentiment trend of the week around the busiest day, counting each post by its latest delivery."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._posts = self._table("posts", "post_id")
         self._counts = self._table("counts", "day", "sentiment")
         self._window = self._table("window", "day", "sentiment")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        latest = latest_deliveries(with_sentiment(with_day(stream)), self._counts.key)
-        return latest.select("post_id", *self._counts.key)
+        """A change of +1 where a post counts now, and of -1 where it counted before this batch."""
+        deliveries = with_sentiment(with_day(stream)).select(
+            "post_id",
+            F.unix_micros(F.col("received_at").cast("timestamp")).alias("received_at"),
+            "delivery_id",
+            F.coalesce(F.col("day").cast("string"), F.lit("")).alias("day"),
+            "sentiment",
+        )
+        by_post = deliveries.mapInPandas(_latest_per_post, deliveries.schema).groupBy("post_id")
+        changes = by_post.applyInPandasWithState(_move_post, _CHANGE, _DELIVERY, "update", GroupStateTimeout.NoTimeout)
+        return dated(changes.withColumn("day", F.col("day").try_cast("date")))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        upsert_batch(self._posts, batch, batch_no)
-        refresh_counts(self._counts, self._posts, self._count)
+        if not is_replayed(self._counts, batch, batch_no):
+            add_counts(self._counts, batch, batch_no)
         counts = self._counts.read()
         days = counts.groupBy("day").agg(F.sum("n_posts").alias("n_posts"))
         self._window.replace(around_peak(counts, days), batch_no)
@@ -79,12 +97,12 @@ class PeakWindow(LiveJob):
     def result(self) -> DataFrame:
         return self._window.read()
 
-    def _count(self, posts: DataFrame) -> DataFrame:
-        return dated(posts).groupBy(self._counts.key).agg(F.count("*").alias("n_posts"))
-
 
 class TopicWindows(LiveJob):
-    """Counts each topic's deliveries by sentiment in sliding windows of arrival time."""
+    """Counts each topic's deliveries by sentiment in sliding windows of arrival time.
+
+    The stored table is the only state, so the keywords may grow or shrink between two runs.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, topics: KeywordMatcher, length: str = "24 hours", slide: str = "6 hours"
@@ -94,15 +112,16 @@ class TopicWindows(LiveJob):
         self._span = F.window("received_at", length, slide)
         self._windows = self._table("windows", "topic", "window_start")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return self._count(stream) if self._topics.is_row_local else stream
-
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        if self._topics.is_row_local:
-            upsert_batch(self._windows, batch, batch_no)
-        else:
-            # Keywords too many to broadcast need joins that a stream cannot do, so each batch is counted by itself.
-            add_counts(self._windows, self._count(batch), batch_no)
+        key = self._windows.key
+        with cached(self._count(batch)) as counts:
+            if self._windows.has_version(batch_no - 1):
+                edges = counts.agg(F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_start"))).first()
+                span = F.col("window_start").between(*(F.timestamp_micros(F.lit(edge)) for edge in edges))
+                touched = self._windows.read(batch_no - 1).where(span).join(counts, key, "left_semi")
+                sums = [F.sum(name).alias(name) for name in counts.columns if name not in key]
+                counts = counts.unionByName(touched).groupBy(key).agg(*sums)
+            self._windows.upsert(counts, batch_no)
 
     def result(self) -> DataFrame:
         return self._windows.read()
@@ -111,3 +130,18 @@ class TopicWindows(LiveJob):
         mentions = with_topic(deliveries.select("received_at", "text"), self._topics)
         counts = mentions.groupBy("topic", self._span).agg(*sentiment_counts("n_deliveries"))
         return counts.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
+
+
+def _latest_per_post(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thins out the deliveries before they are shuffled, so that a post that is sent very often is no hot key."""
+    for chunk in chunks:
+        yield chunk.sort_values(["received_at", "delivery_id"]).drop_duplicates("post_id", keep="last")
+
+
+def _move_post(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    before = tuple(state.getOption or ())
+    latest = max(tuple(delivery) for chunk in chunks for _, *delivery in chunk.to_numpy().tolist())
+    if latest > before:
+        state.update(latest)
+        changes = [(*delivery[2:], change) for delivery, change in ((latest, 1), (before, -1)) if delivery]
+        yield pd.DataFrame(changes, columns=["day", "sentiment", "n_posts"])

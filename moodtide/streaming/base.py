@@ -77,10 +77,9 @@ class LiveJob(ABC):
         return VersionedTable(self.spark, f"{self.folder}/{name}", key)
 
 
-def upsert_batch(table: VersionedTable, batch: DataFrame, batch_no: int) -> None:
-    """Upsert the changed rows of a stateful aggregate."""
-    if table.has_version(batch_no):
-        # The rows were stored before a stop, but Spark saves the batch's state only if the batch is evaluated.
+def is_replayed(table: VersionedTable, batch: DataFrame, batch_no: int) -> bool:
+    """Whether a batch from a stateful stream was stored in the table before a stop, and must not be stored again."""
+    if replayed := table.has_version(batch_no):
+        # Spark saves the batch's state only if the batch is evaluated.
         batch.write.format("noop").mode("append").save()
-    else:
-        table.upsert(batch, batch_no)
+    return replayed

@@ -18,5 +18,5 @@ def as_stream(rows: DataFrame, n_batches: int = 3) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(folder)
-    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    n_files = spark.read.format("binaryFile").load(folder).count()
     return watch_parquet(spark, folder, rows.schema, max(math.ceil(n_files / n_batches), 1))

@@ -73,7 +73,7 @@ class CsvDrops(LiveJob):
     """Labels the posts of each CSV file of a ``watch_lines`` stream and sets its bad lines aside."""
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        with sorted_out(number_lines(batch)) as (posts, bad_lines):
+        with sorted_out(number_lines(batch).drop("split_start")) as (posts, bad_lines):
             self._append("posts", with_sentiment(posts), batch_no)
             self._append("quarantine", bad_lines, batch_no)
 

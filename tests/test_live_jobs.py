@@ -5,10 +5,13 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from moodtide.queries import live, sql
 from moodtide.queries.files import PARSED_LINES_SQL
 from moodtide.queries.inputs import read_lemmatizer, read_topics
+from moodtide.scaling.joins import BROADCAST_SETTING
+from moodtide.session import settings
 from moodtide.sources.lines import watch_lines
 from moodtide.sources.schemas import FEED_COLUMNS, schema_of
 from moodtide.sources.tables import read_table, table_path
@@ -67,12 +70,34 @@ def test_a_batch_that_is_handed_over_again_counts_once(spark, odd_dir, tmp_path,
 
 def test_a_stop_between_two_tables_of_one_batch_is_made_good(spark, odd_dir, tmp_path, newest_first):
     folder = str(tmp_path / "job")
-    with mock.patch("moodtide.streaming.aggregates.refresh_counts", side_effect=RuntimeError("stopped by the test")):
+    with mock.patch("moodtide.streaming.aggregates.around_peak", side_effect=RuntimeError("stopped by the test")):
         with pytest.raises(StreamingQueryException, match="by the test"):
             PeakWindow(spark, folder).catch_up(newest_first)
     assert_result(PeakWindow(spark, folder).catch_up(newest_first), odd_dir, live.STREAM_PEAK_WINDOW_SQL)
 
 
+@pytest.mark.parametrize("limits", [("0", "1000000"), ("1000000", "0")])
+def test_topic_windows_resume_after_the_keywords_have_crossed_the_broadcast_limit(
+    spark, odd_dir, tmp_path, newest_first, limits
+):
+    def job(limit):
+        with settings(spark, {BROADCAST_SETTING: limit}):
+            return TopicWindows(spark, str(tmp_path / "job"), read_topics(spark, odd_dir))
+
+    stop_after_storing_second_batch(job(limits[0]), newest_first)
+    assert_result(job(limits[1]).catch_up(newest_first), odd_dir, live.STREAM_TOPIC_WINDOWS_SQL)
+
+
+@pytest.mark.parametrize("job_type", [DailySentiment, PeakWindow, LatestPosts])
+def test_no_batch_lists_old_versions_or_reads_stored_posts(spark, tmp_path, newest_first, job_type):
+    parquet = DataFrameReader.parquet
+    with mock.patch("moodtide.sources.files.list_names") as listing:
+        with mock.patch.object(DataFrameReader, "parquet", autospec=True, side_effect=parquet) as scan:
+            job_type(spark, str(tmp_path / "job")).start(newest_first).awaitTermination()
+    assert not listing.called
+    assert all("/job/counts/" in call.args[1] for call in scan.call_args_list)
+
+
 def test_files_dropped_before_and_after_a_stop_are_each_read_once(spark, odd_dir, tmp_path):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
     inbox.mkdir()
