@@ -1,4 +1,4 @@
-"""Reading post times such as ``Sat Apr 08 14:05:09 PDT 2023``.
+"""Reading post times such as ``Sat Apr 08 14:05:09 PDT 2023``, with a zone name or an offset in the place of ``PDT``.
 
 The instant is worked out by arithmetic on the text, so it depends neither on the session's time zone nor on its
 parser policy, and unreadable text gives null instead of an error.
@@ -11,41 +11,60 @@ from pyspark.sql import functions as F
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-# Hours ahead of UTC for universal time and the North American zone names.
-ZONE_OFFSETS = {
-    "utc": 0,
-    "gmt": 0,
-    "edt": -4,
-    "est": -5,
-    "cdt": -5,
-    "cst": -6,
-    "mdt": -6,
-    "mst": -7,
-    "pdt": -7,
-    "pst": -8,
+# Zone names by their hours ahead of UTC, in any season. Those of the contiguous United States keep that meaning;
+# other names that stand for several zones, such as IST and BST, are left out.
+ZONES = {
+    -10: "hst",
+    -9: "akst",
+    -8: "pst akdt",
+    -7: "pdt mst",
+    -6: "mdt cst",
+    -5: "cdt est",
+    -4: "edt",
+    -3.5: "nst",
+    -3: "adt art brt",
+    -2.5: "ndt",
+    0: "utc gmt wet",
+    1: "cet wat west",
+    2: "cat cest eet sast",
+    3: "eat eest msk trt",
+    3.5: "irst",
+    5: "pkt",
+    5.75: "npt",
+    7: "ict wib",
+    8: "awst hkt myt pht sgt wita",
+    9: "jst kst",
+    9.5: "acst",
+    10: "aest",
+    10.5: "acdt",
+    11: "aedt",
+    12: "nzst",
+    13: "nzdt",
 }
 
+_HOURS = r"(?:[01]\d|2[0-3])"
 _SHAPE = (
-    rf"(?i)\A(?:{'|'.join(WEEKDAYS)}) (?:{'|'.join(MONTHS)}) \d\d? "
-    rf"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d [a-z]{{3}} (?!0000)\d{{4}}\z"
+    rf"(?i)\A(?:{'|'.join(WEEKDAYS)}) (?:{'|'.join(MONTHS)}) \d\d? {_HOURS}:[0-5]\d:[0-5]\d "
+    rf"(?:[a-z]{{3,4}}|(?:gmt|utc)?[+-]{_HOURS}:?[0-5]\d) (?!0000)\d{{4}}\z"
 )
 _HOUR = 3600
 _DAY = 24 * _HOUR
+_ZONE_SECONDS = json.dumps({name: int(hours * _HOUR) for hours, names in ZONES.items() for name in names.split()})
 
 
 def post_time(date_text: Column) -> Column:
-    """The instant that the text names; null if its shape or zone is unknown or the date doesn't exist."""
+    """The instant that the text names; null if its shape or zone is unknown or the date doesn't exist.
 
-    # Only the day varies in width, so everything from there on has a fixed place counted from the end.
-    def field(start: int, width: int) -> Column:
-        return F.substring(date_text, start, width)
-
-    month = F.find_in_set(F.lower(field(5, 3)), F.lit(",".join(MONTHS)))
-    date = F.concat_ws("-", field(-4, 4), month.cast("string"), F.ltrim(field(-20, 2))).try_cast("date")
-    offsets = F.from_json(F.lit(json.dumps(ZONE_OFFSETS)), "map<string, int>")
-    hour = field(-17, 2).cast("int") - F.try_element_at(offsets, F.lower(field(-8, 3)))
-    time_of_day = hour * _HOUR + field(-14, 2).cast("int") * 60 + field(-11, 2).cast("int")
-    return F.timestamp_seconds(F.when(date_text.rlike(_SHAPE), F.unix_date(date).cast("long") * _DAY + time_of_day))
+    Offsets are written like ``GMT+05:30`` or ``-0330``.
+    """
+    month = F.find_in_set(F.lower(F.substring(date_text, 5, 3)), F.lit(",".join(MONTHS))).cast("string")
+    year, day = F.substring(date_text, -4, 4), F.rtrim(F.substring(date_text, 9, 2))
+    date = F.concat_ws("-", year, month, day).try_cast("date")
+    up_to_time = F.substring_index(date_text, " ", 4)
+    time_of_day = _two_digits(up_to_time, -8) * _HOUR + _two_digits(up_to_time, -5) * 60 + _two_digits(up_to_time, -2)
+    zone = F.substring_index(F.substring_index(date_text, " ", -2), " ", 1)
+    seconds = F.unix_date(date).cast("long") * _DAY + time_of_day - _seconds_ahead(zone)
+    return F.timestamp_seconds(F.when(date_text.rlike(_SHAPE), seconds))
 
 
 def utc_day(instant: Column) -> Column:
@@ -66,3 +85,14 @@ def post_day(date_text: Column) -> Column:
 def date_bounds(day: Column, half_width: int) -> tuple[Column, Column]:
     """First and last day of the window that reaches ``half_width`` days to either side."""
     return F.date_sub(day, half_width), F.date_add(day, half_width)
+
+
+def _two_digits(text: Column, start: int) -> Column:
+    return F.substring(text, start, 2).try_cast("int")
+
+
+def _seconds_ahead(zone: Column) -> Column:
+    named = F.try_element_at(F.from_json(F.lit(_ZONE_SECONDS), "map<string, int>"), F.lower(zone))
+    digits = F.replace(zone, F.lit(":"))
+    distance = _two_digits(digits, -4) * _HOUR + _two_digits(digits, -2) * 60
+    return F.coalesce(named, F.when(zone.contains("-"), -1).otherwise(1) * distance)

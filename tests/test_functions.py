@@ -222,3 +222,11 @@ def test_narrowest_type_of_a_field(spark):
 
     cases = {"-2147483648": "int", "007": "int", "2147483648": "bigint", "9" * 19: "double", "5.12E+09": "double"}
     check(spark, type_name, cases | dict.fromkeys(["+1", " 1", "1.", ".5", "NaN", "１"], "string") | {None: None})
+
+
+def test_world_zones_and_numeric_offsets_are_read(spark):
+    ahead = {"CEST": 120, "jst": 540, "ACDT": 630, "GMT+05:30": 330, "utc-00:45": -45, "-0330": -210, "+1400": 840}
+    unknown = ["XYZ", "IST", "GMT+", "+530", "+0560", "+2400", "EST+01:00"]
+    texts = [f"Thu Jan {day} 00:00:00 {zone} 1970" for day in ("1", "01") for zone in (*ahead, *unknown)]
+    expected = [-60 * minutes for minutes in ahead.values()] + [None] * len(unknown)
+    assert evaluate(spark, lambda value: F.unix_seconds(dates.post_time(value)), texts) == expected * 2
