@@ -15,6 +15,12 @@ _ACCOUNT_CHARACTER = "[A-Za-z0-9_]"
 _IN_WORD, _NOT_IN_WORD = f"[{ALPHANUMERIC}']", f"[^{ALPHANUMERIC}']"
 # All that stands between two words, mentions included. Most gaps are a single space already and are passed over.
 _GAP = f"{_NOT_IN_WORD}(?<! (?={_IN_WORD}))(?:(?<=@){_ACCOUNT_CHARACTER}++|{_NOT_IN_WORD})*+"
+_CLITIC = f"(?:n't|'(?:s|m|d|re|ve|ll))(?![{ALPHANUMERIC}])"
+# In the order they are tried: a link, a mention, the second half of a contraction, a word up to one, any other sign.
+_SENTENCE_TOKEN = (
+    f"{_LINK}|@{_ACCOUNT_CHARACTER}++|(?<=[{ALPHANUMERIC_BEHIND}]){_CLITIC}"
+    f"|[a-z]+(?={_CLITIC})|[{ALPHANUMERIC}]++|{_VISIBLE}"
+)
 
 # Ending and replacement, in the order they are tried.
 _SUFFIX_RULES = (("ies", "y"), ("sses", "ss"), ("(?<!s)s", ""), ("ing", ""), ("ed", ""))
@@ -42,6 +48,11 @@ def tokens(text: Column) -> Column:
     return _find_all(F.lower(text), f"{_IN_WORD}++|{_VISIBLE}")
 
 
+def sentence_tokens(text: Column) -> Column:
+    """Lower-case tokens as a tagger wants them: links and mentions whole, and "can't" as "ca" and "n't"."""
+    return _find_all(F.replace(F.lower(text), F.lit("\N{RIGHT SINGLE QUOTATION MARK}"), F.lit("'")), _SENTENCE_TOKEN)
+
+
 def words(text: Column) -> Column:
     """Lower-case runs of letters, digits and apostrophes in order, so a contraction is one word."""
     return _find_all(F.lower(text), f"{_IN_WORD}++")

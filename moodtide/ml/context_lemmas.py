@@ -1,168 +1,141 @@
 """Lemmatizing by part of speech: "we are meeting" gives "meet", while "the meeting" keeps its noun.
 
-No annotated text or dictionary is needed. A word next to a cue such as "the" or "they" shows its class, and a word
-that always shows the same class is taken to have it elsewhere too. A naive Bayes tagger learns from those examples
-how spelling and neighbours point to a class. An ending is removed only if the posts also use the word that remains.
+The model is learned from annotated sentences by counting, so it does not depend on how they are partitioned. A token's
+tag comes from ``ml.tagger``. Its lemma comes from the edit that most words with its tag and ending undergo, unless the
+annotations show that this word is an exception.
 """
 
-from collections.abc import Mapping, Sequence
+import os.path
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache, cached_property, partial
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.functions.text import tokens
-from moodtide.ml import english
-from moodtide.ml.persistence import mark_complete, require_complete
-from moodtide.operators.text import Lemmatizer, apply_edits, join_words
-from moodtide.scaling.joins import ROW_ID, LookupJoin, with_row_id
+from moodtide.functions.text import sentence_tokens
+from moodtide.ml.persistence import model_folder, replacing_model
+from moodtide.ml.tagger import Tagger, as_sentences
+from moodtide.operators.text import Lemmatizer, WordReplacer, join_words
 from moodtide.scaling.partitions import spread
 from moodtide.scaling.workspace import cached, cut_lineage
 from moodtide.sources.tables import literal_table
 
-_N_FEATURES = 1 << 18
-# A word has a settled class once this many cues have shown it and this share of them agree.
-_MIN_CUES, _MIN_AGREEMENT = 3, 0.95
-# A base form must be used at least this often, relative to the inflected word.
-_MIN_LEMMA_SHARE = 0.01
+# For a tag and an ending: the letters to take off, and those to put in their place.
+Edits = Mapping[tuple[str, str], tuple[str, str]]
+
+_LONGEST_ENDING = 5
+_SHORTEST_STEM = 2
+_MIN_EDIT_WORDS = 3
+# Words that the edits beyond these would have covered become exceptions.
+_MAX_EDITS = 100_000
 
 
 @dataclass(frozen=True)
 class ContextLemmatizer(Lemmatizer):
-    """A part-of-speech tagger, and ``readings``: for each inflected ``word``, its ``lemmas`` by word class."""
+    """A tagger and edits, both of bounded size, and a table of ``exceptions``: ``tag``, ``word`` and ``lemma``."""
 
-    tagger: PipelineModel
-    readings: DataFrame
+    tagger: Tagger
+    edits: Edits
+    exceptions: DataFrame
 
     @classmethod
-    def fit(cls, posts: DataFrame, column: str = "text") -> "ContextLemmatizer":
-        """Learn from raw text, which still has the small words that the tagger relies on."""
-        with cached(spread(posts.select(column)).select(tokens(F.col(column)).alias("tokens"))) as sentences:
-            uses = _uses(sentences, "tokens").withColumn("cued", _cued_tag())
-            by_tag = F.array(*[F.count_if(F.col("cued") == tag) for tag in english.TAGS])
-            vocabulary = cut_lineage(uses.groupBy("word").agg(F.count("*").alias("n_uses"), by_tag.alias("n_cued")))
-            guesses = cut_lineage(_guessed_lemmas(vocabulary))
-            return cls(_fit_tagger(uses, _settled_tags(vocabulary, guesses)), cut_lineage(_readings(guesses)))
+    def fit(cls, sentences: DataFrame) -> "ContextLemmatizer":
+        """Learn from lists of ``tokens`` with ``form``, ``pos`` and ``lemma``. Null and empty values teach nothing."""
+        tokens = F.filter("tokens", lambda token: token["form"] != "")
+        annotated = spread(sentences.where(F.size("tokens") > 0).select(tokens.alias("tokens"))).select(
+            F.transform("tokens.form", lambda form: F.lower(form)).alias("word"),
+            F.transform("tokens.pos", lambda tag: F.upper(tag)).alias("tag"),
+            F.transform("tokens.lemma", lambda lemma: F.lower(lemma)).alias("lemma"),
+        )
+        with cached(annotated):
+            tagger = Tagger.fit(annotated.select("word", "tag").toDF("words", "tags"))
+            uses = annotated.select(F.inline(F.arrays_zip("word", "tag", "lemma"))).where("tag != '' AND lemma != ''")
+            readings = cut_lineage(_commonest(uses, ["tag", "word"], "lemma").drop("count"))
+        edits = _learn_edits(readings)
+
+        @F.arrow_udf("string")
+        def guess(tags: pa.Array, words: pa.Array) -> pa.Array:
+            return pa.array(map(partial(_edited, edits), tags.to_pylist(), words.to_pylist()), pa.string())
+
+        return cls(tagger, edits, cut_lineage(readings.where(guess("tag", "word") != F.col("lemma"))))
+
+    def annotate(self, rows: DataFrame, forms: Column, output: str) -> DataFrame:
+        """Add, for an array of non-null forms, an array of their ``pos`` and lower-case ``lemma``.
+
+        The rows are not shuffled, unless the exceptions are too many to broadcast.
+        """
+        tagger, edits = self.tagger, self.edits
+
+        @F.arrow_udf("pos array<string>, guess array<string>, reading array<string>")
+        def analyse(sentences: pa.Array) -> pa.Array:
+            words, tags = sentences.flatten().to_pylist(), tagger.tag(sentences)
+            fields = tags, map(cache(partial(_edited, edits)), tags, words), map("{}\t{}".format, tags, words)
+            lists = [as_sentences(pa.array(field, pa.string()), sentences) for field in fields]
+            return pa.StructArray.from_arrays(lists, ["pos", "guess", "reading"])
+
+        def decided(token: Column) -> Column:
+            lemma = F.when(token["_listed"] == token["reading"], token["guess"]).otherwise(token["_listed"])
+            return F.struct(token["pos"].alias("pos"), lemma.alias("lemma"))
+
+        words = F.transform(F.coalesce(forms, F.array()), lambda form: F.lower(form))
+        analysed = rows.withColumn("_analysis", analyse(words))
+        listed = self._replacer.apply(analysed, F.col("_analysis.reading"), "_listed")
+        tokens = F.arrays_zip("_analysis.pos", "_analysis.guess", "_analysis.reading", "_listed")
+        return listed.withColumn(output, F.transform(tokens, decided)).drop("_analysis", "_listed")
 
     def apply(self, posts: DataFrame, text: Column, output: str = "lemmatized_text") -> DataFrame:
-        numbered = with_row_id(spread(posts).withColumn(output, tokens(text)))
-        inflected = LookupJoin(_uses(numbered, output, ROW_ID), "word").join(self.readings)
-        tagged = self.tagger.transform(inflected.withColumn("clues", _clues()))
-        lemma = F.get(F.array(*[f"lemmas.{tag}" for tag in english.TAGS]), F.col("prediction").cast("int"))
-        edited = apply_edits(numbered, output, tagged.withColumn("replacement", lemma))
-        return edited.withColumn(output, join_words(F.col(output)))
+        annotated = self.annotate(posts, sentence_tokens(text), output)
+        return annotated.withColumn(output, join_words(F.col(output)["lemma"]))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save the tagger and the readings, replacing an earlier model."""
-        self.tagger.write().overwrite().save(path)
-        self.readings.write.parquet(f"{path}/readings")
-        mark_complete(spark, path)
+        """Save the model in the place of an earlier one."""
+        rows = [(*key, *edit) for key, edit in self.edits.items()]
+        edits = literal_table(spark, rows, "tag string, ending string, old string, new string")
+        with replacing_model(spark, path) as folder:
+            self.tagger.save(spark, f"{folder}/tagger")
+            edits.write.parquet(f"{folder}/edits")
+            self.exceptions.write.parquet(f"{folder}/exceptions")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ContextLemmatizer":
-        """Load what ``save`` saved."""
-        require_complete(spark, path)
-        return cls(PipelineModel.load(path), spark.read.parquet(f"{path}/readings"))
-
-
-def _uses(sentences: DataFrame, column: str, *keep: str) -> DataFrame:
-    """One row per token with its ``position`` and the tokens ``before`` and ``after`` it, empty at the edges."""
-    placed = sentences.select(*keep, column, F.posexplode(column).alias("position", "word"))
-    neighbours = {
-        name: F.coalesce(F.get(column, F.col("position") + offset), F.lit(""))
-        for name, offset in (("before", -1), ("after", 1))
-    }
-    return placed.withColumns(neighbours).drop(column)
-
-
-def _cued_tag() -> Column:
-    def shown_by(neighbour: str, cues: Mapping[int, Sequence[str]]) -> list[Column]:
-        return [F.when(F.col(neighbour).isin(*words), tag) for tag, words in cues.items()]
-
-    return F.coalesce(*shown_by("after", english.CUES_AFTER), *shown_by("before", english.CUES))
-
-
-def _clues() -> Column:
-    clues = {"word": "word", "ending": F.right("word", F.lit(2)), "before": "before", "after": "after"}
-    return F.array(*[F.concat(F.lit(f"{name}="), value) for name, value in clues.items()])
-
-
-def _settled_tags(vocabulary: DataFrame, guesses: DataFrame) -> DataFrame:
-    """The class of each word whose cues agree. An inflected word without cues of its own follows its base form."""
-    own = vocabulary.select("word", _agreed_tag("n_cued").alias("settled"))
-    follows = (F.array_max("n_cued") < _MIN_CUES) & (F.col("tag") == _agreed_tag("lemma_cued"))
-    inherited = guesses.where(follows).select("word", F.col("tag").alias("settled"))
-    return own.dropna().unionByName(inherited).groupBy("word").agg(F.min("settled").alias("settled"))
-
-
-def _agreed_tag(n_cued: str) -> Column:
-    most, all_cues = F.array_max(n_cued), sum(F.col(n_cued)[tag] for tag in english.TAGS)
-    return F.when((most >= _MIN_CUES) & (most >= _MIN_AGREEMENT * all_cues), F.array_position(n_cued, most) - 1)
-
-
-def _fit_tagger(uses: DataFrame, settled: DataFrame) -> PipelineModel:
-    contexts = uses.groupBy("word", "before", "after", "cued").count()
-    examples = (
-        LookupJoin(contexts, "word")
-        .join(settled, "left")
-        .select(F.coalesce("cued", "settled").alias("label"), _clues().alias("clues"), "count")
-        .dropna(subset=["label"])
-    )
-    # The cues themselves are one more example per class, so those that the posts never use still count.
-    cues = [
-        (tag, [f"before={word}" for word in before] + [f"after={word}" for word in english.CUES_AFTER.get(tag, [])], 1)
-        for tag, before in english.CUES.items()
-    ]
-    priors = literal_table(uses.sparkSession, cues, "label long, clues array<string>, count long")
-    hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=_N_FEATURES)
-    bayes = NaiveBayes(weightCol="count", smoothing=0.01, rawPredictionCol="", probabilityCol="")
-    return PipelineModel([hasher, bayes.fit(hasher.transform(examples.unionByName(priors)))])
-
-
-def _guessed_lemmas(vocabulary: DataFrame) -> DataFrame:
-    """Each ``word`` that a known one, its ``lemma``, would turn into by a regular ending of the class ``tag``.
-
-    A pair counts if the posts use both, the lemma too often to be a typo. A word that they don't use counts if its
-    lemma has been seen in that class, which lets the model handle inflections that it has never met.
-    """
-    cue_words = [word for words in english.CUES.values() for word in words if word not in english.INFLECTED_CUES]
-    attested = F.col("lemma_uses") >= _MIN_LEMMA_SHARE * F.col("n_uses")
-    return (
-        vocabulary.toDF("lemma", "lemma_uses", "lemma_cued")
-        .where(F.col("lemma").rlike(r"\A\p{L}+\z"))
-        .select("*", F.inline(F.array(*_inflections(F.col("lemma")))))
-        .where(~F.col("word").isin(cue_words) & (F.col("word") != F.col("lemma")))
-        .join(vocabulary, "word", "left")
-        .where(F.coalesce(attested, F.get("lemma_cued", "tag") > 0))
-    )
-
-
-def _readings(guesses: DataFrame) -> DataFrame:
-    """Per word and class, the listed base form, or else the guess that was most often seen in that class."""
-    listed = literal_table(guesses.sparkSession, _listed_lemmas(), "word string, tag int, lemma string")
-    candidates = guesses.unionByName(listed.withColumn("listed", F.lit(True)), allowMissingColumns=True)
-    evidence = F.struct("listed", F.get("lemma_cued", "tag"), "lemma_uses", "lemma")
-    best = [F.max(F.when(F.col("tag") == tag, evidence))["lemma"].alias(str(tag)) for tag in english.TAGS]
-    return candidates.groupBy("word").agg(F.struct(*best).alias("lemmas"))
-
-
-def _inflections(lemma: Column) -> list[Column]:
-    """The result of every spelling rule; one that doesn't apply leaves the lemma as it is."""
-    return [
-        F.struct(F.lit(tag).alias("tag"), F.regexp_replace(lemma, rf"\A{shape}\z", inflected).alias("word"))
-        for tag, rules in english.INFLECTIONS.items()
-        for shape, inflected in rules
-    ]
-
-
-def _listed_lemmas() -> list[tuple[str, int, str]]:
-    everywhere = {**english.AUXILIARIES, **{word: word for word in english.UNINFLECTED}}
-    return [
-        (form, tag, lemma)
-        for tag in english.TAGS
-        for lemma, forms in {**english.IRREGULAR[tag], **everywhere}.items()
-        for form in forms.split()
-    ]
+        """Load what ``save`` saved last."""
+        folder = model_folder(spark, path)
+        edits = {row[:2]: row[2:] for row in spark.read.parquet(f"{folder}/edits").collect()}
+        return cls(Tagger.load(spark, f"{folder}/tagger"), edits, spark.read.parquet(f"{folder}/exceptions"))
+
+    @cached_property
+    def _replacer(self) -> WordReplacer:
+        return WordReplacer(self.exceptions.select(F.concat_ws("\t", "tag", "word"), "lemma"))
+
+
+def _commonest(rows: DataFrame, key: list[str], value: str) -> DataFrame:
+    """Per key, the commonest value and its ``count``; the greatest value on ties."""
+    counts = rows.groupBy(*key, value).count()
+    return counts.groupBy(key).agg(F.max(F.struct("count", value)).alias("best")).select(*key, "best.*")
+
+
+def _learn_edits(readings: DataFrame) -> Edits:
+    """Every word votes once, since unseen words behave like rare ones rather than like common ones."""
+
+    @F.arrow_udf("array<string>")
+    def edit_between(words: pa.Array, lemmas: pa.Array) -> pa.Array:
+        pairs = zip(words.to_pylist(), lemmas.to_pylist())
+        edits = [[text[len(os.path.commonprefix(pair)) :] for text in pair] for pair in pairs]
+        return pa.array(edits, pa.list_(pa.string()))
+
+    endings = F.array_distinct(F.array(*[F.right("word", F.lit(length)) for length in range(1, _LONGEST_ENDING + 1)]))
+    votes = readings.withColumn("edit", edit_between("word", "lemma")).withColumn("ending", F.explode(endings))
+    winners = _commonest(votes, ["tag", "ending"], "edit")
+    usable = winners.where((F.col("count") >= _MIN_EDIT_WORDS) & F.col("ending").endswith(F.col("edit")[0]))
+    chosen = usable.orderBy(F.desc("count"), "tag", "ending").take(_MAX_EDITS)
+    return {(row.tag, row.ending): tuple(row.edit) for row in chosen}
+
+
+def _edited(edits: Edits, tag: str, word: str) -> str:
+    """The word after the edit for its longest known ending."""
+    for length in range(min(_LONGEST_ENDING, len(word) - _SHORTEST_STEM), 0, -1):
+        if edit := edits.get((tag, word[-length:])):
+            return word.removesuffix(edit[0]) + edit[1]
+    return word

@@ -72,10 +72,13 @@ SELECT word, coalesce(lemma, guess, word) AS lemma,
 FROM vocabulary LEFT JOIN lemma_forms ON form = word"""
 
 
-def lemmatize_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's text lemmatized by part of speech, with a tagger that is trained on the posts themselves."""
-    posts = read_table(spark, data_dir, "posts").select("post_id", "text")
-    return ContextLemmatizer.fit(posts).apply(posts, F.col("text"))
+def lemmatize_in_context(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each post's text lemmatized by part of speech. Without a saved model, one is trained on the tagged sentences."""
+    if model_path:
+        model = ContextLemmatizer.load(spark, model_path)
+    else:
+        model = ContextLemmatizer.fit(read_table(spark, data_dir, "tagged_sentences"))
+    return model.apply(read_table(spark, data_dir, "posts").select("post_id", "text"), F.col("text"))
 
 
 def map_text_function(spark: SparkSession, data_dir: str) -> DataFrame:

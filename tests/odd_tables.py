@@ -39,11 +39,20 @@ FILES = {
     "headless.csv": [GOOD_LINE, ",9223372036854775807,,,,,", ",9223372036854775808,,,,,"],
     "only header.csv": [HEADER],
 }
+SENTENCES = [
+    None,
+    [],
+    [None, (None, "X", "x"), ("", "X", "")],
+    [("The", "DET", "the"), ("", None, None), ("CATS", "NOUN", "Cat"), ("left", "VERB", "leave")],
+    [("the", "DET", None), ("left", None, "left"), ("😡", "", "")],
+    [("very", "ADV", "very")] * 2000,
+]
 
 _TEXT, _LONG, _TIME = pa.string(), pa.int64(), pa.timestamp("us", "UTC")
 _POST = {"post_id": _LONG, "target": pa.int32()} | dict.fromkeys(
     ["date_text", "flag", "user_name", "text", "filtered_text"], _TEXT
 )
+_TOKEN = dict.fromkeys(["form", "pos", "lemma"], _TEXT)
 SCHEMAS = {
     "posts": _POST,
     "post_feed": {"delivery_id": _LONG, "received_at": _TIME} | _POST,
@@ -51,6 +60,7 @@ SCHEMAS = {
     "labelled_posts": {"sample_id": _LONG}
     | dict.fromkeys(["date_text", "lemmatized_text", "sentiment", "content_type"], _TEXT),
     "score_requests": {"request_id": _LONG, "submitted_at": _TIME, "text": _TEXT},
+    "tagged_sentences": {"sentence_id": _LONG, "tokens": pa.list_(pa.struct(_TOKEN))},
     "lemma_forms": {"form": _TEXT, "lemma": _TEXT},
     "stop_words": {"word": _TEXT},
     "topic_keywords": {"topic": _TEXT, "keyword": _TEXT},
@@ -102,6 +112,7 @@ def _rows() -> dict[str, list[tuple]]:
         "post_lines": [(line_id, *line) for line_id, line in enumerate(lines)],
         "labelled_posts": [(no, some_date(), pick(TEXTS), pick(sentiments), pick(content_types)) for no in range(150)],
         "score_requests": [(no, some_time(), text) for no, text in enumerate(TEXTS * 2)],
+        "tagged_sentences": list(enumerate(SENTENCES * 4)),
         "lemma_forms": [("cats", "cat"), ("were", "be"), ("be", "exist"), ("hated", "hate"), ("can't", "cannot")],
         "stop_words": [("the",), ("THE",), ("A",), (" at",), ("can't",), ("",)],
         "topic_keywords": [
