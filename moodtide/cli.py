@@ -1,5 +1,6 @@
 """Run the jobs from the command line. An input path is read as Parquet if it ends in .parquet, else as headed CSV."""
 
+import datetime
 import importlib
 import inspect
 import logging
@@ -17,8 +18,8 @@ from moodtide.operators.labelling import enrich_posts, with_sentiment
 from moodtide.operators.quality import validate_posts
 from moodtide.operators.table import PRIVATE_COLUMNS, filter_keywords
 from moodtide.operators.text import DictionaryLemmatizer, Lemmatizer
-from moodtide.operators.topics import topic_matcher
-from moodtide.operators.trends import HALF_WIDTH
+from moodtide.operators.topics import keyword_report, topic_matcher
+from moodtide.operators.trends import HALF_WIDTH, daily_net_sentiment, with_day
 from moodtide.plans import ingestion, labelling, reporting, scoring, storage, training, workflows
 from moodtide.session import get_session
 from moodtide.sources.lines import read_lines, watch_lines
@@ -91,6 +92,19 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     return with_sentiment(filter_keywords(posts, args.keywords, whole_words=args.whole_words))
 
 
+def _search_report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give the sentiment, authors and busiest day of each keyword and of all together, against the other posts."""
+    posts = read_input(spark, args.input, ["date_text", "user_name", "text"])
+    return keyword_report(posts, args.keywords, args.whole_words)
+
+
+def _search_trend(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give the daily and weekly sentiment of the posts that mention any of the keywords."""
+    posts = read_input(spark, args.input, ["date_text", "text"])
+    found = filter_keywords(posts, args.keywords, whole_words=args.whole_words)
+    return daily_net_sentiment(with_sentiment(with_day(found)))
+
+
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the posts with missing text, unreadable dates, stray polarities or repeated ids."""
     return validate_posts(read_input(spark, args.input))
@@ -101,8 +115,13 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     rows, task = read_input(spark, args.input), TASKS[args.label]
     if args.preview:
         training.preview_features(rows, text=task.text_column).show(truncate=40)
-    key = "post_id" if "post_id" in rows.columns else training.SAMPLE_ID
-    return training.train_classifier(rows, args.model, task, key).metrics
+    return training.train_classifier(rows, args.model, task, _key(rows)).metrics
+
+
+def _promote(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train a new text classifier and replace the saved one only if the new one is no worse on held-out rows."""
+    rows = read_input(spark, args.input)
+    return training.promote_classifier(rows, args.model, TASKS[args.label], _key(rows)).metrics
 
 
 def _tune(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -120,9 +139,9 @@ def _train_binary(spark: SparkSession, args: Namespace) -> DataFrame:
     return training.train_network(read_input(spark, args.input), args.model, args.network).metrics
 
 
-def _train_tagger(spark: SparkSession, args: Namespace) -> None:
-    """Learn a lemmatizer from the text of posts, for use with --tagger where there is no dictionary."""
-    ContextLemmatizer.fit(read_input(spark, args.input, ["text"])).save(spark, args.model)
+def _train_tagger(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Learn a lemmatizer for --tagger from annotated sentences, and report its held-out accuracy."""
+    return training.train_lemmatizer(read_input(spark, args.input), args.model).metrics
 
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -147,8 +166,9 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _store_by_day(spark: SparkSession, args: Namespace) -> None:
-    """Store posts by day, replacing only the days that they cover."""
-    storage.store_by_day(read_input(spark, args.input, ["post_id", "date_text", "user_name", "text"]), args.table)
+    """Add posts to a table laid out by day, or replace some of its days by them."""
+    posts = read_input(spark, args.input, ["post_id", "date_text", "user_name", "text"])
+    storage.store_by_day(posts, args.table, args.replace)
 
 
 def _store(spark: SparkSession, args: Namespace) -> None:
@@ -211,6 +231,10 @@ def _lemmatizer(spark: SparkSession, args: Namespace) -> Lemmatizer:
     return DictionaryLemmatizer(read_input(spark, _given(args, "dictionary"), ["form", "lemma"]))
 
 
+def _key(rows: DataFrame) -> str:
+    return "post_id" if "post_id" in rows.columns else training.SAMPLE_ID
+
+
 def _given(args: Namespace, option: str) -> str:
     if not getattr(args, option):
         raise ValueError(f"This job needs --{option}")
@@ -238,6 +262,7 @@ _ARGUMENTS = {
     "--tagger": {"help": "lemmatizer saved by train-tagger, instead of a dictionary"},
     "--single-file": {"action": "store_true", "help": "deliver one CSV file; only for small results"},
     "--drop": {"nargs": "+", "default": PRIVATE_COLUMNS, "metavar": "COLUMN", "help": "columns to remove"},
+    "--replace": {"nargs": "+", "type": datetime.date.fromisoformat, "default": (), "metavar": "DAY"},
     "--half-width": {"type": int, "default": HALF_WIDTH, "help": "days to either side of the busiest day"},
     "--whole-words": {"action": "store_true", "help": "don't match inside other words"},
     "--label": {"choices": list(TASKS), "default": "sentiment", "help": "column to learn"},
@@ -255,17 +280,20 @@ _COMMANDS = {
     "report": (_report, "input --half-width --save"),
     "polarity-counts": (_polarity_counts, "input output"),
     "search": (_search, "input keywords --whole-words --save"),
+    "search-report": (_search_report, "input keywords --whole-words --save"),
+    "search-trend": (_search_trend, "input keywords --whole-words --save"),
     "validate": (_validate, "input --save"),
     "train": (_train, "input model --label --preview --save"),
+    "promote": (_promote, "input model --label --save"),
     "tune": (_tune, "input model --save"),
     "backtest": (_backtest, "input --save"),
     "train-binary": (_train_binary, "input model --network --save"),
-    "train-tagger": (_train_tagger, "input model"),
+    "train-tagger": (_train_tagger, "input model --save"),
     "score": (_score, "model --dictionary --tagger --save"),
     "posts-to-report": (_posts_to_report, "input dictionary work_dir --half-width --save"),
     "posts-to-model": (_posts_to_model, "input dictionary work_dir --save"),
     "ingest": (_ingest, "input posts quarantine"),
-    "store-by-day": (_store_by_day, "input table"),
+    "store-by-day": (_store_by_day, "input table --replace"),
     "store": (_store, "input table"),
     "merge-feed": (_merge_feed, "input table --dictionary --tagger --whole-words"),
     "refresh-counts": (_refresh_counts, "table counts"),

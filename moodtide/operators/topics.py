@@ -9,12 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtide.functions.aggregates import sentiment_counts, share_within
-from moodtide.functions.arrays import each
-from moodtide.functions.keywords import sentiment_of
+from moodtide.functions.aggregates import sentiment_counts, share_within, total
+from moodtide.functions.arrays import each, evaluated_once
+from moodtide.functions.dates import post_day
+from moodtide.functions.keywords import matching_keywords, sentiment_of
 from moodtide.functions.text import hashtags, mentions
 from moodtide.operators.matching import KeywordMatcher
 from moodtide.operators.trends import HALF_WIDTH, dated
+from moodtide.scaling.workspace import cut_lineage
+from moodtide.sources.tables import literal_table
 
 
 def topic_matcher(topic_keywords: DataFrame) -> KeywordMatcher:
@@ -52,6 +55,38 @@ def topic_peak_shift(topic_posts: DataFrame, half_width: int = HALF_WIDTH) -> Da
     )
 
 
+def keyword_report(posts: DataFrame, keywords: Sequence[str], whole_words: bool = False) -> DataFrame:
+    """Posts by sentiment, authors, net sentiment beside that of all other posts, and the busiest day, per keyword.
+
+    Keywords without posts have a row too, and the row with a null keyword is for the posts that mention any. The posts
+    are read once; of those that match nothing, only the counts by sentiment leave their task.
+    """
+    counted = ("n_posts", "n_positive", "n_negative")
+    is_found, balance = F.size("matched") > 0, F.col("n_positive") - F.col("n_negative")
+    matched = posts.withColumn("matched", evaluated_once(matching_keywords(F.col("text"), keywords, whole_words)))
+    details = {"day": F.when(is_found, post_day(F.col("date_text"))), "user_name": F.when(is_found, F.col("user_name"))}
+    labelled = matched.withColumns({**details, "sentiment": sentiment_of(F.col("text"))})
+    cells = cut_lineage(labelled.groupBy("matched", *details).agg(*sentiment_counts()))
+
+    found = cells.where(is_found).withColumn("keyword", F.explode(F.array_append("matched", F.lit(None))))
+    asked = literal_table(posts.sparkSession, zip([*keywords, None]), "keyword string")
+    days = found.groupBy("keyword", "day").agg(*[F.sum(name).alias(name) for name in counted])
+    authors = found.groupBy("keyword").agg(F.count_distinct("user_name").alias("n_authors"))
+    parts = days.unionByName(authors, allowMissingColumns=True).unionByName(asked, allowMissingColumns=True)
+    busiest = F.min(F.when(F.col("day").isNotNull(), F.struct(-F.col("n_posts"), "day")))["day"].alias("peak_day")
+    sums = parts.groupBy("keyword").agg(*[total(name).alias(name) for name in (*counted, "n_authors")], busiest)
+    all_posts, all_balance = (cells.agg(total(value)).scalar() for value in ("n_posts", balance))
+    return sums.select(
+        "keyword",
+        *counted,
+        (F.col("n_posts") - F.col("n_positive") - F.col("n_negative")).alias("n_neutral"),
+        "n_authors",
+        F.try_divide(balance, "n_posts").alias("net"),
+        F.try_divide(all_balance - balance, all_posts - F.col("n_posts")).alias("net_others"),
+        "peak_day",
+    )
+
+
 def hashtag_sentiment(labelled: DataFrame) -> DataFrame:
     """All, positive and negative posts per hashtag."""
     text = F.col("text")

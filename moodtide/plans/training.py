@@ -4,15 +4,17 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.labels import encode_binary_label
 from moodtide.ml.classifier import SENTIMENT_TASK, Task, classify, fit_classifier
+from moodtide.ml.context_lemmas import ContextLemmatizer
 from moodtide.ml.embeddings import fit_word_vectors
 from moodtide.ml.features import TEXT, count_terms, fit_tfidf, tokenize, with_nonzero_entries
 from moodtide.ml.perceptron import PerceptronModel
-from moodtide.ml.persistence import save_model
+from moodtide.ml.persistence import has_model, load_model, save_model
 from moodtide.ml.recurrent import RecurrentModel
 from moodtide.ml.splits import TEST, TRAIN, exact_split, random_split, side
 from moodtide.ml.validation import STRENGTHS, backtest, best_trial, cross_validate
@@ -51,6 +53,61 @@ def train_classifier(rows: DataFrame, model_path: str, task: Task = SENTIMENT_TA
     return Evaluation(predictions, reported(accuracy(side(predictions, TEST))))
 
 
+def promote_classifier(
+    rows: DataFrame, model_path: str, task: Task = SENTIMENT_TASK, key: str = SAMPLE_ID
+) -> Evaluation:
+    """Fit a candidate as ``train_classifier`` does, and let it replace the serving model only if it is no worse.
+
+    Both are judged on the same held-out rows. A key never changes sides, so neither has seen those, provided that the
+    rows have the same keys in every run. A path without a model gets the candidate.
+    """
+    spark = rows.sparkSession
+    examples = random_split(task.examples(_keyed(rows, key)), key).select(key, task.text_column, "label", "split")
+
+    def predicted(scored: DataFrame, model: PipelineModel | None, name: str) -> DataFrame:
+        if model is None:
+            return scored.withColumn(name, F.lit(None).cast("int"))
+        return classify(model, scored).withColumnRenamed("prediction", name).drop("predicted")
+
+    serving = load_model(spark, model_path) if has_model(spark, model_path) else None
+    candidate = fit_classifier(side(examples, TRAIN), task)
+    both = predicted(predicted(examples, serving, "old_prediction"), candidate, "new_prediction")
+    n_old, n_new = (F.count_if(F.col(name) == F.col("label")) for name in ("old_prediction", "new_prediction"))
+    comparison = side(both, TEST).agg(
+        F.count("*").alias("n_rows"),
+        F.try_divide(n_old, F.count("*")).alias("old_accuracy"),
+        F.try_divide(n_new, F.count("*")).alias("new_accuracy"),
+        (n_new >= n_old).alias("promoted"),
+    )
+    metrics = reported(comparison)
+    if promoted := metrics.first().promoted:
+        save_model(spark, candidate, model_path)
+    served = predicted(both.withColumn("promoted", F.lit(promoted)), load_model(spark, model_path), "served_prediction")
+    return Evaluation(served.drop(task.text_column), metrics)
+
+
+def train_lemmatizer(sentences: DataFrame, model_path: str) -> Evaluation:
+    """Fit the context lemmatizer on about four fifths of the annotated sentences, save it, and measure it on the rest.
+
+    There is a prediction for every token that has a form. Only those with a tag and a lemma are judged.
+    """
+    sided = random_split(require_columns(sentences, ["sentence_id", "tokens"]), "sentence_id")
+    model = ContextLemmatizer.fit(side(sided, TRAIN))
+    model.save(sentences.sparkSession, model_path)
+
+    placed = F.transform("tokens", lambda token, index: token.withField("place", index + 1))
+    usable = spread(sided).withColumn("tokens", F.filter(placed, lambda token: token["form"] != ""))
+    annotated = model.annotate(usable, F.col("tokens.form"), "predicted")
+    pairs = cut_lineage(annotated.select("sentence_id", "split", F.inline(F.arrays_zip("tokens", "predicted"))))
+    fields = ("pos", "lemma")
+    agreements = {name: F.lower(f"tokens.{name}") == F.lower(f"predicted.{name}") for name in fields}
+    accuracies = [F.avg(agrees.cast("int")).alias(f"{name}_accuracy") for name, agrees in agreements.items()]
+    judged = side(pairs, TEST).where("tokens.pos != '' AND tokens.lemma != ''")
+    answers = [F.col(f"predicted.{name}").alias(f"predicted_{name}") for name in fields]
+    predictions = pairs.select("sentence_id", "tokens.place", "tokens.form", "split", *answers)
+    return Evaluation(predictions, reported(judged.agg(F.count("*").alias("n_tokens"), *accuracies)))
+
+
 def train_network(rows: DataFrame, model_path: str, network: str = "perceptron") -> Evaluation:
     """Fit a positive-versus-rest network on all but exactly a fifth of the rows, save it, and measure both sides."""
     texts = with_text(require_columns(_keyed(rows, SAMPLE_ID), [TEXT, "sentiment"]), TEXT)

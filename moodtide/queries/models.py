@@ -1,13 +1,15 @@
 """Training, validating and applying the models."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.functions.labels import SENTIMENT_CLASSES, decode_label
 from moodtide.ml import learned_lexicons, scoring
-from moodtide.ml.classifier import CONTENT_TYPE_TASK, POLARITY_TASK
-from moodtide.ml.persistence import load_model
-from moodtide.ml.splits import TEST, side
+from moodtide.ml.classifier import CONTENT_TYPE_TASK, POLARITY_TASK, SENTIMENT_TASK, fit_classifier
+from moodtide.ml.persistence import load_model, save_model
+from moodtide.ml.splits import TEST, TRAIN, random_split, side
 from moodtide.operators.metrics import class_metrics
 from moodtide.operators.trends import with_day
 from moodtide.plans import training, workflows
@@ -16,6 +18,8 @@ from moodtide.queries.inputs import export_csv, read_lemmatizer, save_sentiment_
 from moodtide.scaling.workspace import scratch_folder
 from moodtide.sources.tables import read_input, read_table, table_path
 
+FIRST_MODEL_CUTOFF = datetime.date(2023, 4, 1)
+
 
 def _published(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled collection the way the trainers receive it: as a headed CSV folder."""
@@ -29,6 +33,24 @@ def train_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.predictions.select("sample_id", "label", "split", "prediction", accuracy.alias("accuracy"))
 
 
+def promote_sentiment_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime.date = FIRST_MODEL_CUTOFF
+) -> DataFrame:
+    """Retraining: the predictions of a model from before a day, of one from all texts, and of whichever then serves."""
+    labelled, path = read_table(spark, data_dir, "labelled_posts"), scratch_folder(spark, "model")
+    earlier = SENTIMENT_TASK.examples(with_day(labelled).where(F.col("day") < cutoff))
+    first_examples = side(random_split(earlier, training.SAMPLE_ID), TRAIN)
+    if not first_examples.isEmpty():
+        save_model(spark, fit_classifier(first_examples, SENTIMENT_TASK), path)
+    return training.promote_classifier(labelled, path).predictions
+
+
+def train_context_lemmatizer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training the language model: each annotated token's side, and its predicted part of speech and base form."""
+    sentences = read_table(spark, data_dir, "tagged_sentences")
+    return training.train_lemmatizer(sentences, scratch_folder(spark, "model")).predictions
+
+
 def sentiment_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out precision, recall and F1 of the sentiment model per class, in the layout of ``rule_accuracy``."""
     run = training.train_classifier(read_table(spark, data_dir, "labelled_posts"), scratch_folder(spark, "model"))

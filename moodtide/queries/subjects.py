@@ -46,6 +46,27 @@ _FOUND_POSTS = f"""(
 KEYWORD_SENTIMENT_TREND_SQL = sql.net_sentiment_series(_FOUND_POSTS)
 
 
+def keyword_report(spark: SparkSession, data_dir: str, keywords: tuple[str, ...] = SEARCHED_KEYWORDS) -> DataFrame:
+    """The search job: sentiment, authors and busiest day of each keyword and of all together, against other posts."""
+    return topics.keyword_report(read_table(spark, data_dir, "posts"), keywords)
+
+
+KEYWORD_REPORT_SQL = f"""
+WITH asked AS (SELECT unnest({list(SEARCHED_KEYWORDS)} || [NULL]) AS keyword),
+judged AS (
+    SELECT *, (sentiment = 'Positive')::INT - (sentiment = 'Negative')::INT AS vote, coalesce(list_bool_or([
+        contains(lower(text), lower(word)) FOR word IN if(keyword IS NULL, {list(SEARCHED_KEYWORDS)}, [keyword])
+    ]), false) AS is_found
+    FROM asked LEFT JOIN {sql.POSTS} ON true),
+sized AS (SELECT *, count(*) FILTER (is_found) OVER (PARTITION BY keyword, day) AS n_that_day FROM judged)
+SELECT keyword, count(*) FILTER (is_found) AS n_posts, count(*) FILTER (is_found AND vote = 1) AS n_positive,
+    count(*) FILTER (is_found AND vote = -1) AS n_negative, count(*) FILTER (is_found AND vote = 0) AS n_neutral,
+    count(DISTINCT user_name) FILTER (is_found) AS n_authors, avg(vote) FILTER (is_found) AS net,
+    avg(vote) FILTER (NOT is_found) AS net_others,
+    first(day ORDER BY n_that_day DESC, day) FILTER (is_found AND day IS NOT NULL) AS peak_day
+FROM sized GROUP BY keyword"""
+
+
 def topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment distribution of each topic."""
     return topics.topic_sentiment(_topic_posts(spark, data_dir))

@@ -1,11 +1,13 @@
 """The TF-IDF classifiers: held-out accuracy, no leakage, saving and scoring."""
 
 import math
+from unittest import mock
 
 import pytest
 
 from moodtide.ml.classifier import SENTIMENT_TASK, classify
 from moodtide.ml.persistence import load_model
+from moodtide.ml.splits import random_split
 from moodtide.ml.validation import Trial, best_trial
 from moodtide.operators.labelling import with_labels
 from moodtide.plans import training
@@ -69,6 +71,37 @@ def test_held_out_rows_do_not_reach_the_saved_model_which_predicts_the_same(spar
     assert bag(again.select("sample_id", "predicted")) == bag(predictions.select("sample_id", "predicted"))
 
 
+def test_a_save_that_is_killed_leaves_the_old_model(spark, odd_dir, tmp_path):
+    labelled, path = read_table(spark, odd_dir, "labelled_posts"), str(tmp_path / "model")
+    training.train_classifier(labelled, path)
+    serving = load_model(spark, path).uid
+    with mock.patch("pyspark.ml.util.JavaMLWriter.save", side_effect=KeyboardInterrupt):
+        with pytest.raises(KeyboardInterrupt):
+            training.train_classifier(labelled, path)
+    assert load_model(spark, path).uid == serving
+
+
+def test_a_candidate_replaces_the_serving_model_only_if_it_is_no_worse(spark, tmp_path):
+    rows = [(number, *(("good", "Positive"), ("bad", "Negative"))[number % 2]) for number in range(100)]
+    clean = literal_table(spark, rows, "sample_id long, lemmatized_text string, sentiment string")
+    one_sided = random_split(clean, "sample_id").where("split = 'test' OR sentiment = 'Positive'")
+    runs = [training.promote_classifier(table, str(tmp_path)) for table in (clean, one_sided, clean)]
+    first, worse, equal = (run.metrics.first() for run in runs)
+    assert (first[1:], equal[1:]) == ((0, 1, True), (1, 1, True))
+    assert (worse.old_accuracy, worse.new_accuracy < 1, worse.promoted) == (1, True, False)
+    assert runs[0].predictions.where("old_prediction IS NOT NULL").isEmpty()
+    assert all(run.predictions.where("served_prediction != label").isEmpty() for run in runs)
+
+
+def test_retraining_on_the_grown_collection_serves_the_better_model(spark, medium_dir):
+    rows = models.promote_sentiment_model(spark, medium_dir).toPandas()
+    held_out = rows[rows.split == "test"]
+    old, new = ((held_out[name] == held_out.label).mean() for name in ("old_prediction", "new_prediction"))
+    assert set(rows.promoted) == {new >= old}
+    assert (rows.served_prediction == (rows.new_prediction if new >= old else rows.old_prediction)).all()
+    assert max(old, new) >= held_out.label.value_counts(normalize=True).max() + 0.10
+
+
 def test_the_class_report_adds_up_to_the_held_out_accuracy(spark, odd_dir):
     report = models.sentiment_model_report(spark, odd_dir).toPandas()
     held_out = models.train_sentiment(spark, odd_dir).where("split = 'test'").toPandas()

@@ -66,6 +66,18 @@ def test_a_live_job_works_off_its_inbox(spark, odd_dir, tmp_path):
     assert_matches_sql(counts, connect(odd_dir), STREAM_DAILY_SENTIMENT_SQL)
 
 
+def test_a_users_keywords_get_their_distribution_and_trend(spark, tmp_path):
+    # Posts made up for the test.
+    posts = [(0, "love Tea"), (0, "bad tea"), (2, "great milk"), (1, "sad day")]
+    lines = [f"0,1,{odd_tables.date_text(day)},none,ann,{text},x" for day, text in posts]
+    (tmp_path / "posts.csv").write_text("\n".join([odd_tables.HEADER, *lines]))
+    for command in ("search-report", "search-trend"):
+        run(command, tmp_path / "posts.csv", "tea", "milk", "--save", tmp_path / command)
+    report, trend = (spark.read.parquet(f"{tmp_path}/search-{name}").collect() for name in ("report", "trend"))
+    assert {row[:4] for row in report} == {("tea", 2, 1, 1), ("milk", 1, 1, 0), (None, 3, 2, 1)}
+    assert [row.net for row in sorted(trend)] == [0, None, 1]
+
+
 def test_a_query_is_shown(spark, odd_dir, capsys):
     run("query", "peak_window_sentiment", odd_dir)
     assert "2023-04-03" in capsys.readouterr().out
