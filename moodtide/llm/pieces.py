@@ -10,7 +10,7 @@ import math
 import re
 from array import array
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cached_property
 from itertools import pairwise
 
 import ahocorasick
@@ -80,6 +80,15 @@ class PieceModel:
         """
         return with_fields(rows, F.coalesce(F.col("ids").cast("array<int>"), F.array()), self._decode, "decoded string")
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``encode`` and then ``decode``, in one Python worker instead of two."""
+
+        def encode_and_decode(texts: pa.Array) -> dict:
+            encoded = self._encode(texts)
+            return encoded | self._decode(encoded["ids"])
+
+        return with_fields(docs, valid_text(), encode_and_decode, "ids array<int>, decoded string")
+
     def _encode(self, texts: pa.Array) -> dict:
         encoded = list(map(self._encoder.encode, texts.to_pylist()))
         ids = np.frombuffer(b"".join(encoded), np.int32)
@@ -116,7 +125,7 @@ class PrefixTableEncoder:
     def __init__(self, model: PieceModel):
         self._model = model
         self._pieces = {token: piece for piece, token in model.ids.items()}
-        self._histories = cache(self._merge_history)
+        self._histories = {}
         self._start_afresh()
 
     def encode(self, text: str) -> bytes:
@@ -165,10 +174,10 @@ class PrefixTableEncoder:
 
     def _are_compatible(self, before: int | None, after: int) -> bool:
         """Replay the merges inside both pieces in order, and see whether one across the border would come first."""
-        right = self._histories(after)
+        right = self._history(after)
         if not right or before is None:
             return bool(right)
-        left, ranks = self._histories(before), self._model.merge_ranks
+        left, ranks = self._history(before), self._model.merge_ranks
         left_step = right_step = 0
         while True:
             left_rank, _, left_edge = left[left_step]
@@ -183,6 +192,11 @@ class PrefixTableEncoder:
             else:
                 right_step += 1
 
+    def _history(self, token: int) -> list[tuple[float, str, str]]:
+        if token not in self._histories:
+            self._histories[token] = self._merge_history(token)
+        return self._histories[token]
+
     def _merge_history(self, token: int) -> list[tuple[float, str, str]]:
         """Per step from characters to piece: the next merge's rank and the outer parts. Empty if it never forms."""
         parts, steps = list(self._pieces[token]), []

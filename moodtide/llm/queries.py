@@ -56,7 +56,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
     model = PieceModel.load(spark)
     docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return model.decode(model.encode(docs)).select(
+    return model.round_trip(docs).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
