@@ -21,6 +21,7 @@ _OBJECT_ROWS = 64
 
 def chunks(values: pa.Array, max_size: int = 1 << 20, max_rows: int = 1024) -> Iterator[slice]:
     """Consecutive ranges of texts or lists with at most ``max_size`` bytes or elements; a larger one stands alone."""
+    _retain_freed_memory()
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     before = offsets_of(sizes.fill_null(0).to_numpy())
     start = 0
@@ -122,3 +123,8 @@ def matrix_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def lists_of(matrix: np.ndarray) -> pa.Array:
     """The inverse of ``matrix_of``."""
     return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def _retain_freed_memory() -> None:
+    """Once glibc has freed a block this large, it reuses smaller ones instead of faulting in new pages for each."""
+    np.empty(31 << 20, np.uint8)

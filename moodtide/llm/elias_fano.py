@@ -1,7 +1,8 @@
 """Elias-Fano coding of sorted integers, with access and successor search for many positions at once.
 
 The low bits of each value are stored as they are. The high bits are stored in unary: value ``i`` sets bit
-``high + i`` of a bitmap. That takes under ``2 + log2(largest / count)`` bits per value.
+``high + i`` of a bitmap. The best split takes about ``2 + log2(largest / count)`` bits per value. The low parts here
+are always whole machine integers, which costs a few bits more and makes reading them ten times as fast.
 """
 
 from dataclasses import dataclass
@@ -11,12 +12,11 @@ import numpy as np
 
 from moodtide.llm.batches import offsets_of
 
-# For each byte, the positions of its set bits first.
-_SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").astype(np.uint8)
-# Low bits are read with one unaligned 64-bit load.
-_MAX_LOW_BITS = 56
+_LOW_TYPES = {0: "<u1", 8: "<u1", 16: "<u2", 32: "<u4", 48: "<u8"}
 _HEADER_WORDS = 3
 _SAMPLE_BITS = 4
+# For each byte, the positions of its set bits first.
+_SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").astype(np.uint8)
 
 
 @dataclass(frozen=True)
@@ -27,33 +27,41 @@ class EliasFano:
 
     @classmethod
     def encode(cls, values: np.ndarray) -> "EliasFano":
-        """The words are the count, the number of low bits, the length of the bitmap, the bitmap and the low bits."""
+        """The words are the count, the number of low bits, the length of the bitmap, the bitmap and the low parts."""
         largest = int(values.max(initial=0))
-        low_bits = min(max(largest // max(len(values), 1), 1).bit_length() - 1, _MAX_LOW_BITS)
-        unary = np.zeros(len(values) + (largest >> low_bits) + 1, bool)
-        unary[(values >> low_bits) + np.arange(len(values))] = True
-        as_bytes = values.astype("<i8").view(np.uint8).reshape(-1, 8)
-        high, low = _packed(unary), _packed(np.unpackbits(as_bytes, axis=1, count=low_bits, bitorder="little"))
-        return cls(np.concatenate([np.array([len(values), low_bits, len(high)], np.uint64), high, low]))
+        low_bits = min(_LOW_TYPES, key=lambda bits: bits * len(values) + (largest >> bits))
+        unary = np.zeros(len(values) + (largest >> low_bits) + 2, bool)
+        # The bitmap starts with a zero, so that every run of ones lies between two zeros.
+        unary[(values >> low_bits) + np.arange(1, len(values) + 1)] = True
+        high = _as_words(np.packbits(unary, bitorder="little"))
+        low = (values & ((1 << low_bits) - 1)).astype(_LOW_TYPES[low_bits])[: None if low_bits else 0]
+        return cls(np.concatenate([np.array([len(values), low_bits, len(high)], np.uint64), high, _as_words(low)]))
 
     def __len__(self) -> int:
         return int(self.words[0])
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return (self._ones.select(positions) - positions) << self._low_bits | self._low(positions)
+        return self._values(positions, self._ones.select(positions))
+
+    def with_next(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values at these positions, and those that follow them."""
+        bits, next_bits = self._ones.select_two(positions)
+        return self._values(positions, bits), self._values(positions + 1, next_bits)
 
     def find(self, values: np.ndarray, starts: np.ndarray | int, stops: np.ndarray | int) -> np.ndarray:
         """The position of each value in its range of positions, or -1 if its successor there is another value.
 
         The zeros of the bitmap lead straight to the values with the same high bits; only those are bisected.
         """
-        high, low = values >> self._low_bits, values & ((1 << self._low_bits) - 1)
-        stops = np.minimum(stops, self._count_below(high + 1))
-        successors = self._bisect(low, np.maximum(starts, self._count_below(high)), stops)
-        return np.where((successors < stops) & (self._low(successors) == low), successors, -1)
+        high = np.minimum(values >> self._low_bits, self._zeros.count - 2)
+        low = (values & ((1 << self._low_bits) - 1)).astype(self._low.dtype)
+        opening, closing = self._zeros.select_two(high)
+        stops = np.minimum(stops, closing - high - 1)
+        successors = self._bisect(low, np.maximum(starts, opening - high), stops)
+        return (successors + 1) * ((successors < stops) & (self._low.take(successors, mode="clip") == low)) - 1
 
     def _bisect(self, low: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """The first position in each range whose low bits are no smaller, found in steps that halve.
+        """The first position in each range whose low part is no smaller, found in steps that halve.
 
         The ranges are ordered by length, so those that a step concerns are always the last ones.
         """
@@ -61,29 +69,23 @@ class EliasFano:
         order = np.argsort(n_steps, kind="stable")
         low, smaller, last = low[order], starts[order] - 1, stops[order] - 1
         for step, first in reversed(list(enumerate(np.bincount(n_steps).cumsum()[:-1]))):
-            probes = np.minimum(smaller[first:] + (1 << step), last[first:])
-            np.maximum(smaller[first:], (probes + 1) * (self._low(probes) < low[first:]) - 1, out=smaller[first:])
+            strides = np.minimum(last[first:] - smaller[first:], 1 << step)
+            strides *= self._low.take(smaller[first:] + strides, mode="clip") < low[first:]
+            smaller[first:] += strides
         found = np.empty_like(smaller)
         found[order] = smaller + 1
         return found
 
-    def _count_below(self, high: np.ndarray) -> np.ndarray:
-        """How many values have smaller high bits: the ones before the zero that closes the previous bucket."""
-        bucket = np.clip(high - 1, 0, self._zeros.count - 1)
-        return np.where(high > 0, self._zeros.select(bucket) - bucket, 0)
-
-    def _low(self, positions: np.ndarray) -> np.ndarray:
-        bit = positions * self._low_bits
-        return self._low_at_byte[bit >> 3] >> (bit & 7) & ((1 << self._low_bits) - 1)
+    def _values(self, positions: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        return (bits - positions - 1) << self._low_bits | self._low.take(positions, mode="clip").astype(np.int64)
 
     @cached_property
     def _low_bits(self) -> int:
         return int(self.words[1])
 
     @cached_property
-    def _low_at_byte(self) -> np.ndarray:
-        low = self.words[_HEADER_WORDS + int(self.words[2]) :]
-        return np.ndarray(low.nbytes - 7, "<i8", low, strides=(1,))
+    def _low(self) -> np.ndarray:
+        return self.words[_HEADER_WORDS + int(self.words[2]) :].view(_LOW_TYPES[self._low_bits])
 
     @cached_property
     def _ones(self) -> "_Bitmap":
@@ -95,13 +97,13 @@ class EliasFano:
 
 
 class _Bitmap:
-    """Finds set bits by their rank. It knows the word of every 16th, which is mostly the right word or the one before."""
+    """Finds set bits by rank. It knows the word of every 16th, which is mostly the right word or the one before."""
 
     def __init__(self, words: np.ndarray):
         self.words = words
         self._before = offsets_of(np.bitwise_count(words))
         self.count = int(self._before[-1])
-        self._sampled_words = np.repeat(np.arange(len(words)), np.diff(-(-self._before >> _SAMPLE_BITS)))
+        self._sampled_words = np.bincount(-(-self._before[1:] >> _SAMPLE_BITS)).cumsum()
 
     def select(self, ranks: np.ndarray) -> np.ndarray:
         index, up_to = self._sampled_words[ranks >> _SAMPLE_BITS], self._before[1:]
@@ -112,15 +114,23 @@ class _Bitmap:
         skipped = np.zeros(len(ranks), np.uint8)
         for half in (np.uint32, np.uint16, np.uint8):
             in_lower_half = np.bitwise_count(words.astype(half))
-            is_higher = ranks >= in_lower_half
+            is_higher = (ranks >= in_lower_half).view(np.uint8)
             shift = is_higher * np.uint8(np.iinfo(half).bits)
             ranks -= in_lower_half * is_higher
-            words >>= shift
+            words = (words >> shift).astype(half)
             skipped += shift
-        return index * 64 + (skipped + _SET_BITS.take((words.view(np.int64) & 255) * 8 + ranks))
+        return index * 64 + (skipped + _SET_BITS.take(words.astype(np.uint16) * 8 + ranks))
+
+    def select_two(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bits of these ranks and of the next ones, which are mostly in the same word."""
+        bits = self.select(ranks)
+        rest = self.words[bits >> 6] >> (bits & 63).view(np.uint64) >> 1
+        next_bits = bits + np.bitwise_count(rest ^ (rest - 1))
+        elsewhere = np.flatnonzero(rest == 0)
+        next_bits[elsewhere] = self.select(ranks[elsewhere] + 1)
+        return bits, next_bits
 
 
-def _packed(bits: np.ndarray) -> np.ndarray:
-    """The bits as 64-bit words, followed by at least one word of zeros."""
-    data = np.packbits(bits, bitorder="little")
-    return np.concatenate([data, np.zeros(8 + -len(data) % 8, np.uint8)]).view("<u8")
+def _as_words(data: np.ndarray) -> np.ndarray:
+    """The data as 64-bit words, followed by at least one word of zeros."""
+    return np.concatenate([data.view(np.uint8), np.zeros(8 + -data.nbytes % 8, np.uint8)]).view("<u8")

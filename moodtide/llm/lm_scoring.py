@@ -115,12 +115,12 @@ class NgramModel:
             answers = scratch.store(asked.mapInArrow(answerer.answer, from_arrow_schema(_ANSWERS)))
             sums = answers.where(F.col("token").isNull()).select("key", *_SUMS).union(self._rare_token_sums(answers))
             # Rows with the same id and text share a key, and each of them brings one end token.
-            per_row = [(F.sum(F.col(name).cast("decimal(20)")) / F.sum("n_ends")).alias(name) for name in _SUMS[1:]]
+            per_row = [(F.sum(F.col(name).cast("double")) / F.sum("n_ends")).alias(name) for name in _SUMS[1:]]
             totals = keyed.select("key", "doc_id").join(scratch.store(sums.groupBy("key").agg(*per_row)), "key")
             scores = totals.select(
                 "doc_id",
                 *(F.col(name).cast("long") for name in ("n_tokens", "n_known")),
-                *((F.col(name).cast("double") / _UNITS_PER_LOG10).alias(name) for name in ("base_score", "score")),
+                *((F.col(name) / _UNITS_PER_LOG10).alias(name) for name in ("base_score", "score")),
             )
             return stored(scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens"))), "lm-scores")
 

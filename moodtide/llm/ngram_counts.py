@@ -18,7 +18,7 @@ from moodtide.llm.batches import chunks, runs
 from moodtide.llm.ngram_trie import NO_WORD, RANK_LIMIT, NgramTrie, summed
 from moodtide.llm.packets import pack, portions, unpack
 from moodtide.llm.scratch import written
-from moodtide.llm.words import Words, mix
+from moodtide.llm.words import Words
 
 # The end of a text, which also serves as the context before its first word.
 END = 1
@@ -116,7 +116,8 @@ class ShardMap:
         """The shard of each n-gram's context; those of crowded contexts are numbered from ``n_shards``."""
         spreads = self.spreads.take(ngrams[:-1], mode="clip")
         is_crowded = (spreads[0] > 1) & ((ngrams[-2] == NO_WORD) | (spreads > 1).all(axis=0))
-        return (_hashed(ngrams[:1]) + _hashed(ngrams[:-1]) % spreads[0]) % self.n_shards + self.n_shards * is_crowded
+        shards = _hashed(ngrams[:1], self.n_shards) + _hashed(ngrams[:-1], spreads[0])
+        return shards % self.n_shards + self.n_shards * is_crowded
 
     def uri(self, shard: int) -> str:
         """The file of a shard."""
@@ -175,7 +176,7 @@ class TrieWriter:
 
     def _first_stops(self, ngrams: np.ndarray) -> np.ndarray:
         shards = self.shard_map.shards(ngrams)
-        return np.where(shards < self.shard_map.n_shards, shards, _hashed(ngrams) % self.shard_map.n_shards)
+        return np.where(shards < self.shard_map.n_shards, shards, _hashed(ngrams, self.shard_map.n_shards))
 
     def _sum(self, pieces: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
         ngrams, counts = np.zeros((self.shard_map.order, 0), np.int64), np.zeros(0, np.int64)
@@ -206,11 +207,13 @@ def _with_shorter_contexts(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.n
     return summed(np.hstack([ngrams, *lower]), np.append(counts, np.ones(len(counts) * len(lower), np.int64)))
 
 
-def _hashed(rows: np.ndarray) -> np.ndarray:
-    hashes = mix(rows[0])
-    for row in rows[1:]:
-        hashes = mix(hashes + row)
-    return hashes & ((1 << 62) - 1)
+def _hashed(rows: np.ndarray, limit: np.ndarray | int) -> np.ndarray:
+    """A number under the limit for each column, by Fibonacci hashing."""
+    hashes = np.zeros(rows.shape[1], np.uint64)
+    for row in rows:
+        hashes += row.view(np.uint64)
+        hashes *= 0x9E3779B97F4A7C15
+    return (hashes >> 32).view(np.int64) * limit >> 32
 
 
 def _packets(ngrams: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:

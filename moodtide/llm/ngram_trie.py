@@ -108,7 +108,7 @@ class NgramTrie:
         pointers, values = self.levels[depth]
         firsts, lengths = _run_lengths(starts_run(parents))
         # The values start with a zero, so a child's value lies one place after its number.
-        before, last = pointers[parents[firsts]], pointers[parents[firsts] + 1]
+        before, last = pointers.with_next(parents[firsts])
         bases, starts, stops = (np.repeat(column, lengths) for column in (values[before], before + 1, last + 1))
         return values.find(bases + symbols, starts, stops) - 1
 

@@ -22,9 +22,12 @@ _MAX_LANE_WORD_BYTES = 32
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit integers, with the constants of the SplitMix64 finaliser."""
     bits = values.view(np.uint64)
-    bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return (bits ^ (bits >> np.uint64(31))).view(np.int64)
+    bits = bits ^ (bits >> 30)
+    bits *= 0xBF58476D1CE4E5B9
+    bits ^= bits >> 27
+    bits *= 0x94D049BB133111EB
+    bits ^= bits >> 31
+    return bits.view(np.int64)
 
 
 @dataclass(frozen=True)
