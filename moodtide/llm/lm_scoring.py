@@ -6,6 +6,7 @@ shards, and only sums per document travel on. Sums are kept in fixed point, so t
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -98,21 +99,19 @@ class NgramModel:
         shard_map = ShardMap.plan(folder, order, common, n_tokens, shard_tokens)
         return cls(vocabulary, common, shard_map, n_tokens, n_distinct)
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, n_waves: int = 2) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
         Both scores are log10 probabilities of the whole text with its end: ``base_score`` by the unigrams alone and
         ``score`` by the model. A null or empty text has just the end token. Every row gets a result of its own, also
-        if its id is null or repeated. Only ``doc_id`` and ``text`` are read.
+        if its id is null or repeated. Only ``doc_id`` and ``text`` are read. The documents are scored in ``n_waves``
+        parts, each of which frees its shuffle files before the next starts.
         """
         keyed = docs.select("doc_id", valid_text().alias("text"))
         keyed = keyed.withColumn("key", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1))
-        router = _Router(self.common, self.shard_map)
-        answerer = _Answerer(self.shard_map, self.common.counts, self._unigram_total)
-        asked = spread(keyed.drop("doc_id")).mapInArrow(router.route, "route long, ngrams binary, documents binary")
-        asked = asked.hint("rebalance", "route").sortWithinPartitions("route")
         with Scratch(docs.sparkSession, "lm-scoring") as scratch:
-            answers = scratch.store(asked.mapInArrow(answerer.answer, from_arrow_schema(_ANSWERS)))
+            waves = (keyed.where(F.col("key") % n_waves == wave).drop("doc_id") for wave in range(n_waves))
+            answers = reduce(DataFrame.union, (scratch.store(self._look_up(wave)) for wave in waves))
             sums = answers.where(F.col("token").isNull()).select("key", *_SUMS).union(self._rare_token_sums(answers))
             # Rows with the same id and text share a key, and each of them brings one end token.
             per_row = [(F.sum(F.col(name).cast("double")) / F.sum("n_ends")).alias(name) for name in _SUMS[1:]]
@@ -128,6 +127,13 @@ class NgramModel:
     def _unigram_total(self) -> float:
         return self.n_tokens + _PSEUDO_COUNT * (self.n_distinct + 1)
 
+    def _look_up(self, texts: DataFrame) -> DataFrame:
+        router = _Router(self.common, self.shard_map)
+        answerer = _Answerer(self.shard_map, self.common.counts, self._unigram_total)
+        asked = spread(texts).mapInArrow(router.route, "route long, ngrams binary, documents binary")
+        by_route = asked.hint("rebalance", "route").sortWithinPartitions("route")
+        return by_route.mapInArrow(answerer.answer, from_arrow_schema(_ANSWERS))
+
     def _rare_token_sums(self, answers: DataFrame) -> DataFrame:
         def units(probability: Column) -> Column:
             return F.rint(F.log10(probability) * _UNITS_PER_LOG10).cast("long")
