@@ -53,12 +53,12 @@ def with_fields(rows: DataFrame, argument: Column, kernel: Kernel, schema: str)
 
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[tuple]], schema: str) -> DataFrame:
-    """Stream each partition through a generator of rows. Only a few rows at a time are Python objects."""
+    """Stream each partition through a generator of rows. Lists of numbers arrive as NumPy arrays."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch.slice(start, _OBJECT_ROWS) for batch in batches for start in range(0, len(batch), _OBJECT_ROWS))
-        for results in batched(function(row for part in parts for row in part.to_pylist()), _OBJECT_ROWS):
+        for results in batched(function(row for part in parts for row in _as_rows(part)), _OBJECT_ROWS):
             yield pa.record_batch(list(map(list, zip(*results))), schema=arrow_schema)
 
     return rows.mapInArrow(convert, schema)
@@ -125,6 +125,14 @@ def lists_of(matrix: np.ndarray) -> pa.Array:
     return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def _as_rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    def values(column: pa.Array) -> Iterable:
+        is_numeric_list = pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type)
+        return column.to_numpy(zero_copy_only=False) if is_numeric_list else column.to_pylist()
+
+    return (dict(zip(batch.column_names, row)) for row in zip(*map(values, batch.columns)))
+
+
 def _retain_freed_memory() -> None:
     """Once glibc has freed a block this large, it reuses smaller ones instead of faulting in new pages for each."""
     np.empty(31 << 20, np.uint8)

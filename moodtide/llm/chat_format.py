@@ -97,10 +97,10 @@ class ChatTemplate:
 
         def decode(rows: Iterator[dict]) -> Iterator[tuple]:
             for row in rows:
-                ids, mask = np.array(row["input_ids"]), np.array(row["loss_mask"])
+                ids, mask = row["input_ids"], row["loss_mask"]
                 spans = zip(np.flatnonzero(ids == self._start_id) + 1, np.flatnonzero(ids == self._end_id))
                 turns = [self._decoded_turn(ids[start:stop], mask[start:stop]) for start, stop in spans]
-                yield row["conv_id"], row["part"], row["piece"], turns, len(self.render(row["input_ids"]))
+                yield row["conv_id"], row["part"], row["piece"], turns, len(self.render(ids.tolist()))
 
         turn = "struct<role: string, text: string, loss_text: string>"
         schema = f"conv_id long, part long, piece int, turns array<{turn}>, formatted_chars long"
@@ -157,7 +157,9 @@ def conversation_digests(decoded: DataFrame) -> DataFrame:
                     loss_chars += len(turn["loss_text"])
             yield conv_id, n_turns, whole.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
 
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    schema = (
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    )
     return map_rows(decoded.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece"), digest, schema)
 
 

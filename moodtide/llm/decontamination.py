@@ -21,7 +21,7 @@ from moodtide.llm.batches import computed, valid_text
 from moodtide.llm.scratch import temporary_name
 from moodtide.llm.suffix_automaton import Item, SuffixAutomaton
 from moodtide.llm.words import ASCII_ALPHANUMERIC, Words
-from moodtide.scaling.joins import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
+from moodtide.scaling.joins import broadcast_limit
 from moodtide.scaling.workspace import cut_lineage
 
 # An automaton is closed at this many item words, which bounds the memory that building it takes.
@@ -79,8 +79,7 @@ class Benchmark:
 
     def _passes(self) -> Iterator[list[SuffixAutomaton]]:
         """The automata in groups that fit a broadcast, or alone. Only one group is in memory at a time."""
-        limit = int(self.items.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        group = []
+        limit, group = broadcast_limit(self.items.sparkSession), []
         for automaton in self._automata():
             if group and sum(member.nbytes for member in (*group, automaton)) > limit:
                 yield group

@@ -76,6 +76,8 @@ class NgramTrie:
         sections = [*(sequence.words for sequence in sequences), self.backoffs, self.probabilities]
         header = np.array([len(sections), *(section.nbytes for section in sections)], "<i8")
         file_system, path = _resolve(uri)
+        if file_system.get_file_info(path).is_file:
+            return
         file_system.create_dir(path.rpartition("/")[0])
         unfinished = f"{path}.{uuid.uuid4().hex}"
         with file_system.open_output_stream(unfinished, compression=None) as file:

@@ -1,4 +1,4 @@
-"""Ready-made jobs on a folder of Parquet tables: ``documents``, ``labels``, ``benchmark``, ``embeddings``, ``pages``."""
+"""Ready-made jobs on a folder with the Parquet tables documents, labels, benchmark, embeddings and pages."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +80,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BENCHMARK_OVERLAP_SQL = """
 WITH items AS (
-    SELECT item_id::VARCHAR AS item, list_transform(regexp_extract_all(text, '[A-Za-z0-9]+'), lambda w: lower(w)) AS words
+    SELECT item_id::VARCHAR AS item,
+           list_transform(regexp_extract_all(text, '[A-Za-z0-9]+'), lambda w: lower(w)) AS words
     FROM benchmark
 ), windows AS (
     SELECT DISTINCT item, width, array_to_string(words[start:start + width - 1], ' ') AS run

@@ -124,7 +124,8 @@ def _public_suffix(site: Column) -> Column:
     """The ending under which the site's domain was registered; empty for numeric addresses."""
     last_two = F.substring_index(site, ".", -2)
     is_registry = last_two.rlike(rf"^({'|'.join(REGISTRY_LABELS)})\.[a-z]{{2}}$") | last_two.isin(*SHARED_SUFFIXES)
-    return F.when(site.rlike(r"^\[|^[\d.]+$"), "").when(is_registry, last_two).otherwise(F.substring_index(site, ".", -1))
+    is_numeric = site.rlike(r"^\[|^[\d.]+$")
+    return F.when(is_numeric, "").when(is_registry, last_two).otherwise(F.substring_index(site, ".", -1))
 
 
 def _domain(site: Column, suffix: Column) -> Column:
@@ -146,7 +147,8 @@ def _prior_strength(members: DataFrame, parent: str) -> float:
             (noise * (total - F.sum(labelled * labelled) / total - others)).alias("greatest_excess"),
         )
     )
-    excess, greatest = families.where(F.col("greatest_excess") > 1e-9).groupBy().sum("excess", "greatest_excess").first()
+    comparable = families.where(F.col("greatest_excess") > 1e-9)
+    excess, greatest = comparable.agg(F.sum("excess"), F.sum("greatest_excess")).first()
     if greatest is None:
         return _DEFAULT_STRENGTH
     return round(min(max(greatest / excess - 1, _MIN_STRENGTH), _MAX_STRENGTH), 6) if excess > 0 else _MAX_STRENGTH

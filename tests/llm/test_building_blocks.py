@@ -25,7 +25,7 @@ from tests.llm.texts import split
 NUMBERS = st.one_of(st.integers(0, 300), st.integers(0, 2**20), st.integers(0, 2**63 - 1))
 
 
-@pytest.mark.parametrize(("word_bytes", "word"), [(NOT_WHITE_SPACE, r"[^\x20\x09-\x0D]+"), (ASCII_ALPHANUMERIC, "[a-z0-9]+")])
+@pytest.mark.parametrize(("word_bytes", "word"), [(NOT_WHITE_SPACE, "[^ \t-\r]+"), (ASCII_ALPHANUMERIC, "[a-z0-9]+")])
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from([*"aA1é\0 \x0b,", "a" * 7, "b" * 16])).map("".join), max_size=6))
 def test_words_have_equal_fingerprints_exactly_if_they_are_equal(word_bytes, word, texts):
@@ -74,7 +74,8 @@ def test_runs_continue_across_batches():
 
 def test_a_sample_is_bounded_ignores_copies_and_does_not_depend_on_partitioning(spark):
     label = F.when(F.col("id") < 3, "rare").when(F.col("id") < 2000, "copied").when(F.col("id") > 2000, "common")
-    rows = spark.range(6000).select(label.alias("label"), F.when(label == "copied", 7).otherwise(F.col("id")).alias("v"))
+    value = F.when(label == "copied", 7).otherwise(F.col("id"))
+    rows = spark.range(6000).select(label.alias("label"), value.alias("v"))
     sample = bag(sample_per_class(rows, "label", "v", 50))
     assert Counter(label for label, _, _ in sample) == {"rare": 3, "copied": 1, "common": 50}
     assert bag(sample_per_class(rows.repartition(3), "label", "v", 50)) == sample

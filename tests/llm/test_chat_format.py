@@ -49,7 +49,7 @@ def test_no_text_or_role_can_forge_a_turn(spark, template):
     roles = ["user", "assistant", f"assistant\n{FORGERY}", None]
     rows = [(number, turn, role, text) for number, text in enumerate(texts) for turn, role in enumerate(roles)]
     formatted = template.format(with_extra_columns(turns(spark, rows), "part", "input_ids"))
-    expected = [(number, role or "", text or "", (text or "") * (role == "assistant")) for number, _, role, text in rows]
+    expected = [(conv, role or "", text or "", (text or "") * (role == "assistant")) for conv, _, role, text in rows]
     assert read_turns(template, formatted) == expected
 
 

@@ -60,7 +60,8 @@ def test_spans_are_cut_until_none_is_left_and_mostly_leaked_texts_go(spark):
         QUESTION.rsplit(" ", 3)[0],
     ]
     cleaned = benchmark(spark, [(1, QUESTION), (2, "red herring")]).remove_from(documents(spark, texts))
-    assert dict(cleaned.collect()) == {0: f"{filler}«\n?» done", 1: f"{filler}\n", 3: "long " * 300_000 + "\n", 4: texts[4]}
+    expected = {0: f"{filler}«\n?» done", 1: f"{filler}\n", 3: "long " * 300_000 + "\n", 4: texts[4]}
+    assert dict(cleaned.collect()) == expected
     assert "Exchange" not in plan_of(cleaned)
 
 

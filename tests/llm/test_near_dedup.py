@@ -86,7 +86,7 @@ def test_components_of_a_long_chain_and_of_a_hub_with_the_largest_id(spark):
     links = [*pairwise(chain), *((2000, spoke) for spoke in range(1000, 1500)), (7, 7), (5000, 5000)]
     with Scratch(spark, "trial") as scratch:
         roots = bag(connected_components(literal_table(spark, links * 2, "a long, b long"), scratch))
-    assert roots == Counter([(node, 0) for node in range(1, 300)] + [(node, 1000) for node in (*range(1001, 1500), 2000)])
+    assert roots == Counter((node, 0 if node < 300 else 1000) for node in (*range(1, 300), *range(1001, 1500), 2000))
 
 
 def test_the_classes_of_all_documents_match_their_sql(spark, medium_dir):

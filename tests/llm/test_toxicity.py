@@ -1,7 +1,6 @@
 """Toxicity scores. The insults and their disguises are made up for the tests."""
 
 import random
-from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -89,6 +88,6 @@ def test_without_examples_of_both_labels_the_lexicon_stays_as_it_is(spark, marks
 
 def test_held_out_documents_are_classified_well(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).where("held_out")
-    counts = Counter(map(tuple, scored.join(read_table(spark, large_dir, "labels"), "doc_id")[["toxic", "predicted"]].collect()))
+    counts = bag(scored.join(read_table(spark, large_dir, "labels"), "doc_id").select("toxic", "predicted"))
     assert counts[1, 1] / (counts[1, 1] + counts[1, 0]) > 0.9
     assert counts[1, 1] / (counts[1, 1] + counts[0, 1]) > 0.95

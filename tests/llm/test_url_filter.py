@@ -14,7 +14,8 @@ from tests.llm.texts import by_id, with_extra_columns
 
 def outcomes(spark, hosts):
     """Pages for each host's numbers of bad and good ones, and one without an outcome."""
-    rows = [(f"http://{host}/", bad) for host, (n_bad, n_good) in hosts.items() for bad in [True] * n_bad + [False] * n_good + [None]]
+    marks = {host: [True] * n_bad + [False] * n_good + [None] for host, (n_bad, n_good) in hosts.items()}
+    rows = [(f"http://{host}/", bad) for host in hosts for bad in marks[host]]
     return literal_table(spark, rows, "url string, bad boolean")
 
 
@@ -58,9 +59,10 @@ def test_hosts_borrow_from_their_domain_and_rules_come_first(spark, either_looku
         "http://10.1.0.1/": ALLOW,
         "http://unrated.com/": ALLOW,
     }
-    extra = with_extra_columns(pages(spark, [*expected] * 2), "host", "site", "verdict", "bad_rate", "_salt", "_hot_key")
+    extra = with_extra_columns(pages(spark, [*expected] * 2), "host", "site", "verdict", "bad_rate", "_salt")
     judged = judge_urls(extra, host_reputation(outcomes(spark, hosts)), [Rule(ALLOW, "spam.co.uk", "/vetted")])
-    assert [(row.verdict, row["_salt"]) for row in by_id(judged)] == [(value, "_salt") for value in expected.values()] * 2
+    assert [row.verdict for row in by_id(judged)] == [*expected.values()] * 2
+    assert judged.select("site", "_salt").first() == ("site", "_salt")
 
 
 def test_shrunken_rates_beat_raw_ones_and_their_bounds_hold(spark):
