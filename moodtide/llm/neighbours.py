@@ -28,6 +28,7 @@ _KMEANS_PASSES = 12
 _TRIAL_QUERIES = 200
 _MIN_ENTRIES_PER_NEIGHBOUR = 16
 _QUERIES_PER_TASK = 4096
+_MIN_BLOCKS, _MAX_BLOCK_ENTRIES = 32, 8192
 
 
 @dataclass(frozen=True)
@@ -82,18 +83,18 @@ class MultiIndex:
     n_candidates: int
     k: int
 
-    def search(self, queries: DataFrame, block_entries: int = 8192) -> DataFrame:
+    def search(self, queries: DataFrame) -> DataFrame:
         """For each query (``vec_id``, ``embedding``): ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         The score is the exact Euclidean distance, and ties go to the smaller id. A query gets ``k`` rows, or all
         there are, and never the entry with its own id. Unusable queries get none; see ``build_index``.
 
-        Cells are packed into blocks of about ``block_entries``, and a larger cell is dealt over several. A task gets
-        one block with a bounded batch of the queries that visit it.
+        Cells are packed into blocks of bounded size, and a larger cell is dealt over several. A task gets one block
+        with a bounded batch of the queries that visit it.
         """
         queries = stored(_usable(queries, self.codebooks.dimension), "queries")
         n_batches = max(math.ceil(queries.count() / _QUERIES_PER_TASK), 1)
-        layout = _Layout(offsets_of(self.cell_sizes), block_entries)
+        layout = _Layout(offsets_of(self.cell_sizes), min(self.cell_sizes.sum() // _MIN_BLOCKS + 1, _MAX_BLOCK_ENTRIES))
         visit = partial(_visits, self.codebooks, layout, self.n_candidates)
         visits = map_rows(spread(queries), visit, _VISIT_SCHEMA)
         visits = stored(visits.withColumn("batch", F.pmod(F.xxhash64("query_id"), F.lit(n_batches))), "visits")
@@ -219,7 +220,7 @@ def _neighbour_depths(
 def _visits(codebooks: Codebooks, layout: _Layout, n_candidates: int, queries: Iterator[dict]) -> Iterator[tuple]:
     sizes = np.diff(layout.cell_offsets).tolist()
     for query in queries:
-        vector, cells, seen = np.array(query["embedding"]), [], 0
+        vector, cells, seen = query["embedding"], [], 0
         for cell in filter(sizes.__getitem__, codebooks.traverse(vector)):
             cells.append(cell)
             seen += sizes[cell]

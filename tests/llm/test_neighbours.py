@@ -40,7 +40,7 @@ def test_clustered_vectors_are_found_from_a_small_part_of_the_index(spark, monke
     matrix = chance.normal(size=(60, 12))[chance.integers(60, size=6000)] + 0.2 * chance.normal(size=(6000, 12))
     vectors = table(spark, enumerate(matrix.tolist()))
     index = build_index(vectors, max_training_vectors=1000)
-    share, n_queries = recall(index.search(vectors.where("vec_id % 50 = 0"), block_entries=64), matrix)
+    share, n_queries = recall(index.search(vectors.where("vec_id % 50 = 0")), matrix)
     assert index.entries.count() == 6000 > 10 * index.n_candidates
     assert share >= 0.9
     assert n_queries == 120
@@ -50,7 +50,7 @@ def test_a_cell_full_of_copies_is_dealt_over_blocks_and_ties_go_to_smaller_ids(s
     matrix = np.random.default_rng(2).normal(size=(1500, 4))
     matrix[::3] = 1
     vectors = table(spark, enumerate(matrix.tolist()))
-    found = build_index(vectors).search(vectors.where("vec_id = 6"), block_entries=50).orderBy("rank").collect()
+    found = build_index(vectors).search(vectors.where("vec_id = 6")).orderBy("rank").collect()
     assert [(row.vec_id, row.score) for row in found] == [(number, 0) for number in range(0, 33, 3) if number != 6]
 
 
