@@ -21,7 +21,6 @@ from moodtide.llm.folding import TextFolder
 from moodtide.llm.minhash import MinHasher
 from moodtide.llm.sampling import sample_per_class
 from moodtide.llm.scratch import Scratch
-from moodtide.scaling.partitions import spread
 from moodtide.sources.tables import literal_table
 
 # Common English abuse, weighted by how rarely it is meant harmlessly.
@@ -160,7 +159,7 @@ def fit_toxicity(
     """Extend a lexicon with the words and stems that mark toxic texts, in any language, and calibrate its score.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); other values and nulls are ignored, and a document with both
-    labels is toxic. The whole texts of at most ``max_examples_per_class`` documents per label are read, and at most
+    labels is toxic. At most ``max_examples_per_class`` whole texts per label are read, one per id, and at most
     ``max_entries`` entries and as many exceptions are learned. Without examples of both labels, ``start`` is returned.
     """
     start = start or ToxicityModel()
@@ -168,8 +167,8 @@ def fit_toxicity(
     chosen = sample_per_class(known, "toxic", "doc_id", max_examples_per_class)
     chosen = chosen.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     with Scratch(docs.sparkSession, "toxicity") as scratch:
-        labelled = spread(docs.select("doc_id", "text")).join(F.broadcast(chosen), "doc_id")
-        examples = _without_copies(labelled, scratch)
+        labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        examples = _without_copies(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), scratch)
         uses = scratch.store(_entry_uses(examples))
         is_word = ~F.col("entry").endswith(STEM_MARK)
         toxic_uses, clean_uses, n_candidates = uses.agg(
