@@ -59,6 +59,7 @@ _COST = 2.0
 _EPOCHS = 8
 # A text on the margin of a machine counts as 98% certain.
 _CERTAINTY_SLOPE = 4.0
+_LETTER = r"\p{L}"
 _SPACE = ord(" ")
 _LETTER_OR_SPACE = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
 
@@ -97,7 +98,12 @@ class LanguageIdentifier:
         return with_fields(docs, valid_text(), self._identify, "family string, lang_pred string, score double")
 
     def keep(self, docs: DataFrame, languages: Sequence[str] | None = None, min_score: float = 0.3) -> DataFrame:
-        """The rows, unchanged, that are in one of these languages (default: any learned one) with this score."""
+        """The rows, unchanged, that are in one of these languages (default: any learned one) with this score.
+
+        An identifier that has learned nothing has no ground to reject a text with a letter, unless languages are named.
+        """
+        if not self.languages and languages is None:
+            return docs.where(valid_text().rlike(_LETTER))
 
         def is_wanted(texts: pa.Array) -> dict:
             found = self._identify(texts)
@@ -109,7 +115,7 @@ class LanguageIdentifier:
     def _identify(self, texts: pa.Array) -> dict:
         family, language = np.full((2, len(texts)), UNDETERMINED, object)
         score = np.zeros(len(texts))
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         readable = np.flatnonzero(has_letter & bool(self.languages))
         texts = texts.take(readable)
         for part in chunks(texts, max_rows=_DENSE_ROWS):
@@ -131,7 +137,7 @@ def fit_language_identifier(
     side, so copies of a text count once.
     """
     labelled = docs.select(F.col("lang").cast("string"), valid_text().alias("text"))
-    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.col("text").rlike(_LETTER))
     with Scratch(docs.sparkSession, "language-id") as scratch:
         sample = scratch.store(sample_per_class(labelled, "lang", "text", max_texts_per_class))
         members = _by_family([row.lang for row in sample.select("lang").distinct().collect()], families)

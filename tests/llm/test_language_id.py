@@ -51,7 +51,8 @@ def test_only_texts_without_a_letter_are_undetermined(spark, identifier):
 
 def test_the_whole_text_decides_whatever_its_neighbours(spark, identifier):
     chance = random.Random(2)
-    texts = [prose(chance, 500, SYLLABLES["it"]) + " " + prose(chance, 300_000, SYLLABLES["de"]), "жаки", "laña moña"]
+    mostly_german = prose(chance, 500, SYLLABLES["it"]) + " " + prose(chance, 300_000, SYLLABLES["de"])
+    texts = [mostly_german, "жаки", "laña moña"]
     together = by_id(identifier.identify(documents(spark, texts).coalesce(1)))
     assert [row.lang_pred for row in together] == ["de", "made-up", "es"]
     assert identifier.identify(documents(spark, texts[2:])).first().score == together[2].score
@@ -67,6 +68,7 @@ def test_the_first_class_wins_a_tie():
 def test_fewer_than_two_languages_need_no_machine(spark, languages, expected):
     identifier = fit_language_identifier(labelled(spark, 0, 2, languages))
     assert identifier.identify(documents(spark, ["words"])).first().lang_pred == expected
+    assert identifier.keep(documents(spark, ["words", "1", None])).count() == 1
     assert identifier.identify(documents(spark, [])).isEmpty()
 
 
