@@ -1,8 +1,11 @@
 """From raw documents to token ids: drop toxic, unreadable and near-duplicate texts, cut test items out, and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the side tables.
+Stages carry extra columns along, give no rows for no rows, and treat repeated rows alike until they are deduplicated.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from moodtide.llm.pieces import PieceModel
 from moodtide.llm.scratch import Scratch, stored, temporary_name
 from moodtide.llm.toxicity import fit_toxicity
 from moodtide.scaling.partitions import spread
+from moodtide.session import get_session
 from moodtide.sources.tables import read_table
 
 
@@ -22,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or fit none of the languages in ``lang``; all, if none has a ``lang``."""
+    """Drop the documents that have no letter, or that fit none of the languages in ``lang``, if there are any."""
     return fit_language_identifier(docs).keep(spread(docs))
 
 
@@ -63,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return stored(last_stage(spark, docs, sf_dir), last_name)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(get_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
