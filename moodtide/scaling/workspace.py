@@ -6,7 +6,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -18,6 +17,8 @@ from moodtide.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_VERIFIED_FOLDERS: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without; it gets a temporary one.
@@ -31,8 +32,10 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="moodtide-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    elif not context.master.startswith("local") and not _is_shared(spark, folder):
-        raise RuntimeError(f"{CHECKPOINT_SETTING} is {folder}, which the machines of the cluster do not share")
+    elif not context.master.startswith("local") and folder not in _VERIFIED_FOLDERS:
+        if not _is_shared(spark, folder):
+            raise RuntimeError(f"{CHECKPOINT_SETTING} is {folder}, which the machines of the cluster do not share")
+        _VERIFIED_FOLDERS.add(folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -59,7 +62,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@cache
 def _is_shared(spark: SparkSession, folder: str) -> bool:
     """A local path may be a network mount. It is one if what the executors write there can be read back."""
     if (urlparse(folder).scheme or urlparse(files.qualified(spark, folder)).scheme) != "file":
