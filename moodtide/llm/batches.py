@@ -13,10 +13,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from moodtide.llm.scratch import temporary_name
+from moodtide.scaling.partitions import spread
 
 Kernel = Callable[[pa.Array], Mapping[str, object]]
 
 _OBJECT_ROWS = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Give every core a share of the documents, and make their session send Python 4 MB at a time from now on.
+
+    Spark's default batches of long texts cost each task some hundred megabytes outside the heap. A session that has a
+    batch size of its own keeps it.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, "4m")
+    return spread(docs)
 
 
 def chunks(values: pa.Array, max_size: int = 1 << 20, max_rows: int = 1024) -> Iterator[slice]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtide.llm.batches import in_small_batches
 from moodtide.llm.decontamination import Benchmark
 from moodtide.llm.language_id import fit_language_identifier
 from moodtide.llm.lm_scoring import fit_ngram_model
@@ -14,7 +15,6 @@ from moodtide.llm.sampling import in_fold
 from moodtide.llm.sharding import assign_shards
 from moodtide.llm.toxicity import TOXIC_SCORE, fit_toxicity
 from moodtide.llm.url_filter import ALLOW, BLOCK, Rule, host_reputation, judge_urls, shows_spam
-from moodtide.scaling.partitions import spread
 from moodtide.sources.tables import read_table
 
 URL_RULES = (
@@ -28,23 +28,22 @@ URL_RULES = (
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is, by a lexicon that has not seen the labels of the held-out third."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(F.col("doc_id"), 1, 3)
+    docs, held_out = _texts(spark, data_dir), in_fold(F.col("doc_id"), 1, 3)
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
-    scored = model.score(spread(docs.select("doc_id", "text")))
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_words", "n_matches")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted, "n_words", "n_matches")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by machines that have not seen the held-out quarter."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(F.col("doc_id"), 2, 4)
-    identified = fit_language_identifier(docs.where(~held_out)).identify(spread(docs.select("doc_id", "text")))
+    identified = fit_language_identifier(docs.where(~held_out)).identify(_texts(spark, data_dir))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log probability of each document under a trigram model of all but the held-out fifth."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(F.col("doc_id"), 1, 5)
+    docs, held_out = _texts(spark, data_dir), in_fold(F.col("doc_id"), 1, 5)
     model = fit_ngram_model(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     return model.score(docs).select(
@@ -54,9 +53,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
-    model = PieceModel.load(spark)
-    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return model.round_trip(docs).select(
+    return PieceModel.load(spark).round_trip(_texts(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -66,8 +63,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in runs of ten from a test item, and which items those are."""
-    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    found = Benchmark(read_table(spark, data_dir, "benchmark")).find_in(docs)
+    found = Benchmark(read_table(spark, data_dir, "benchmark")).find_in(_texts(spark, data_dir))
     return found.select(
         "doc_id",
         "n_words",
@@ -162,3 +158,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     reputation = host_reputation(pages.select("url", shows_spam(F.col("html")).alias("bad")))
     judged = judge_urls(pages.select("page_id", "url"), reputation, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_at_least")
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return in_small_batches(read_table(spark, data_dir, "documents").select("doc_id", "text"))
