@@ -9,25 +9,25 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtide.llm.batches import in_small_batches
 from moodtide.llm.decontamination import Benchmark
 from moodtide.llm.language_id import fit_language_identifier
 from moodtide.llm.near_dedup import drop_near_duplicates
 from moodtide.llm.pieces import PieceModel
 from moodtide.llm.scratch import Scratch, stored, temporary_name
 from moodtide.llm.toxicity import fit_toxicity
-from moodtide.scaling.partitions import spread
 from moodtide.session import get_session
 from moodtide.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon learned from ``labels`` finds toxic. Null and empty texts stay."""
-    return fit_toxicity(docs, read_table(spark, sf_dir, "labels")).drop_toxic(spread(docs))
+    return fit_toxicity(docs, read_table(spark, sf_dir, "labels")).drop_toxic(in_small_batches(docs))
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or that fit none of the languages in ``lang``, if there are any."""
-    return fit_language_identifier(docs).keep(spread(docs))
+    return fit_language_identifier(docs).keep(in_small_batches(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,14 +39,14 @@ def cut_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Cut passages of ``benchmark`` out and correct ``n_chars``. Documents that are mostly such passages go."""
     length_before = temporary_name("length")
     benchmark = Benchmark(read_table(spark, sf_dir, "benchmark"))
-    cleaned = benchmark.remove_from(spread(docs).withColumn(length_before, F.length("text")))
+    cleaned = benchmark.remove_from(in_small_batches(docs).withColumn(length_before, F.length("text")))
     n_chars = F.when(F.length("text") != F.col(length_before), F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).drop(length_before)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ``ids`` and their number; a null or empty text has none."""
-    encoded = PieceModel.load(spark).encode(spread(docs))
+    encoded = PieceModel.load(spark).encode(in_small_batches(docs))
     return encoded.drop("text").withColumn("n_tokens", F.size("ids").cast("long"))
 
 
