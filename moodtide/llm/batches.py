@@ -18,17 +18,20 @@ from moodtide.scaling.partitions import spread
 Kernel = Callable[[pa.Array], Mapping[str, object]]
 
 _OBJECT_ROWS = 64
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
-    """Give every core a share of the documents, and make their session send Python 4 MB at a time from now on.
+    """Give every core a share of the documents, and make their session read and send small batches from now on.
 
-    Spark's default batches of long texts cost each task some hundred megabytes outside the heap. A session that has a
-    batch size of its own keeps it.
+    With long texts, Spark's default batches cost each task some hundred megabytes. Sizes that the session sets itself
+    are left alone.
     """
-    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, "4m")
+    for name, size in _SMALL_BATCHES.items():
+        docs.sparkSession.conf.set(name, docs.sparkSession.conf.get(name, size))
     return spread(docs)
 
 
@@ -50,9 +53,11 @@ def computed(argument: Column, kernel: Kernel, schema: str) -> Column:
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
-    def compute(values: pa.Array) -> pa.Array:
-        parts = [pa.record_batch(kernel(values[part]), schema=arrow_schema) for part in chunks(values)]
-        return pa.concat_batches(parts).to_struct_array()
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_freed_memory()
+        for values in batches:
+            parts = [pa.record_batch(kernel(values[part]), schema=arrow_schema) for part in chunks(values)]
+            yield pa.concat_batches(parts).to_struct_array()
 
     # Declared nondeterministic only so that a filter on a field does not make Spark run the kernel twice.
     return F.arrow_udf(compute, fields).asNondeterministic()(argument)
@@ -146,6 +151,12 @@ def _as_rows(batch: pa.RecordBatch) -> Iterator[dict]:
     return (dict(zip(batch.column_names, row)) for row in zip(*map(values, batch.columns)))
 
 
+def _release_freed_memory() -> None:
+    """Workers are reused, so give back what earlier tasks have left in the heaps of Arrow and the C library."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _retain_freed_memory() -> None:
     """Once glibc has freed a block this large, it reuses smaller ones instead of faulting in new pages for each."""
     np.empty(31 << 20, np.uint8)

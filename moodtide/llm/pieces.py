@@ -29,8 +29,9 @@ SPACE_MARK = "▁"
 
 _AFTER_A_SPACE = re.compile(" ( *[^ ]*)")
 _UNDECODABLE_BYTE = re.compile("[\udc80-\udcff]")
-_REMEMBERED_BYTES = 100 << 20
-_ENTRY_BYTES = 64
+_MAX_KNOWN_WORDS = 160_000
+_MAX_KNOWN_WORD_LENGTH = 40
+_MAX_TESTED_PAIRS = 300_000
 # A text on which models that normalise, squeeze spaces or do not merge give themselves away.
 _PROBE = "  Unbelievably ﬁne\tＴokenisers  agree:\n½ naïve internationalization 1234 \U0001fae0 "
 
@@ -125,8 +126,12 @@ class PrefixTableEncoder:
     def __init__(self, model: PieceModel):
         self._model = model
         self._pieces = {token: piece for piece, token in model.ids.items()}
-        self._histories = {}
-        self._start_afresh()
+        self._histories, self._words, self._n_tested = {}, {}, 0
+        # With each piece, the automaton keeps which of the pieces tested so far may come before it.
+        self._automaton = ahocorasick.Automaton()
+        for piece, token in model.ids.items():
+            self._automaton.add_word(piece, (token, len(piece), {}))
+        self._automaton.make_automaton()
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers. No piece reaches across the start of a run of spaces."""
@@ -137,14 +142,6 @@ class PrefixTableEncoder:
         known, fresh = self._words.get, self._encode_word
         return b"".join([known(word) or fresh(word) for word in words])
 
-    def _start_afresh(self) -> None:
-        """With each piece, the automaton keeps which of the pieces tested so far may come before it."""
-        self._words, self._room = {}, _REMEMBERED_BYTES
-        self._automaton = ahocorasick.Automaton()
-        for piece, token in self._model.ids.items():
-            self._automaton.add_word(piece, (token, len(piece), {}))
-        self._automaton.make_automaton()
-
     def _encode_word(self, word: str) -> bytes:
         """The ids of a space and the word."""
         # None stands for the empty prefix, at index -1, and for prefixes that end in a character without a piece.
@@ -154,7 +151,7 @@ class PrefixTableEncoder:
                 before = last_piece[end - length]
                 if before not in may_follow:
                     may_follow[before] = self._are_compatible(before, token)
-                    self._room -= _ENTRY_BYTES
+                    self._n_tested += 1
                 if may_follow[before]:
                     last_piece[end] = token
         ids, end = array("i"), len(word)
@@ -166,12 +163,22 @@ class PrefixTableEncoder:
                 ids.append(token)
                 end -= len(self._pieces[token])
         ids.reverse()
-        encoded = self._words[word] = ids.tobytes()
-        self._room -= 2 * (_ENTRY_BYTES + len(encoded))
-        if self._room < 0:
-            self._start_afresh()
+        if len(self._words) >= _MAX_KNOWN_WORDS or self._n_tested >= _MAX_TESTED_PAIRS:
+            self._forget()
+        encoded = ids.tobytes()
+        if len(word) <= _MAX_KNOWN_WORD_LENGTH:
+            self._words[word] = encoded
         return encoded
 
+    def _forget(self) -> None:
+        """The words that came last go, since common words turn up early."""
+        while len(self._words) > _MAX_KNOWN_WORDS * 3 // 4:
+            self._words.popitem()
+        if self._n_tested >= _MAX_TESTED_PAIRS:
+            self._n_tested = 0
+            for _, _, may_follow in self._automaton.values():
+                may_follow.clear()
+
     def _are_compatible(self, before: int | None, after: int) -> bool:
         """Replay the merges inside both pieces in order, and see whether one across the border would come first."""
         right = self._history(after)
