@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from moodtide.ml.embeddings import WIDTH, embed_posts, fit_word_vectors
 from moodtide.ml.persistence import model_folder, replacing_model
-from moodtide.ml.splits import SEED
-from moodtide.scaling.workspace import cached, cut_lineage
+from moodtide.ml.splits import SEED, TRAIN, side
+from moodtide.scaling.workspace import cut_lineage
 
 HIDDEN_UNITS = 100
 
@@ -25,23 +25,24 @@ class PerceptronModel:
     network: PipelineModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, iterations: int = 20) -> "PerceptronModel":
-        """Learn the vectors and then the network from rows with ``words`` and a 0/1 ``label``.
+    def fit_and_score(cls, examples: DataFrame, iterations: int = 20) -> tuple["PerceptronModel", DataFrame]:
+        """Learn from the training side of rows with ``words`` and a 0/1 ``label``; add a ``probability`` to all.
 
-        The network has no weight penalty; ending its training early is what keeps it from memorizing noisy labels.
+        The rows are embedded once for both. The network has no weight penalty; ending its training early is what keeps
+        it from memorizing noisy labels.
         """
-        vectors = cut_lineage(fit_word_vectors(examples))
+        vectors = cut_lineage(fit_word_vectors(side(examples, TRAIN)))
+        embedded = cut_lineage(_embedded(examples, vectors))
         stages = [
             StandardScaler(inputCol="embedding", outputCol="features", withMean=True),
             MultilayerPerceptronClassifier(layers=[WIDTH, HIDDEN_UNITS, 2], maxIter=iterations, seed=SEED),
         ]
-        with cached(_embedded(examples, vectors).select("label", "embedding")) as embedded:
-            return cls(vectors, Pipeline(stages=stages).fit(embedded))
+        model = cls(vectors, Pipeline(stages=stages).fit(side(embedded, TRAIN)))
+        return model, model._scored(embedded, examples.columns)
 
     def with_probability(self, tokenized: DataFrame) -> DataFrame:
         """Add the ``probability`` that each row's ``words`` are positive."""
-        scored = self.network.transform(_embedded(tokenized, self.vectors))
-        return scored.select(*tokenized.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+        return self._scored(_embedded(tokenized, self.vectors), tokenized.columns)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the network and the vectors in the place of an earlier model."""
@@ -55,6 +56,10 @@ class PerceptronModel:
         folder = model_folder(spark, path)
         return cls(spark.read.parquet(f"{folder}/word_vectors"), PipelineModel.load(folder))
 
+    def _scored(self, embedded: DataFrame, columns: list[str]) -> DataFrame:
+        probability = vector_to_array(F.col("probability"))[1].alias("probability")
+        return self.network.transform(embedded).select(*columns, probability)
+
 
 def _embedded(tokenized: DataFrame, vectors: DataFrame) -> DataFrame:
     return embed_posts(tokenized, vectors).withColumn("embedding", array_to_vector(F.col("embedding")))

@@ -23,7 +23,7 @@ from moodtide.ml.features import N_BUCKETS
 from moodtide.ml.lstm import Adam, Network
 from moodtide.ml.partial_sums import as_list_array, sum_over_partitions
 from moodtide.ml.persistence import model_folder, replacing_model
-from moodtide.ml.splits import SEED
+from moodtide.ml.splits import SEED, TRAIN, side
 from moodtide.scaling.workspace import cut_lineage
 
 DEFAULT_NETWORK = Network(n_tokens=N_BUCKETS, width=WIDTH, units=100)
@@ -74,6 +74,12 @@ class RecurrentModel:
             shared.destroy()
         return cls(network, state[0])
 
+    @classmethod
+    def fit_and_score(cls, examples: DataFrame) -> tuple["RecurrentModel", DataFrame]:
+        """``fit`` on the training side of the rows, and add a ``probability`` to all."""
+        model = cls.fit(side(examples, TRAIN))
+        return model, model.with_probability(examples)
+
     def with_probability(self, tokenized: DataFrame) -> DataFrame:
         """Add the ``probability`` that each row's ``words`` are positive."""
         network = self.network

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.labels import encode_binary_label
-from moodtide.ml.classifier import SENTIMENT_TASK, Task, classify, fit_classifier
+from moodtide.ml.classifier import SENTIMENT_TASK, Task, classify, classify_counts, fit_classifier, fit_on_counts
 from moodtide.ml.context_lemmas import ContextLemmatizer
 from moodtide.ml.embeddings import fit_word_vectors
 from moodtide.ml.features import TEXT, count_terms, fit_tfidf, tokenize, with_nonzero_entries
@@ -47,9 +47,10 @@ class Evaluation:
 def train_classifier(rows: DataFrame, model_path: str, task: Task = SENTIMENT_TASK, key: str = SAMPLE_ID) -> Evaluation:
     """Fit the text classifier on about four fifths of the keys, save it, and measure its accuracy on the rest."""
     examples = random_split(task.examples(_keyed(rows, key)), key)
-    model = fit_classifier(side(examples, TRAIN), task)
+    counted = cut_lineage(count_terms(examples, task.text_column).drop("words"))
+    model = fit_on_counts(side(counted, TRAIN).select("label", "term_counts"), task)
     save_model(rows.sparkSession, model, model_path)
-    predictions = classify(model, examples)
+    predictions = classify_counts(model, counted).drop("term_counts")
     return Evaluation(predictions, reported(accuracy(side(predictions, TEST))))
 
 
@@ -113,14 +114,13 @@ def train_network(rows: DataFrame, model_path: str, network: str = "perceptron")
     texts = with_text(require_columns(_keyed(rows, SAMPLE_ID), [TEXT, "sentiment"]), TEXT)
     labelled = texts.select(SAMPLE_ID, TEXT, encode_binary_label(F.col("sentiment")).alias("label"))
     examples = tokenize(exact_split(cut_lineage(spread(labelled)), SAMPLE_ID))
-    training = side(examples, TRAIN)
-    if training.isEmpty():
+    if side(examples, TRAIN).isEmpty():
         raise ValueError("There are no rows to train on")
-    model = NETWORKS[network].fit(training)
+    model, scored = NETWORKS[network].fit_and_score(examples)
     model.save(rows.sparkSession, model_path)
 
     probability = F.round("probability", _PROBABILITY_DIGITS).alias("probability")
-    scored = model.with_probability(examples).select(SAMPLE_ID, "label", "split", probability)
+    scored = scored.select(SAMPLE_ID, "label", "split", probability)
     predictions = cut_lineage(scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int")))
     return Evaluation(predictions, reported(binary_metrics(predictions)))
 
