@@ -1,8 +1,7 @@
 """Elias-Fano coding of sorted integers, with access and successor search for many positions at once.
 
 The low bits of each value are stored as they are. The high bits are stored in unary: value ``i`` sets bit
-``high + i`` of a bitmap. The best split takes about ``2 + log2(largest / count)`` bits per value. The low parts here
-are always whole machine integers, which costs a few bits more and makes reading them ten times as fast.
+``high + i`` of a bitmap. That takes under ``2 + log2(largest / count)`` bits per value.
 """
 
 from dataclasses import dataclass
@@ -12,7 +11,8 @@ import numpy as np
 
 from moodtide.llm.batches import offsets_of
 
-_LOW_TYPES = {0: "<u1", 8: "<u1", 16: "<u2", 32: "<u4", 48: "<u8"}
+# Low bits are read with one unaligned 64-bit load.
+_MAX_LOW_BITS = 56
 _HEADER_WORDS = 3
 _SAMPLE_BITS = 4
 # For each byte, the positions of its set bits first.
@@ -27,15 +27,15 @@ class EliasFano:
 
     @classmethod
     def encode(cls, values: np.ndarray) -> "EliasFano":
-        """The words are the count, the number of low bits, the length of the bitmap, the bitmap and the low parts."""
+        """The words are the count, the number of low bits, the length of the bitmap, the bitmap and the low bits."""
         largest = int(values.max(initial=0))
-        low_bits = min(_LOW_TYPES, key=lambda bits: bits * len(values) + (largest >> bits))
+        low_bits = min(max(largest // max(len(values), 1), 1).bit_length() - 1, _MAX_LOW_BITS)
         unary = np.zeros(len(values) + (largest >> low_bits) + 2, bool)
         # The bitmap starts with a zero, so that every run of ones lies between two zeros.
         unary[(values >> low_bits) + np.arange(1, len(values) + 1)] = True
-        high = _as_words(np.packbits(unary, bitorder="little"))
-        low = (values & ((1 << low_bits) - 1)).astype(_LOW_TYPES[low_bits])[: None if low_bits else 0]
-        return cls(np.concatenate([np.array([len(values), low_bits, len(high)], np.uint64), high, _as_words(low)]))
+        as_bytes = values.astype("<i8").view(np.uint8).reshape(-1, 8)
+        high, low = _packed(unary), _packed(np.unpackbits(as_bytes, axis=1, count=low_bits, bitorder="little"))
+        return cls(np.concatenate([np.array([len(values), low_bits, len(high)], np.uint64), high, low]))
 
     def __len__(self) -> int:
         return int(self.words[0])
@@ -54,14 +54,14 @@ class EliasFano:
         The zeros of the bitmap lead straight to the values with the same high bits; only those are bisected.
         """
         high = np.minimum(values >> self._low_bits, self._zeros.count - 2)
-        low = (values & ((1 << self._low_bits) - 1)).astype(self._low.dtype)
+        low = values & ((1 << self._low_bits) - 1)
         opening, closing = self._zeros.select_two(high)
         stops = np.minimum(stops, closing - high - 1)
         successors = self._bisect(low, np.maximum(starts, opening - high), stops)
-        return (successors + 1) * ((successors < stops) & (self._low.take(successors, mode="clip") == low)) - 1
+        return (successors + 1) * ((successors < stops) & (self._low(successors) == low)) - 1
 
     def _bisect(self, low: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """The first position in each range whose low part is no smaller, found in steps that halve.
+        """The first position in each range whose low bits are no smaller, found in steps that halve.
 
         The ranges are ordered by length, so those that a step concerns are always the last ones.
         """
@@ -70,22 +70,27 @@ class EliasFano:
         low, smaller, last = low[order], starts[order] - 1, stops[order] - 1
         for step, first in reversed(list(enumerate(np.bincount(n_steps).cumsum()[:-1]))):
             strides = np.minimum(last[first:] - smaller[first:], 1 << step)
-            strides *= self._low.take(smaller[first:] + strides, mode="clip") < low[first:]
+            strides *= self._low(smaller[first:] + strides) < low[first:]
             smaller[first:] += strides
         found = np.empty_like(smaller)
         found[order] = smaller + 1
         return found
 
     def _values(self, positions: np.ndarray, bits: np.ndarray) -> np.ndarray:
-        return (bits - positions - 1) << self._low_bits | self._low.take(positions, mode="clip").astype(np.int64)
+        return (bits - positions - 1) << self._low_bits | self._low(positions)
+
+    def _low(self, positions: np.ndarray) -> np.ndarray:
+        bit = positions * self._low_bits
+        return self._low_at_byte[bit >> 3] >> (bit & 7) & ((1 << self._low_bits) - 1)
 
     @cached_property
     def _low_bits(self) -> int:
         return int(self.words[1])
 
     @cached_property
-    def _low(self) -> np.ndarray:
-        return self.words[_HEADER_WORDS + int(self.words[2]) :].view(_LOW_TYPES[self._low_bits])
+    def _low_at_byte(self) -> np.ndarray:
+        low = self.words[_HEADER_WORDS + int(self.words[2]) :]
+        return np.ndarray(low.nbytes - 7, "<i8", low, strides=(1,))
 
     @cached_property
     def _ones(self) -> "_Bitmap":
@@ -131,6 +136,7 @@ class _Bitmap:
         return bits, next_bits
 
 
-def _as_words(data: np.ndarray) -> np.ndarray:
-    """The data as 64-bit words, followed by at least one word of zeros."""
-    return np.concatenate([data.view(np.uint8), np.zeros(8 + -data.nbytes % 8, np.uint8)]).view("<u8")
+def _packed(bits: np.ndarray) -> np.ndarray:
+    """The bits as 64-bit words, followed by at least one word of zeros."""
+    data = np.packbits(bits, bitorder="little")
+    return np.concatenate([data, np.zeros(8 + -len(data) % 8, np.uint8)]).view("<u8")
