@@ -4,6 +4,7 @@ The model grows with the corpus, so it is never broadcast. N-grams travel in pac
 shards, and only sums per document travel on. Sums are kept in fixed point, so they do not depend on their order.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -38,7 +39,8 @@ from moodtide.sources.tables import literal_table
 # Every token, and the one class of all unseen words, counts this much more than it was seen.
 _PSEUDO_COUNT = 0.5
 _UNITS_PER_LOG10 = 1 << 32
-_SHARDS_PER_ROUTE = 8
+# The more shards a route has, the fewer sums each document needs; but a small model should still occupy many tasks.
+_MAX_SHARDS_PER_ROUTE, _MIN_ROUTES = 8, 16
 _SUMS = ("n_ends", "n_tokens", "n_known", "base_score", "score")
 # A row holds either sums for a document, or one use of a rare token that still lacks its unigram count.
 _ANSWERS = pa.schema(
@@ -152,10 +154,11 @@ class _Router:
     shard_map: ShardMap
 
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards_per_route = min(math.ceil(self.shard_map.n_shards / _MIN_ROUTES), _MAX_SHARDS_PER_ROUTE)
         for batch in batches:
             for part in chunks(batch["text"], TEXT_BLOCK_BYTES, TEXT_BLOCK_ROWS):
                 ngrams, lengths = self.common.ngrams(batch["text"][part], self.shard_map.order)
-                routes = self.shard_map.shards(ngrams) % self.shard_map.n_shards // _SHARDS_PER_ROUTE
+                routes = self.shard_map.shards(ngrams) % self.shard_map.n_shards // shards_per_route
                 order = grouping_order(routes)
                 routes, keys = routes[order], np.repeat(batch["key"][part].to_numpy(), lengths)[order]
                 firsts = np.flatnonzero(starts_run(routes) | starts_run(keys))

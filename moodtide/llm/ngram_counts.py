@@ -19,6 +19,7 @@ from moodtide.llm.ngram_trie import NO_WORD, RANK_LIMIT, NgramTrie, summed
 from moodtide.llm.packets import pack, portions, unpack
 from moodtide.llm.scratch import written
 from moodtide.llm.words import Words
+from moodtide.scaling.partitions import tasks_for
 
 # The end of a text, which also serves as the context before its first word.
 END = 1
@@ -27,6 +28,7 @@ TEXT_BLOCK_ROWS = 1 << 16
 PORTION_BYTES = 2 << 20
 
 _FIRST_RANK = 2
+_MAX_SHARDS_PER_TASK = 4
 _PACKET_SCHEMA = "shard long, ngrams binary"
 # A word's contexts are dealt over several shards if they would fill more than this share of one.
 _MAX_SHARD_SHARE = 1 / 2
@@ -151,10 +153,14 @@ class TrieWriter:
             return packets.union(shards.select("id", F.lit(b"")))
 
         packets = with_every_shard(texts.mapInArrow(count, _PACKET_SCHEMA), 0)
-        packets = _by_shard(packets).mapInArrow(self._write_ordinary, _PACKET_SCHEMA)
-        packets = _by_shard(packets).mapInArrow(self._sum_crowded, _PACKET_SCHEMA)
-        packets = with_every_shard(packets, self.shard_map.n_shards)
-        written(_by_shard(packets).mapInArrow(self._write_crowded, "shard long"), f"{self.shard_map.folder}/shards")
+        packets = self._by_shard(packets).mapInArrow(self._write_ordinary, _PACKET_SCHEMA)
+        packets = self._by_shard(packets).mapInArrow(self._sum_crowded, _PACKET_SCHEMA)
+        packets = self._by_shard(with_every_shard(packets, self.shard_map.n_shards))
+        written(packets.mapInArrow(self._write_crowded, "shard long"), f"{self.shard_map.folder}/shards")
+
+    def _by_shard(self, packets: DataFrame) -> DataFrame:
+        n_tasks = tasks_for(packets.sparkSession, self.shard_map.n_shards, _MAX_SHARDS_PER_TASK)
+        return packets.repartitionById(n_tasks, F.col("shard").cast("int")).sortWithinPartitions("shard")
 
     def _write_ordinary(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, pieces in runs(batches, "shard"):
@@ -220,7 +226,3 @@ def _packets(ngrams: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> pa.R
     order = grouping_order(shards)
     packed = pack(np.vstack([ngrams, counts]).take(order, axis=1), shards[order])
     return pa.record_batch(list(packed), ["shard", "ngrams"])
-
-
-def _by_shard(packets: DataFrame) -> DataFrame:
-    return packets.repartition("shard").sortWithinPartitions("shard")
