@@ -7,6 +7,7 @@ which joins a large group of near copies in linear time. The second compares acr
 that are both in the bucket's largest group by then. So nothing is capped, and no link between groups is lost.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from moodtide.scaling.partitions import spread
 
 # A document takes one place in a block, and one more for each so many shingles.
 _SHINGLES_PER_PLACE = 1024
+# The first visit copies no block, so smaller ones only save it comparisons.
+_FIRST_VISIT_PARTS = 8
 
 
 def near_duplicate_classes(
@@ -45,7 +48,7 @@ def near_duplicate_classes(
         copy_links = linkable.join(originals, "digest").select("doc_id", "other")
 
         comparer = _Comparer(hasher, min_percent)
-        members = _bucket_members(sets, block_size, scratch)
+        members = _bucket_members(sets, math.ceil(block_size / _FIRST_VISIT_PARTS), scratch)
         links = comparer.links(_tiles_within_blocks(members), sets, docs, scratch)
         roots = connected_components(scratch.store(links.union(copy_links)), scratch)
         divided = members.where(F.col("n_blocks") > 1)

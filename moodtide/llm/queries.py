@@ -36,8 +36,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by machines that have not seen the held-out quarter."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(F.col("doc_id"), 2, 4)
-    identified = fit_language_identifier(docs.where(~held_out)).identify(_texts(spark, data_dir))
+    docs, held_out = _texts(spark, data_dir, "lang"), in_fold(F.col("doc_id"), 2, 4)
+    identified = fit_language_identifier(docs.where(~held_out)).identify(docs)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
 
 
@@ -119,7 +119,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of each document when those that share 80% of their word pairs are linked."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"), MinHasher(shingle_words=2))
+    return near_duplicate_classes(_texts(spark, data_dir), MinHasher(shingle_words=2))
 
 
 NEAR_DUPLICATES_SQL = r"""
@@ -160,5 +160,5 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_at_least")
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return in_small_batches(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+def _texts(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
+    return in_small_batches(read_table(spark, data_dir, "documents").select("doc_id", "text", *more_columns))
