@@ -8,6 +8,7 @@ the edge of the mask. Control strings in a text are escaped as well, which keeps
 import base64
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from moodtide.llm.batches import map_rows, offsets_of, valid_text
 from moodtide.llm.tokenizer_files import read_tokenizer_file
+from moodtide.scaling.joins import LookupJoin
+from moodtide.scaling.workspace import cut_lineage
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -29,6 +32,7 @@ CONTROL_STRINGS = ("<|endoftext|>", TURN_START, TURN_END)
 # The pattern that the byte-level vocabularies split text by before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_PLACE_SCHEMA = "conv_id long, part long, piece int, is_whole boolean"
 _ESCAPES = {"<|": r"<\|", "<\\": r"<\\", "\n": r"<\n"}
 _ORIGINALS = {escaped: original for original, escaped in _ESCAPES.items()}
 # Merging takes quadratic time in an unbroken run, so a longer one is encoded in parts.
@@ -62,14 +66,14 @@ class ChatTemplate:
         return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
     def format(self, turns: DataFrame, turns_per_part: int = 256, max_tokens: int = 1 << 16) -> DataFrame:
-        """Rows of ``conv_id``, ``part``, ``piece``, ``input_ids`` and ``loss_mask`` from rows of turns.
+        """Rows of ``conv_id``, ``part``, ``piece``, ``is_whole``, ``input_ids`` and ``loss_mask`` from rows of turns.
 
         Only ``conv_id``, ``turn``, ``role`` and ``text`` are read. Most conversations become one row. A long one is
         shared out over tasks in parts of ``turns_per_part`` turn numbers, and a part is cut between turns into pieces
         of at most ``max_tokens``; a longer turn is a piece alone. Joined in order, they are the whole conversation.
 
-        A null role or text is empty, and rows without a ``conv_id`` are one conversation. Unnumbered turns come
-        last. Rows with the same number all stay, ordered by role and text.
+        A null role or text is empty, and rows without a ``conv_id`` are one conversation that is never whole.
+        Unnumbered turns come last. Rows with the same number all stay, ordered by role and text.
         """
         rows = turns.select(
             F.col("conv_id").cast("long"),
@@ -78,15 +82,18 @@ class ChatTemplate:
             valid_text("role").alias("role"),
             valid_text().alias("text"),
         )
+        parts = rows.groupBy("conv_id").agg((F.min("part") < F.max("part")).alias("has_parts"))
+        rows = LookupJoin(rows, "conv_id").join(cut_lineage(parts.where("has_parts")), "left")
         order = ("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
 
         def assemble(ordered: Iterator[dict]) -> Iterator[tuple]:
-            for (conv_id, part), members in groupby(ordered, itemgetter("conv_id", "part")):
+            for (conv_id, part, has_parts), members in groupby(ordered, itemgetter("conv_id", "part", "has_parts")):
                 encoded = (self._segments(turn["role"], turn["text"]) for turn in members)
-                for piece, segments in enumerate(_pieces(encoded, max_tokens)):
-                    yield conv_id, part, piece, *_spliced(segments)
+                for piece, (segments, is_last) in enumerate(_pieces(encoded, max_tokens)):
+                    is_whole = conv_id is not None and not has_parts and piece == 0 and is_last
+                    yield conv_id, part, piece, is_whole, *_spliced(segments)
 
-        schema = "conv_id long, part long, piece int, input_ids array<int>, loss_mask array<boolean>"
+        schema = f"{_PLACE_SCHEMA}, input_ids array<int>, loss_mask array<boolean>"
         return map_rows(rows.repartition("conv_id", "part").sortWithinPartitions(*order), assemble, schema)
 
     def read_back(self, formatted: DataFrame) -> DataFrame:
@@ -97,14 +104,14 @@ class ChatTemplate:
 
         def decode(rows: Iterator[dict]) -> Iterator[tuple]:
             for row in rows:
-                ids, mask = row["input_ids"], row["loss_mask"]
+                *place, ids, mask = row.values()
                 spans = zip(np.flatnonzero(ids == self._start_id) + 1, np.flatnonzero(ids == self._end_id))
                 turns = [self._decoded_turn(ids[start:stop], mask[start:stop]) for start, stop in spans]
-                yield row["conv_id"], row["part"], row["piece"], turns, len(self.render(ids.tolist()))
+                yield *place, turns, len(self.render(ids.tolist()))
 
         turn = "struct<role: string, text: string, loss_text: string>"
-        schema = f"conv_id long, part long, piece int, turns array<{turn}>, formatted_chars long"
-        return map_rows(formatted.select("conv_id", "part", "piece", "input_ids", "loss_mask"), decode, schema)
+        columns = formatted.select("conv_id", "part", "piece", "is_whole", "input_ids", "loss_mask")
+        return map_rows(columns, decode, f"{_PLACE_SCHEMA}, turns array<{turn}>, formatted_chars long")
 
     def render(self, ids: Sequence[int]) -> str:
         """The text form of some ids, with markers and escapes."""
@@ -142,37 +149,44 @@ class ChatTemplate:
 def conversation_digests(decoded: DataFrame) -> DataFrame:
     """Per conversation of ``read_back``: counts and SHA-256 digests by which to compare it with its source.
 
-    A digest has to be computed in order, so the pieces of a conversation stream through one task, one at a time.
+    Whole conversations are digested where they are. A digest has to be computed in order, so the pieces of any other
+    stream through one task, one at a time.
     """
+    texts = {
+        "turns": F.concat_ws("", F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))),
+        "loss": F.concat_ws("", "turns.loss_text"),
+    }
+    counts = {"n_turns": F.size("turns"), "loss_chars": F.length(texts["loss"]), "chars": F.col("formatted_chars")}
+    payloads = {name: F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text) for name, text in texts.items()}
 
     def digest(ordered: Iterator[dict]) -> Iterator[tuple]:
         for conv_id, pieces in groupby(ordered, itemgetter("conv_id")):
-            whole, trained, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+            totals, hashes = Counter(), {"turns": hashlib.sha256(), "loss": hashlib.sha256()}
             for piece in pieces:
-                n_turns += len(piece["turns"])
-                formatted_chars += piece["formatted_chars"]
-                for turn in piece["turns"]:
-                    whole.update(f"{turn['role']}\n{turn['text']}\n".encode())
-                    trained.update(turn["loss_text"].encode())
-                    loss_chars += len(turn["loss_text"])
-            yield conv_id, n_turns, whole.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
+                totals.update({name: piece[name] for name in ("n_turns", "loss_chars", "chars")})
+                for name, running in hashes.items():
+                    running.update(piece[name].encode())
+            turns, loss = (piece[name] if piece["is_whole"] else hashes[name].hexdigest() for name in hashes)
+            yield conv_id, totals["n_turns"], turns, totals["loss_chars"], loss, totals["chars"]
 
+    summaries = decoded.withColumns(counts | payloads).repartition("conv_id")
     schema = (
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )
-    return map_rows(decoded.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece"), digest, schema)
+    return map_rows(summaries.sortWithinPartitions("conv_id", "part", "piece"), digest, schema)
 
 
-def _pieces(turns: Iterable[list[Segment]], max_tokens: int) -> Iterator[list[Segment]]:
+def _pieces(turns: Iterable[list[Segment]], max_tokens: int) -> Iterator[tuple[list[Segment], bool]]:
+    """The segments of each piece, and whether it is the last."""
     piece, n_tokens = [], 0
     for segments in turns:
         turn_tokens = sum(len(ids) for ids, _ in segments)
         if piece and n_tokens + turn_tokens > max_tokens:
-            yield piece
+            yield piece, False
             piece, n_tokens = [], 0
         piece += segments
         n_tokens += turn_tokens
-    yield piece
+    yield piece, True
 
 
 def _spliced(segments: list[Segment]) -> tuple[np.ndarray, np.ndarray]:

@@ -42,6 +42,7 @@ def test_ids_and_mask_of_a_short_conversation(spark, template):
     )
     trained = [template.render([token]) for token, masked in zip(row.input_ids, row.loss_mask, strict=True) if masked]
     assert trained == ["\n", "Hello", " there"]
+    assert row.is_whole
 
 
 def test_no_text_or_role_can_forge_a_turn(spark, template):
@@ -60,11 +61,12 @@ def test_tied_repeated_and_unnumbered_turns_all_stay_in_a_fixed_order(spark, tem
     assert [turn[:3] for turn in found] == [(conv_id, role, text) for conv_id, _, role, text in ordered]
 
 
-def test_a_long_conversation_is_cut_into_bounded_pieces_with_the_same_digests(spark, template):
+@pytest.mark.parametrize(("n_parts", "max_tokens"), [(1, 100_000), (1, 1000), (6, 100_000), (6, 1000)])
+def test_a_long_conversation_is_cut_into_bounded_pieces_with_the_same_digests(spark, template, n_parts, max_tokens):
     rows = [(1, turn, ("user", "assistant")[turn % 2], f"turn № {turn}") for turn in range(3000)]
-    formatted = template.format(turns(spark, rows), turns_per_part=500, max_tokens=1000)
-    assert {row.part for row in formatted.collect()} == set(range(6))
-    assert max(len(row.input_ids) for row in formatted.collect()) <= 1000
+    formatted = template.format(turns(spark, rows), turns_per_part=3000 // n_parts, max_tokens=max_tokens)
+    assert {row.part for row in formatted.collect()} == set(range(n_parts))
+    assert max(len(row.input_ids) for row in formatted.collect()) <= max_tokens
     (digests,) = conversation_digests(template.read_back(formatted)).collect()
     whole, trained = "".join(f"{role}\n{text}\n" for *_, role, text in rows), "".join(row[3] for row in rows[1::2])
     hashes = [hashlib.sha256(text.encode()).hexdigest() for text in (whole, trained)]
