@@ -18,7 +18,8 @@ from moodtide.sources import files
 from moodtide.sources.lines import SPLIT, number_lines, scan_lines
 from moodtide.sources.schemas import SUPPLIER_NAMES, schema_of
 
-ROWS_PER_FILE = 500_000
+# Few enough that the next job need not cut files of posts before it reads them.
+ROWS_PER_FILE = 250_000
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With column pruning, the parser would not notice that a record has too many or too few fields.
@@ -39,7 +40,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     """Read a CSV file or folder, checking each file's header against the schema.
 
     A first, cheap pass counts quotes. It finds files in which a quote is never closed, and those that Spark cannot
-    split because fields hold line breaks. If one of these is larger than ``spark.sql.files.maxPartitionBytes``, the
+    split because fields hold line breaks. If one of these is over twice ``spark.sql.files.maxPartitionBytes``, the
     input is cut at record boundaries first. Without a schema the types are inferred, which costs another pass.
     """
     reader = _reader(spark).option("inferSchema", True) if schema is None else _reader(spark).schema(schema)
@@ -57,7 +58,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
         raise ValueError(f"A quote in {unclosed} is never closed; load it with `ingest` to set its bad lines aside")
     if largest_unsplittable is None:
         return reader.csv(path, multiLine=False)
-    if largest_unsplittable <= files.split_bytes(spark):
+    if largest_unsplittable <= 2 * files.split_bytes(spark):
         return reader.csv(path)
     return reader.csv(_cut_at_records(lines), recursiveFileLookup=True)
 

@@ -1,6 +1,5 @@
 """The context lemmatizer: its accuracy on held-out sentences, its saved form, and its use on posts."""
 
-import math
 from statistics import fmean
 
 import pytest
