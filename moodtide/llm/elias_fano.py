@@ -11,8 +11,6 @@ import numpy as np
 
 from moodtide.llm.batches import offsets_of
 
-# Low bits are read with one unaligned 64-bit load.
-_MAX_LOW_BITS = 56
 _HEADER_WORDS = 3
 _SAMPLE_BITS = 4
 # For each byte, the positions of its set bits first.
@@ -29,7 +27,7 @@ class EliasFano:
     def encode(cls, values: np.ndarray) -> "EliasFano":
         """The words are the count, the number of low bits, the length of the bitmap, the bitmap and the low bits."""
         largest = int(values.max(initial=0))
-        low_bits = min(max(largest // max(len(values), 1), 1).bit_length() - 1, _MAX_LOW_BITS)
+        low_bits = max(largest // max(len(values), 1), 1).bit_length() - 1
         unary = np.zeros(len(values) + (largest >> low_bits) + 2, bool)
         # The bitmap starts with a zero, so that every run of ones lies between two zeros.
         unary[(values >> low_bits) + np.arange(1, len(values) + 1)] = True
@@ -80,17 +78,20 @@ class EliasFano:
         return (bits - positions - 1) << self._low_bits | self._low(positions)
 
     def _low(self, positions: np.ndarray) -> np.ndarray:
-        bit = positions * self._low_bits
-        return self._low_at_byte[bit >> 3] >> (bit & 7) & ((1 << self._low_bits) - 1)
+        """The low bits of these positions, from the word in which they start and the one after it."""
+        bits = positions * self._low_bits
+        index, offsets = bits >> 6, (bits & 63).view(np.uint64)
+        low = self._low_words.take(index, mode="clip") >> offsets
+        low |= self._low_words.take(index + 1, mode="clip") << 64 - offsets
+        return low.view(np.int64) & ((1 << self._low_bits) - 1)
 
     @cached_property
     def _low_bits(self) -> int:
         return int(self.words[1])
 
     @cached_property
-    def _low_at_byte(self) -> np.ndarray:
-        low = self.words[_HEADER_WORDS + int(self.words[2]) :]
-        return np.ndarray(low.nbytes - 7, "<i8", low, strides=(1,))
+    def _low_words(self) -> np.ndarray:
+        return self.words[_HEADER_WORDS + int(self.words[2]) :]
 
     @cached_property
     def _ones(self) -> "_Bitmap":

@@ -5,9 +5,9 @@ shards, and only sums per document travel on. Sums are kept in fixed point, so t
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -177,15 +177,17 @@ class _Answerer:
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, pieces in runs(batches, "route"):
+            trie_of = cache(lambda shard: NgramTrie.open(self.shard_map.uri(shard)))
             for portion in portions(pieces, "ngrams", PORTION_BYTES):
                 ngrams = unpack(portion["ngrams"], self.shard_map.order)
                 keys = np.repeat(*unpack(portion["documents"], 2))
-                uses = dict(zip(("direct", "backoff"), self._interpolate(ngrams)), key=keys, token=ngrams[-1])
+                direct, backoff = self._interpolate(ngrams, trie_of)
+                uses = {"key": keys, "token": ngrams[-1], "direct": direct, "backoff": backoff}
                 is_rare = uses["token"] >= RANK_LIMIT
                 yield _answers({name: values[is_rare] for name, values in uses.items()})
                 yield _answers(self._sums(**{name: values[~is_rare] for name, values in uses.items()}))
 
-    def _interpolate(self, ngrams: np.ndarray) -> np.ndarray:
+    def _interpolate(self, ngrams: np.ndarray, trie_of: Callable[[int], NgramTrie]) -> np.ndarray:
         """Two numbers per n-gram; its probability is the first plus the second times its unigram probability."""
         order, _ = sort_order(ngrams)
         ngrams = ngrams.take(order, axis=1)
@@ -195,12 +197,11 @@ class _Answerer:
             shards = self.shard_map.shards(ngrams)
             by_shard = grouping_order(shards)
             for rows in np.split(by_shard, np.flatnonzero(starts_run(shards[by_shard]))[1:]):
-                trie = NgramTrie.open(self.shard_map.uri(shards[rows[0]]))
-                probabilities, weights = trie.look_up(ngrams.take(rows, axis=1))
+                probabilities, weights = trie_of(shards[rows[0]]).look_up(ngrams.take(rows, axis=1))
                 direct[rows] += backoff[rows] * probabilities
                 backoff[rows] *= weights
         unsorted = np.empty((2, len(order)))
-        unsorted[:, order] = direct, backoff
+        unsorted[0][order], unsorted[1][order] = direct, backoff
         return unsorted
 
     def _sums(self, key: np.ndarray, token: np.ndarray, direct: np.ndarray, backoff: np.ndarray) -> dict:

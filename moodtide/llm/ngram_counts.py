@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -25,9 +26,10 @@ from moodtide.scaling.partitions import tasks_for
 END = 1
 TEXT_BLOCK_BYTES = 2 << 20
 TEXT_BLOCK_ROWS = 1 << 16
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 7 << 19
 
 _FIRST_RANK = 2
+_CHUNKS_COUNTED_TOGETHER = 20
 _MAX_SHARDS_PER_TASK = 4
 _PACKET_SCHEMA = "shard long, ngrams binary"
 # A word's contexts are dealt over several shards if they would fill more than this share of one.
@@ -45,11 +47,9 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     """The exact ``count`` of every ``token`` in a column of non-null texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch["text"], 4 * TEXT_BLOCK_BYTES, TEXT_BLOCK_ROWS):
-                block = batch["text"][part]
-                tokens = np.concatenate([tokenize(block[piece])[0] for piece in chunks(block)])
-                yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["token", "count"])
+        pieces = (tokenize(batch["text"][part])[0] for batch in batches for part in chunks(batch["text"]))
+        for block in batched(pieces, _CHUNKS_COUNTED_TOGETHER):
+            yield pa.record_batch(list(np.unique(np.concatenate(block), return_counts=True)), ["token", "count"])
 
     return texts.mapInArrow(count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
 
@@ -66,12 +66,12 @@ class CommonWords:
 
     @classmethod
     def collect(cls, vocabulary: DataFrame, limit: int) -> "CommonWords":
-        """At most ``limit`` words, chosen by a histogram of the binary lengths of their counts."""
-        magnitude = F.length(F.bin("count"))
-        room, smallest = min(limit, RANK_LIMIT - _FIRST_RANK), 65
-        for bits, n_words in sorted(vocabulary.groupBy(magnitude).agg(F.count("*")).collect(), reverse=True):
+        """At most ``limit`` words, chosen by a histogram of their counts that has 16 bins to each doubling."""
+        magnitude = F.floor(16 * F.log2("count"))
+        room, smallest = min(limit, RANK_LIMIT - _FIRST_RANK), math.inf
+        for size, n_words in sorted(vocabulary.groupBy(magnitude).agg(F.count("*")).collect(), reverse=True):
             if (room := room - n_words) >= 0:
-                smallest = bits
+                smallest = size
         chosen = vocabulary.where((magnitude >= smallest) | (F.col("token") == END)).toArrow()
         tokens, counts = chosen["token"].to_numpy(), chosen["count"].to_numpy()
         order = np.lexsort((tokens, -counts))
@@ -186,7 +186,7 @@ class TrieWriter:
 
     def _sum(self, pieces: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
         ngrams, counts = np.zeros((self.shard_map.order, 0), np.int64), np.zeros(0, np.int64)
-        for portion in portions(pieces, "ngrams", 2 * PORTION_BYTES):
+        for portion in portions(pieces, "ngrams", PORTION_BYTES):
             records = unpack(portion["ngrams"], self.shard_map.order + 1)
             ngrams, counts = summed(np.hstack([ngrams, records[:-1]]), np.append(counts, records[-1]))
         return ngrams, counts
