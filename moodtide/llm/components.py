@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.llm.scratch import Scratch
+from moodtide.scaling.partitions import tasks_for
+
+# Links are far fewer than documents, so their tables get files by their own size, not one per shuffle partition.
+_LINKS_PER_FILE = 2_000_000
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -16,10 +20,11 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     node, other = F.col("node"), F.col("other")
     links = links.toDF("node", "other")
+    n_files = tasks_for(links.sparkSession, links.count(), _LINKS_PER_FILE)
     while True:
         links = links.where(node != other).select(F.greatest(node, other), F.least(node, other)).toDF("node", "other")
         links = links.distinct()
-        parents = scratch.store(links.groupBy("node").agg(F.min("other").alias("parent")))
+        parents = scratch.store(links.groupBy("node").agg(F.min("other").alias("parent")).coalesce(n_files))
         with_parents = links.join(parents, "node").join(parents.toDF("other", "others_parent"), "other", "left")
         leads_to_parent = other == F.col("parent")
         moved = scratch.store(
@@ -27,7 +32,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
                 (leads_to_parent & F.col("others_parent").isNull()).alias("is_settled"),
                 F.when(leads_to_parent, node).otherwise(F.col("parent")).alias("node"),
                 F.coalesce("others_parent", other).alias("other"),
-            )
+            ).coalesce(n_files)
         )
         links = moved.drop("is_settled")
         if moved.where(~F.col("is_settled")).isEmpty():

@@ -21,12 +21,14 @@ from moodtide.llm.components import connected_components
 from moodtide.llm.minhash import MinHasher, differing_bits
 from moodtide.llm.scratch import Scratch, stored
 from moodtide.scaling.joins import fits_broadcast, possibly_in
-from moodtide.scaling.partitions import spread
+from moodtide.scaling.partitions import spread, tasks_for
 
 # A document takes one place in a block, and one more for each so many shingles.
 _SHINGLES_PER_PLACE = 1024
 # The first visit copies no block, so smaller ones only save it comparisons.
 _FIRST_VISIT_PARTS = 8
+# The tables of buckets are small; they get one file for each so many distinct sets.
+_SETS_PER_FILE = 100_000
 
 
 def near_duplicate_classes(
@@ -86,7 +88,8 @@ def _bucket_members(sets: DataFrame, block_size: int, scratch: Scratch) -> DataF
     """The members of the buckets that have several. Of buckets with the same members, only the first band's is kept."""
     places = (1 + F.col("n_shingles") / _SHINGLES_PER_PLACE).cast("int").alias("places")
     entries = sets.select("doc_id", "digest", places, F.posexplode("bands").alias("band", "bucket"))
-    shared = scratch.store(entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
+    n_files = tasks_for(sets.sparkSession, sets.count(), _SETS_PER_FILE)
+    shared = scratch.store(entries.groupBy("bucket").count().where("count > 1").select("bucket").coalesce(n_files))
     members = possibly_in(entries, shared, "bucket").join(shared, "bucket", "left_semi")
     buckets = members.groupBy("band", "bucket").agg(
         F.bit_xor(F.xxhash64("digest")).alias("membership"),
@@ -94,7 +97,7 @@ def _bucket_members(sets: DataFrame, block_size: int, scratch: Scratch) -> DataF
         F.ceil(F.sum("places") / block_size).alias("n_blocks"),
     )
     distinct = buckets.groupBy("membership", "pivot", "n_blocks").agg(F.min_by("bucket", "band").alias("bucket"))
-    distinct = scratch.store(distinct.drop("membership"))
+    distinct = scratch.store(distinct.drop("membership").coalesce(n_files))
     return scratch.store(possibly_in(entries, distinct, "bucket").join(distinct, "bucket"))
 
 
