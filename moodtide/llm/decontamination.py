@@ -1,32 +1,37 @@
 """Finding and removing passages of test items in training texts, with suffix automata of the items.
 
 Items and texts are reduced to their runs of ASCII letters and digits in lower case, so case, punctuation and layout
-do not hide a passage. The corpus is never shuffled: the automata travel to it. Their size is measured, and if they
-exceed the session's broadcast limit together, the corpus is taken past them in several passes.
+do not hide a passage. Tasks build the automata from shares of the items. The corpus is never shuffled: the automata
+travel to it. Their size is measured, and if they exceed the session's broadcast limit together, the corpus is taken
+past them in several passes, with the same result.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched
+from functools import cached_property, partial, reduce
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.llm.batches import computed, valid_text
-from moodtide.llm.scratch import temporary_name
+from moodtide.llm.batches import chunks, computed, map_rows, valid_text
+from moodtide.llm.scratch import stored, temporary_name
 from moodtide.llm.suffix_automaton import Item, SuffixAutomaton
 from moodtide.llm.words import ASCII_ALPHANUMERIC, Words
 from moodtide.scaling.joins import broadcast_limit
 from moodtide.scaling.workspace import cut_lineage
+from moodtide.session import settings
 
 # An automaton is closed at this many item words, which bounds the memory that building it takes.
 _AUTOMATON_WORDS = 125_000
-_ITEMS_PER_BATCH = 256
+# Shares of the items are planned smaller than that, so that most of them make just one automaton.
+_SHARE_FILL = 0.8
+_HITS_SCHEMA = "n_words long, hit_words array<int>, item_ids array<string>"
 
 
 @dataclass(frozen=True)
@@ -45,69 +50,123 @@ class Benchmark:
     def find_in(self, docs: DataFrame) -> DataFrame:
         """Add ``n_words``, the sorted positions of the ``hit_words`` inside windows, and the sorted ``item_ids``.
 
-        Positions count from 0, and ids are strings. A null text has no words. Every row stays, repeated ones too.
-        Other columns are kept, unless they have the name of a new one.
+        Positions count from 0, and ids are strings. Texts of any length are read whole, and a null or empty one has
+        no words. Every row stays, repeated ones too, so no rows give no rows. Other columns are kept, unless they
+        have the name of a new one.
         """
-        found, lists = temporary_name("found"), {"hit_words": "array<int>", "item_ids": "array<string>"}
-        docs = docs.withColumns({name: F.array().cast(kind) for name, kind in lists.items()})
-        for number, automata in enumerate(self._passes()):
-            docs = cut_lineage(docs) if number else docs
-            schema = "n_words long, hit_words array<int>, item_ids array<string>"
-            docs = docs.withColumn(found, computed(valid_text(), partial(_find, automata), schema))
-            merged = {name: F.sort_array(F.array_union(name, F.col(found)[name])) for name in lists}
-            docs = docs.withColumns({"n_words": F.col(found)["n_words"], **merged}).drop(found)
-        return docs
+        found = temporary_name("found")
+        fields = {name: F.col(found)[name] for name in ("n_words", "hit_words", "item_ids")}
+        return self._with_hits(docs, found, self._passes()).withColumns(fields).drop(found)
 
     def remove_from(self, docs: DataFrame, max_coverage: float = 0.5) -> DataFrame:
         """Replace each leaked span of ``text`` by a line break, and drop rows that lose over this share of their words.
 
-        Cutting goes on until no window is left. All other texts, null ones too, and all other columns are unchanged.
+        Overlapping windows are cut together, and cutting goes on until no window is left. All other texts, null and
+        empty ones too, and all other columns are unchanged. Repeated rows are treated alike.
         """
-        cut, n_cut, n_left = map(temporary_name, ("cut", "n_cut", "n_left"))
-        docs = docs.withColumn(n_cut, F.lit(0))
-        for number, automata in enumerate(self._passes()):
-            docs = cut_lineage(docs) if number else docs
+        passes, cut = self._passes(), temporary_name("cut")
+        if len(passes) == 1:
             schema = "remainder string, n_cut long, n_left long"
-            docs = docs.withColumn(cut, computed(valid_text(), partial(_remove, automata), schema))
-            changes = {
-                "text": F.coalesce(F.col(cut)["remainder"], "text"),
-                n_cut: F.col(n_cut) + F.col(cut)["n_cut"],
-                n_left: F.col(cut)["n_left"],
-            }
-            docs = docs.withColumns(changes).drop(cut)
-        return docs.where(F.col(n_cut) <= max_coverage * (F.col(n_cut) + F.col(n_left))).drop(n_cut, n_left)
-
-    def _passes(self) -> Iterator[list[SuffixAutomaton]]:
-        """The automata in groups that fit a broadcast, or alone. Only one group is in memory at a time."""
-        limit, group = broadcast_limit(self.items.sparkSession), []
-        for automaton in self._automata():
-            if group and sum(member.nbytes for member in (*group, automaton)) > limit:
-                yield group
-                group = []
-            group.append(automaton)
-        yield group
+            docs = docs.withColumn(cut, computed(valid_text(), partial(_remove, self._load(passes[0])), schema))
+        else:
+            docs = self._cut_in_passes(docs, cut, passes)
+        remainder, n_cut, n_left = (F.col(cut)[name] for name in ("remainder", "n_cut", "n_left"))
+        kept = docs.where(n_cut <= max_coverage * (n_cut + n_left))
+        return kept.withColumn("text", F.coalesce(remainder, "text")).drop(cut)
+
+    @cached_property
+    def automata(self) -> DataFrame:
+        """A stored table with a row per automaton: its ``share`` of the items, ``names``, ``data`` and ``n_bytes``."""
+        texts = self.items.select(F.col("item_id").cast("string").alias("name"), valid_text().alias("text")).distinct()
+        n_words = texts.agg(F.sum(F.regexp_count("text", F.lit("[A-Za-z0-9]+")))).first()[0] or 1
+        n_shares = math.ceil(n_words / (_SHARE_FILL * _AUTOMATON_WORDS))
+        normalise = partial(_normalised, self.min_words, self.min_item_share)
+        parts = texts.mapInArrow(normalise, "name string, words array<long>, window long")
+        parts = parts.withColumn("share", F.pmod(F.xxhash64("name", "words"), F.lit(n_shares)).cast("int"))
+        by_share = parts.repartitionById(n_shares, "share").sortWithinPartitions("share")
+        built = map_rows(by_share, _built, "share int, names array<string>, data binary")
+        n_bytes = F.octet_length("data") + F.octet_length(F.concat_ws("", "names"))
+        with settings(self.items.sparkSession, {"spark.sql.files.maxRecordsPerFile": "1"}):
+            return stored(built.withColumn("n_bytes", n_bytes), "automata")
+
+    def _passes(self) -> list[list[int]]:
+        """The shares in groups that fit a broadcast, or alone. There is always at least one group."""
+        limit = broadcast_limit(self.items.sparkSession)
+        passes, room = [[]], limit
+        for share, n_bytes in sorted(self.automata.groupBy("share").sum("n_bytes").collect()):
+            if passes[-1] and n_bytes > room:
+                passes.append([])
+                room = limit
+            passes[-1].append(share)
+            room -= n_bytes
+        return passes
+
+    def _load(self, shares: list[int]) -> list[SuffixAutomaton]:
+        rows = self.automata.where(F.col("share").isin(shares)).select("names", "data")
+        return [SuffixAutomaton.from_bytes(*row) for row in rows.collect()]
+
+    def _with_hits(self, docs: DataFrame, found: str, passes: list[list[int]], text: str = "text") -> DataFrame:
+        """Add a struct with the hits of all passes. Only one pass's automata are in memory at a time."""
+        new = temporary_name("new")
+        for number, shares in enumerate(passes):
+            docs = cut_lineage(docs) if number else docs
+            docs = docs.withColumn(new, computed(valid_text(text), partial(_find, self._load(shares)), _HITS_SCHEMA))
+            hits = F.col(new)
+            for name in ("hit_words", "item_ids") if number else ():
+                hits = hits.withField(name, F.sort_array(F.array_union(F.col(found)[name], F.col(new)[name])))
+            docs = docs.withColumn(found, hits).drop(new)
+        return docs
 
-    def _automata(self) -> Iterator[SuffixAutomaton]:
-        items, n_words = [], 0
-        for item in self._normalised_items():
-            items.append(item)
-            n_words += len(item.words)
-            if n_words >= _AUTOMATON_WORDS:
-                yield SuffixAutomaton(items)
-                items, n_words = [], 0
-        if items:
-            yield SuffixAutomaton(items)
-
-    def _normalised_items(self) -> Iterator[Item]:
-        """The items that have words. A very long one comes in overlapping parts, which have the same windows."""
-        rows = self.items.select(F.col("item_id").cast("string"), valid_text())
-        for batch in batched(rows.toLocalIterator(), _ITEMS_PER_BATCH):
-            names, texts = zip(*batch)
-            words = Words.split(pa.array(texts), ASCII_ALPHANUMERIC)
-            for name, item in zip(names, np.split(words.fingerprints, words.offsets[1:-1])):
-                window = max(min(self.min_words, math.ceil(self.min_item_share * len(item))), 1)
-                for start in range(0, len(item) - window + 1, _AUTOMATON_WORDS):
-                    yield Item(name, item[start : start + _AUTOMATON_WORDS + window - 1].tolist(), window)
+    def _cut_in_passes(self, docs: DataFrame, cut: str, passes: list[list[int]]) -> DataFrame:
+        """Add what ``_remove`` gives. Nothing is cut before all passes are over, and only cut texts are read again."""
+        found, left, n_cut = map(temporary_name, ("found", "left", "n_cut"))
+        hit_words = F.col(found)["hit_words"]
+        outcome = F.struct(
+            F.when(F.col(n_cut) > 0, F.col(left)).alias("remainder"),
+            F.col(n_cut).alias("n_cut"),
+            F.col(found)["n_words"].alias("n_left"),
+        )
+        docs, text, finished = docs.withColumns({left: F.lit(""), n_cut: F.lit(0)}), "text", []
+        while True:
+            docs = cut_lineage(self._with_hits(docs, found, passes, text))
+            finished.append(docs.where(F.size(hit_words) == 0))
+            docs = docs.where(F.size(hit_words) > 0)
+            if docs.isEmpty():
+                return reduce(DataFrame.union, finished).withColumn(cut, outcome).drop(found, left, n_cut)
+            remainder = F.arrow_udf(_remainders, "string")(valid_text(text), hit_words)
+            docs, text = docs.withColumns({left: remainder, n_cut: F.col(n_cut) + F.size(hit_words)}), left
+
+
+def _normalised(min_words: int, min_share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The items that have words. A very long one comes in overlapping parts, which have the same windows."""
+    schema = pa.schema({"name": pa.string(), "words": pa.list_(pa.int64()), "window": pa.int64()})
+    for batch in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+        words, parts = Words.split(batch["text"], ASCII_ALPHANUMERIC), []
+        for name, item in zip(batch["name"].to_pylist(), np.split(words.fingerprints, words.offsets[1:-1])):
+            window = max(min(min_words, math.ceil(min_share * len(item))), 1)
+            for start in range(0, len(item) - window + 1, _AUTOMATON_WORDS):
+                stop = start + _AUTOMATON_WORDS + window - 1
+                parts.append({"name": name, "words": item[start:stop], "window": window})
+        yield pa.RecordBatch.from_pylist(parts, schema)
+
+
+def _built(parts: Iterator[dict]) -> Iterator[tuple]:
+    for share, members in groupby(parts, itemgetter("share")):
+        items = (Item(part["name"], part["words"].tolist(), part["window"]) for part in members)
+        for automaton in map(SuffixAutomaton.build, _in_bounded_groups(items)):
+            yield share, automaton.names, automaton.to_bytes()
+
+
+def _in_bounded_groups(items: Iterable[Item]) -> Iterator[list[Item]]:
+    group, n_words = [], 0
+    for item in items:
+        group.append(item)
+        n_words += len(item.words)
+        if n_words >= _AUTOMATON_WORDS:
+            yield group
+            group, n_words = [], 0
+    if group:
+        yield group
 
 
 def _hits(automata: Sequence[SuffixAutomaton], words: Words) -> tuple[dict[int, set], dict[int, set]]:
@@ -144,6 +203,12 @@ def _remove(automata: Sequence[SuffixAutomaton], texts: pa.Array) -> dict:
     return {"remainder": remainders, "n_cut": n_cut, "n_left": n_words - n_cut}
 
 
+def _remainders(texts: pa.Array, hit_words: pa.Array) -> pa.Array:
+    words = Words.split(texts, ASCII_ALPHANUMERIC)
+    leaks = enumerate(zip(texts.to_pylist(), hit_words.to_pylist()))
+    return pa.array([_without_words(text, partial(words.byte_range, row), set(hit)) for row, (text, hit) in leaks])
+
+
 def _without_words(text: str, byte_range: Callable[[int, int], tuple[int, int]], positions: set[int]) -> str:
     data = text.encode()
     firsts = sorted(position for position in positions if position - 1 not in positions)

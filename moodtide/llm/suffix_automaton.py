@@ -1,9 +1,10 @@
 """A generalised suffix automaton over the words of test items, which finds their windows in other texts."""
 
+import io
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -33,10 +34,18 @@ class Match(NamedTuple):
     names: set[str | None]
 
 
+@dataclass(frozen=True)
 class SuffixAutomaton:
     """Accepts every run of words of any item. It lives in flat arrays, at about 100 bytes per item word."""
 
-    def __init__(self, items: Sequence[Item]):
+    names: Sequence[str | None]
+    _known_pairs: np.ndarray
+    _shortest_window: np.ndarray
+    _arrays: Sequence[np.ndarray]
+
+    @classmethod
+    def build(cls, items: Sequence[Item]) -> "SuffixAutomaton":
+        """The automaton of one or more items, each of which has at least a window of words."""
         edges, links, lengths = _build(items)
         marks = _window_marks(items, edges, links, lengths)
         nearest_marked = [_ROOT] * len(edges)
@@ -44,8 +53,7 @@ class SuffixAutomaton:
             nearest_marked[state] = state if state in marks else nearest_marked[links[state]]
         flat_edges = np.array([edge for state in edges for edge in sorted(state.items())], np.int64).reshape(-1, 2)
         flat_marks = np.array([mark for state in sorted(marks) for mark in sorted(marks[state])], np.int32)
-        self._names = [item.name for item in items]
-        self._arrays = (
+        arrays = (
             offsets_of([len(state) for state in edges]).astype(np.int32),
             flat_edges[:, 0].copy(),
             flat_edges[:, 1].astype(np.int32),
@@ -54,17 +62,24 @@ class SuffixAutomaton:
             *flat_marks.reshape(-1, 2).T.copy(),
         )
         n_slots = _FILTER_SLOTS << sum(len(item.words) for item in items).bit_length()
-        self._known_pairs, self._shortest_window = np.zeros(n_slots, bool), np.full(n_slots, _NEVER, np.uint8)
+        known_pairs, shortest_window = np.zeros(n_slots, bool), np.full(n_slots, _NEVER, np.uint8)
         for item in sorted(items, key=lambda item: -item.window):
             words = np.array(item.words, np.int64)
-            self._known_pairs[_pair_hashes(words) & (n_slots - 1)] = True
-            self._shortest_window[words & (n_slots - 1)] = min(item.window, _NEVER - 1)
-
-    @property
-    def nbytes(self) -> int:
-        """The memory that it takes."""
-        tables = chain(self._arrays, (self._known_pairs, self._shortest_window))
-        return sum(table.nbytes for table in tables) + sum(len(name or "") for name in self._names)
+            known_pairs[_pair_hashes(words) & (n_slots - 1)] = True
+            shortest_window[words & (n_slots - 1)] = min(item.window, _NEVER - 1)
+        return cls([item.name for item in items], known_pairs, shortest_window, arrays)
+
+    @classmethod
+    def from_bytes(cls, names: Sequence[str | None], data: bytes) -> "SuffixAutomaton":
+        """The inverse of ``to_bytes``."""
+        known_pairs, shortest_window, *arrays = np.load(io.BytesIO(data)).values()
+        return cls(names, known_pairs, shortest_window, arrays)
+
+    def to_bytes(self) -> bytes:
+        """Everything but the ``names``, in as many bytes as it takes in memory."""
+        buffer = io.BytesIO()
+        np.savez(buffer, self._known_pairs, self._shortest_window, *self._arrays)
+        return buffer.getvalue()
 
     def matches(self, words: Words) -> Iterator[Match]:
         """The windows in these texts; one text may have several matches."""
@@ -108,7 +123,7 @@ class SuffixAutomaton:
                     positions.update(range(end - windows[stop - 1], end))
                     reached.add((first_mark[marked], stop))
                 marked = nearest_marked[links[marked]]
-        return Match(text, positions, {self._names[item] for start, stop in reached for item in items[start:stop]})
+        return Match(text, positions, {self.names[item] for start, stop in reached for item in items[start:stop]})
 
 
 def _pair_hashes(words: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodtide.llm import decontamination, queries
 from moodtide.llm.decontamination import Benchmark
@@ -65,6 +66,25 @@ def test_spans_are_cut_until_none_is_left_and_mostly_leaked_texts_go(spark):
     assert "Exchange" not in plan_of(cleaned)
 
 
+def test_cuts_are_the_same_when_the_automata_need_several_passes(spark, monkeypatch, either_lookup):
+    monkeypatch.setattr(decontamination, "_AUTOMATON_WORDS", 3)
+    items = [(1, "red herring soup"), (2, "soup of the day"), (3, "wild goose"), (4, "blue moon")]
+    filler = "füll " * 8
+    leaks = ["red herring soup of the day", "wild blue moon goose", "blue wild goose moon"]
+    docs = documents(spark, [*(f"{filler}{leak}!" for leak in leaks), "a wild blue moon goose", filler, None])
+    cleaned = benchmark(spark, items).remove_from(with_extra_columns(docs, "n_words", "hit_words"))
+    expected = {**dict.fromkeys(range(3), f"{filler}\n!"), 4: filler, 5: None}
+    assert {row.doc_id: row.text for row in cleaned.collect()} == expected
+    assert cleaned.columns == with_extra_columns(docs, "n_words", "hit_words").columns
+
+
+def test_an_item_that_is_repeated_very_often_is_built_in_once(spark):
+    items = spark.range(200_000).select(F.lit(1).alias("item_id"), F.lit(QUESTION).alias("text"))
+    repeated = Benchmark(items)
+    assert repeated.find_in(documents(spark, [QUESTION])).first().item_ids == ["1"]
+    assert repeated.automata.agg(F.sum("n_bytes")).first()[0] < 10_000
+
+
 @pytest.mark.parametrize("items", [[], [(1, QUESTION)]])
 def test_clean_awkward_and_repeated_rows_are_left_alone(spark, items):
     docs = with_extra_columns(documents(spark, AWKWARD), "n_cut", "remainder")
