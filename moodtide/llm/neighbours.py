@@ -3,6 +3,7 @@
 The two halves of a vector are quantised separately, and a cell is a pair of centroids. A query takes cells from a heap
 in the order of their summed distances until it has seen enough entries, and those are ranked by their exact
 distances. How many are enough is measured when the index is built, by a brute-force search of a few of its vectors.
+Of many copies of one vector only the first few can win a tie, so the others cost a search nothing.
 """
 
 import heapq
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from moodtide.llm.batches import map_rows, matrix_of, offsets_of, starts_run, with_fields
 from moodtide.llm.scratch import Scratch, stored
+from moodtide.scaling.joins import LookupJoin, possibly_in
 from moodtide.scaling.partitions import spread
 
 _VISIT_SCHEMA = "query_id long, embedding array<double>, block long, cells array<int>"
@@ -75,7 +77,10 @@ class Codebooks:
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """The stored ``entries`` (``vec_id``, ``embedding``, ``cell``), and how many of them a query has to see."""
+    """The stored ``entries`` (``vec_id``, ``embedding``, ``is_spare``, ``cell``), and how many a query has to see.
+
+    A spare entry is a copy that can be nobody's neighbour; ``cell_sizes`` and ``n_candidates`` count the others.
+    """
 
     entries: DataFrame
     codebooks: Codebooks
@@ -98,7 +103,8 @@ class MultiIndex:
         visit = partial(_visits, self.codebooks, layout, self.n_candidates)
         visits = map_rows(spread(queries), visit, _VISIT_SCHEMA)
         visits = stored(visits.withColumn("batch", F.pmod(F.xxhash64("query_id"), F.lit(n_batches))), "visits")
-        blocked = with_fields(self.entries, F.array("cell", F.xxhash64("vec_id")), layout.place, "block long")
+        contenders = self.entries.where(~F.col("is_spare"))
+        blocked = with_fields(contenders, F.array("cell", F.xxhash64("vec_id")), layout.place, "block long")
         served = blocked.join(stored(visits.select("block", "batch").distinct(), "search-tasks"), "block")
         meetings = visits.groupBy("block", "batch").cogroup(served.groupBy("block", "batch"))
         k = self.k
@@ -112,17 +118,20 @@ def build_index(
 
     Rows without an id are unusable, as are vectors that are null or zero, hold a null or non-finite component, or do
     not have the most common length. Of rows that share an id, the one with the smallest vector counts. Only the
-    centroids come from a sample, of at most ``max_training_vectors``. An empty index finds nothing.
+    centroids come from a sample, of at most ``max_training_vectors``. An empty index finds nothing. Other columns
+    are not read.
     """
     lengths = _finite(vectors).groupBy(F.size("embedding").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     if commonest is None:
-        nothing = _usable(vectors, 0).withColumn("cell", F.lit(0))
+        nothing = _usable(vectors, 0).withColumns({"is_spare": F.lit(False), "cell": F.lit(0)})
         return MultiIndex(nothing, Codebooks(np.zeros((1, 0)), np.zeros((1, 0))), np.zeros(1, np.int64), 0, k)
     with Scratch(vectors.sparkSession, "multi-index") as scratch:
         usable = scratch.store(_usable(vectors, commonest.length))
-        n_vectors = usable.count()
-        sample = _sample(usable, n_vectors, max_training_vectors)
+        usable = _with_spares(usable, k, scratch)
+        contenders = usable.where(~F.col("is_spare"))
+        n_vectors = contenders.count()
+        sample = _sample(contenders, n_vectors, max_training_vectors)
         n_centroids = max(min(math.isqrt(n_vectors // _ENTRIES_PER_CELL), len(sample) // _SAMPLES_PER_CENTROID), 1)
         codebooks = Codebooks.fit(matrix_of(sample["embedding"]), n_centroids)
 
@@ -130,10 +139,11 @@ def build_index(
             return {"cell": codebooks.cells(matrix_of(embeddings))}
 
         entries = stored(with_fields(usable, F.col("embedding"), quantise, "cell long"), "multi-index")
-    counts = entries.groupBy("cell").count().toArrow()
+    contenders = entries.where(~F.col("is_spare"))
+    counts = contenders.groupBy("cell").count().toArrow()
     cell_sizes = np.zeros(n_centroids**2, np.int64)
     cell_sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    depths = _neighbour_depths(entries, codebooks, cell_sizes, sample[:_TRIAL_QUERIES], k)
+    depths = _neighbour_depths(contenders, codebooks, cell_sizes, sample[:_TRIAL_QUERIES], k)
     needed = int(np.quantile(depths, target_recall, method="higher")) if depths else 0
     return MultiIndex(entries, codebooks, cell_sizes, max(needed, _MIN_ENTRIES_PER_NEIGHBOUR * k), k)
 
@@ -170,6 +180,17 @@ def _usable(vectors: DataFrame, dimension: int) -> DataFrame:
     return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def _with_spares(vectors: DataFrame, k: int, scratch: Scratch) -> DataFrame:
+    """Mark the copies of a vector after its first ``k + 1``. They lose every tie, even if the query is one of those."""
+    hashed = vectors.withColumn("digest", F.xxhash64("embedding"))
+    crowded = hashed.groupBy("digest").count().where(F.col("count") > k + 1)
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    last = possibly_in(hashed, crowded, "digest").withColumn("place", place).where(F.col("place") == k + 1)
+    last = scratch.store(last.select("embedding", F.col("vec_id").alias("last_id")))
+    is_spare = F.coalesce(F.col("vec_id") > F.col("last_id"), F.lit(False)).alias("is_spare")
+    return LookupJoin(vectors, "embedding").join(last, "left").select("vec_id", "embedding", is_spare)
+
+
 def _sample(vectors: DataFrame, n_vectors: int, limit: int) -> pa.Table:
     """The rows with the smallest hashes. The filter keeps each task from offering ``limit`` rows of its own."""
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 53)) / (1 << 53)

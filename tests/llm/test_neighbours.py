@@ -1,6 +1,7 @@
 """The inverted multi-index against brute force."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -46,7 +47,7 @@ def test_clustered_vectors_are_found_from_a_small_part_of_the_index(spark, monke
     assert n_queries == 120
 
 
-def test_a_cell_full_of_copies_is_dealt_over_blocks_and_ties_go_to_smaller_ids(spark):
+def test_ties_between_copies_go_to_smaller_ids(spark):
     matrix = np.random.default_rng(2).normal(size=(1500, 4))
     matrix[::3] = 1
     vectors = table(spark, enumerate(matrix.tolist()))
@@ -54,6 +55,25 @@ def test_a_cell_full_of_copies_is_dealt_over_blocks_and_ties_go_to_smaller_ids(s
     assert [(row.vec_id, row.score) for row in found] == [(number, 0) for number in range(0, 33, 3) if number != 6]
 
 
+def test_copies_that_lose_every_tie_are_indexed_but_not_compared(spark):
+    matrix = np.random.default_rng(3).normal(size=(1500, 4))
+    matrix[::3] = 0.1
+    vectors = table(spark, enumerate(matrix.tolist()))
+    index = build_index(vectors)
+    assert (index.entries.count(), index.cell_sizes.sum()) == (1500, 1000 + 11)
+    everywhere = replace(index, n_candidates=1500)
+    assert recall(everywhere.search(vectors.where("vec_id % 5 = 0")), matrix) == (1.0, 300)
+
+
+def test_a_cell_full_of_near_copies_is_dealt_over_blocks(spark):
+    matrix = np.random.default_rng(4).normal(size=(1500, 4))
+    matrix[::3] = 9 + 1e-3 * matrix[::3]
+    vectors = table(spark, enumerate(matrix.tolist()))
+    index = build_index(vectors, max_training_vectors=32)
+    assert index.cell_sizes.max() > 2 * 1500 / neighbours._MIN_BLOCKS
+    assert recall(index.search(vectors.where("vec_id % 30 = 0")), matrix)[0] >= 0.9
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [0.0, 1.0, 0.0]), (1, [0.0, 1.0, 0.0]), (2, [3.0, 5.0, 0.0]), (3, [0.0, 2.0, 0.0])]
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 1.0], [1.0, math.nan, 1.0], [-math.inf, 1.0, 1.0], [1.0, 1.0]]
