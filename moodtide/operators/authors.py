@@ -1,7 +1,11 @@
 """Sentiment by author. A single automated account may write a large part of all posts, so no step holds an author."""
 
+from collections.abc import Iterator
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +13,9 @@ from moodtide.functions.aggregates import commonest, sentiment_counts, share_wit
 from moodtide.functions.lexicon import CONTENT_TYPE_RULES, SENTIMENTS
 
 _TIMELINE = ("user_name", "posted_at", "post_id", "sentiment")
+# Sentiments are coded from 1 in their order, and any other value as 0.
+_N_CODES = len(SENTIMENTS) + 1
+_STEP = "struct<slice: int, user_name: string, code: long>"
 
 
 def author_profiles(labelled: DataFrame) -> DataFrame:
@@ -50,38 +57,40 @@ def sentiment_transitions(labelled: DataFrame) -> DataFrame:
     slices is recovered from their first and last posts.
     """
     steps = labelled.select(*_TIMELINE).dropna(subset=["user_name", "posted_at"]).groupBy(*_TIMELINE).count()
-    sliced = steps.repartitionByRange(*_TIMELINE).withColumn("slice", F.spark_partition_id())
-    previous = F.lag("sentiment").over(Window.partitionBy("slice", "user_name").orderBy(*_TIMELINE[1:]))
-    pairs = list(product(SENTIMENTS, repeat=2))
+    ordered = steps.repartitionByRange(*_TIMELINE).sortWithinPartitions(*_TIMELINE)
+    code = F.coalesce(F.array_position(F.lit(list(SENTIMENTS)), F.col("sentiment")), F.lit(0))
     slices = (
-        sliced.withColumn("previous", previous)
-        .groupBy("slice")
-        .agg(
-            F.min(F.struct(*_TIMELINE)).alias("first"),
-            F.max(F.struct(*_TIMELINE)).alias("last"),
-            *[_pairs_inside(old, new).alias(old + new) for old, new in pairs],
-        )
-        .withColumn("before", F.lag("last").over(Window.orderBy("slice")))
+        ordered.select(F.spark_partition_id().alias("slice"), "user_name", code.alias("code"), "count")
+        .mapInArrow(_pairs_inside, f"first {_STEP}, last {_STEP}, n_pairs array<array<long>>")
+        .withColumn("before", F.lag("last").over(Window.orderBy("first.slice")))
     )
     cells = [
         F.struct(
-            F.lit(old).alias("from_sentiment"),
-            F.lit(new).alias("to_sentiment"),
-            (F.sum(old + new) + _pairs_across(old, new)).alias("n_pairs"),
+            F.lit(SENTIMENTS[old - 1]).alias("from_sentiment"),
+            F.lit(SENTIMENTS[new - 1]).alias("to_sentiment"),
+            (F.sum(F.col("n_pairs")[old][new]) + _pairs_across(old, new)).alias("n_pairs"),
         )
-        for old, new in pairs
+        for old, new in product(range(1, _N_CODES), repeat=2)
     ]
     counts = slices.agg(F.array(*cells).alias("cells")).select(F.inline("cells")).where(F.col("n_pairs") > 0)
     return counts.withColumn("share", share_within("n_pairs", "from_sentiment"))
 
 
-def _pairs_inside(old: str, new: str) -> Column:
-    is_new = F.col("sentiment") == new
-    between_posts = F.count_if((F.col("previous") == old) & is_new)
-    between_repeats = F.sum(F.when(is_new, F.col("count") - 1).otherwise(0))
-    return between_posts + between_repeats if old == new else between_posts
+def _pairs_inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ends of a sorted slice and its pairs by codes. A window would shuffle the slice again to find them."""
+    n_pairs, ends = np.zeros((_N_CODES, _N_CODES), np.int64), []
+    for batch in batches:
+        np.add.at(n_pairs, (batch["code"].to_numpy(),) * 2, batch["count"].to_numpy() - 1)
+        steps = pa.concat_batches([*ends[1:], batch.drop_columns("count")])
+        authors, codes = steps["user_name"], steps["code"].to_numpy()
+        same_author = pc.equal(authors[:-1], authors[1:]).to_numpy(zero_copy_only=False)
+        np.add.at(n_pairs, (codes[:-1][same_author], codes[1:][same_author]), 1)
+        ends = [ends[0] if ends else steps[:1], steps[-1:]]
+    if ends:
+        first, last = (end.to_struct_array() for end in ends)
+        yield pa.record_batch({"first": first, "last": last, "n_pairs": [n_pairs.tolist()]})
 
 
-def _pairs_across(old: str, new: str) -> Column:
+def _pairs_across(old: int, new: int) -> Column:
     same_author = F.col("before.user_name") == F.col("first.user_name")
-    return F.count_if(same_author & (F.col("before.sentiment") == old) & (F.col("first.sentiment") == new))
+    return F.count_if(same_author & (F.col("before.code") == old) & (F.col("first.code") == new))

@@ -112,13 +112,14 @@ def test_a_spike_needs_earlier_active_days_and_twice_their_mean(spark):
     assert bag(spikes) == Counter([(april(8), 5, 2.5, "Positive")])
 
 
-def test_transitions_of_an_author_who_spans_many_slices(spark):
+@pytest.mark.parametrize("batch_rows", ["7", "10000"])
+def test_transitions_of_an_author_who_spans_many_slices(spark, batch_rows):
     pick = random.Random(1).choice
     instants = [datetime.datetime(2023, 4, 1, hour, tzinfo=datetime.UTC) for hour in range(3)]
     rows = [(pick(["bot"] * 6 + ["a", "z"]), pick(instants), pick(range(99)), pick(SENTIMENTS)) for _ in range(3000)]
     expected = Counter((one[3], two[3]) for one, two in itertools.pairwise(sorted(rows)) if one[0] == two[0])
     posts = literal_table(spark, rows, "user_name string, posted_at timestamp, post_id long, sentiment string")
-    with settings(spark, NO_COALESCING):
+    with settings(spark, {**NO_COALESCING, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
         assert {(row[0], row[1]): row.n_pairs for row in sentiment_transitions(posts).collect()} == expected
 
 
