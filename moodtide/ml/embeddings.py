@@ -12,11 +12,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.ml.partial_sums import as_list_array, sum_over_partitions
-from moodtide.scaling.joins import ROW_ID, LookupJoin, broadcast_limit, row_bytes, with_row_id
+from moodtide.scaling.joins import ROW_ID, LookupJoin, uses_of_rare_keys, with_row_id
 from moodtide.scaling.workspace import cut_lineage
 
 WIDTH = 128
@@ -57,9 +57,7 @@ def embed_posts(tokenized: DataFrame, vectors: DataFrame) -> DataFrame:
     The vectors of the most used words are broadcast, as many as the limit allows, and summed where the posts are.
     Only the uses of the remaining, rare words are joined to their vectors.
     """
-    sizes = vectors.groupBy("n_uses").agg(F.sum(row_bytes(vectors)).alias("bytes"))
-    running = sizes.withColumn("bytes", F.sum("bytes").over(Window.orderBy(F.desc("n_uses"))))
-    rare_uses = running.where(F.col("bytes") > broadcast_limit(vectors.sparkSession)).agg(F.max("n_uses")).first()[0]
+    rare_uses = uses_of_rare_keys(vectors, "n_uses")
     if rare_uses is None:
         return _with_mean(tokenized, vectors, F.lit(0), F.array())
     is_rare = F.col("n_uses") <= rare_uses

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.aggregates import total
 from moodtide.functions.text import terms
-from moodtide.scaling.joins import ROW_ID, LookupJoin, fits_broadcast, with_row_id
+from moodtide.scaling.joins import ROW_ID, LookupJoin, uses_of_rare_keys, with_row_id
 from moodtide.scaling.partitions import tasks_for
 from moodtide.scaling.workspace import cached
 
@@ -21,14 +21,15 @@ _MAX_TASK_EDGES = 10_000_000
 class TermGraph:
     """One edge per post and distinct term, kept partitioned and sorted by post.
 
-    While the terms' values fit a broadcast, a pass moves no edge: it joins them in place, evaluates a window over
-    each post, and shuffles only per-term partial sums. Beyond that the join is salted for the commonest terms.
+    A pass broadcasts the values of the most used terms, as many as the limit allows, and joins them in place. It then
+    evaluates a window over each post and shuffles per-term partial sums. Only the edges of the remaining, rare terms
+    travel to their values and back to their posts.
     """
 
-    def __init__(self, vocabulary: DataFrame, edges: DataFrame):
+    def __init__(self, vocabulary: DataFrame, edges: DataFrame, n_tasks: int, rare_posts: int | None):
         self.vocabulary = vocabulary
-        self._edges = LookupJoin(edges, "term_id")
-        self._is_small = fits_broadcast(vocabulary.select("term_id", F.lit(0.0).alias("value")))
+        self._edges, self._n_tasks, self._rare_posts = edges, n_tasks, rare_posts
+        self._rare_edges = LookupJoin(edges.where("is_rare"), "term_id")
 
     @classmethod
     @contextmanager
@@ -37,10 +38,12 @@ class TermGraph:
         numbered = with_row_id(posts.select(*carry, F.array_distinct(terms(F.col(column))).alias("term")))
         uses = numbered.withColumn("n_terms", F.size("term")).withColumn("term", F.explode("term"))
         vocabulary = with_row_id(uses.groupBy("term").agg(F.count("*").alias("n_posts")), "term_id")
-        edges = LookupJoin(uses, "term").join(vocabulary.select("term", "term_id")).drop("term")
+        rare_posts = uses_of_rare_keys(vocabulary.select("term_id", "n_posts"), "n_posts")
+        is_rare = (F.col("n_posts") <= (rare_posts or 0)).alias("is_rare")
+        edges = LookupJoin(uses, "term").join(vocabulary.select("term", "term_id", is_rare)).drop("term")
         n_tasks = tasks_for(posts.sparkSession, vocabulary.agg(total("n_posts")).first()[0], _MAX_TASK_EDGES)
         with cached(edges.repartition(n_tasks, ROW_ID).sortWithinPartitions(ROW_ID)) as by_post:
-            yield cls(vocabulary, by_post)
+            yield cls(vocabulary, by_post, n_tasks, rare_posts)
 
     def exchange(self, state: DataFrame, value: str, of_post: Column, messages: dict[str, Column]) -> DataFrame:
         """One pass: add to each row of ``state``, which has one per ``term_id``, the sums of its posts' messages.
@@ -48,7 +51,15 @@ class TermGraph:
         Every post evaluates the aggregate ``of_post`` over the ``value`` of its terms. The messages see the result
         as the column ``post``, along with the post's ``n_terms`` and carried columns.
         """
-        valued = self._edges.join(state.select("term_id", value), is_small=self._is_small)
-        sent = valued.withColumn("post", of_post.over(Window.partitionBy(ROW_ID)))
+        sent = self._with_values(state, value).withColumn("post", of_post.over(Window.partitionBy(ROW_ID)))
         received = sent.groupBy("term_id").agg(*[F.sum(message).alias(name) for name, message in messages.items()])
         return state.join(received, "term_id")
+
+    def _with_values(self, state: DataFrame, value: str) -> DataFrame:
+        """Both sides of the union are partitioned alike, so Spark merges them task by task without a shuffle."""
+        is_rare = F.col("n_posts") <= (self._rare_posts or 0)
+        common = self._edges.join(F.broadcast(state.where(~is_rare).select("term_id", value)), "term_id")
+        if self._rare_posts is None:
+            return common
+        rare = self._rare_edges.join(state.where(is_rare).select("term_id", value), is_small=False)
+        return common.unionByName(rare.repartition(self._n_tasks, ROW_ID))

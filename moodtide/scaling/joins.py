@@ -3,7 +3,7 @@
 import uuid
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= broadcast_limit(table.sparkSession)
 
 
+def uses_of_rare_keys(lookup: DataFrame, uses: str) -> int | None:
+    """The count of ``uses`` above which the lookup's rows fit a broadcast together; ``None`` if all of them do."""
+    sizes = lookup.groupBy(uses).agg(F.sum(row_bytes(lookup)).alias("bytes"))
+    running = sizes.withColumn("bytes", F.sum("bytes").over(Window.orderBy(F.desc(uses))))
+    return running.where(F.col("bytes") > broadcast_limit(lookup.sparkSession)).agg(F.max(uses)).first()[0]
+
+
 def row_bytes(table: DataFrame) -> Column:
     """About how much memory each row of the table takes in a broadcast."""
     return sum((_bytes(table[field.name], field.dataType) for field in table.schema), F.lit(_ROW_OVERHEAD_BYTES))

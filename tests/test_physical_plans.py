@@ -3,8 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import plan_of
+from moodtide.ml.term_graph import TermGraph
+from moodtide.scaling.joins import BROADCAST_SETTING, ROW_ID
+from moodtide.session import settings
+from moodtide.sources.tables import read_table
+from tests.helpers import bag, plan_of
 from tests.test_queries_against_sql import QUERIES
 
 JVM_ONLY = [
@@ -57,5 +62,24 @@ def test_top_terms_are_cut_before_they_gather_by_sentiment(spark, small_dir):
     assert re.search("WindowGroupLimit .* Partial", plan_of(QUERIES["top_terms_by_sentiment"](spark, small_dir)))
 
 
+def test_timelines_are_not_shuffled_again_once_they_are_in_order(spark, small_dir):
+    plan = plan_of(QUERIES["author_sentiment_changes"](spark, small_dir))
+    assert re.findall(r"Exchange (\w+)", plan) == ["SinglePartition", "rangepartitioning", "hashpartitioning"]
+
+
+def test_the_edges_of_common_terms_stay_in_place_when_the_vocabulary_outgrows_a_broadcast(spark, small_dir):
+    def one_pass():
+        with TermGraph.of(read_table(spark, small_dir, "posts"), "filtered_text") as graph:
+            state = graph.vocabulary.withColumn("letters", F.length("term"))
+            heard = graph.exchange(state, "letters", F.sum("letters"), {"heard": F.col("post")}).select("term", "heard")
+            return bag(heard), plan_of(heard).partition("\n+- == Initial Plan ==")[0]
+
+    with settings(spark, {BROADCAST_SETTING: "10000"}):
+        sums, plan = one_pass()
+    assert sums == one_pass()[0]
+    assert "Union" in plan
+    assert not re.search(rf"Exchange hashpartitioning\({ROW_ID}.*ENSURE_REQUIREMENTS", plan)
+
+
 def test_label_filters_reach_the_scan(spark, small_dir):
     assert re.search(r"PushedFilters: \[.*In\(sentiment", plan_of(QUERIES["filter_labelled_posts"](spark, small_dir)))
