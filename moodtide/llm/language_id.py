@@ -13,7 +13,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.llm.batches import (
@@ -28,6 +28,7 @@ from moodtide.llm.batches import (
 )
 from moodtide.llm.sampling import sample_per_class
 from moodtide.llm.scratch import Scratch
+from moodtide.ml.persistence import model_folder, replacing_model
 from moodtide.scaling.partitions import spread
 from moodtide.sources.tables import literal_table
 
@@ -89,11 +90,28 @@ class LanguageIdentifier:
     families: Vote
     languages: Mapping[str, Vote]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageIdentifier":
+        """Read what ``save`` wrote last."""
+        votes = {
+            family: Vote(classes, np.frombuffer(weights, "<f4").reshape(-1, _N_FEATURES))
+            for family, classes, weights in spark.read.parquet(model_folder(spark, path)).collect()
+        }
+        return cls(votes.pop(None), votes)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one row per vote. An earlier identifier at the path serves until that is done."""
+        votes = {None: self.families, **self.languages}
+        rows = [(family, vote.classes, vote.weights.astype("<f4").tobytes()) for family, vote in votes.items()]
+        with replacing_model(spark, path) as folder:
+            literal_table(spark, rows, "family string, classes array<string>, weights binary").write.parquet(folder)
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``family``, ``lang_pred`` and ``score`` (0 to 1) for each whole ``text``, without a shuffle.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was learned. Every
-        row stays, repeated ones too. Other columns are kept, unless they have the name of a new one.
+        row stays, repeated ones too, so no rows give no rows. A tie goes to the first class of its vote. Other columns
+        are kept, unless they have the name of a new one.
         """
         return with_fields(docs, valid_text(), self._identify, "family string, lang_pred string, score double")
 

@@ -5,15 +5,16 @@ An exception is an entry without weight. A match that lies inside a longer match
 "trash can" cancels "trash".
 """
 
+import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodtide.llm.batches import computed, valid_text, with_fields
@@ -21,6 +22,8 @@ from moodtide.llm.folding import TextFolder
 from moodtide.llm.minhash import MinHasher
 from moodtide.llm.sampling import sample_per_class
 from moodtide.llm.scratch import Scratch
+from moodtide.ml.persistence import model_folder, replacing_model
+from moodtide.sources import files
 from moodtide.sources.tables import literal_table
 
 # Common English abuse, weighted by how rarely it is meant harmlessly.
@@ -97,11 +100,22 @@ class ToxicityModel:
     slope: float = 3.0
     intercept: float = 7.5
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read what ``save`` wrote last."""
+        saved = json.loads(files.read_text(spark, f"{model_folder(spark, path)}/lexicon.json"))
+        return cls(**saved | {"exceptions": tuple(saved["exceptions"])})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as JSON that people can read. An earlier one at the path serves until that is done."""
+        with replacing_model(spark, path) as folder:
+            files.write_text(spark, f"{folder}/lexicon.json", json.dumps(asdict(self), ensure_ascii=False, indent=1))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``n_words``, ``n_matches``, ``load`` and ``score`` (0 to 1) for each whole ``text``, without a shuffle.
 
-        Null and empty texts have no load and get the lowest score. Every row stays, repeated ones too. Other
-        columns are kept, unless they have the name of a new one.
+        Null and empty texts have no load and get the lowest score. Every row stays, repeated ones too, so no
+        rows give no rows. Other columns are kept, unless they have the name of a new one.
         """
         return with_fields(docs, valid_text(), self._score, "n_words long, n_matches long, load double, score double")
 

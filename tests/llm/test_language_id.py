@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from moodtide.llm import queries
-from moodtide.llm.language_id import UNDETERMINED, Vote, fit_language_identifier
+from moodtide.llm.language_id import UNDETERMINED, LanguageIdentifier, Vote, fit_language_identifier
 from moodtide.sources.tables import literal_table, read_table
 from tests.helpers import bag
 from tests.llm.texts import AWKWARD, by_id, documents, prose, with_extra_columns
@@ -59,6 +59,13 @@ def test_the_whole_text_decides_whatever_its_neighbours(spark, identifier):
     assert [row.doc_id for row in identifier.keep(documents(spark, texts), ["de"]).collect()] == [0]
 
 
+def test_a_saved_identifier_gives_the_same_answers(spark, identifier, tmp_path):
+    for saved in (fit_language_identifier(labelled(spark, 0, 0)), identifier):
+        saved.save(spark, str(tmp_path))
+        loaded, docs = LanguageIdentifier.load(spark, str(tmp_path)), labelled(spark, 3, 4)
+        assert bag(loaded.identify(docs)) == bag(saved.identify(docs))
+
+
 def test_the_first_class_wins_a_tie():
     winners, certainty = Vote(["a", "b", "c"], np.zeros((3, 4))).decide(np.ones((1, 4)))
     assert (winners[0], certainty[0]) == ("a", 0.5)

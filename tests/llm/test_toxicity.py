@@ -86,6 +86,13 @@ def test_without_examples_of_both_labels_the_lexicon_stays_as_it_is(spark, marks
     assert model.score(documents(spark, [])).isEmpty()
 
 
+def test_a_saved_model_replaces_the_one_before_it(spark, tmp_path):
+    model = ToxicityModel({"zörg*": 0.75}, ("zörg fish",), slope=2.5, intercept=6.0)
+    ToxicityModel().save(spark, str(tmp_path))
+    model.save(spark, str(tmp_path))
+    assert ToxicityModel.load(spark, str(tmp_path)) == model
+
+
 def test_held_out_documents_are_classified_well(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).where("held_out")
     counts = bag(scored.join(read_table(spark, large_dir, "labels"), "doc_id").select("toxic", "predicted"))
