@@ -73,7 +73,7 @@ class ChatTemplate:
         of at most ``max_tokens``; a longer turn is a piece alone. Joined in order, they are the whole conversation.
 
         A null role or text is empty, and rows without a ``conv_id`` are one conversation that is never whole.
-        Unnumbered turns come last. Rows with the same number all stay, ordered by role and text.
+        Unnumbered turns come last. Rows with the same number all stay, ordered by role and text. No turns give no rows.
         """
         rows = turns.select(
             F.col("conv_id").cast("long"),

@@ -107,7 +107,7 @@ class NgramModel:
         Both scores are log10 probabilities of the whole text with its end: ``base_score`` by the unigrams alone and
         ``score`` by the model. A null or empty text has just the end token. Every row gets a result of its own, also
         if its id is null or repeated. Only ``doc_id`` and ``text`` are read. The documents are scored in ``n_waves``
-        parts, each of which frees its shuffle files before the next starts.
+        parts, each of which frees its shuffle files before the next starts. No rows give no rows.
         """
         keyed = docs.select("doc_id", valid_text().alias("text"))
         keyed = keyed.withColumn("key", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1))

@@ -69,7 +69,8 @@ class PieceModel:
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the ``ids`` of each whole ``text``, without begin or end ids and without a shuffle.
 
-        Null and empty texts have no ids. Every row stays, repeated ones too. A column named ``ids`` is replaced.
+        Null and empty texts have no ids. Every row stays, repeated ones too, so no rows give no rows. Other columns
+        are kept, but one named ``ids`` is replaced.
         """
         return with_fields(docs, valid_text(), self._encode, "ids array<int>")
 

@@ -32,7 +32,7 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.002) -> D
     among them. A shard is off its ideal size by at most ``tolerance`` of that size or by the largest row, whichever
     is more. Rows with the same id and text count as one row for that; they get consecutive slots. A null text has no
     bytes of its own, and shards may stay empty if there are few rows. Other columns are kept, unless they have the
-    name of a new one.
+    name of a new one. A text is never divided, however long, and no rows give no rows.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")

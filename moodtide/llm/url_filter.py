@@ -87,7 +87,8 @@ def judge_urls(
 
     The longest fitting rule decides, and of equally long ones the first. Without one, a URL is blocked if the lower
     bound for its host is over ``max_bad_rate``. Null and malformed URLs, and hosts that were not rated, are allowed.
-    Every row stays, repeated ones too. Other columns are kept, unless they have the name of a new one.
+    Every row stays, repeated ones too, so no rows give no rows. URLs of any length are read whole. Other columns are
+    kept, unless they have the name of a new one.
     """
     site, rating, fitting = map(temporary_name, ("site", "rating", "fitting"))
     url = F.col("url").cast("string")
