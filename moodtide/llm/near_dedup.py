@@ -4,7 +4,9 @@ No table of candidate pairs is ever made. Documents with equal sets are reduced
 form a bucket, which is cut into tiles of bounded size; a task compares the members of a tile and returns only enough
 links to connect them. A bucket that needs several tiles is visited twice. The first visit compares within blocks,
 which joins a large group of near copies in linear time. The second compares across blocks, but leaves out pairs
-that are both in the bucket's largest group by then. So nothing is capped, and no link between groups is lost.
+that are both in the bucket's largest group by then. Where a common passage crowds many unrelated documents into a
+bucket, one count of their shingles first shows which have too much of their own to be linked with any other.
+So nothing is capped, and no link between groups is lost.
 """
 
 import math
@@ -29,6 +31,8 @@ _SHINGLES_PER_PLACE = 1024
 _FIRST_VISIT_PARTS = 8
 # The tables of buckets are small; they get one file for each so many distinct sets.
 _SETS_PER_FILE = 100_000
+# With more blocks than this outside a bucket's largest group, counting shingles costs less than pairing the blocks.
+_CROWDED_BLOCKS = 4
 
 
 def near_duplicate_classes(
@@ -40,6 +44,7 @@ def near_duplicate_classes(
     the smallest id that links lead to. Null and blank texts have no shingles and are linked with nothing. Rows that
     share an id are one node of the graph. A row without an id is linked with nothing and kept. Only ``doc_id`` and
     ``text`` are read. ``block_size`` bounds the documents that a task compares at once and does not change the result.
+    Texts of any length are read whole, and no rows give no rows.
     """
     docs = spread(docs.select(F.col("doc_id").cast("long"), "text"))
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
@@ -55,8 +60,14 @@ def near_duplicate_classes(
         roots = connected_components(scratch.store(links.union(copy_links)), scratch)
         divided = members.where(F.col("n_blocks") > 1)
         if not divided.isEmpty():
-            tiles = _tiles_across_blocks(divided, roots, block_size, scratch)
-            links = scratch.store(comparer.links(tiles, sets, docs, scratch))
+            divided = scratch.store(_with_component(divided, roots))
+            layout = scratch.store(_block_layout(divided, block_size))
+            crowded = layout.where(F.col("n_outer") > _CROWDED_BLOCKS)
+            if not crowded.isEmpty():
+                loners = comparer.loners(divided.join(crowded, "bucket", "left_semi"), sets, docs, scratch)
+                divided = scratch.store(divided.join(loners, ["bucket", "digest"], "left_anti"))
+                layout = scratch.store(_block_layout(divided, block_size))
+            links = scratch.store(comparer.links(_tiles_across_blocks(divided, layout), sets, docs, scratch))
             roots = roots if links.isEmpty() else connected_components(links.union(roots), scratch)
 
         classes = _with_component(signed.select("doc_id", "n_shingles"), roots)
@@ -114,19 +125,23 @@ def _tiles_within_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _tiles_across_blocks(members: DataFrame, roots: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
-    """Tiles of two blocks each, in which all who are outside a bucket's largest group meet every other member."""
-    members = scratch.store(_with_component(members, roots))
+def _block_layout(members: DataFrame, block_size: int) -> DataFrame:
+    """For each bucket with several groups: the largest, and how many blocks it and all the others need."""
     groups = members.groupBy("bucket", "component_id").agg(F.sum("places").alias("places"))
     layout = groups.groupBy("bucket").agg(
         F.max_by("component_id", F.struct("places", "component_id")).alias("core"),
         F.ceil(F.max("places") / block_size).alias("n_core"),
         F.ceil((F.sum("places") - F.max("places")) / block_size).alias("n_outer"),
     )
+    return layout.where(F.col("n_outer") > 0)
+
+
+def _tiles_across_blocks(members: DataFrame, layout: DataFrame) -> DataFrame:
+    """Tiles of two blocks each, in which all who are outside a bucket's largest group meet every other member."""
     n_core, n_outer, block, partner = map(F.col, ("n_core", "n_outer", "block", "partner"))
     in_core = F.col("component_id") == F.col("core")
     paired = (
-        members.join(scratch.store(layout.where(n_outer > 0)), "bucket")
+        members.join(layout, "bucket")
         .withColumn("block", F.when(in_core, n_outer + _block(n_core)).otherwise(_block(n_outer)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_outer + F.when(in_core, 0).otherwise(n_core) - 1)))
     )
@@ -149,9 +164,22 @@ class _Comparer:
     def links(self, tiles: DataFrame, sets: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
         sketched = tiles.join(sets.drop("has_copies"), "digest")
         suspects = scratch.store(_by_tile(sketched).mapInArrow(self._sift, sketched.schema))
-        full_sets = self.hasher.with_sets(possibly_in(docs, suspects, "doc_id")).drop("text")
-        complete = suspects.join(full_sets.dropDuplicates(["doc_id", "digest"]), ["doc_id", "digest"])
-        return _by_tile(complete).mapInArrow(self._confirm, "doc_id long, other long")
+        return _by_tile(self._with_shingles(suspects, docs)).mapInArrow(self._confirm, "doc_id long, other long")
+
+    def loners(self, members: DataFrame, sets: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
+        """The members that share too few of their shingles with all other members together to be linked with one."""
+        pool = scratch.store(sets.join(members, "digest", "left_semi").select("doc_id", "digest", "n_shingles"))
+        owner = F.xxhash64("digest").alias("owner")
+        uses = self._with_shingles(pool, docs).select(owner, F.explode("shingles").alias("shingle"))
+        owned = uses.groupBy("shingle").agg(F.count("*").alias("n_sets"), F.min("owner").alias("owner"))
+        n_own = owned.where(F.col("n_sets") == 1).groupBy("owner").count()
+        is_loner = 100 * (F.col("n_shingles") - F.col("count")) < self.min_percent * F.col("n_shingles")
+        lone_sets = pool.select("digest", "n_shingles", owner).join(n_own, "owner").where(is_loner)
+        return scratch.store(members.join(lone_sets, "digest", "left_semi").select("bucket", "digest"))
+
+    def _with_shingles(self, members: DataFrame, docs: DataFrame) -> DataFrame:
+        full_sets = self.hasher.with_sets(possibly_in(docs, members, "doc_id")).drop("text")
+        return members.join(full_sets.dropDuplicates(["doc_id", "digest"]), ["doc_id", "digest"])
 
     def _candidates(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         """Each tile with a matrix of its open pairs. A pair belongs to the first band that its documents share."""

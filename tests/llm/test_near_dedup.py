@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from moodtide.llm import queries
+from moodtide.llm import near_dedup, queries
 from moodtide.llm.components import connected_components
 from moodtide.llm.minhash import MinHasher, differing_bits
 from moodtide.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
@@ -56,6 +56,36 @@ def test_classes_are_those_of_comparing_all_pairs_whatever_the_block_size(spark,
     assert list(map(tuple, by_id(classes))) == plain_classes(texts, width)
 
 
+def test_documents_that_only_share_a_passage_are_not_paired_across_blocks(spark, monkeypatch):
+    passage, tiles_across_blocks, n_meetings = counting(0, 40), near_dedup._tiles_across_blocks, []
+    texts = [f"{passage} {counting(1000 * number, 1000 * number + 12)}" for number in range(1, 600)]
+    # Among them are near copies, and texts that have exactly as much of their own as a link allows.
+    texts += [f"{text} more" for text in texts[:8]] + [passage]
+    texts += [f"{passage} {counting(start, start + 10)}" for start in range(100, 200, 10)]
+
+    def counted_tiles(*arguments):
+        tiles = tiles_across_blocks(*arguments)
+        n_meetings.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "_tiles_across_blocks", counted_tiles)
+    for crowded_blocks in (near_dedup._CROWDED_BLOCKS, len(texts)):
+        monkeypatch.setattr(near_dedup, "_CROWDED_BLOCKS", crowded_blocks)
+        classes = near_duplicate_classes(documents(spark, texts), MinHasher(1), block_size=8)
+        assert list(map(tuple, by_id(classes))) == plain_classes(texts, 1)
+    assert 20 * n_meetings[0] < n_meetings[1]
+
+
+def test_a_set_with_just_as_much_of_its_own_as_a_link_allows_is_no_loner(spark):
+    hasher, passage = MinHasher(1), counting(0, 40)
+    docs = documents(spark, [passage, f"{passage} {counting(100, 110)}", f"{passage} {counting(200, 211)}"])
+    with Scratch(spark, "trial") as scratch:
+        sets = scratch.store(hasher.sign(docs))
+        members = sets.selectExpr("digest", "0 AS bucket")
+        loners = near_dedup._Comparer(hasher, 80).loners(members, sets, docs, scratch)
+        assert [row.doc_id for row in sets.join(loners, "digest").collect()] == [2]
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     long = counting(0, 200_000)
     rows = [(3, long), (2, f"{long} more"), (5, "same"), (5, "same"), (6, "SAME"), (7, None), (8, None), (None, "same")]
