@@ -21,7 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
             # Far from UTC on purpose: no result may depend on it.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             # On a local disk the default manager starts a shell command for every file that it renames.
