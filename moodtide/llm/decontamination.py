@@ -1,9 +1,11 @@
 """Finding and removing passages of test items in training texts, with suffix automata of the items.
 
-Items and texts are reduced to their runs of ASCII letters and digits in lower case, so case, punctuation and layout
-do not hide a passage. Tasks build the automata from shares of the items. The corpus is never shuffled: the automata
-travel to it. Their size is measured, and if they exceed the session's broadcast limit together, the corpus is taken
-past them in several passes, with the same result.
+Items and texts are reduced to their words: runs of ASCII letters, digits and any characters outside ASCII, with A-Z in
+lower case. ASCII case, punctuation and layout thus do not hide a passage, and words of every script stay whole.
+
+Tasks build the automata from shares of the items. The corpus is never shuffled: the automata travel to it. Their size
+is measured, and if they exceed the session's broadcast limit together, the corpus is taken past them in several
+passes, with the same result.
 """
 
 import math
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from moodtide.llm.batches import chunks, computed, map_rows, valid_text
 from moodtide.llm.scratch import stored, temporary_name
 from moodtide.llm.suffix_automaton import Item, SuffixAutomaton
-from moodtide.llm.words import ASCII_ALPHANUMERIC, Words
+from moodtide.llm.words import ALNUM_OR_NON_ASCII, Words
 from moodtide.scaling.joins import broadcast_limit
 from moodtide.scaling.workspace import cut_lineage
 from moodtide.session import settings
@@ -31,6 +33,7 @@ from moodtide.session import settings
 _AUTOMATON_WORDS = 125_000
 # Shares of the items are planned smaller than that, so that most of them make just one automaton.
 _SHARE_FILL = 0.8
+_WORD = r"[A-Za-z0-9\x{80}-\x{10FFFF}]+"
 _HITS_SCHEMA = "n_words long, hit_words array<int>, item_ids array<string>"
 
 
@@ -78,7 +81,7 @@ class Benchmark:
     def automata(self) -> DataFrame:
         """A stored table with a row per automaton: its ``share`` of the items, ``names``, ``data`` and ``n_bytes``."""
         texts = self.items.select(F.col("item_id").cast("string").alias("name"), valid_text().alias("text")).distinct()
-        n_words = texts.agg(F.sum(F.regexp_count("text", F.lit("[A-Za-z0-9]+")))).first()[0] or 1
+        n_words = texts.agg(F.sum(F.regexp_count("text", F.lit(_WORD)))).first()[0] or 1
         n_shares = math.ceil(n_words / (_SHARE_FILL * _AUTOMATON_WORDS))
         normalise = partial(_normalised, self.min_words, self.min_item_share)
         parts = texts.mapInArrow(normalise, "name string, words array<long>, window long")
@@ -141,7 +144,7 @@ def _normalised(min_words: int, min_share: float, batches: Iterator[pa.RecordBat
     """The items that have words. A very long one comes in overlapping parts, which have the same windows."""
     schema = pa.schema({"name": pa.string(), "words": pa.list_(pa.int64()), "window": pa.int64()})
     for batch in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-        words, parts = Words.split(batch["text"], ASCII_ALPHANUMERIC), []
+        words, parts = Words.split(batch["text"], ALNUM_OR_NON_ASCII), []
         for name, item in zip(batch["name"].to_pylist(), np.split(words.fingerprints, words.offsets[1:-1])):
             window = max(min(min_words, math.ceil(min_share * len(item))), 1)
             for start in range(0, len(item) - window + 1, _AUTOMATON_WORDS):
@@ -179,7 +182,7 @@ def _hits(automata: Sequence[SuffixAutomaton], words: Words) -> tuple[dict[int,
 
 
 def _find(automata: Sequence[SuffixAutomaton], texts: pa.Array) -> dict:
-    words = Words.split(texts, ASCII_ALPHANUMERIC)
+    words = Words.split(texts, ALNUM_OR_NON_ASCII)
     positions, names = _hits(automata, words)
     return {
         "n_words": words.counts,
@@ -190,7 +193,7 @@ def _find(automata: Sequence[SuffixAutomaton], texts: pa.Array) -> dict:
 
 def _remove(automata: Sequence[SuffixAutomaton], texts: pa.Array) -> dict:
     """What remains of each text that has a leak, null for the others, and the numbers of words cut and left."""
-    words = Words.split(texts, ASCII_ALPHANUMERIC)
+    words = Words.split(texts, ALNUM_OR_NON_ASCII)
     n_words, n_cut, remainders = words.counts, np.zeros(len(texts), np.int64), [None] * len(texts)
     rows = range(len(texts))
     while positions := _hits(automata, words)[0]:
@@ -199,12 +202,12 @@ def _remove(automata: Sequence[SuffixAutomaton], texts: pa.Array) -> dict:
             remainders[rows[text]] = _without_words(texts[text].as_py(), partial(words.byte_range, text), hit)
         rows = [rows[text] for text in positions]
         texts = pa.array([remainders[row] for row in rows])
-        words = Words.split(texts, ASCII_ALPHANUMERIC)
+        words = Words.split(texts, ALNUM_OR_NON_ASCII)
     return {"remainder": remainders, "n_cut": n_cut, "n_left": n_words - n_cut}
 
 
 def _remainders(texts: pa.Array, hit_words: pa.Array) -> pa.Array:
-    words = Words.split(texts, ASCII_ALPHANUMERIC)
+    words = Words.split(texts, ALNUM_OR_NON_ASCII)
     leaks = enumerate(zip(texts.to_pylist(), hit_words.to_pylist()))
     return pa.array([_without_words(text, partial(words.byte_range, row), set(hit)) for row, (text, hit) in leaks])
 

@@ -74,19 +74,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-BENCHMARK_OVERLAP_SQL = """
+_OVERLAP_WORDS_SQL = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+)"""
+
+BENCHMARK_OVERLAP_SQL = f"""
 WITH items AS (
-    SELECT item_id::VARCHAR AS item,
-           list_transform(regexp_extract_all(text, '[A-Za-z0-9]+'), lambda w: lower(w)) AS words
-    FROM benchmark
+    SELECT item_id::VARCHAR AS item, {_OVERLAP_WORDS_SQL} AS words FROM benchmark
 ), windows AS (
     SELECT DISTINCT item, width, array_to_string(words[start:start + width - 1], ' ') AS run
     FROM (SELECT *, least(len(words), 10) AS width, unnest(range(1, len(words) - width + 2)) AS start FROM items)
     WHERE len(words) > 0
 ), docs AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, doc_id,
-           list_transform(regexp_extract_all(coalesce(text, ''), '[A-Za-z0-9]+'), lambda w: lower(w)) AS words
-    FROM documents
+    SELECT row_number() OVER () AS row_no, doc_id, {_OVERLAP_WORDS_SQL} AS words FROM documents
 ), runs AS (
     SELECT row_no, width, unnest(starts) AS start,
            unnest(list_transform(starts, lambda i: array_to_string(words[i:i + width - 1], ' '))) AS run

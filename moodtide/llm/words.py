@@ -12,7 +12,7 @@ from moodtide.llm.batches import bytes_of
 
 # Two definitions of a word, as the bytes that it may hold once A-Z are in lower case.
 NOT_WHITE_SPACE = ~np.isin(np.arange(256), list(string.whitespace.encode()))
-ASCII_ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_lowercase + string.digits).encode()))
+ALNUM_OR_NON_ASCII = np.isin(np.arange(256), [*(string.ascii_lowercase + string.digits).encode(), *range(128, 256)])
 
 _LANE_BYTES = 8
 # Longer words are rare enough to be hashed one by one.

@@ -17,7 +17,7 @@ from moodtide.llm.elias_fano import EliasFano
 from moodtide.llm.packets import pack, unpack
 from moodtide.llm.sampling import sample_per_class
 from moodtide.llm.scratch import Scratch
-from moodtide.llm.words import ASCII_ALPHANUMERIC, NOT_WHITE_SPACE, Words
+from moodtide.llm.words import ALNUM_OR_NON_ASCII, NOT_WHITE_SPACE, Words
 from moodtide.scaling.workspace import shared_folder
 from tests.helpers import bag
 from tests.llm.texts import split
@@ -25,7 +25,14 @@ from tests.llm.texts import split
 NUMBERS = st.one_of(st.integers(0, 300), st.integers(0, 2**20), st.integers(0, 2**63 - 1))
 
 
-@pytest.mark.parametrize(("word_bytes", "word"), [(NOT_WHITE_SPACE, "[^ \t-\r]+"), (ASCII_ALPHANUMERIC, "[a-z0-9]+")])
+@pytest.mark.parametrize(
+    ("word_bytes", "word"),
+    [
+        (NOT_WHITE_SPACE, "[^ \t-\r]+"),
+        (ALNUM_OR_NON_ASCII & (np.arange(256) < 128), "[a-z0-9]+"),
+        (ALNUM_OR_NON_ASCII, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"),
+    ],
+)
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from([*"aA1é\0 \x0b,", "a" * 7, "b" * 16])).map("".join), max_size=6))
 def test_words_have_equal_fingerprints_exactly_if_they_are_equal(word_bytes, word, texts):

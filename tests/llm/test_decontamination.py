@@ -1,8 +1,11 @@
 """Finding and removing test items, against a search of every window. All items are made up."""
 
+import hashlib
 import math
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from tests.helpers import bag, plan_of
 from tests.llm.texts import AWKWARD, by_id, documents, split, with_extra_columns
 
 QUESTION = "What is the airspeed of an unladen swallow flying north in May"
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def benchmark(spark, items, **limits):
@@ -21,8 +25,8 @@ def benchmark(spark, items, **limits):
 
 
 def plain_hits(text, items, min_words, min_item_share):
-    words, positions, names = split(text, "[a-z0-9]+"), set(), set()
-    for name, item in ((name, split(item, "[a-z0-9]+")) for name, item in items):
+    words, positions, names = split(text, WORD), set(), set()
+    for name, item in ((name, split(item, WORD)) for name, item in items):
         width = min(min_words, math.ceil(min_item_share * len(item)))
         windows = [item[start : start + width] for start in range(len(item) - width + 1) if item]
         for start in range(len(words)):
@@ -61,7 +65,7 @@ def test_spans_are_cut_until_none_is_left_and_mostly_leaked_texts_go(spark):
         QUESTION.rsplit(" ", 3)[0],
     ]
     cleaned = benchmark(spark, [(1, QUESTION), (2, "red herring")]).remove_from(documents(spark, texts))
-    expected = {0: f"{filler}«\n?» done", 1: f"{filler}\n", 3: "long " * 300_000 + "\n", 4: texts[4]}
+    expected = {0: f"{filler}«WHAT, \n?» done", 1: f"{filler}\n", 3: "long " * 300_000 + "\n", 4: texts[4]}
     assert dict(cleaned.collect()) == expected
     assert "Exchange" not in plan_of(cleaned)
 
@@ -95,3 +99,25 @@ def test_clean_awkward_and_repeated_rows_are_left_alone(spark, items):
 def test_the_overlap_report_matches_its_sql(spark, medium_dir):
     overlap = queries.benchmark_overlap(spark, medium_dir)
     assert_matches_sql(overlap, connect(medium_dir), queries.BENCHMARK_OVERLAP_SQL)
+
+
+def test_characters_outside_ascii_belong_to_words_and_keep_their_case(spark, tmp_path):
+    items = {2: "Какая сегодня погода?", 10: "café crème", 11: "天気 7", 12: "Über"}
+    cases = [
+        ("Какая сегодня погода, CAFé crème!", 5, 5, ["10", "2"]),
+        ("caf cr me, cafè créme", 5, 0, []),
+        ("room 7", 2, 0, []),
+        ("😀 天気_7", 3, 2, ["11"]),
+        ("über ÜBER", 2, 1, ["12"]),
+        ("café\u00a0crème", 1, 0, []),
+        (None, 0, 0, []),
+    ]
+    docs = {"doc_id": range(len(cases)), "text": [text for text, *_ in cases]}
+    pq.write_table(pa.table(docs), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"item_id": list(items), "text": list(items.values())}), tmp_path / "benchmark.parquet")
+    overlap = queries.benchmark_overlap(spark, str(tmp_path))
+    assert [row[1:] for row in by_id(overlap)] == [
+        (n_words, n_hit, len(names), hashlib.sha256(",".join(names).encode()).hexdigest(), n_hit > 0)
+        for _, n_words, n_hit, names in cases
+    ]
+    assert_matches_sql(overlap, connect(str(tmp_path)), queries.BENCHMARK_OVERLAP_SQL)
