@@ -3,6 +3,8 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -26,8 +28,8 @@ class Network:
 
     def layers(self, flat: np.ndarray) -> list[np.ndarray]:
         """Views of a flat array in the ``shapes``."""
-        ends = np.cumsum([math.prod(shape) for shape in self.shapes])
-        return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), self.shapes)]
+        bounds = pairwise(accumulate(map(math.prod, self.shapes), initial=0))
+        return [flat[start:stop].reshape(shape) for (start, stop), shape in zip(bounds, self.shapes)]
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """Small random weights, with the forget gates open."""
@@ -38,52 +40,69 @@ class Network:
 
     def predict(self, weights: np.ndarray, sequences: Sequence[np.ndarray]) -> np.ndarray:
         """The probability of label 1 for each sequence of token numbers."""
-        order, tokens, steps = _pack(sequences)
-        probabilities, *_ = self._forward(weights, len(order), tokens, steps)
-        return probabilities[np.argsort(order)]
+        batch = _Batch.of(sequences)
+        probabilities, _ = self._forward(self.layers(weights), batch)
+        return probabilities[np.argsort(batch.order)]
 
     def gradient(
         self, weights: np.ndarray, sequences: Sequence[np.ndarray], labels: np.ndarray
     ) -> tuple[np.ndarray, list[np.ndarray]]:
         """The distinct tokens and the mean log loss's gradient per layer, with embedding rows for those tokens only."""
-        embeddings, w_input, w_hidden, _, w_output, _ = self.layers(weights)
-        order, tokens, steps = _pack(sequences)
-        probabilities, final, gates, trace = self._forward(weights, len(order), tokens, steps)
-        old_hidden, old_cell, squashed = trace
-
-        error = ((probabilities - labels[order]) / len(order)).astype(weights.dtype)
-        d_hidden, d_cell = np.outer(error, w_output), np.zeros_like(final)
-        enter, forget, emit, candidate = np.split(gates, 4, axis=1)
-        d_gates = np.hstack([candidate, old_cell, squashed, enter * (1 - candidate**2)])
-        d_gates[:, : 3 * self.units] *= (gates * (1 - gates))[:, : 3 * self.units]
-        through_output = emit * (1 - squashed**2)
-        for step, n in reversed(steps):
-            d_cell[:n] += d_hidden[:n] * through_output[step]
-            d_gates[step] *= np.hstack([d_cell[:n], d_cell[:n], d_hidden[:n], d_cell[:n]])
-            d_cell[:n] *= forget[step]
-            d_hidden[:n] = d_gates[step] @ w_hidden.T
-
-        used, place = np.unique(tokens, return_inverse=True)
-        d_embeddings = np.zeros((len(used), self.width), weights.dtype)
-        np.add.at(d_embeddings, place, d_gates @ w_input.T)
-        d_recurrent = [embeddings[tokens].T @ d_gates, old_hidden.T @ d_gates, d_gates.sum(axis=0)]
-        return used, [d_embeddings, *d_recurrent, final.T @ error, error.sum(keepdims=True)]
-
-    def _forward(self, weights: np.ndarray, n_rows: int, tokens: np.ndarray, steps: list[tuple[slice, int]]) -> tuple:
-        embeddings, w_input, w_hidden, bias, w_output, output_bias = self.layers(weights)
-        hidden, cell = np.zeros((2, n_rows, self.units), weights.dtype)
-        trace = old_hidden, old_cell, squashed = np.empty((3, len(tokens), self.units), weights.dtype)
-        gates = embeddings[tokens] @ w_input + bias
-        switches = gates[:, : 3 * self.units]
-        enter, forget, emit, candidate = np.split(gates, 4, axis=1)
-        for step, n in steps:
-            old_hidden[step], old_cell[step] = hidden[:n], cell[:n]
-            gates[step] += hidden[:n] @ w_hidden
-            switches[step], candidate[step] = _sigmoid(switches[step]), np.tanh(candidate[step])
-            cell[:n] = forget[step] * cell[:n] + enter[step] * candidate[step]
-            squashed[step] = np.tanh(cell[:n])
-            hidden[:n] = emit[step] * squashed[step]
-        return _sigmoid(hidden @ w_output + output_bias), hidden, gates, trace
+        layers = embeddings, w_input, w_hidden, _, w_output, _ = self.layers(weights)
+        batch, trace = _Batch.of(sequences), []
+        probabilities, final = self._forward(layers, batch, trace)
+
+        error = ((probabilities - labels[batch.order]) / len(final)).astype(weights.dtype)
+        d_hiddens, d_cells = np.outer(error, w_output), np.zeros_like(final)
+        d_gates = np.empty((len(batch.places), 4 * self.units), weights.dtype)
+        d_by_gate, old_hidden = self._by_gate(d_gates), np.empty((len(d_gates), self.units), weights.dtype)
+        for step, n in reversed(batch.steps):
+            old_hidden[step], old_cell, gates, squashed = trace.pop()
+            enter, forget, emit, candidate = gates
+            d_hidden, d_cell = d_hiddens[:n], d_cells[:n]
+            d_cell += d_hidden * (emit * (1 - squashed * squashed))
+            d_enter, d_forget, d_emit, d_candidate = d_step = 1 - gates
+            d_step *= gates
+            d_enter *= candidate
+            d_forget *= old_cell
+            d_step[:2] *= d_cell
+            d_emit *= squashed
+            d_emit *= d_hidden
+            np.multiply(enter * (1 - candidate * candidate), d_cell, out=d_candidate)
+            d_by_gate[:, step] = d_step
+            if step.start:
+                d_cell *= forget
+                np.matmul(d_gates[step], w_hidden.T, out=d_hidden)
+
+        d_embeddings = batch.sum_by_token(d_gates @ w_input.T)
+        inputs = embeddings.take(batch.tokens[batch.places], axis=0)
+        d_recurrent = [inputs.T @ d_gates, old_hidden.T @ d_gates, d_gates.sum(axis=0)]
+        return batch.tokens, [d_embeddings, *d_recurrent, final.T @ error, error.sum(keepdims=True)]
+
+    def _forward(self, layers: list[np.ndarray], batch: "_Batch", trace: list | None = None) -> tuple:
+        """The probabilities and last hidden states. A token passes the input weights once, however often it occurs."""
+        embeddings, w_input, w_hidden, bias, w_output, output_bias = layers
+        inputs = embeddings[batch.tokens] @ w_input
+        inputs += bias
+        inputs, input_rows = inputs.reshape(-1, self.units), 4 * batch.places + np.arange(4)[:, None]
+        hidden, cell, final = np.zeros((3, len(batch.order), self.units), bias.dtype)
+        for step, n in batch.steps:
+            old_hidden, old_cell = hidden[:n], cell[:n]
+            enter, forget, emit, candidate = gates = inputs.take(input_rows[:, step], axis=0)
+            if step.start:
+                gates += self._by_gate(old_hidden @ w_hidden)
+            _activate(gates)
+            cell = forget * old_cell
+            cell += enter * candidate
+            squashed = np.tanh(cell)
+            final[:n] = hidden = emit * squashed
+            if trace is not None:
+                trace.append((old_hidden, old_cell, gates, squashed))
+        return _sigmoid(final @ w_output + output_bias), final
+
+    def _by_gate(self, matrix: np.ndarray) -> np.ndarray:
+        """A view of the columns of the four gates as four matrices."""
+        return matrix.reshape(-1, 4, self.units).transpose(1, 0, 2)
 
 
 class Adam:
@@ -102,23 +121,73 @@ class Adam:
         """Take one step along the result of ``Network.gradient``."""
         self._steps += 1
         rate = self._learning_rate * math.sqrt(1 - 0.999**self._steps) / (1 - 0.9**self._steps)
-        for layer_no, (weights, mean, square, gradient) in enumerate(zip(*self._layers, gradients)):
-            rows = tokens if layer_no == 0 else slice(None)
-            mean[rows] = 0.9 * mean[rows] + 0.1 * gradient
-            square[rows] = 0.999 * square[rows] + 0.001 * gradient**2
-            weights[rows] -= rate * mean[rows] / (np.sqrt(square[rows]) + 1e-7)
-
-
-def _pack(sequences: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[tuple[slice, int]]]:
-    """Lay the tokens out by time step, longest sequence first, so that nothing is padded or cut.
+        (*embedding_state, of_embeddings), *others = zip(*self._layers, gradients)
+        touched = [table.take(tokens, axis=0) for table in embedding_state]
+        for weights, mean, square, gradient in [(*touched, of_embeddings), *others]:
+            change = 0.1 * gradient
+            mean *= 0.9
+            mean += change
+            np.square(gradient, out=change)
+            change *= 0.001
+            square *= 0.999
+            square += change
+            np.sqrt(square, out=change)
+            change += 1e-7
+            weights -= np.divide(rate * mean, change, out=change)
+        for table, rows in zip(embedding_state, touched):
+            table[tokens] = rows
+
+
+class _Batch(NamedTuple):
+    """Sequences laid out by time step, longest first, so that nothing is padded or cut.
+
+    ``order`` is that of the sequences, ``tokens`` are the distinct ones, commonest first, and ``places`` point into
+    them. Each of the ``steps`` is a part of the places and how many that is.
+    """
 
-    Returns the order of the sequences, the tokens, and for each step its part of them and how many that is.
+    order: np.ndarray
+    tokens: np.ndarray
+    places: np.ndarray
+    steps: list[tuple[slice, int]]
+
+    @classmethod
+    def of(cls, sequences: Sequence[np.ndarray]) -> "_Batch":
+        lengths = np.array([len(sequence) for sequence in sequences])
+        order = np.argsort(-lengths, kind="stable")
+        by_time, steps = _interleave(lengths[order])
+        laid_out = np.concatenate([sequences[row] for row in order.tolist()])[by_time]
+        tokens, places, counts = np.unique(laid_out, return_inverse=True, return_counts=True)
+        by_count = np.argsort(-counts, kind="stable")
+        return cls(order, tokens[by_count], np.argsort(by_count)[places], steps)
+
+    def sum_by_token(self, rows: np.ndarray) -> np.ndarray:
+        """Given a row per place, the sum of those of each token."""
+        by_turn, turns = _interleave(np.bincount(self.places))
+        occurrences = np.argsort(self.places, kind="stable")[by_turn]
+        sums = rows.take(occurrences[: len(self.tokens)], axis=0)
+        for turn, n in turns[1:]:
+            sums[:n] += rows.take(occurrences[turn], axis=0)
+        return sums
+
+
+def _interleave(sizes: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, int]]]:
+    """For runs that lie end to end, longest first: the positions of all first members, then all second ones, and so on.
+
+    Also returns, for each such turn, its part of the positions and how many that is.
     """
-    order = np.argsort([-len(sequence) for sequence in sequences], kind="stable")
-    time = np.concatenate([np.arange(len(sequences[row])) for row in order])
-    tokens = np.concatenate([sequences[row] for row in order])[np.argsort(time, kind="stable")]
-    running = np.bincount(time)
-    return order, tokens, [(slice(end - n, end), n) for end, n in zip(np.cumsum(running).tolist(), running.tolist())]
+    turn = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    running = np.bincount(turn)
+    parts = [(slice(end - n, end), n) for end, n in zip(np.cumsum(running).tolist(), running.tolist())]
+    return np.argsort(turn, kind="stable"), parts
+
+
+def _activate(gates: np.ndarray) -> None:
+    """In place: the sigmoid of the three switches and the hyperbolic tangent of the candidate."""
+    switches = gates[:3]
+    switches *= 0.5
+    np.tanh(gates, out=gates)
+    switches *= 0.5
+    switches += 0.5
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from moodtide.functions.lexicon import SENTIMENT_RULES
 from moodtide.ml.embeddings import WIDTH, embed_posts, fit_word_vectors
 from moodtide.ml.features import tokenize
-from moodtide.ml.lstm import Network
+from moodtide.ml.lstm import Adam, Network
 from moodtide.ml.partial_sums import sum_over_partitions
 from moodtide.ml.recurrent import RecurrentModel
 from moodtide.plans import training
@@ -92,6 +93,33 @@ def test_lstm_scores_a_sequence_the_same_in_any_batch():
     assert network.predict(weights, sequences) == pytest.approx(alone, abs=1e-12)
 
 
+def test_lstm_scoring_keeps_no_gates_for_each_occurrence_of_a_token():
+    network = Network(n_tokens=50, width=WIDTH, units=100)
+    weights, sequences = network.initial_weights(seed=0), [np.arange(500) % 50] * 64
+    tracemalloc.start()
+    try:
+        network.predict(weights, sequences)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 64 * 500 * network.units * weights.itemsize
+
+
+def test_adam_follows_its_formula_and_leaves_the_embeddings_of_other_tokens_alone():
+    network, chance = Network(n_tokens=5, width=3, units=2), np.random.default_rng(0)
+    weights, mean, square, gradient = chance.random((4, network.initial_weights(seed=0).size))
+    before, tokens = np.stack([weights, mean, square]), np.array([3, 1])
+    mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+    rate = 0.01 * math.sqrt(1 - 0.999**3) / (1 - 0.9**3)
+    updated = np.stack([weights - rate * mean / (np.sqrt(square) + 1e-7), mean, square])
+    untouched = np.zeros(len(weights), bool)
+    network.layers(untouched)[0][[0, 2, 4]] = True
+
+    state, (of_embeddings, *of_others) = before.copy(), network.layers(gradient)
+    Adam(network, state, learning_rate=0.01, steps=2).update(tokens, [of_embeddings[tokens], *of_others])
+    assert np.array_equal(state, np.where(untouched, before, updated))
+
+
 def test_lstm_trained_on_several_shards_learns_what_only_word_order_tells(spark):
     sample = random.Random(3).sample
     texts = [sample(["cat", "dog", "the", "a", "chased", "then"], 6) for _ in range(5000)]
