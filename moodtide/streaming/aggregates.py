@@ -1,7 +1,7 @@
 """Live jobs that keep counts and current versions of posts.
 
-Deliveries can be weeks late and all of them count, so there is no watermark and state is never evicted. A batch costs
-the same at any age of the job: it looks its posts up in the keyed state, and writes only the rows that it changed.
+Deliveries can be weeks late and all of them count, so there is no watermark and state is never evicted. The cost of a
+batch depends only on its own posts: it looks them up in the keyed state, and writes only the rows that it changed.
 """
 
 from collections.abc import Iterator
@@ -9,7 +9,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from moodtide.functions.aggregates import sentiment_counts
 from moodtide.operators.feed import latest_deliveries
@@ -22,8 +21,7 @@ from moodtide.scaling.workspace import cached
 from moodtide.streaming.base import LiveJob, is_replayed
 
 # The deliveries of a post, in an order of columns that makes the latest one the greatest. No day is the empty text.
-_DELIVERY = "received_at long, delivery_id long, day string, sentiment string"
-_CHANGE = "day string, sentiment string, n_posts long"
+_DELIVERY = ("received_at", "delivery_id", "day", "sentiment")
 
 
 class LatestPosts(LiveJob):
@@ -75,7 +73,11 @@ class PeakWindow(LiveJob):
         self._window = self._table("window", "day", "sentiment")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """A change of +1 where a post counts now, and of -1 where it counted before this batch."""
+        """A change of +1 where a post counts now, and of -1 where it counted before this batch.
+
+        The state of a post is its thinned-out deliveries, each with the time of the batch that brought it. That time
+        is part of the saved progress, so a batch that is handed over again gives the same changes.
+        """
         deliveries = with_sentiment(with_day(stream)).select(
             "post_id",
             F.unix_micros(F.col("received_at").cast("timestamp")).alias("received_at"),
@@ -83,9 +85,16 @@ class PeakWindow(LiveJob):
             F.coalesce(F.col("day").cast("string"), F.lit("")).alias("day"),
             "sentiment",
         )
-        by_post = deliveries.mapInPandas(_latest_per_post, deliveries.schema).groupBy("post_id")
-        changes = by_post.applyInPandasWithState(_move_post, _CHANGE, _DELIVERY, "update", GroupStateTimeout.NoTimeout)
-        return dated(changes.withColumn("day", F.col("day").try_cast("date")))
+        batch_time = F.current_timestamp()
+        thinned = deliveries.mapInPandas(_latest_per_post, deliveries.schema).withColumn("batch_time", batch_time)
+        posts = thinned.groupBy("post_id").agg(F.collect_list(F.struct(*_DELIVERY, "batch_time")).alias("seen"))
+        earlier = F.filter("seen", lambda delivery: delivery["batch_time"] != batch_time)
+        moves = [
+            F.array_max(candidates).withField("n_posts", F.lit(change).cast("long"))
+            for candidates, change in ((F.col("seen"), 1), (earlier, -1))
+        ]
+        changes = posts.select(F.inline(F.array(*moves)))
+        return dated(changes.select(F.col("day").try_cast("date").alias("day"), "sentiment", "n_posts"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         if not is_replayed(self._counts, batch, batch_no):
@@ -136,12 +145,3 @@ def _latest_per_post(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Thins out the deliveries before they are shuffled, so that a post that is sent very often is no hot key."""
     for chunk in chunks:
         yield chunk.sort_values(["received_at", "delivery_id"]).drop_duplicates("post_id", keep="last")
-
-
-def _move_post(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = tuple(state.getOption or ())
-    latest = max(tuple(delivery) for chunk in chunks for _, *delivery in chunk.to_numpy().tolist())
-    if latest > before:
-        state.update(latest)
-        changes = [(*delivery[2:], change) for delivery, change in ((latest, 1), (before, -1)) if delivery]
-        yield pd.DataFrame(changes, columns=["day", "sentiment", "n_posts"])

@@ -1,5 +1,6 @@
 """Live jobs give the batch answer however their input is ordered and wherever they are stopped."""
 
+import datetime
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from moodtide.scaling.joins import BROADCAST_SETTING
 from moodtide.session import settings
 from moodtide.sources.lines import watch_lines
 from moodtide.sources.schemas import FEED_COLUMNS, schema_of
-from moodtide.sources.tables import read_table, table_path
+from moodtide.sources.tables import literal_table, read_table, table_path
 from moodtide.streaming.aggregates import DailySentiment, LatestPosts, PeakWindow, TopicWindows
 from moodtide.streaming.feeds import as_stream, watch_parquet
 from moodtide.streaming.rows import CsvDrops, EnrichFeed, LateArrivals
@@ -76,6 +77,32 @@ def test_a_stop_between_two_tables_of_one_batch_is_made_good(spark, odd_dir, tmp
     assert_result(PeakWindow(spark, folder).catch_up(newest_first), odd_dir, live.STREAM_PEAK_WINDOW_SQL)
 
 
+def test_the_peak_follows_each_batch_of_edits_without_a_python_call_per_post(spark, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), PeakWindow(spark, str(tmp_path / "job"))
+    march, april = datetime.date(2023, 3, 1), datetime.date(2023, 4, 8)
+
+    def deliver(*deliveries):
+        rows = [
+            (number, datetime.datetime(2023, 5, 1), post_id, day and f"{day:%a %b %d} 12:00:00 UTC 2023", text)
+            for number, post_id, day, text in deliveries
+        ]
+        columns = "delivery_id long, received_at timestamp, post_id long, date_text string, text string"
+        feed = literal_table(spark, rows, columns)
+        feed.write.parquet(inbox, mode="append")
+        query = job.start(watch_parquet(spark, inbox, feed.schema), n_tasks=2)
+        query.awaitTermination()
+        assert [state.operatorName for state in query.lastProgress.stateOperators] == ["stateStoreSave"]
+        return sorted(job.result().select("day", "sentiment", "n_posts", "peak_day").collect())
+
+    # The posts are made up for the test.
+    first = deliver((1, 1, april, "hate"), (5, 1, march, "love"), (6, 2, march, "love"), (7, 3, None, "love"))
+    assert first == [(march, "Positive", 2, march)]
+    second = deliver((2, 1, april, "hate"), (8, 2, april, "love"), (9, 2, april, "hate"), (10, 3, april, "love"))
+    assert second == [(april, "Negative", 1, april), (april, "Positive", 1, april)]
+    third = deliver((5, 1, march, "love"), (11, 3, None, "love"))
+    assert third == [(march, "Positive", 1, march)]
+
+
 @pytest.mark.parametrize("limits", [("0", "1000000"), ("1000000", "0")])
 def test_topic_windows_resume_after_the_keywords_have_crossed_the_broadcast_limit(
     spark, odd_dir, tmp_path, newest_first, limits
