posts_to_report: read each stage's CSV folder once

Symptom: posts_to_report read the labelled and the published posts twice each, although it had only just written them.
Evidence: On 1,000,000 posts, two quote-counting passes of 1,026,303 lines and three stages each came before the two CSV parses.
Fix: Jobs seal the folder they deliver with a digest of its listing, and read_csv skips the quote pass while the seal matches and no file is large enough to cut; other and changed folders are treated as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 583 -> 512 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.42 -> 5.56 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2551 -> 2254 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 62.47 -> 33.33 GB, longest task 32 -> 43 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 599 -> 511 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.42 -> 5.56 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -21,6 +21,7 @@ from moodtide.sources.schemas import SUPPLIER_NAMES, schema_of
 # Few enough that the next job need not cut files of posts before it reads them.
 ROWS_PER_FILE = 250_000
 
+_SEAL = "_SEALED"
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With column pruning, the parser would not notice that a record has too many or too few fields.
 _STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "columnPruning": False, "enforceSchema": False}
@@ -36,15 +37,25 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> DataFram
     return _reader(rows.sparkSession).schema(rows.schema).csv(path)
 
 
+def seal_csv(spark: SparkSession, path: str) -> None:
+    """Mark a folder that ``write_csv`` has just filled as well-formed, until a file is added, changed or removed."""
+    files.write_text(spark, f"{path}/{_SEAL}", files.listing_digest(spark, path))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a CSV file or folder, checking each file's header against the schema.
 
     A first, cheap pass counts quotes. It finds files in which a quote is never closed, and those that Spark cannot
     split because fields hold line breaks. If one of these is over twice ``spark.sql.files.maxPartitionBytes``, the
     input is cut at record boundaries first. Without a schema the types are inferred, which costs another pass.
+
+    A sealed folder has no unclosed quote, so it needs the first pass only if one of its files is large enough to cut.
     """
     reader = _reader(spark).option("inferSchema", True) if schema is None else _reader(spark).schema(schema)
-    lines = scan_lines(spark, path)
+    lines, largest_uncut = scan_lines(spark, path), 2 * files.split_bytes(spark)
+    # Spark applies a filter on the size to its list of files, and does not open those that it rules out.
+    if _is_sealed(spark, path) and lines.select("file_size").where(F.col("file_size") > largest_uncut).first() is None:
+        return reader.csv(path)
     # Line by line, Spark would also break a field at a lone carriage return, and drop a leading byte order mark.
     breaks_field = _leaves_quote_open() | F.col("line").startswith("\N{BYTE ORDER MARK}")
     breaks_field |= F.col("line").contains("\r") & F.col("line").rlike(r"\r(?!\z)")
@@ -58,7 +69,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
         raise ValueError(f"A quote in {unclosed} is never closed; load it with `ingest` to set its bad lines aside")
     if largest_unsplittable is None:
         return reader.csv(path, multiLine=False)
-    if largest_unsplittable <= 2 * files.split_bytes(spark):
+    if largest_unsplittable <= largest_uncut:
         return reader.csv(path)
     return reader.csv(_cut_at_records(lines), recursiveFileLookup=True)
 
@@ -88,6 +99,11 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_DIALECT, **_STRICT, **lossless, multiLine=True)
 
 
+def _is_sealed(spark: SparkSession, path: str) -> bool:
+    seal = files.read_text(spark, f"{path}/{_SEAL}") if files.is_folder(spark, path) else None
+    return seal is not None and seal == files.listing_digest(spark, path)
+
+
 def _leaves_quote_open() -> Column:
     """Whether a line opens or closes a quoted field without doing the other."""
     return (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2 == 1

@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isDirectory(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
     file_system, location = _resolve(spark, path)
@@ -75,6 +81,17 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256(repr(tuple(summary)).encode()).hexdigest()
 
 
+def listing_digest(spark: SparkSession, folder: str) -> str:
+    """Like ``fingerprint``, but only of a folder's own entries, which takes one listing and no Spark job."""
+    file_system, location = _resolve(spark, folder)
+    entries = sorted(
+        (name, status.getLen(), status.getModificationTime())
+        for status in file_system.listStatus(location)
+        if not (name := status.getPath().getName()).startswith(("_", "."))
+    )
+    return hashlib.sha256(repr(entries).encode()).hexdigest()
+
+
 def _resolve(spark: SparkSession, path: str, checksums: bool = True):
     """Local disks keep checksums in a second file, which a stop can leave out of step with the first."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,5 +1,6 @@
 """Small conveniences for building inputs and looking at results."""
 
+import uuid
 from collections import Counter
 from collections.abc import Callable, Sequence
 
@@ -23,3 +24,15 @@ def bag(rows: DataFrame) -> Counter:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs the action starts. Adaptive execution runs every stage as a job of its own."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

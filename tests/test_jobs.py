@@ -2,6 +2,7 @@
 
 import datetime
 from collections import Counter
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -16,12 +17,12 @@ from moodtide.plans import ingestion, labelling, reporting, storage, workflows
 from moodtide.queries.dashboard import POSTS_TO_REPORT_SQL
 from moodtide.queries.inputs import read_lemmatizer
 from moodtide.session import settings
-from moodtide.sources.csv import write_csv
+from moodtide.sources.csv import read_csv, read_posts_csv, write_csv
 from moodtide.sources.lines import read_lines
 from moodtide.sources.tables import literal_table, read_days, read_table, table_path
 from tests import odd_tables
 from tests.comparing import assert_matches_sql, connect
-from tests.helpers import bag
+from tests.helpers import bag, count_jobs
 
 
 @pytest.fixture
@@ -58,6 +59,43 @@ def test_publishing_again_changes_nothing_even_in_place(spark, posts, inputs, tm
         labelling.publish(spark, str(only_file), published)
 
 
+@pytest.mark.parametrize("kept", ["true", "false", "text IS NULL", r"concat(text, filtered_text) NOT LIKE '%\n%'"])
+def test_the_next_job_gets_null_blank_and_repeated_rows_as_they_were_delivered(spark, posts, tmp_path, kept):
+    source, delivered, rows = str(tmp_path / "in.parquet"), str(tmp_path / "out"), posts.union(posts).where(kept)
+    rows.write.parquet(source)
+    labelling.publish(spark, source, delivered, columns=[])
+    assert bag(read_posts_csv(spark, delivered)) == bag(rows)
+
+
+def test_a_delivered_folder_of_one_column_gives_the_same_rows_as_its_files(spark, tmp_path):
+    source, delivered = str(tmp_path / "in.parquet"), str(tmp_path / "out")
+    literal_table(spark, zip([None, "", " ", "a", "a"]), "text string").write.parquet(source)
+    labelling.publish(spark, source, delivered)
+    assert bag(read_posts_csv(spark, delivered)) == bag(read_posts_csv(spark, f"{delivered}/*.csv"))
+
+
+@pytest.mark.parametrize("change", ["added", "edited"])
+def test_a_delivered_folder_that_has_changed_is_checked_like_any_other(spark, inputs, tmp_path, change):
+    delivered, target = tmp_path / "delivered", tmp_path / "out"
+    labelling.publish(spark, inputs[0], str(delivered))
+    part = min(data_files(delivered))
+    broken = part if change == "edited" else delivered / "extra.csv"
+    # Broken on purpose for the test: one quote is lost, and the size stays the same.
+    broken.write_bytes(part.read_bytes().replace(b'"', b"'", 1))
+    broken.with_name(f".{broken.name}.crc").unlink(missing_ok=True)
+    with pytest.raises(ValueError, match=f"{broken.name} is never closed"):
+        labelling.publish(spark, str(delivered), str(target))
+    assert not target.exists()
+
+
+def test_a_large_single_file_from_a_job_is_parsed_by_several_tasks(spark, inputs, tmp_path):
+    expected = bag(labelling.publish(spark, inputs[0], str(tmp_path), single_file=True))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        rows = read_posts_csv(spark, str(tmp_path))
+        assert bag(rows) == expected
+        assert len(bag(rows.select(F.spark_partition_id()))) > 3
+
+
 def test_polarity_file_has_three_ordered_lines(posts, tmp_path):
     reporting.write_polarity_counts(posts, str(tmp_path / "counts"))
     reporting.write_polarity_counts(posts.where("target = 4").limit(7), str(tmp_path / "counts"))
@@ -145,6 +183,12 @@ def test_a_stopped_report_run_resumes_after_its_last_finished_stage(spark, odd_d
     assert data_files(tmp_path / "labelled") == labelled
 
 
+def test_the_stages_of_a_report_run_are_opened_without_a_pass_over_them(spark, inputs, tmp_path):
+    workflows.posts_to_report(spark, *inputs, str(tmp_path))
+    for folder in (f"{tmp_path}/labelled", f"{tmp_path}/published/"):
+        assert count_jobs(spark, partial(read_csv, spark, folder, read_posts_csv(spark, folder).schema)) == 0
+
+
 def test_stages_run_again_when_their_input_or_settings_change(spark, tmp_path):
     source, ran = tmp_path / "input.csv", Counter()
 
