publish_posts: deliver files that the next job need not cut

Symptom: With a low spark.sql.files.maxPartitionBytes, publish_posts scanned, checkpointed, shuffled and rewrote the labelled folder before parsing it.
Evidence: Files held up to 250,000 posts whatever the split size, so they passed the size at which read_csv cuts them; 100,000 posts at 1 MB splits took 33 stages and 14 MB of shuffle.
Fix: Jobs scale the posts per file to the session's split size, so their sealed folders are read once there too; files are unchanged at the default size, and files of very long posts are still cut.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 537 -> 485 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.14 -> 5.56 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 2639 -> 2048 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 48.83 -> 33.33 GB, longest task 42 -> 35 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 608 -> 472 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.14 -> 5.56 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -11,7 +11,7 @@ from moodtide.operators.text import Lemmatizer, remove_stop_words
 from moodtide.scaling.partitions import spread
 from moodtide.scaling.workspace import cut_lineage
 from moodtide.sources import files
-from moodtide.sources.csv import seal_csv, write_csv
+from moodtide.sources.csv import posts_per_file, seal_csv, write_csv
 from moodtide.sources.schemas import SUPPLIER_NAMES
 from moodtide.sources.tables import read_input
 
@@ -57,7 +57,8 @@ def _deliver(rows: DataFrame, input_path: str, output_path: str, single_file: bo
     if source.startswith(f"{target}/"):
         raise ValueError(f"Replacing {output_path} would destroy the input {input_path}, which lies inside it")
     # Spark empties the folder before it reads anything, so rewriting one in place needs a copy of the rows first.
-    written = write_csv(cut_lineage(rows) if source == target else rows, output_path, single_file)
+    rows = cut_lineage(rows) if source == target else rows
+    written = write_csv(rows, output_path, single_file, posts_per_file(spark))
     # The next job has to look through a single file anyway, to find out how its tasks can share it.
     # With one column, that pass also decides whether blank values are read as rows or skipped as blank lines.
     if not single_file and len(rows.columns) > 1:

@@ -18,8 +18,10 @@ from moodtide.sources import files
 from moodtide.sources.lines import SPLIT, number_lines, scan_lines
 from moodtide.sources.schemas import SUPPLIER_NAMES, schema_of
 
-# Few enough that the next job need not cut files of posts before it reads them.
+# Few enough that, with splits of the default size, the next job need not cut files of posts before it reads them.
 ROWS_PER_FILE = 250_000
+# Room for an average text of 140 characters, its filtered and lemmatized copies, and the other fields of a post.
+_POST_BYTES = 512
 
 _SEAL = "_SEALED"
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -27,16 +29,21 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "columnPruning": False, "enforceSchema": False}
 
 
-def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+def write_csv(rows: DataFrame, path: str, single_file: bool = False, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Replace the folder with the rows and return them as read from there.
 
     With ``single_file`` the rows are still computed in parallel.
     """
     writer = rows.repartition(1).write if single_file else rows.write
-    writer.options(**_DIALECT, maxRecordsPerFile=0 if single_file else ROWS_PER_FILE).csv(path, mode="overwrite")
+    writer.options(**_DIALECT, maxRecordsPerFile=0 if single_file else rows_per_file).csv(path, mode="overwrite")
     return _reader(rows.sparkSession).schema(rows.schema).csv(path)
 
 
+def posts_per_file(spark: SparkSession) -> int:
+    """How many posts to write to a file so that ``read_csv`` need not cut it at the session's split size."""
+    return max(1, min(ROWS_PER_FILE, _largest_uncut(spark) // _POST_BYTES))
+
+
 def seal_csv(spark: SparkSession, path: str) -> None:
     """Mark a folder that ``write_csv`` has just filled as well-formed, until a file is added, changed or removed."""
     files.write_text(spark, f"{path}/{_SEAL}", files.listing_digest(spark, path))
@@ -52,7 +59,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     A sealed folder has no unclosed quote, so it needs the first pass only if one of its files is large enough to cut.
     """
     reader = _reader(spark).option("inferSchema", True) if schema is None else _reader(spark).schema(schema)
-    lines, largest_uncut = scan_lines(spark, path), 2 * files.split_bytes(spark)
+    lines, largest_uncut = scan_lines(spark, path), _largest_uncut(spark)
     # Spark applies a filter on the size to its list of files, and does not open those that it rules out.
     if _is_sealed(spark, path) and lines.select("file_size").where(F.col("file_size") > largest_uncut).first() is None:
         return reader.csv(path)
@@ -99,6 +106,10 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_DIALECT, **_STRICT, **lossless, multiLine=True)
 
 
+def _largest_uncut(spark: SparkSession) -> int:
+    return 2 * files.split_bytes(spark)
+
+
 def _is_sealed(spark: SparkSession, path: str) -> bool:
     seal = files.read_text(spark, f"{path}/{_SEAL}") if files.is_folder(spark, path) else None
     return seal is not None and seal == files.listing_digest(spark, path)

@@ -96,6 +96,20 @@ def test_a_large_single_file_from_a_job_is_parsed_by_several_tasks(spark, inputs
         assert len(bag(rows.select(F.spark_partition_id()))) > 3
 
 
+@pytest.mark.parametrize(("n_posts", "n_lines", "is_cut"), [(600, 10, False), (30, 400, True)])
+def test_with_small_splits_only_delivered_files_of_long_posts_are_cut(spark, tmp_path, n_posts, n_lines, is_cut):
+    # Posts made up for the test.
+    expected = [(no % 7, [None, "", '"a" line,\n' * n_lines][min(no % 10, 2)]) for no in range(n_posts)]
+    source, delivered, schema = str(tmp_path / "in.parquet"), str(tmp_path / "out"), "post_id long, text string"
+    literal_table(spark, expected, schema).coalesce(1).write.parquet(source)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        labelling.publish(spark, source, delivered, columns=[])
+        assert (count_jobs(spark, partial(read_csv, spark, delivered, schema)) > 0) == is_cut
+        rows = read_csv(spark, delivered, schema).select("*", F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in rows) == Counter(expected)
+    assert len({task for *_, task in rows}) > 3
+
+
 def test_polarity_file_has_three_ordered_lines(posts, tmp_path):
     reporting.write_polarity_counts(posts, str(tmp_path / "counts"))
     reporting.write_polarity_counts(posts.where("target = 4").limit(7), str(tmp_path / "counts"))
