@@ -66,17 +66,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     # Line by line, Spark would also break a field at a lone carriage return, and drop a leading byte order mark.
     breaks_field = _leaves_quote_open() | F.col("line").startswith("\N{BYTE ORDER MARK}")
     breaks_field |= F.col("line").contains("\r") & F.col("line").rlike(r"\r(?!\z)")
-    per_file = lines.groupBy("file_path", "file_size").agg(
-        (F.count_if(_leaves_quote_open()) % 2 == 1).alias("is_unclosed"), F.bool_or(breaks_field).alias("has_breaks")
+    is_unclosed = F.count_if(_leaves_quote_open()) % 2 == 1
+    unsplittable = lines.where(breaks_field).groupBy("file_path", "file_size").agg(
+        F.when(is_unclosed, F.col("file_path")).alias("unclosed")
     )
-    unclosed, largest_unsplittable = per_file.agg(
-        F.min(F.when(F.col("is_unclosed"), F.col("file_path"))), F.max(F.when(F.col("has_breaks"), F.col("file_size")))
-    ).first()
-    if unclosed:
-        raise ValueError(f"A quote in {unclosed} is never closed; load it with `ingest` to set its bad lines aside")
-    if largest_unsplittable is None:
+    # One file decides how all are read: the first with an unclosed quote, or else the largest that cannot be split.
+    worst = unsplittable.orderBy(F.asc_nulls_last("unclosed"), F.desc("file_size")).first()
+    if worst is None:
         return reader.csv(path, multiLine=False)
-    if largest_unsplittable <= largest_uncut:
+    if unclosed := worst.unclosed:
+        raise ValueError(f"A quote in {unclosed} is never closed; load it with `ingest` to set its bad lines aside")
+    if worst.file_size <= largest_uncut:
         return reader.csv(path)
     return reader.csv(_cut_at_records(lines), recursiveFileLookup=True)
 
@@ -117,7 +117,9 @@ def _is_sealed(spark: SparkSession, path: str) -> bool:
 
 def _leaves_quote_open() -> Column:
     """Whether a line opens or closes a quoted field without doing the other."""
-    return (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2 == 1
+    n_quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    # Looking for a quote is cheaper than counting them.
+    return F.col("line").contains('"') & (n_quotes % 2 == 1)
 
 
 def _cut_at_records(lines: DataFrame) -> str:

@@ -19,7 +19,7 @@ from moodtide.sources.csv import read_csv, read_posts_csv, write_csv
 from moodtide.sources.lines import read_lines
 from moodtide.sources.tables import literal_table, read_input, read_table
 from moodtide.sources.versioned import VersionedTable
-from tests.helpers import bag
+from tests.helpers import bag, count_jobs
 
 
 @pytest.mark.parametrize("split_bytes", ["128m", "1500"])
@@ -92,6 +92,24 @@ def test_a_bad_record_stops_the_job_and_names_its_file(spark, tmp_path, bad_line
         read_posts_csv(spark, str(tmp_path)).select("post_id").collect()
 
 
+@pytest.mark.parametrize("text", ["plain", 'a "quoted" word', "two\nlines", "lone\rreturn"])
+def test_quotes_are_checked_with_one_shuffle_and_null_empty_and_repeated_rows_stay(spark, tmp_path, text):
+    # Files made up for the test.
+    record = '1,"{}"\n'.format(text.replace('"', '""'))
+    (tmp_path / "posts.csv").write_text(f'id,text\n{record}{record},\n2,""\n')
+    (tmp_path / "no posts.csv").write_text("id,text\n")
+    assert count_jobs(spark, lambda: read_csv(spark, str(tmp_path), "id long, text string")) <= 2
+    assert bag(read_posts_csv(spark, str(tmp_path))) == Counter([(1, text), (1, text), (None, None), (2, "")])
+
+
+def test_the_first_file_with_an_unclosed_quote_is_named_although_others_are_larger(spark, tmp_path):
+    # The last two files are broken on purpose for the test.
+    for name, body in {"a": '1,"two\nlines"\n' * 50, "b": '2,"open\n', "c": '3,"open and longer\n'}.items():
+        (tmp_path / f"{name}.csv").write_text(f"id,text\n{body}")
+    with pytest.raises(ValueError, match="/b.csv is never closed"):
+        read_csv(spark, str(tmp_path), "id long, text string")
+
+
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("text,flag\na,b\n")
     (tmp_path / "b.csv").write_text("flag,text\nb,a\n")
